@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -55,6 +55,13 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.table(columns), fields).coalesce(1)
 
 
+def spread(frame: DataFrame, *by: str | Column) -> DataFrame:
+    """Repartition for work that costs far more than its bytes suggest, which Spark would otherwise give to few tasks."""
+    spark = frame.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return frame.repartition(tasks, *by)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for the length of a block. Its lineage stays, so partitions that are lost get recomputed."""

@@ -1,52 +1,53 @@
 """Fields and numbers of one comma-separated line.
 
 Spark's CSV reader binds the columns of all files by position, and cannot say which line it refused or why. Bar files
-differ in layout and need both, so their lines are read as text and taken apart with these expressions.
+differ in layout and need both, so their lines are read as text and taken apart with these expressions. The functions
+take and return SQL text: they are repeated for every column, and Spark builds that much faster from text.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Field contents that stand for a missing value, quoted or not.
 MISSING_VALUES = ("", "NA", "N/A", "NaN", "nan", "null", "NULL")
 
-BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 COMMA_AND_FIELD = r',(?:"((?:[^"]++|"")*+)"(?=,|\z)|([^,]*+))'
 DECIMAL_NUMBER = r"^\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\s*+\z"
+BYTE_ORDER_MARK_OR_LINE_END = r"^\x{FEFF}|\r+\z"
 
 
-def strip_line_end(line: Column) -> Column:
+def strip_line_end(line: str) -> str:
     """The line without the carriage return that a CRLF leaves behind."""
-    return F.when(line.endswith("\r"), F.rtrim(line, F.lit("\r"))).otherwise(line)
+    return f"if(endswith({line}, chr(13)), trim(TRAILING chr(13) FROM {line}), {line})"
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: str) -> str:
     """The line's fields, without enclosing quotes and with doubled quotes made single.
 
     No field holds a line break, so one can stand in for the separating commas of a line that has quotes.
     """
-    one_per_line = F.regexp_replace(F.concat(F.lit(","), line), COMMA_AND_FIELD, "\n$1$2")
-    unquoted = F.replace(F.substr(one_per_line, F.lit(2)), F.lit('""'), F.lit('"'))
-    return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
+    one_per_line = f"substr(regexp_replace(',' || {line}, r'{COMMA_AND_FIELD}', chr(10) || '$1$2'), 2)"
+    return f"""if(contains({line}, '"'), split(replace({one_per_line}, '""', '"'), chr(10)), split({line}, ','))"""
 
 
-def header_names(first_line: Column) -> Column:
+def header_names(first_line: str) -> str:
     """The column names in a file's first line; none if the line is empty."""
-    text = F.regexp_replace(first_line, f"^{BYTE_ORDER_MARK}|\r+\\z", "")
-    return F.when(text != "", split_fields(text)).otherwise(F.array())
+    text = f"regexp_replace({first_line}, r'{BYTE_ORDER_MARK_OR_LINE_END}', '')"
+    return f"if({text} = '', array(), {split_fields(text)})"
 
 
-def null_if_missing(field: Column) -> Column:
-    """The field, or null if it is empty or a missing-value word."""
-    return F.when(~field.isin(*MISSING_VALUES), field)
+def null_if_missing(field: str) -> str:
+    """The field, or null if it is one of the ``MISSING_VALUES``. Most fields are too long to need comparing."""
+    return f"if(octet_length({field}) <= {max(map(len, MISSING_VALUES))} AND {field} IN {MISSING_VALUES}, NULL, {field})"
 
 
-def parse_price(field: Column) -> Column:
-    """The finite decimal number in the field, else null. A bare cast would also accept ``inf``, ``1d`` and hex."""
-    value = field.try_cast("double")
-    return F.when(field.rlike(DECIMAL_NUMBER), F.nanvl(value + value * 0, F.lit(None)))
+def parse_price(field: str) -> str:
+    """The decimal number in the field, else null. A bare cast would also accept ``inf``, ``1d`` and hexadecimals."""
+    return f"if({field} RLIKE r'{DECIMAL_NUMBER}', try_cast({field} AS double), NULL)"
 
 
-def parse_volume(field: Column) -> Column:
+def parse_volume(field: str) -> str:
     """The 64-bit integer in the field, else null."""
-    return field.try_cast("bigint")
+    return f"try_cast({field} AS bigint)"
+
+
+def is_unreadable(field: str, number: str) -> str:
+    """Whether a field is present although the ``number`` parsed from it is null or has overflowed."""
+    return f"({field} IS NOT NULL AND (abs(double({number})) < double('infinity')) IS NOT TRUE)"

@@ -16,15 +16,27 @@ class TimeRange(NamedTuple):
     start: dt.time
     end: dt.time
 
-    def contains(self, seconds: Column) -> Column:
-        """Whether a time of day, in seconds since midnight, lies in the range."""
-        from_start, until_end = seconds >= seconds_of(self.start), seconds <= seconds_of(self.end)
-        return from_start & until_end if self.start <= self.end else from_start | until_end
+    def contains(self, moment: Column) -> Column:
+        """Whether the time of day of a ``timestamp_ntz`` lies in the range."""
+        return self._within(time_of_day(moment), since_midnight(self.start), since_midnight(self.end))
 
+    def contains_text(self, text: Column) -> Column:
+        """``contains`` for a text that passes ``is_clock_time``. It is compared as it is, so the test reaches the scan."""
+        earliest = self.start.isoformat("auto" if self.start.second or self.start.microsecond else "minutes")
+        return self._within(text, earliest, self.end.isoformat())
 
-def seconds_of(time: dt.time) -> float:
-    """Seconds since midnight."""
-    return time.hour * 3600 + time.minute * 60 + time.second + time.microsecond / 1e6
+    def _within(self, value: Column, start: object, end: object) -> Column:
+        return (value >= start) & (value <= end) if self.start <= self.end else (value >= start) | (value <= end)
+
+
+def since_midnight(time: dt.time) -> dt.timedelta:
+    """A time of day as an interval."""
+    return dt.datetime.combine(dt.date.min, time) - dt.datetime.min
+
+
+def time_of_day(moment: Column) -> Column:
+    """The time of day of a ``timestamp_ntz`` as an interval."""
+    return moment - moment.cast("date")
 
 
 def timestamp_literal(moment: dt.datetime) -> Column:
@@ -56,8 +68,3 @@ def compose_datetime(date_text: Column, time_text: Column) -> Column:
 def at_second(day: Column, seconds: Column) -> Column:
     """The ``timestamp_ntz`` that lies ``seconds`` after the start of ``day``."""
     return F.timestamp_add("SECOND", seconds, day.cast("timestamp_ntz"))
-
-
-def seconds_of_day(moment: Column) -> Column:
-    """Seconds since midnight of a ``timestamp_ntz``, fractions included."""
-    return (moment - moment.cast("date").cast("timestamp_ntz")).cast("decimal(11,6)").cast("double")

@@ -4,10 +4,14 @@ A bar is *usable* if it has an ``isin``, a real ``yyyy-MM-dd`` date and a zero-p
 volumes do not make it unusable. Text is compared exactly, and repeated bars all count.
 """
 
+from collections.abc import Mapping
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlytics.functions.dates import compose_datetime, is_clock_time, parse_date
+from barlytics.functions.dates import TimeRange, compose_datetime, is_clock_time, parse_date
 from barlytics.functions.prices import EUR_TO_MXN, convert_currency, nan_to_null, row_stddev
 from barlytics.schema import BAR_COLUMNS, PRICE_COLUMNS, require_columns
 
@@ -45,6 +49,17 @@ def usable_bars(bars: DataFrame) -> DataFrame:
     return key_by_datetime(clean_prices(bars).where(usable))
 
 
+def label_time_ranges(usable: DataFrame, ranges: Mapping[str, TimeRange]) -> DataFrame:
+    """Each usable bar once for every named ``time_range`` that holds its time of day, from a single scan."""
+    matches = {name: time_range.contains_text(F.col("bar_time")) for name, time_range in ranges.items()}
+    names = F.array(*[F.when(match, name) for name, match in matches.items()])
+    return (
+        usable.where(reduce(or_, matches.values()))
+        .select(F.explode(names).alias("time_range"), "*")
+        .where("time_range IS NOT NULL")
+    )
+
+
 def latest_deliveries(usable: DataFrame) -> DataFrame:
     """Of usable bars that share ``isin`` and ``datetime``, the one delivered last, with its nulls.
 

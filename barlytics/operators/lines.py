@@ -1,17 +1,18 @@
 """From the text of bar files to typed bars.
 
 The steps are connected by a table of *lines*, with one row for each line of each file: ``object_key``, ``header``
-(the file's column names), ``line_no`` (the header is 1) and ``line``. Every line carries its own header, so files of
-any mix of layouts are read in a single scan.
+(the file's column names), ``positions`` (where each bar column is among them, or -1), ``line_no`` (the header is 1)
+and ``line``. Every line carries its own layout, so any mix of layouts is aligned by name in a single scan.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.functions.csv import (
     header_names,
+    is_unreadable,
     null_if_missing,
     parse_price,
     parse_volume,
@@ -19,43 +20,51 @@ from barlytics.functions.csv import (
     strip_line_end,
 )
 from barlytics.operators.bars import unusable_reason
-from barlytics.schema import BAR_HEADERS, PRICE_COLUMNS, MissingColumnsError
+from barlytics.schema import BAR_COLUMNS, BAR_HEADERS, PRICE_COLUMNS, MissingColumnsError
+from barlytics.workspace import occupy_all_cores
 
 # A file above this size is shared among several tasks.
 LARGE_FILE_BYTES = 8 * 1024 * 1024
 
 NUMBER_PARSERS = {**dict.fromkeys(PRICE_COLUMNS, parse_price), "tradedvolume": parse_volume}
+FILE_COLUMNS = ("object_key", "header", "positions")
 REJECTION_COLUMNS = ("object_key", "line_no", "line", "reason")
 
+_MISSING_HEADERS = f"array_except(array{tuple(BAR_HEADERS)}, header)"
+_EXTRA_HEADERS = f"array_except(header, array{tuple(BAR_HEADERS)})"
 
-def _computed_once(**columns: Column) -> Column:
-    """Select ``columns`` so that they are computed once per input row.
+
+def _computed_once(**columns: str) -> str:
+    """SQL that selects ``columns`` so that they are computed once per input row.
 
     Spark would otherwise copy these costly expressions into every later filter on them, and defer them into the loop
     of a later ``explode``.
     """
-    return F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))
+    return f"inline(array(struct({', '.join(f'{value} AS {name}' for name, value in columns.items())})))"
 
 
-def _bar_headers() -> Column:
-    return F.array(*map(F.lit, BAR_HEADERS))
+def with_layout(files: DataFrame, first_line: str) -> DataFrame:
+    """Add ``header`` and ``positions``, from SQL for the file's first line."""
+    positions = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in BAR_HEADERS)
+    named = files.selectExpr("*", _computed_once(header=header_names(first_line)))
+    return named.selectExpr("*", _computed_once(positions=f"array({positions})"))
 
 
 def split_lines(files: DataFrame) -> DataFrame:
     """The lines of a table of ``object_key`` and ``body``. An empty file has one empty line."""
-    header = header_names(F.substring_index("body", "\n", 1))
+    keyed = files.selectExpr(_computed_once(object_key="object_key"), "body")
     return (
-        files.select(_computed_once(object_key=F.col("object_key"), header=header), "body")
-        .select("object_key", "header", F.posexplode(F.split("body", "\n")).alias("index", "line"))
-        .select("object_key", "header", F.expr("index + 1L AS line_no"), strip_line_end(F.col("line")).alias("line"))
+        with_layout(keyed, "substring_index(body, chr(10), 1)")
+        .selectExpr(*FILE_COLUMNS, "posexplode(split(body, chr(10))) AS (index, line)")
+        .selectExpr(*FILE_COLUMNS, "index + 1L AS line_no", f"{strip_line_end('line')} AS line")
     )
 
 
 def balanced_lines(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """``split_lines``, with the lines of large files dealt out among all tasks. Other lines are not shuffled."""
+    """``split_lines``, with the lines of large files dealt out among all tasks."""
     large = F.octet_length("body") > large_file_bytes
     shared = split_lines(files.where(large)).repartition("object_key", F.expr("line_no div 1000"))
-    return split_lines(files.where(~large)).unionByName(shared)
+    return split_lines(occupy_all_cores(files.where(~large), "object_key")).unionByName(shared)
 
 
 def headers_of(lines: DataFrame) -> DataFrame:
@@ -65,8 +74,8 @@ def headers_of(lines: DataFrame) -> DataFrame:
 
 def require_bar_headers(lines: DataFrame) -> None:
     """Raise ``MissingColumnsError`` if a bar column is in no file. The search stops at the first complete header."""
-    lacking = headers_of(lines).select(F.array_except(_bar_headers(), "header").alias("names"))
-    if lacking.where("size(names) = 0").isEmpty():
+    lacking = headers_of(lines).selectExpr(f"{_MISSING_HEADERS} AS names")
+    if not lacking.where("size(names) = 0").take(1):
         layouts = [row.names for row in lacking.distinct().collect()]
         if missing := [name for name in BAR_HEADERS if all(name in layout for layout in layouts)]:
             raise MissingColumnsError(f"Missing from every selected file: {', '.join(missing)}")
@@ -74,7 +83,7 @@ def require_bar_headers(lines: DataFrame) -> None:
 
 def extra_headers_of(lines: DataFrame, at_most: int = 1000) -> list[str]:
     """The sorted column names that the files have besides the bar columns."""
-    names = headers_of(lines).select(F.explode(F.array_except("header", _bar_headers()))).distinct().take(at_most + 1)
+    names = headers_of(lines).selectExpr(f"explode({_EXTRA_HEADERS})").distinct().take(at_most + 1)
     if len(names) > at_most:
         raise ValueError(f"The files have more than {at_most} extra columns; name the ones to keep")
     return sorted(name for (name,) in names)
@@ -87,24 +96,25 @@ def parse_lines(lines: DataFrame, extra_headers: Sequence[str] = ()) -> DataFram
     lower case. Absent columns and missing values are null. ``reason`` is null for an accepted line, and otherwise
     ``surplus_fields`` or ``bad_number``.
     """
-    columns = BAR_HEADERS | {header: header.lower() for header in extra_headers}
-    if len({*columns.values(), *REJECTION_COLUMNS}) < len(columns) + len(REJECTION_COLUMNS):
+    names = [*REJECTION_COLUMNS, *BAR_COLUMNS, *map(str.lower, extra_headers)]
+    if len(set(names)) < len(names):
         raise ValueError(f"Extra columns need names of their own, ignoring case: {', '.join(extra_headers)}")
 
-    texts = {
-        name: null_if_missing(F.get("fields", F.array_position("header", header).cast("int") - 1))
-        for header, name in columns.items()
-    }
-    numbers = {name: parse(F.col(f"text.{name}")) for name, parse in NUMBER_PARSERS.items()}
-    unreadable = " OR ".join(f"(text.{name} IS NOT NULL AND {name} IS NULL)" for name in numbers)
+    bar_positions = [f"positions[{index}]" for index in range(len(BAR_COLUMNS))]
+    extra_positions = [f"int(array_position(header, extras[{index}])) - 1" for index in range(len(extra_headers))]
+    texts = [null_if_missing(f"get(fields, {position})") for position in bar_positions + extra_positions]
+    numbers = {name: parse(f"{name}_text") for name, parse in NUMBER_PARSERS.items()}
+    unreadable = " OR ".join(is_unreadable(f"{name}_text", name) for name in numbers)
     reason = f"CASE WHEN size(fields) > size(header) THEN 'surplus_fields' WHEN {unreadable} THEN 'bad_number' END"
-    values = [F.col(name) if name in numbers else F.col("text")[name].alias(name) for name in texts]
+    bar_values = [name if name in numbers else f"{name}_text" for name in BAR_COLUMNS]
     return (
         lines.where("line_no > 1 AND line != ''")
-        .select("*", _computed_once(fields=split_fields(F.col("line"))))
-        .select("*", _computed_once(text=F.struct(*[text.alias(name) for name, text in texts.items()])))
-        .select("*", _computed_once(**numbers))
-        .select("object_key", "line_no", "line", F.expr(reason).alias("reason"), *values)
+        .withColumn("extras", F.lit(list(extra_headers)))
+        .selectExpr("*", _computed_once(fields=split_fields("line")))
+        .selectExpr("*", *[f"{text} AS {name}_text" for name, text in zip(BAR_COLUMNS, texts)])
+        .selectExpr("*", _computed_once(**numbers))
+        .selectExpr("object_key", "line_no", "line", reason, *bar_values, *texts[len(BAR_COLUMNS) :])
+        .toDF(*names)
     )
 
 
@@ -130,11 +140,12 @@ def without_accepted_text(parsed: DataFrame) -> DataFrame:
 
 def audit_files(lines: DataFrame) -> DataFrame:
     """Per file, how its header differs from the bar columns and how many of its lines were rejected."""
-    layouts = headers_of(lines).select(
+    layouts = headers_of(lines).selectExpr(
         "object_key",
-        F.size("header").alias("n_columns"),
-        F.array_join(F.array_except(_bar_headers(), "header"), ",").alias("missing_columns"),
-        F.array_join(F.array_except("header", _bar_headers()), ",").alias("extra_columns"),
+        "size(header) AS n_columns",
+        f"array_join({_MISSING_HEADERS}, ',') AS missing_columns",
+        f"array_join({_EXTRA_HEADERS}, ',') AS extra_columns",
     )
-    counts = parse_lines(lines).groupBy("object_key").agg(F.count("*").alias("n_lines"), F.count("reason").alias("n_rejected"))
+    by_file = parse_lines(lines).groupBy("object_key")
+    counts = by_file.agg(F.count("*").alias("n_lines"), F.count("reason").alias("n_rejected"))
     return layouts.join(counts, "object_key", "left").fillna(0, ["n_lines", "n_rejected"])

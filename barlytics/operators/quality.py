@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlytics.functions.dates import TimeRange, seconds_of, seconds_of_day
+from barlytics.functions.dates import TimeRange, since_midnight, time_of_day
 from barlytics.operators.bars import clean_prices, unusable_reason
 from barlytics.operators.report import MORNING
 from barlytics.operators.rollup import DAY_KEY, SUMMARY_MERGE, merge_summaries, summarize_bars
@@ -38,14 +38,14 @@ def bar_quality_profile(bars: DataFrame) -> DataFrame:
 
 def _exclusion_reason(summary: Column, opens_in: TimeRange) -> Column:
     """Why the day with this merged summary is not reported; null if it is."""
-    first_bar = seconds_of_day(summary["datetime"])
+    first_bar = summary["datetime"]
     incomplete = (
         summary["opening"].isNull()
         | summary["closing"].isNull()
         | summary["minimum_price_eur"].isNull()
         | summary["maximum_price_eur"].isNull()
     )
-    outside = F.when(first_bar < seconds_of(opens_in.start), "too_early").otherwise("too_late")
+    outside = F.when(time_of_day(first_bar) < since_midnight(opens_in.start), "too_early").otherwise("too_late")
     return F.when(~opens_in.contains(first_bar), outside).when(incomplete, "incomplete")
 
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barlytics.functions.dates import TimeRange, clock_seconds
+from barlytics.functions.dates import TimeRange
 from barlytics.functions.prices import EUR_TO_MXN, convert_currency, percent_change, row_stddev
 from barlytics.operators.bars import select_bar_columns
 from barlytics.operators.rollup import daily_rollup
@@ -55,7 +55,7 @@ def daily_report(
 
 def session_report(bars: DataFrame, session: TimeRange = MORNING, rate: float = EUR_TO_MXN) -> DataFrame:
     """The report over only the bars within ``session``. Bars outside it neither count nor exclude a day."""
-    in_session = session.contains(clock_seconds(F.col("bar_time")))
+    in_session = session.contains_text(F.col("bar_time"))
     return daily_report(select_bar_columns(bars).where(in_session), rate, session)
 
 

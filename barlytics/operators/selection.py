@@ -1,15 +1,13 @@
 """Projections and time filters that apply to any table."""
 
 import datetime as dt
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Iterable, Sequence
 from itertools import pairwise
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlytics.functions.dates import TimeRange, seconds_of_day, timestamp_literal
+from barlytics.functions.dates import TimeRange, timestamp_literal
 
 
 def select_existing(frame: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -20,19 +18,7 @@ def select_existing(frame: DataFrame, names: Iterable[str]) -> DataFrame:
 
 def between_time(frame: DataFrame, time_range: TimeRange, column: str = "datetime") -> DataFrame:
     """Rows whose time of day lies in ``time_range``, on any date."""
-    return frame.where(time_range.contains(seconds_of_day(F.col(column))))
-
-
-def label_time_ranges(frame: DataFrame, ranges: Mapping[str, TimeRange], column: str = "datetime") -> DataFrame:
-    """``between_time`` for several named ranges in one scan: each row comes once per ``time_range`` that holds it."""
-    seconds = seconds_of_day(F.col(column))
-    matches = {name: time_range.contains(seconds) for name, time_range in ranges.items()}
-    names = F.array(*[F.when(match, name) for name, match in matches.items()])
-    return (
-        frame.where(reduce(or_, matches.values()))
-        .select(F.explode(names).alias("time_range"), "*")
-        .where("time_range IS NOT NULL")
-    )
+    return frame.where(time_range.contains(F.col(column)))
 
 
 def between_timestamps(frame: DataFrame, start: dt.datetime, end: dt.datetime, column: str = "datetime") -> DataFrame:
@@ -40,7 +26,12 @@ def between_timestamps(frame: DataFrame, start: dt.datetime, end: dt.datetime, c
     return frame.where(F.col(column).between(timestamp_literal(start), timestamp_literal(end)))
 
 
-def split_at(frame: DataFrame, column: str, cuts: Sequence[dt.datetime]) -> list[DataFrame]:
-    """The rows before the first of the ascending ``cuts``, from each cut until the next, and from the last one on."""
-    reached = [F.col(column) >= timestamp_literal(cut) for cut in cuts]
+def split_at(frame: DataFrame, column: str, cuts: Sequence[dt.datetime | int]) -> list[DataFrame]:
+    """The rows before the first of the ascending ``cuts``, from each cut until the next, and from the last one on.
+
+    Every row is in one part. Nulls are in the first.
+    """
+    value = F.col(column)
+    bounds = [timestamp_literal(cut) if isinstance(cut, dt.datetime) else cut for cut in cuts]
+    reached = [value.isNotNull() & (value >= bound) for bound in bounds]
     return [frame.where(started & ~ended) for started, ended in pairwise([F.lit(True), *reached, F.lit(False)])]

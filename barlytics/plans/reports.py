@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barlytics.functions.dates import TimeRange
 from barlytics.functions.prices import EUR_TO_MXN
 from barlytics.operators import report, rollup
-from barlytics.operators.bars import usable_bars, with_dispersion
-from barlytics.operators.selection import label_time_ranges
+from barlytics.operators.bars import label_time_ranges, usable_bars, with_dispersion
 from barlytics.schema import PRICE_COLUMNS
 from barlytics.sources.tables import read_table
 

@@ -3,7 +3,6 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barlytics.jobs.upserts import IntervalTable, ReportTable
@@ -14,7 +13,7 @@ from barlytics.sources.networks import newest_network
 from barlytics.sources.tables import read_table
 from barlytics.streaming import forecasts
 from barlytics.streaming.ingest import ingest_bar_files, read_ingested_bars
-from barlytics.streaming.replay import arrival_time, replay_files, replay_table
+from barlytics.streaming.replay import replay_files, replay_table
 from barlytics.streaming.scoring import read_scores, score_scenarios
 from barlytics.streaming.tables import maintain_table
 from barlytics.workspace import fresh_folder
@@ -22,7 +21,7 @@ from barlytics.workspace import fresh_folder
 
 def _replay_bars(spark: SparkSession, data_dir: str, start_job: Callable[[DataFrame], StreamingQuery]) -> None:
     bars = select_bar_columns(read_table(spark, data_dir, "bars"), "delivered_at")
-    replay_table(bars, arrival_time("delivered_at"), start_job)
+    replay_table(bars, "delivered_at", start_job)
 
 
 def stream_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +49,7 @@ def stream_scenario_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of ``price_scenarios``, scored as they arrive by a price model that was fitted once beforehand."""
     target, report = fresh_folder(spark, "scores"), daily_report(spark, data_dir)
     scenarios = read_table(spark, data_dir, "price_scenarios")
-    replay_table(scenarios, F.col("scenario_id"), lambda stream: score_scenarios(stream, report, target))
+    replay_table(scenarios, "scenario_id", lambda stream: score_scenarios(stream, report, target))
     return read_scores(spark, target)
 
 

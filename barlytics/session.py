@@ -1,6 +1,7 @@
 """A Spark session for the command line and for scripts. The library works with any other session too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -29,3 +30,19 @@ def local_settings(cores: int) -> dict[str, str]:
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the active session or start one. Master and resources come from ``settings`` or ``spark-submit``."""
     return SparkSession.builder.appName("barlytics").config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

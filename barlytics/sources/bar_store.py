@@ -10,19 +10,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barlytics.functions.csv import header_names, strip_line_end
+from barlytics.functions.csv import strip_line_end
 from barlytics.functions.dates import parse_date
 from barlytics.operators.lines import (
+    FILE_COLUMNS,
     LARGE_FILE_BYTES,
     accepted_bars,
     extra_headers_of,
     parse_lines,
     require_bar_headers,
     split_lines,
+    with_layout,
 )
 from barlytics.sources.folders import subfolders
 from barlytics.sources.object_store import list_objects, object_key_of
-from barlytics.workspace import as_written_table
+from barlytics.workspace import as_written_table, scan_tasks
 
 LOOKBACK = dt.timedelta(days=1)
 DATE_FOLDER_GLOB = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
@@ -133,14 +135,14 @@ class BarStore:
         large = F.col("_metadata.file_size") > self.large_file_bytes
         files = self.spark.read.text(folders, wholetext=True, recursiveFileLookup=True).where(wanted)
         lines = split_lines(chosen(files.where(~large).select(self._object_key(), F.col("value").alias("body"))))
-        pieces = self.spark.read.text(folders, lineSep="\n", recursiveFileLookup=True).where(wanted & large)
-        if pieces.isEmpty():
+        if not scan_tasks(files.where(large)):
             return lines
-        pieces = pieces.select(
+        splittable = self.spark.read.text(folders, lineSep="\n", recursiveFileLookup=True)
+        pieces = splittable.where(wanted & large).select(
             self._object_key(),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("row"),
-            strip_line_end(F.col("value")).alias("line"),
+            F.expr(strip_line_end("value")).alias("line"),
         )
         return lines.unionByName(_number_split_lines(chosen(pieces)))
 
@@ -160,13 +162,11 @@ def _number_split_lines(pieces: DataFrame) -> DataFrame:
             "object_key",
             "block",
             (F.sum("n").over(in_file) - F.expr("n + first_row - 1")).alias("shift"),
-            F.first("first_line").over(in_file).alias("header"),
+            F.first("first_line").over(in_file).alias("first_line"),
         )
-        .withColumn("header", header_names(F.col("header")))
-    )
-    return pieces.join(as_written_table(blocks, "large-file-blocks"), ["object_key", "block"]).selectExpr(
-        "object_key", "header", "row + shift AS line_no", "line"
     )
+    blocks = as_written_table(with_layout(blocks, "first_line"), "large-file-blocks")
+    return pieces.join(blocks, ["object_key", "block"]).selectExpr(*FILE_COLUMNS, "row + shift AS line_no", "line")
 
 
 def read_bars_csv(spark: SparkSession, source: str) -> DataFrame:

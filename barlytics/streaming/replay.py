@@ -1,51 +1,47 @@
 """Replaying recorded rows through a streaming job, for example to build its tables from history."""
 
-import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barlytics.functions.dates import timestamp_literal
+from barlytics.operators.selection import split_at
+from barlytics.session import session_settings
 from barlytics.sources.bar_store import BarStore
-from barlytics.sources.folders import make_folder, move_folder, subfolders
 from barlytics.sources.object_store import write_objects
 from barlytics.workspace import fresh_folder
 
 DELIVERIES = 3
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def arrival_time(column: str) -> Column:
-    """A ``timestamp_ntz`` column as a number by which to order a replay."""
-    return (F.col(column) - timestamp_literal(dt.datetime(1970, 1, 1))).cast("bigint")
-
-
-def _in_deliveries(rows: DataFrame, arrival: Column, deliveries: int) -> DataFrame:
-    """Add ``delivery``, counted from 0, by cutting the rows into parts of about equal size in order of ``arrival``."""
-    shares = [part / deliveries for part in range(1, deliveries)]
-    cuts = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] if shares else None
-    return rows.withColumn("delivery", sum(((arrival > cut).cast("int") for cut in cuts or ()), F.lit(0)))
+def _deliveries(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
+    """All rows in ``count`` parts, each an equal stretch of the timestamps or integers in the column ``arrival``."""
+    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
+    cuts = [] if first is None else [last - (last - first) * part // count for part in range(count - 1, 0, -1)]
+    return split_at(rows, arrival, cuts)
 
 
 def replay_table(
-    rows: DataFrame, arrival: Column, start_job: Callable[[DataFrame], StreamingQuery], deliveries: int = DELIVERIES
+    rows: DataFrame, arrival: str, start_job: Callable[[DataFrame], StreamingQuery], deliveries: int = DELIVERIES
 ) -> None:
-    """Feed all ``rows`` to a job in order of ``arrival``, restarting the job from its saved progress for each delivery."""
+    """Feed ``rows`` to a job in order of ``arrival``, restarting it from its saved progress for each delivery."""
     spark = rows.sparkSession
-    waiting, landed = fresh_folder(spark, "replay"), fresh_folder(spark, "landing")
-    _in_deliveries(rows, arrival, deliveries).write.parquet(waiting, partitionBy="delivery")
-    make_folder(spark, landed)
-    stream = spark.readStream.schema(rows.schema).parquet(landed, recursiveFileLookup=True)
-    for name in sorted(subfolders(spark, waiting), key=len):
-        move_folder(spark, f"{waiting}/{name}", f"{landed}/{name}")
-        start_job(stream).awaitTermination()
+    landing = fresh_folder(spark, "landing")
+    for delivery in _deliveries(rows, arrival, deliveries):
+        delivery.write.parquet(landing, mode="append")
+        start_job(spark.readStream.schema(rows.schema).parquet(landing)).awaitTermination()
 
 
-def replay_files(files: DataFrame, start_job: Callable[[BarStore], StreamingQuery], deliveries: int = DELIVERIES) -> None:
+def replay_files(
+    files: DataFrame, start_job: Callable[[BarStore], StreamingQuery], deliveries: int = DELIVERIES
+) -> None:
     """``replay_table`` for a table of files, which land in a fresh source store in order of ``last_modified``."""
-    store = BarStore(files.sparkSession, fresh_folder(files.sparkSession, "bar-store"))
-    files = _in_deliveries(files, arrival_time("last_modified"), deliveries)
-    for delivery in range(deliveries):
-        write_objects(files.where(F.col("delivery") == delivery), store.root)
-        start_job(store).awaitTermination()
+    spark = files.sparkSession
+    store = BarStore(spark, fresh_folder(spark, "bar-store"))
+    # Spark looks up a batch's files with a task each, which for a whole delivery takes longer than reading them.
+    with session_settings(spark, {LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        for delivery in _deliveries(files, "last_modified", deliveries):
+            write_objects(delivery, store.root)
+            start_job(store).awaitTermination()

@@ -62,6 +62,17 @@ def spread(frame: DataFrame, *by: str | Column) -> DataFrame:
     return frame.repartition(tasks, *by)
 
 
+def scan_tasks(scan: DataFrame) -> int:
+    """The number of tasks that a scan without shuffles would take. This plans it but reads nothing."""
+    return scan.rdd.getNumPartitions()
+
+
+def occupy_all_cores(scan: DataFrame, *by: str | Column) -> DataFrame:
+    """Repartition a scan only if it has fewer tasks than there are cores, which is never the case for a large one."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *by) if scan_tasks(scan) < cores else scan
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for the length of a block. Its lineage stays, so partitions that are lost get recomputed."""

@@ -6,11 +6,13 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pytest
 
 BARS_SCHEMA = """isin string, mnemonic string, bar_date string, bar_time string, startprice double, endprice double,
     minprice double, maxprice double, tradedvolume bigint, folder_date date, delivered_at timestamp_ntz"""
 
 HEADER = "ISIN,Mnemonic,Date,Time,StartPrice,EndPrice,MinPrice,MaxPrice,TradedVolume"
+LINE = "XX01,AAA,2022-12-31,09:00,10,11,9,12,100"
 
 at = dt.datetime.fromisoformat
 day = dt.date.fromisoformat
@@ -86,13 +88,14 @@ def final_plan(frame):
 
 
 @contextmanager
-def session_settings(spark, settings):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
+def crash_after(module, step):
+    """Expect the block to fail, because the job is cut off as soon as its function ``step`` has run."""
+    original = getattr(module, step)
+
+    def run_and_crash(*args, **kwargs):
+        original(*args, **kwargs)
+        raise RuntimeError("cut off by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="cut off by the test"):
+        patch.setattr(module, step, run_and_crash)
         yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

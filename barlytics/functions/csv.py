@@ -10,7 +10,12 @@ MISSING_VALUES = ("", "NA", "N/A", "NaN", "nan", "null", "NULL")
 
 COMMA_AND_FIELD = r',(?:"((?:[^"]++|"")*+)"(?=,|\z)|([^,]*+))'
 DECIMAL_NUMBER = r"^\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\s*+\z"
-BYTE_ORDER_MARK_OR_LINE_END = r"^\x{FEFF}|\r+\z"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
+
+def strip_byte_order_mark(text: str) -> str:
+    """The text of a file without the mark that some programs put in front of it."""
+    return f"if(startswith({text}, '{BYTE_ORDER_MARK}'), substr({text}, 2), {text})"
 
 
 def strip_line_end(line: str) -> str:
@@ -29,13 +34,13 @@ def split_fields(line: str) -> str:
 
 def header_names(first_line: str) -> str:
     """The column names in a file's first line; none if the line is empty."""
-    text = f"regexp_replace({first_line}, r'{BYTE_ORDER_MARK_OR_LINE_END}', '')"
-    return f"if({text} = '', array(), {split_fields(text)})"
+    return f"if({first_line} = '', array(), {split_fields(first_line)})"
 
 
 def null_if_missing(field: str) -> str:
     """The field, or null if it is one of the ``MISSING_VALUES``. Most fields are too long to need comparing."""
-    return f"if(octet_length({field}) <= {max(map(len, MISSING_VALUES))} AND {field} IN {MISSING_VALUES}, NULL, {field})"
+    longest = max(map(len, MISSING_VALUES))
+    return f"if(octet_length({field}) <= {longest} AND {field} IN {MISSING_VALUES}, NULL, {field})"
 
 
 def parse_price(field: str) -> str:

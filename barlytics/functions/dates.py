@@ -21,7 +21,7 @@ class TimeRange(NamedTuple):
         return self._within(time_of_day(moment), since_midnight(self.start), since_midnight(self.end))
 
     def contains_text(self, text: Column) -> Column:
-        """``contains`` for a text that passes ``is_clock_time``. It is compared as it is, so the test reaches the scan."""
+        """``contains`` for a text that passes ``is_clock_time``. Without parsing, the test reaches the scan."""
         earliest = self.start.isoformat("auto" if self.start.second or self.start.microsecond else "minutes")
         return self._within(text, earliest, self.end.isoformat())
 

@@ -16,7 +16,8 @@ from barlytics.sources.partitions import overwrite_partitions
 from barlytics.workspace import cached, materialize
 
 ARCHIVE_SCHEMA = """object_key string, isin string, mnemonic string, bar_time string, datetime timestamp_ntz,
-    startprice double, endprice double, minprice double, maxprice double, tradedvolume bigint, bar_date date, load int"""
+    startprice double, endprice double, minprice double, maxprice double, tradedvolume bigint,
+    bar_date date, load int"""
 
 
 def _finished_loads(spark: SparkSession, archive: str) -> int:

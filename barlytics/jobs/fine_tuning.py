@@ -14,6 +14,8 @@ from barlytics.sources.folders import complete_subfolders
 from barlytics.sources.networks import learner_of, learner_table, network_of, network_table, newest_row
 from barlytics.workspace import materialize, small_table
 
+LOSSES_SCHEMA = "update_no int, n_windows bigint, loss double"
+
 
 def fine_tune(windows: WindowSet, networks: DataFrame, folder: str, updates: int, save_every: int = 5) -> DataFrame:
     """Train the newest of ``networks`` until it has had ``updates`` Adam steps, each on the gradient of all windows.
@@ -41,4 +43,4 @@ def fine_tune(windows: WindowSet, networks: DataFrame, folder: str, updates: int
 
     network_table(spark, learner.network, network_id).write.parquet(f"{folder}/network", mode="overwrite")
     history = enumerate([*losses, full_gradient(shards, learner.network)[0]])
-    return small_table(spark, [(n, windows.size, loss) for n, loss in history], "update_no int, n_windows bigint, loss double")
+    return small_table(spark, [(n, windows.size, loss) for n, loss in history], LOSSES_SCHEMA)

@@ -70,7 +70,7 @@ def day_regression_job(
     rate: float = EUR_TO_MXN,
     period: Period | None = None,
 ) -> DataFrame:
-    """Report the folder of ``arg_date`` and run ``price_regression`` on its rows in ``period``, by default that morning."""
+    """Report the folder of ``arg_date`` and run ``price_regression`` on ``period``, by default that morning."""
     report = report_lines(BarStore(spark, source).scan_day(arg_date), target, rate, dt.datetime.now())
     return price_regression(between_timestamps(report, *(period or morning_of(arg_date))), target)
 

@@ -1,8 +1,8 @@
 """Requested report runs, each with its own day, scope, rate and clock time.
 
-A request has a ``run_id``, ``started_at``, ``arg_date``, ``scan_mode`` and ``eur_to_mxn``. It sees the bars delivered by
-``started_at`` into the folder of ``arg_date`` (mode ``day``) or into any folder from the day before it onward (mode
-``since``).
+A request has a ``run_id``, ``started_at``, ``arg_date``, ``scan_mode`` and ``eur_to_mxn``. It sees the bars that were
+delivered by ``started_at`` into the folder of ``arg_date`` (mode ``day``) or into any folder from the day before it
+onward (mode ``since``).
 """
 
 import datetime as dt
@@ -73,7 +73,7 @@ def publish_requests(bars: DataFrame, requests: DataFrame, target: str, runs_per
     reviewed.where("refusal IS NOT NULL").write.parquet(f"{target}/refused_requests", mode="append")
 
     folders = [folder for (folder,) in bars.select("folder_date").distinct().collect()]
-    accepted = reviewed.where("refusal IS NULL").sortWithinPartitions("arg_date").toLocalIterator()
+    accepted = reviewed.where("refusal IS NULL").orderBy("arg_date").toLocalIterator()
     published = []
     for runs in batched(accepted, runs_per_scan):
         published += store.publish_all(_report_runs(bars, runs, folders))

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from barlytics.functions.prices import EUR_TO_MXN
 from barlytics.operators.bars import latest_deliveries, usable_bars
 from barlytics.operators.report import finish_report
-from barlytics.operators.rollup import merge_intervals, merge_summaries, summarize_bars, summarize_intervals, unpack_prices
+from barlytics.operators.rollup import (
+    merge_intervals,
+    merge_summaries,
+    summarize_bars,
+    summarize_intervals,
+    unpack_prices,
+)
 from barlytics.schema import PRICE_COLUMNS, REPORT_SCHEMA
 from barlytics.sources.merged_table import MergedTable
 

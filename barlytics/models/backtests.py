@@ -19,6 +19,7 @@ from barlytics.models.regression import NoTrainingRowsError, PolynomialModel, Po
 from barlytics.operators.features import DEGREE, FEATURES, LABEL, polynomial_terms
 from barlytics.operators.report import instrument_history
 from barlytics.operators.splits import SEED, TEST_SHARE, random_split, random_split_within
+from barlytics.parallelism import broadcast_if_small
 from barlytics.schema import REPORT_KEY
 from barlytics.workspace import materialize, small_table
 
@@ -50,13 +51,20 @@ def _daily_factors(examples: DataFrame, degree: int = DEGREE) -> dict[dt.date, F
     return collect_factors(factor_table(examples, F.col("bar_date"), FEATURES, "actual", degree))
 
 
-def _score_by_date(examples: DataFrame, models: Sequence[tuple], details: str = "", degree: int = DEGREE) -> DataFrame:
-    """Score examples with each of their date's ``models``: a date, coefficients, and values for the columns ``details``."""
+def _join_by_date(examples: DataFrame, rows: Sequence[tuple], *columns: str) -> DataFrame:
+    table = small_table(examples.sparkSession, rows, ", ".join(["bar_date date", *columns]))
+    return examples.join(broadcast_if_small(table, len(rows)), "bar_date")
+
+
+def _score_by_date(examples: DataFrame, models: Sequence[tuple], *details: str, degree: int = DEGREE) -> DataFrame:
+    """Score examples with each of their date's ``models``: a date, coefficients, and a value per column of ``details``.
+
+    A model of a lower degree has no weight on the further terms.
+    """
     width = 1 + len(polynomial_terms(len(FEATURES), degree))
-    padded = [(day, [*weights, *[0.0] * (width - len(weights))], *rest) for day, weights, *rest in models]
-    table = small_table(examples.sparkSession, padded, f"bar_date date, coefficients array<double> {details}")
+    padded = [(day, weights + [0.0] * (width - len(weights)), *rest) for day, weights, *rest in models]
     value = polynomial([f"coefficients[{index}]" for index in range(width)], FEATURES, degree)
-    return examples.join(table, "bar_date").withColumn("prediction", value).drop("coefficients")
+    return _join_by_date(examples, padded, "coefficients array<double>", *details).withColumn("prediction", value)
 
 
 def _scores(scored: DataFrame, *by: str) -> DataFrame:
@@ -73,14 +81,15 @@ def random_holdout(report: DataFrame, label: str = LABEL, test_share: float = TE
     return Holdout(model, rows.where("split = 'test'").agg(r2_score()).first()[0], rows)
 
 
-def holdout_per_day(report: DataFrame, label: str = LABEL, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+def holdout_per_day(
+    report: DataFrame, label: str = LABEL, test_share: float = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
     """``random_holdout`` for every date on its own. Dates without a training row are skipped."""
     examples = random_split_within(_examples(report, label), "bar_date", test_share, seed)
     factors = _daily_factors(examples.where("split = 'train'"))
     scored = _score_by_date(examples, [(day, factor.solve().coefficients) for day, factor in factors.items()])
     scores = scored.where("split = 'test'").groupBy("bar_date").agg(r2_score()).collect()
-    rows = scored.join(small_table(report.sparkSession, scores, "bar_date date, r2 double"), "bar_date")
-    return rows.select(*REPORT_KEY, "split", "actual", "prediction", "r2")
+    return _join_by_date(scored, scores, "r2 double").select(*REPORT_KEY, "split", "actual", "prediction", "r2")
 
 
 def scores_by_instrument(report: DataFrame, cutoff: dt.date, label: str = LABEL) -> DataFrame:
@@ -105,7 +114,7 @@ def walk_forward(report: DataFrame, min_training_rows: int = 200, label: str = L
         for day, earlier in zip(list(factors)[1:], accumulate(factors.values(), Factor.merge))
         if earlier.n_rows >= min_training_rows
     ]
-    return _scores(_score_by_date(examples, models, ", n_train bigint"), "bar_date", "n_train")
+    return _scores(_score_by_date(examples, models, "n_train bigint"), "bar_date", "n_train")
 
 
 def cross_validate(report: DataFrame, degrees: Sequence[int] = (1, 2), folds: int = 5, label: str = LABEL) -> DataFrame:
@@ -122,5 +131,5 @@ def cross_validate(report: DataFrame, degrees: Sequence[int] = (1, 2), folds: in
             for degree in degrees:
                 fit = training.solve(len(polynomial_terms(len(FEATURES), degree)))
                 models += [(day, fit.coefficients, degree, fold, fit.n_rows) for day in days]
-    scored = _score_by_date(examples, models, ", degree int, fold int, n_train bigint", max(degrees))
+    scored = _score_by_date(examples, models, "degree int", "fold int", "n_train bigint", degree=max(degrees))
     return _scores(scored, "degree", "fold", "n_train")

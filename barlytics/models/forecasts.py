@@ -15,7 +15,8 @@ from barlytics.models.shards import history_matrix
 from barlytics.models.training import Trainee, TrainingSettings, fit_lstm
 from barlytics.operators.ordering import Numbered
 from barlytics.operators.windows import PRICE, instrument_windows, sequence_windows, window_scale
-from barlytics.workspace import materialize, spread
+from barlytics.parallelism import occupy_all_cores, spread
+from barlytics.workspace import materialize
 
 
 def _outputs(networks: Sequence[Network], steps: int = 1) -> Column:
@@ -56,7 +57,9 @@ def _train_and_test(windows: DataFrame, settings: TrainingSettings, score: Colum
     return tested.withColumn(name, F.lit(tested.agg(score).first()[0]).cast("double"))
 
 
-def forecast_sequence(series: Numbered, settings: TrainingSettings = TrainingSettings(), value: str = PRICE) -> DataFrame:
+def forecast_sequence(
+    series: Numbered, settings: TrainingSettings = TrainingSettings(), value: str = PRICE
+) -> DataFrame:
     """Train on the leading share of one series and return its test windows with ``prediction`` and their ``rmse``."""
     return _train_and_test(sequence_windows(series, value), settings, rmse(), "rmse")
 
@@ -103,7 +106,7 @@ def compare_networks(windows: DataFrame, networks: Iterable[tuple[int, Network]]
 
     At most ``per_pass`` networks are held and sent to the tasks at a time.
     """
-    tests = windows.where("split = 'test'")
+    tests = occupy_all_cores(materialize(windows.where("split = 'test'")), "isin")
     schema = "isin string, network_id bigint, n_test bigint, rmse double, baseline_rmse double"
     passes = []
     for group in batched(networks, per_pass):

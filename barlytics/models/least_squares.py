@@ -20,6 +20,8 @@ from barlytics.operators.features import assemble_features, polynomial_terms
 # Directions that are weaker than this, relative to the size of the terms, are rounding noise and get no weight.
 RANK_TOLERANCE = 1e-12
 
+FACTOR_SCHEMA = "triangle array<array<double>>, n_rows bigint, label_low double, label_high double"
+
 
 class LinearFit(NamedTuple):
     """An intercept followed by one weight per term, and the error on the ``n_rows`` that they were fitted to."""
@@ -104,8 +106,8 @@ def factor_table(frame: DataFrame, key: Column, features: Sequence[str], label:
         return ((record["key"], Factor.of_record(record)) for batch in batches for record in batch.to_pylist())
 
     values = [F.expr(f"{value} AS v{index}") for index, value in enumerate(assemble_features([*features, label]))]
-    rows = frame.select(key.alias("key"), *values)
-    schema = f"key {rows.dtypes[0][1]}, triangle array<array<double>>, n_rows bigint, label_low double, label_high double"
+    rows = frame.select(key.alias("key"), *values).sortWithinPartitions("key")
+    schema = f"key {rows.schema['key'].dataType.simpleString()}, {FACTOR_SCHEMA}"
     return (
         rows.mapInArrow(lambda batches: _merged_batch(reduce_rows(batches)), schema)
         .repartition("key")

@@ -23,7 +23,8 @@ def polynomial(coefficients: Sequence[str], features: Sequence[str] = FEATURES,
     """The model's value, given SQL for its intercept and each term's weight. It is null if a feature is null or NaN."""
     intercept, *weights = coefficients
     terms = term_expressions(features, degree).values()
-    return F.expr(" + ".join([intercept, *(f"{weight} * ({term})" for weight, term in zip(weights, terms, strict=True))]))
+    products = [f"{weight} * ({term})" for weight, term in zip(weights, terms, strict=True)]
+    return F.expr(" + ".join([intercept, *products]))
 
 
 class _PolynomialParams(HasInputCols, HasLabelCol, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
@@ -39,7 +40,7 @@ class _PolynomialParams(HasInputCols, HasLabelCol, HasPredictionCol, DefaultPara
 class PolynomialModel(_PolynomialParams, Model):
     """A fitted polynomial. Scoring is one column expression, so it runs in the JVM and works on streams."""
 
-    coefficients = Param(Params._dummy(), "coefficients", "intercept, then each term's weight", TypeConverters.toListFloat)
+    coefficients = Param(Params._dummy(), "coefficients", "intercept, then weights", TypeConverters.toListFloat)
     trainingRows = Param(Params._dummy(), "trainingRows", "number of rows fitted", TypeConverters.toInt)
     trainingRmse = Param(Params._dummy(), "trainingRmse", "error on the rows fitted", TypeConverters.toFloat)
 

@@ -6,7 +6,7 @@ which the tasks' results are added all depend on the windows and a seed alone, n
 
 import math
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MIN_SHARD_WINDOWS, MAX_SHARD_WINDOWS = 512, 65_536
-VECTORS_PER_SUM = 32
+VECTORS_PER_SUM = 8
 
 _PART_SCHEMA = "part int, vector binary"
 
@@ -45,13 +45,13 @@ class Shards(NamedTuple):
     size: int
 
     @classmethod
-    def deal(cls, windows: DataFrame, size: int, *seed: int) -> "Shards":
+    def deal(cls, windows: DataFrame, size: int, *seed: int) -> Self:
         """Deal the windows out by a hash of the whole row, which spreads even a long or constant series evenly."""
         drawn = windows.select(F.xxhash64(*map(F.lit, seed), *windows.columns).alias("draw"), "history", "label")
         return cls(drawn.repartitionById(size, F.pmod("draw", F.lit(size)).cast("int")), size)
 
     def total(self, work: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-        """The sum of the vectors ``work(histories, labels)`` of all shards, added in a tree so that few meet at once."""
+        """The sum of the vectors ``work(histories, labels)`` of all shards, added up in a tree."""
         size = self.size
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,21 +8,30 @@ import math
 from collections.abc import Sequence
 from dataclasses import replace
 from itertools import product
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barlytics.functions.metrics import scaled_rmse
+from barlytics.models.forecasts import predict_lstm
 from barlytics.models.training import Trainee, TrainingSettings, WindowSet
-from barlytics.operators.splits import SEED, in_leading_share
-from barlytics.operators.windows import instrument_windows
+from barlytics.operators.splits import SEED
+from barlytics.operators.windows import PRICE, instrument_windows, training_days
+from barlytics.schema import REPORT_KEY
 from barlytics.workspace import materialize, small_table
 
 TRIALS_SCHEMA = """rank int, window_length int, units int, batch_size int, epochs int, n_train bigint,
     n_validation bigint, validation_rmse double, baseline_rmse double, test_rmse double"""
 
 
+class Trial(NamedTuple):
+    """A candidate after some number of epochs, with its validation loss."""
+
+    loss: float
+    trainee: Trainee
+
+
 class Tuning(NamedTuple):
     """The best network found, and a row for every candidate and number of epochs that was tried."""
 
@@ -30,42 +39,50 @@ class Tuning(NamedTuple):
     trials: DataFrame
 
 
+def successive_halving(
+    candidates: Sequence[TrainingSettings], training: WindowSet, validation: WindowSet, max_epochs: int
+) -> list[Trial]:
+    """A trial for each candidate and each epoch that it survived to, best first."""
+    alive, trials = [Trainee(settings.new_learner(), settings) for settings in candidates], []
+    for epoch in range(max_epochs):
+        trained = training.train_epoch(alive, epoch)
+        trained = [Trainee(learner, replace(settings, epochs=epoch + 1)) for learner, settings in trained]
+        ranked = sorted(map(Trial, validation.losses(trained), trained), key=attrgetter("loss"))
+        alive = [trial.trainee for trial in ranked[: math.ceil(len(ranked) / 2)]]
+        trials += ranked
+    return sorted(trials, key=attrgetter("loss"))
+
+
 def tune_lstm(
     report: DataFrame,
     window_lengths: Sequence[int] = (3, 7),
     units: Sequence[int] = (20, 50),
     batch_sizes: Sequence[int] = (1, 8, 32),
     max_epochs: int = 4,
-    fit_share: float = 0.64,
     seed: int = SEED,
 ) -> Tuning:
     """Find the settings with the least validation error for a network that is shared by all instruments.
 
-    Each instrument's days are used in order: the first ``fit_share`` to train, the rest of the first
-    80% to validate, and the last 20% only to give the winner its ``test_rmse``. All candidates predict the same days.
-    Errors are in units of each instrument's range; ``baseline_rmse`` is that of repeating the last price.
+    The search sees only each instrument's training days, and validates on the last fifth of those. The test days serve
+    only to give the winner its ``test_rmse``. All candidates predict the same days. Errors are in units of each
+    instrument's range; ``baseline_rmse`` is that of repeating the last price on the validation days.
     """
-    windows = materialize(instrument_windows(report, length=max(window_lengths)))
-    fitting = in_leading_share(F.col("pos"), F.col("n_days"), fit_share)
-    training = WindowSet.of(windows.where(fitting))
-    validation = WindowSet.of(windows.where(~fitting & (F.col("split") == "train")))
-
-    grid = [TrainingSettings(0, size, width, seed, length) for length, width, size in product(window_lengths, units, batch_sizes)]
-    alive = [Trainee(settings.new_learner(), settings) for settings in grid]
-    tried = []
-    for epoch in range(1, max_epochs + 1):
-        trained = [Trainee(learner, replace(settings, epochs=epoch)) for learner, settings in training.train_epoch(alive, epoch)]
-        ranked = sorted(zip(validation.losses(trained), trained), key=lambda trial: trial[0])
-        alive = [trainee for _, trainee in ranked[: math.ceil(len(ranked) / 2)]]
-        tried += ranked
-
-    tried.sort(key=lambda trial: trial[0])
-    best = tried[0][1]
-    (test_loss,) = WindowSet.of(windows.where("split = 'test'")).losses([best])
+    prices, longest = materialize(report.select(*REPORT_KEY, PRICE)), max(window_lengths)
+    windows = materialize(instrument_windows(training_days(prices), length=longest))
+    training, validation = WindowSet.of(windows.where("split = 'train'")), WindowSet.of(windows.where("split = 'test'"))
+    candidates = [
+        TrainingSettings(batch_size=batch_size, units=width, seed=seed, window_length=length)
+        for length, width, batch_size in product(window_lengths, units, batch_sizes)
+    ]
+    trials = successive_halving(candidates, training, validation, max_epochs)
+
+    best = trials[0].trainee
+    tests = instrument_windows(prices, length=best.settings.window_length).where("split = 'test'")
+    test_rmse = predict_lstm(tests, best.learner.network).agg(scaled_rmse()).first()[0]
     baseline = validation.rows.agg(scaled_rmse(prediction="previous")).first()[0]
     rows = [
         (rank, settings.window_length, settings.units, settings.batch_size, settings.epochs)
-        + (training.size, validation.size, math.sqrt(loss), baseline, math.sqrt(test_loss) if rank == 1 else None)
-        for rank, (loss, (_, settings)) in enumerate(tried, 1)
+        + (training.size, validation.size, math.sqrt(loss), baseline, test_rmse if rank == 1 else None)
+        for rank, (loss, (_, settings)) in enumerate(trials, 1)
     ]
     return Tuning(best, small_table(report.sparkSession, rows, TRIALS_SCHEMA))

@@ -15,7 +15,7 @@ DEGREE = 2
 
 
 def polynomial_terms(n_features: int, degree: int = DEGREE) -> dict[str, tuple[int, ...]]:
-    """Each monomial's name, such as ``x0`` or ``x1_x3``, with the features that it multiplies. Low degrees come first."""
+    """Each monomial's name, such as ``x0`` or ``x1_x3``, with the features that it multiplies, by degree."""
     return {
         "_".join(f"x{index}" for index in factors): factors
         for size in range(1, degree + 1)

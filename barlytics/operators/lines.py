@@ -17,11 +17,12 @@ from barlytics.functions.csv import (
     parse_price,
     parse_volume,
     split_fields,
+    strip_byte_order_mark,
     strip_line_end,
 )
 from barlytics.operators.bars import unusable_reason
+from barlytics.parallelism import occupy_all_cores
 from barlytics.schema import BAR_COLUMNS, BAR_HEADERS, PRICE_COLUMNS, MissingColumnsError
-from barlytics.workspace import occupy_all_cores
 
 # A file above this size is shared among several tasks.
 LARGE_FILE_BYTES = 8 * 1024 * 1024
@@ -43,18 +44,19 @@ def _computed_once(**columns: str) -> str:
     return f"inline(array(struct({', '.join(f'{value} AS {name}' for name, value in columns.items())})))"
 
 
-def with_layout(files: DataFrame, first_line: str) -> DataFrame:
-    """Add ``header`` and ``positions``, from SQL for the file's first line."""
+def with_layout(files: DataFrame) -> DataFrame:
+    """Add ``header`` and ``positions`` from the column ``first_line``."""
     positions = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in BAR_HEADERS)
-    named = files.selectExpr("*", _computed_once(header=header_names(first_line)))
+    named = files.selectExpr("*", _computed_once(header=header_names("first_line")))
     return named.selectExpr("*", _computed_once(positions=f"array({positions})"))
 
 
 def split_lines(files: DataFrame) -> DataFrame:
     """The lines of a table of ``object_key`` and ``body``. An empty file has one empty line."""
-    keyed = files.selectExpr(_computed_once(object_key="object_key"), "body")
     return (
-        with_layout(keyed, "substring_index(body, chr(10), 1)")
+        files.selectExpr(_computed_once(object_key="object_key", body=strip_byte_order_mark("body")))
+        .withColumn("first_line", F.expr(strip_line_end("substring_index(body, chr(10), 1)")))
+        .transform(with_layout)
         .selectExpr(*FILE_COLUMNS, "posexplode(split(body, chr(10))) AS (index, line)")
         .selectExpr(*FILE_COLUMNS, "index + 1L AS line_no", f"{strip_line_end('line')} AS line")
     )

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlytics.workspace import materialize
+from barlytics.workspace import as_written_table, materialize
 
 
 class Numbered(NamedTuple):
@@ -42,7 +42,7 @@ def ordered_positions(frame: DataFrame, order_by: Sequence[str | Column]) -> Num
 
 
 def positions_within(frame: DataFrame, group: str, order_by: Sequence[str | Column]) -> DataFrame:
-    """Add ``pos``, counted from 0 within each non-null ``group``, and ``group_size``. A large group spans many tasks."""
+    """Add ``pos``, counted from 0 within each non-null ``group``, and ``group_size``. A group may span many tasks."""
     ranges = _sort_into_ranges(frame, [group, *order_by])
     in_group = Window.partitionBy(group)
     shifts = _range_sizes(ranges, group).select(
@@ -51,4 +51,5 @@ def positions_within(frame: DataFrame, group: str, order_by: Sequence[str | Colu
         (F.sum("_size").over(in_group.orderBy("_range")) - F.expr("_size + _first_row")).alias("_shift"),
         F.sum("_size").over(in_group).alias("group_size"),
     )
-    return ranges.join(shifts, [group, "_range"]).selectExpr("_row + _shift AS pos", "* EXCEPT (_range, _row, _shift)")
+    shifted = ranges.join(as_written_table(shifts, "range-shifts"), [group, "_range"])
+    return shifted.selectExpr("_row + _shift AS pos", "* EXCEPT (_range, _row, _shift)")

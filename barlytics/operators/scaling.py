@@ -12,7 +12,7 @@ def span_between(low: Column, high: Column) -> Column:
 
 
 class MinMaxScale(NamedTuple):
-    """Maps ``low`` to 0 and ``low + span`` to 1, without clipping. The two are constants, or columns for scales by row."""
+    """Maps ``low`` to 0 and ``low + span`` to 1, without clipping. Both are constants or both columns."""
 
     low: float | Column
     span: float | Column

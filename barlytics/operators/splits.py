@@ -64,5 +64,5 @@ def random_split_within(
 
 
 def uniform_sample(frame: DataFrame, size: int, seed: int = SEED, key: Sequence[str] = REPORT_KEY) -> DataFrame:
-    """Exactly ``size`` rows drawn without replacement, or all if there are fewer. Each task passes on at most ``size``."""
+    """Exactly ``size`` rows drawn without replacement, or all if there are fewer. No task passes on more."""
     return frame.orderBy(*_shuffled(key, seed)).limit(size)

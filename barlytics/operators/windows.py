@@ -101,6 +101,12 @@ def instrument_windows(
     )
 
 
+def training_days(report: DataFrame, value: str = PRICE, train_share: float = TRAIN_SHARE) -> DataFrame:
+    """Each instrument's leading share of days, as a report in which the test days never happened."""
+    days = _instrument_series(report, value, keep=[value])
+    return days.where(in_leading_share(F.col("pos"), F.col("n_days"), train_share)).select("isin", "datetime", value)
+
+
 def latest_windows(report: DataFrame, value: str = PRICE, length: int = WINDOW_LENGTH) -> DataFrame:
     """Per instrument with at least ``length`` days, the ``history`` and scale from which to forecast its next one."""
     windows = _look_back(_instrument_series(report, value), instrument_history(), length)

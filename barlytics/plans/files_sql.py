@@ -4,7 +4,7 @@ from barlytics.plans.reports_sql import CLOCK_TIME, real_date_sql, usable_bars_s
 from barlytics.schema import BAR_COLUMNS, BAR_HEADERS, PRICE_COLUMNS
 
 BAR_COLUMN_LIST = ", ".join(BAR_COLUMNS)
-_TEXT_COLUMNS = BAR_HEADERS | {"SecurityDesc": "securitydesc", "Currency": "currency", "NumberOfTrades": "numberoftrades"}
+_TEXT_COLUMNS = BAR_HEADERS | {name: name.lower() for name in ("SecurityDesc", "Currency", "NumberOfTrades")}
 
 
 def _fields_sql(line: str) -> str:

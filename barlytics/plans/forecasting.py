@@ -10,6 +10,7 @@ from barlytics.models import forecasts, tuning
 from barlytics.models.training import TrainingSettings, WindowSet, train_by_epoch
 from barlytics.operators.splits import SEED
 from barlytics.operators.windows import instrument_windows, latest_windows, sequence_windows
+from barlytics.parallelism import spread
 from barlytics.plans.features import price_sequence
 from barlytics.plans.files import REPORT_DAY, restore_store
 from barlytics.plans.reports import daily_report
@@ -73,7 +74,8 @@ def compare_saved_networks(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_days_ahead(spark: SparkSession, data_dir: str, steps: int = 5) -> DataFrame:
     """Each instrument's next sessions, from the newest stored network fed with its own predictions."""
     network = newest_network(read_table(spark, data_dir, "saved_networks"))
-    paths = forecasts.forecast_ahead(latest_windows(daily_report(spark, data_dir)), network, steps)
+    windows = latest_windows(spread(daily_report(spark, data_dir), "isin"))
+    paths = forecasts.forecast_ahead(windows, network, steps)
     return paths.select("isin", "step", "last_datetime", "prediction")
 
 

@@ -22,17 +22,15 @@ from barlytics.operators.lines import (
     split_lines,
     with_layout,
 )
+from barlytics.parallelism import broadcast_if_small, scan_tasks
 from barlytics.sources.folders import subfolders
 from barlytics.sources.object_store import list_objects, object_key_of
-from barlytics.workspace import as_written_table, scan_tasks
+from barlytics.workspace import as_written_table
 
 LOOKBACK = dt.timedelta(days=1)
 DATE_FOLDER_GLOB = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 FILE_STATUS_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-# A list of up to this many object keys is broadcast; a longer one is joined by shuffle.
-BROADCAST_KEYS = 200_000
-
 
 def folder_date_of(object_key: Column) -> Column:
     """The date that names the key's top folder; null if there is no such folder."""
@@ -80,11 +78,10 @@ class BarStore:
         scope = files.selectExpr("count(*) AS n", "collect_set(folder_date) AS days", "min(modified) AS oldest").first()
         if not scope.n:
             return None
-        keys = files.select("object_key")
         return self._lines(
-            [f"{self.root}/{day}" for day in scope.days],
+            [day.isoformat() for day in scope.days],
             F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(scope.oldest)),
-            F.broadcast(keys) if scope.n <= BROADCAST_KEYS else keys,
+            broadcast_if_small(files.select("object_key"), scope.n),
         )
 
     def dated_files(self) -> DataFrame:
@@ -117,14 +114,13 @@ class BarStore:
         )
 
     def _scan_folders(self, names: Sequence[str], scope: str) -> DataFrame:
-        if not names:
+        if not names or (lines := self._lines(names, F.lit(True))) is None:
             raise FileNotFoundError(f"{self.root} has no bar files {scope}")
-        lines = self._lines([f"{self.root}/{name}" for name in names], F.lit(True))
         require_bar_headers(lines)
         return lines
 
-    def _lines(self, folders: list[str], wanted: Column, keys: DataFrame | None = None) -> DataFrame:
-        """Lines of the files in ``folders`` whose metadata meet ``wanted`` and, if given, that are among ``keys``.
+    def _lines(self, names: Sequence[str], wanted: Column, keys: DataFrame | None = None) -> DataFrame | None:
+        """Lines of the files in these folders whose metadata meet ``wanted`` and, if given, that are among ``keys``.
 
         An ordinary file is read whole, which gives its lines their header and numbers without any shuffle.
         """
@@ -132,11 +128,12 @@ class BarStore:
         def chosen(rows: DataFrame) -> DataFrame:
             return rows if keys is None else rows.join(keys, "object_key", "left_semi")
 
-        large = F.col("_metadata.file_size") > self.large_file_bytes
+        folders, large = [f"{self.root}/{name}" for name in names], F.col("_metadata.file_size") > self.large_file_bytes
         files = self.spark.read.text(folders, wholetext=True, recursiveFileLookup=True).where(wanted)
         lines = split_lines(chosen(files.where(~large).select(self._object_key(), F.col("value").alias("body"))))
         if not scan_tasks(files.where(large)):
-            return lines
+            return lines if scan_tasks(files) else None
+
         splittable = self.spark.read.text(folders, lineSep="\n", recursiveFileLookup=True)
         pieces = splittable.where(wanted & large).select(
             self._object_key(),
@@ -165,7 +162,7 @@ def _number_split_lines(pieces: DataFrame) -> DataFrame:
             F.first("first_line").over(in_file).alias("first_line"),
         )
     )
-    blocks = as_written_table(with_layout(blocks, "first_line"), "large-file-blocks")
+    blocks = as_written_table(with_layout(blocks), "large-file-blocks")
     return pieces.join(blocks, ["object_key", "block"]).selectExpr(*FILE_COLUMNS, "row + shift AS line_no", "line")
 
 

@@ -69,10 +69,19 @@ def complete_subfolders(spark: SparkSession, parent: str, pattern: str) -> list[
     return subfolders_holding(spark, parent, pattern, COMPLETE_MARKER)
 
 
+def holds_only_spark_output(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is absent, or a folder with nothing but the part files and markers of an earlier write."""
+    store, location = _locate(spark, path)
+    if not store.exists(location):
+        return True
+    own = store.globStatus(_locate(spark, f"{path}/{{part-*,{COMPLETE_MARKER},_temporary,.*.crc}}")[1])
+    return len(own or ()) == len(store.listStatus(location))
+
+
 @contextmanager
-def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new hidden folder in ``parent`` for output that is not ready to be seen. It is removed after the block."""
-    folder = f"{parent}/_staging-{uuid.uuid4().hex}"
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """A new folder in ``parent`` that is removed after the block. A ``prefix`` with a leading _ hides it."""
+    folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
     store, location = _locate(spark, folder)
     store.mkdirs(location)
     try:

@@ -1,4 +1,4 @@
-"""Stored networks: a ``network_id``, where higher is newer, and each matrix row by row in an ``array<double>`` column."""
+"""Stored networks: a ``network_id``, where higher is newer, and each matrix row by row in an ``array<double>``."""
 
 import math
 from collections.abc import Iterator

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from barlytics.sources.folders import make_folder, qualified_uri
 
-# Spark skips names that start with '_' or '.', and Hadoop cannot address a ':'. A key keeps such characters by being
-# stored with them percent-encoded, as Spark does with partition values.
+# Spark skips names that start with '_' or '.', decompresses files by their suffix, and cannot address a ':'. A key that
+# would be affected is stored with that character percent-encoded, as Spark itself does with partition values.
 HIDDEN_PREFIXES = ("_", ".")
-_ESCAPES = "5F|2E|3A|25"
-_NEEDS_ESCAPE = re.compile(f"(?<![^/])[_.]|:|%(?={_ESCAPES})")
+_SPECIAL_SUFFIXES = "bz2|deflate|gz|gzip|lz4|snappy|zst|zstd|_COPYING_"
+_ESCAPES = "25|2E|3A|5F"
+_NEEDS_ESCAPE = re.compile(f"(?<![^/])[_.]|[.](?=(?i:{_SPECIAL_SUFFIXES})$)|:|%(?={_ESCAPES})")
 
 _LISTING_SCHEMA = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64()})
 _LISTING_DDL = "path string, is_folder boolean, size_bytes bigint"

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from barlytics.operators.ordering import Numbered, ordered_positions
 from barlytics.operators.selection import between_timestamps, select_existing
 from barlytics.schema import REPORT_COLUMNS, REPORT_KEY, REPORT_SCHEMA
+from barlytics.sources.folders import holds_only_spark_output
 from barlytics.sources.partitions import overwrite_partitions
 
 # Standard quoting and no trimming, so that every value reads back as it was written.
@@ -49,7 +50,9 @@ def read_report_range(
 
 
 def write_report_csv(report: DataFrame, path: str) -> None:
-    """Write a report as CSV with a header in each file, replacing an earlier one."""
+    """Write a report as CSV with a header in each file, replacing an earlier one but nothing else."""
+    if not holds_only_spark_output(report.sparkSession, path):
+        raise FileExistsError(f"{path} holds files that are not an earlier report")
     report.write.options(**CSV_OPTIONS).csv(path, mode="overwrite")
 
 

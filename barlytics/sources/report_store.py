@@ -61,13 +61,13 @@ class ReportStore:
     def publish(self, report: DataFrame, name: str) -> None:
         """Publish ``report`` as the version ``name``."""
         self.require_unused(name)
-        with folders.staging_folder(self.spark, self.root) as staging:
+        with folders.temporary_folder(self.spark, self.root, "_staging") as staging:
             report.write.options(**_NO_MARKER).parquet(f"{staging}/{name}")
             self._commit(f"{staging}/{name}", name)
 
     def publish_all(self, reports: DataFrame) -> list[str]:
         """Publish the rows of each ``report_name`` as a version of that name, in one Spark job; return the names."""
-        with folders.staging_folder(self.spark, self.root) as staging:
+        with folders.temporary_folder(self.spark, self.root, "_staging") as staging:
             reports.hint("rebalance", "report_name").write.parquet(staging, mode="append", partitionBy="report_name")
             names = [folder.removeprefix("report_name=") for folder in folders.subfolders(self.spark, staging)]
             for name in names:

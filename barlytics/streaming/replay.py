@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from barlytics.operators.selection import split_at
 from barlytics.session import session_settings
 from barlytics.sources.bar_store import BarStore
+from barlytics.sources.folders import temporary_folder
 from barlytics.sources.object_store import write_objects
-from barlytics.workspace import fresh_folder
+from barlytics.workspace import shared_folder
 
 DELIVERIES = 3
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -28,10 +29,10 @@ def replay_table(
 ) -> None:
     """Feed ``rows`` to a job in order of ``arrival``, restarting it from its saved progress for each delivery."""
     spark = rows.sparkSession
-    landing = fresh_folder(spark, "landing")
-    for delivery in _deliveries(rows, arrival, deliveries):
-        delivery.write.parquet(landing, mode="append")
-        start_job(spark.readStream.schema(rows.schema).parquet(landing)).awaitTermination()
+    with temporary_folder(spark, shared_folder(spark), "landing") as landing:
+        for delivery in _deliveries(rows, arrival, deliveries):
+            delivery.write.parquet(landing, mode="append")
+            start_job(spark.readStream.schema(rows.schema).parquet(landing)).awaitTermination()
 
 
 def replay_files(
@@ -39,9 +40,9 @@ def replay_files(
 ) -> None:
     """``replay_table`` for a table of files, which land in a fresh source store in order of ``last_modified``."""
     spark = files.sparkSession
-    store = BarStore(spark, fresh_folder(spark, "bar-store"))
     # Spark looks up a batch's files with a task each, which for a whole delivery takes longer than reading them.
-    with session_settings(spark, {LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+    fewer_tasks = {LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
+    with temporary_folder(spark, shared_folder(spark), "bar-store") as root, session_settings(spark, fewer_tasks):
         for delivery in _deliveries(files, "last_modified", deliveries):
-            write_objects(delivery, store.root)
-            start_job(store).awaitTermination()
+            write_objects(delivery, root)
+            start_job(BarStore(spark, root)).awaitTermination()

@@ -8,7 +8,9 @@ from barlytics.sources.folders import is_complete
 from barlytics.streaming.queries import resumable_writer
 
 
-def score_scenarios(scenarios: DataFrame, report: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:
+def score_scenarios(
+    scenarios: DataFrame, report: DataFrame, target: str, interval: str | None = None
+) -> StreamingQuery:
     """Append the price model's value for each streamed scenario to ``<target>/scores``, exactly once.
 
     The first start fits the model to ``report`` and stores it in ``<target>/model``. Every start scores with the stored

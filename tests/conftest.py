@@ -6,13 +6,19 @@ import pytest
 
 from barlytics.session import get_session, local_settings
 
-# A zone with daylight saving time, so that any accidental use of the session's zone shows up.
-SESSION_TIME_ZONE = "Europe/Berlin"
+TEST_SETTINGS = {
+    # A zone with daylight saving time, so that any accidental use of the session's zone shows up.
+    "spark.sql.session.timeZone": "Europe/Berlin",
+    "spark.driver.memory": "4g",
+    # Tests run thousands of tiny jobs, for which the JVM's quick compiler is the faster one.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = get_session({**local_settings(4), "spark.sql.session.timeZone": SESSION_TIME_ZONE})
+    session = get_session(local_settings(4) | TEST_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -14,6 +14,8 @@ BARS_SCHEMA = """isin string, mnemonic string, bar_date string, bar_time string,
 HEADER = "ISIN,Mnemonic,Date,Time,StartPrice,EndPrice,MinPrice,MaxPrice,TradedVolume"
 LINE = "XX01,AAA,2022-12-31,09:00,10,11,9,12,100"
 
+MANY_PARTITIONS = {"spark.sql.shuffle.partitions": "13", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 at = dt.datetime.fromisoformat
 day = dt.date.fromisoformat
 
@@ -30,6 +32,16 @@ def bars_frame(spark, bars):
     return spark.createDataFrame(bars, BARS_SCHEMA)
 
 
+def price_report(spark, **prices_by_isin):
+    """A made-up report with one price a day for each instrument."""
+    rows = [
+        (isin, at("2022-01-01 09:00") + dt.timedelta(days), float(price))
+        for isin, prices in prices_by_isin.items()
+        for days, price in enumerate(prices)
+    ]
+    return spark.createDataFrame(rows, "isin string, datetime timestamp_ntz, endprice_eur double")
+
+
 def write_files(root, files):
     """Write ``files``, a mapping from relative path to text, below ``root`` and return the root as text."""
     for key, body in files.items():

@@ -101,8 +101,8 @@ def test_numbers(spark, tmp_path):
 
 
 def test_fields_read_back_as_the_csv_module_wrote_them(spark, tmp_path):
-    generator = random.Random(3)
-    rows = [["".join(generator.choices('ab,"\\$ \té桜', k=generator.randrange(6))) for _ in range(3)] for _ in range(500)]
+    generator, alphabet = random.Random(3), 'ab,"\\$ \té桜'
+    rows = [["".join(generator.choices(alphabet, k=generator.randrange(6))) for _ in range(3)] for _ in range(500)]
     rows.append(['"' * 20_000, "x" * 20_000 + ",", "end"])
     body = io.StringIO()
     csv.writer(body).writerows([["ISIN", "It's, \"odd\"", "a.b"], *rows])

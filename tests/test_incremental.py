@@ -73,7 +73,8 @@ def test_the_latest_delivery_wins_in_either_order_of_loads(spark, tmp_path):
 
 def test_the_archive_takes_each_file_once_despite_an_interrupted_load(spark, tmp_path):
     body = f"{HEADER}\n{LINE}\n{LINE}\nXX01,AAA,2022-11-31,09:00\n"
-    source, target = write_files(tmp_path / "in", {"2022-12-31/a.csv": body, "notes/a.csv": body}), str(tmp_path / "out")
+    source = write_files(tmp_path / "in", {"2022-12-31/a.csv": body, "notes/a.csv": body})
+    target = str(tmp_path / "out")
     assert archive.archive_new_files(spark, source, target) == 1
 
     write_files(source, {"2022-12-01/late/b.csv": body})
@@ -90,7 +91,8 @@ def test_the_archive_takes_each_file_once_despite_an_interrupted_load(spark, tmp
 def test_the_backfill_resumes_without_redoing_finished_folders(spark, tmp_path):
     bars = [bar(time="07:00", folder="2022-12-28"), bar(folder="2022-12-29"), bar(folder="2022-12-30")]
     bars, target = bars_frame(spark, bars), str(tmp_path)
-    assert backfill.backfill_reports(bars, target, stop_before=day("2022-12-30")) == [day("2022-12-28"), day("2022-12-29")]
+    first_run = backfill.backfill_reports(bars, target, stop_before=day("2022-12-30"))
+    assert first_run == [day("2022-12-28"), day("2022-12-29")]
     finished = file_stamps(tmp_path / "reports")
 
     with crash_after(backfill, "replace_dates"):

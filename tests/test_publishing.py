@@ -45,6 +45,14 @@ def test_every_value_survives_the_csv_export(spark, tmp_path):
         assert_rows(report_files.export_report_csv(report, str(tmp_path / "export")).rows, expected, tolerance=0)
 
 
+def test_a_csv_report_never_replaces_other_files(spark, tmp_path):
+    folder, report = write_files(tmp_path, {"notes.txt": "keep me"}), daily_report(bars_frame(spark, [bar()]))
+    for path in (folder, f"{folder}/notes.txt"):
+        with pytest.raises(FileExistsError):
+            report_files.write_report_csv(report, path)
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_a_range_read_opens_only_its_own_dates(spark, tmp_path):
     bars = [bar(time=time, date=f"2022-12-{date}") for date, time in [(29, "09:00"), (30, "09:00"), (31, "10:00")]]
     history = str(tmp_path / "history")

@@ -1,6 +1,7 @@
 """Dates and times of day. Bars carry exchange-local times, so nothing here depends on the session's time zone."""
 
 import datetime as dt
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -44,6 +45,12 @@ def timestamp_literal(moment: dt.datetime) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def date_in(column: str, dates: Collection[dt.date]) -> Column:
+    """Whether a date column holds one of ``dates``. ``isin`` would pass them through the Julian calendar."""
+    literals = ", ".join(f"DATE '{date}'" for date in dates)
+    return F.expr(f"{column} IN ({literals})" if dates else "false")
+
+
 def parse_date(text: Column) -> Column:
     """The date written exactly as ``yyyy-MM-dd``; null for any other text and for days that do not exist."""
     return F.when(text.rlike(DATE_PATTERN), text.try_cast("date"))

@@ -10,6 +10,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlytics.functions.dates import date_in
 from barlytics.functions.prices import EUR_TO_MXN
 from barlytics.operators.report import daily_report
 from barlytics.schema import REPORT_COLUMNS, REPORT_SCHEMA
@@ -45,7 +46,7 @@ def backfill_reports(
     pending = sorted(folder for folder in delivered - finished.keys() if stop_before is None or folder < stop_before)
 
     for step in batched(pending, folders_per_step):
-        reports = daily_report(bars.where(F.col("folder_date").isin(*step)), rate, by=["folder_date"])
+        reports = daily_report(bars.where(date_in("folder_date", step)), rate, by=["folder_date"])
         replace_dates(reports.withColumn("run_no", F.lit(run_no)), f"{target}/reports", "folder_date", step)
         record = small_table(spark, [(folder, run_no) for folder in step], FINISHED_SCHEMA)
         record.write.parquet(f"{target}/finished", mode="append")
@@ -55,5 +56,5 @@ def backfill_reports(
 def read_backfill(spark: SparkSession, target: str) -> DataFrame:
     """The reports of all finished folders, with the ``run_no`` that wrote them."""
     reports = spark.read.schema(f"{REPORT_SCHEMA}, run_no int, folder_date date").parquet(f"{target}/reports")
-    finished = reports.where(F.col("folder_date").isin(list(_finished_folders(spark, target))))
+    finished = reports.where(date_in("folder_date", _finished_folders(spark, target)))
     return finished.select("folder_date", *REPORT_COLUMNS, "run_no")

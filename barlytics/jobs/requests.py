@@ -12,7 +12,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from barlytics.functions.dates import parse_date
+from barlytics.functions.dates import date_in, parse_date
 from barlytics.operators.bars import select_bar_columns
 from barlytics.operators.report import finish_report
 from barlytics.operators.rollup import daily_rollup
@@ -55,7 +55,7 @@ def _report_runs(bars: DataFrame, runs: Sequence[Row], folders: Sequence[dt.date
     settings = small_table(spark, [(run.run_id, run.report_name, run.eur_to_mxn) for run in runs], _RUN_SCHEMA)
     seen = (
         select_bar_columns(bars, "folder_date", "delivered_at")
-        .where(F.col("folder_date").isin(list({folder for folder, _, _ in pairs})))
+        .where(date_in("folder_date", {folder for folder, _, _ in pairs}))
         .join(F.broadcast(small_table(spark, pairs, _SCOPE_SCHEMA)), "folder_date")
         .where("delivered_at <= started_at")
     )

@@ -51,7 +51,6 @@ def forecast_ahead(windows: DataFrame, network: Network, steps: int) -> DataFram
 
 
 def _train_and_test(windows: DataFrame, settings: TrainingSettings, score: Column, name: str) -> DataFrame:
-    windows = materialize(windows)
     network = fit_lstm(windows.where("split = 'train'"), settings)
     tested = materialize(predict_lstm(windows.where("split = 'test'"), network))
     return tested.withColumn(name, F.lit(tested.agg(score).first()[0]).cast("double"))
@@ -61,12 +60,15 @@ def forecast_sequence(
     series: Numbered, settings: TrainingSettings = TrainingSettings(), value: str = PRICE
 ) -> DataFrame:
     """Train on the leading share of one series and return its test windows with ``prediction`` and their ``rmse``."""
-    return _train_and_test(sequence_windows(series, value), settings, rmse(), "rmse")
+    return _train_and_test(materialize(sequence_windows(series, value)), settings, rmse(), "rmse")
 
 
 def forecast_with_shared_network(report: DataFrame, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
     """Train one network on all instruments; return the test windows with ``prediction`` and their ``scaled_rmse``."""
-    return _train_and_test(instrument_windows(report), settings, scaled_rmse(), "scaled_rmse")
+    windows = materialize(instrument_windows(report))
+    if windows.isEmpty():
+        return windows.withColumns(dict.fromkeys(["prediction", "scaled_rmse"], F.lit(None).cast("double")))
+    return _train_and_test(windows, settings, scaled_rmse(), "scaled_rmse")
 
 
 def forecast_per_instrument(report: DataFrame, settings: TrainingSettings = TrainingSettings()) -> DataFrame:

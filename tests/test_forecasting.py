@@ -148,8 +148,10 @@ def test_fine_tuning_gives_the_same_result_after_a_stop(spark, wave_windows, tmp
 
 
 def test_eight_rows_are_too_few_to_train(spark):
+    report = price_report(spark, A=range(8))
     with pytest.raises(NoTrainingRowsError, match="nine rows"):
-        forecasts.forecast_sequence(ordered_positions(price_report(spark, A=range(8)), REPORT_KEY))
+        forecasts.forecast_sequence(ordered_positions(report, REPORT_KEY))
+    assert forecasts.forecast_with_shared_network(report).select("prediction", "scaled_rmse").count() == 0
 
 
 def test_an_instruments_network_does_not_depend_on_the_others(spark):

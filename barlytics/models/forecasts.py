@@ -14,6 +14,7 @@ from barlytics.models.lstm import Network
 from barlytics.models.shards import history_matrix
 from barlytics.models.training import Trainee, TrainingSettings, fit_lstm
 from barlytics.operators.ordering import Numbered
+from barlytics.operators.report import instrument_history
 from barlytics.operators.windows import PRICE, instrument_windows, sequence_windows, window_scale
 from barlytics.parallelism import occupy_all_cores, spread
 from barlytics.workspace import materialize
@@ -103,6 +104,26 @@ def baseline_errors(windows: DataFrame) -> DataFrame:
     return tests.agg(F.count("*").alias("n_test"), rmse(prediction="previous").alias("rmse"))
 
 
+def errors_by_horizon(report: DataFrame, network: Network, steps: int) -> DataFrame:
+    """Backtest ``forecast_ahead`` from the eve of every test day, and score each ``step`` against the price that came.
+
+    Errors are in units of each instrument's range. ``baseline_rmse`` is that of repeating the eve's price.
+    """
+    coming = F.collect_list("actual").over(instrument_history().rowsBetween(Window.currentRow, steps - 1))
+    tests = instrument_windows(spread(report, "isin")).where("split = 'test'").withColumn("coming", coming)
+    return (
+        forecast_ahead(tests, network, steps)
+        .withColumn("actual", F.expr("get(coming, step - 1)"))
+        .where("actual IS NOT NULL")
+        .groupBy("step")
+        .agg(
+            F.count("*").alias("n_forecasts"),
+            scaled_rmse().alias("scaled_rmse"),
+            scaled_rmse(prediction="previous").alias("baseline_rmse"),
+        )
+    )
+
+
 def compare_networks(windows: DataFrame, networks: Iterable[tuple[int, Network]], per_pass: int = 32) -> DataFrame:
     """Each numbered network's error on each instrument's test windows, beside that of repeating the last price.
 

@@ -69,14 +69,9 @@ def balanced_lines(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -
     return split_lines(occupy_all_cores(files.where(~large), "object_key")).unionByName(shared)
 
 
-def headers_of(lines: DataFrame) -> DataFrame:
-    """``object_key`` and ``header`` of each file."""
-    return lines.where("line_no = 1").select("object_key", "header")
-
-
 def require_bar_headers(lines: DataFrame) -> None:
     """Raise ``MissingColumnsError`` if a bar column is in no file. The search stops at the first complete header."""
-    lacking = headers_of(lines).selectExpr(f"{_MISSING_HEADERS} AS names")
+    lacking = lines.where("line_no = 1").selectExpr(f"{_MISSING_HEADERS} AS names")
     if not lacking.where("size(names) = 0").take(1):
         layouts = [row.names for row in lacking.distinct().collect()]
         if missing := [name for name in BAR_HEADERS if all(name in layout for layout in layouts)]:
@@ -85,12 +80,26 @@ def require_bar_headers(lines: DataFrame) -> None:
 
 def extra_headers_of(lines: DataFrame, at_most: int = 1000) -> list[str]:
     """The sorted column names that the files have besides the bar columns."""
-    names = headers_of(lines).selectExpr(f"explode({_EXTRA_HEADERS})").distinct().take(at_most + 1)
+    names = lines.where("line_no = 1").selectExpr(f"explode({_EXTRA_HEADERS})").distinct().take(at_most + 1)
     if len(names) > at_most:
         raise ValueError(f"The files have more than {at_most} extra columns; name the ones to keep")
     return sorted(name for (name,) in names)
 
 
+def _read_fields(lines: DataFrame) -> DataFrame:
+    """Add each line's ``fields``, the nine bar columns, and the ``reason`` to reject it, if any."""
+    texts = {name: null_if_missing(f"get(fields, positions[{index}])") for index, name in enumerate(BAR_COLUMNS)}
+    numbers = {name: parse(f"{name}_text") for name, parse in NUMBER_PARSERS.items()}
+    unreadable = " OR ".join(is_unreadable(f"{name}_text", name) for name in numbers)
+    reason = f"CASE WHEN size(fields) > size(header) THEN 'surplus_fields' WHEN {unreadable} THEN 'bad_number' END"
+    return (
+        lines.selectExpr("*", _computed_once(fields=split_fields("line")))
+        .selectExpr("*", *[f"{text} AS {name}{'_text' if name in numbers else ''}" for name, text in texts.items()])
+        .selectExpr("*", _computed_once(**numbers))
+        .withColumn("reason", F.expr(reason))
+    )
+
+
 def parse_lines(lines: DataFrame, extra_headers: Sequence[str] = ()) -> DataFrame:
     """Read each non-empty line after the header as a bar, matching fields to columns by exact header name.
 
@@ -101,21 +110,11 @@ def parse_lines(lines: DataFrame, extra_headers: Sequence[str] = ()) -> DataFram
     names = [*REJECTION_COLUMNS, *BAR_COLUMNS, *map(str.lower, extra_headers)]
     if len(set(names)) < len(names):
         raise ValueError(f"Extra columns need names of their own, ignoring case: {', '.join(extra_headers)}")
-
-    bar_positions = [f"positions[{index}]" for index in range(len(BAR_COLUMNS))]
-    extra_positions = [f"int(array_position(header, extras[{index}])) - 1" for index in range(len(extra_headers))]
-    texts = [null_if_missing(f"get(fields, {position})") for position in bar_positions + extra_positions]
-    numbers = {name: parse(f"{name}_text") for name, parse in NUMBER_PARSERS.items()}
-    unreadable = " OR ".join(is_unreadable(f"{name}_text", name) for name in numbers)
-    reason = f"CASE WHEN size(fields) > size(header) THEN 'surplus_fields' WHEN {unreadable} THEN 'bad_number' END"
-    bar_values = [name if name in numbers else f"{name}_text" for name in BAR_COLUMNS]
+    extras = [f"get(fields, int(array_position(header, extras[{index}])) - 1)" for index in range(len(extra_headers))]
     return (
-        lines.where("line_no > 1 AND line != ''")
+        _read_fields(lines.where("line_no > 1 AND line != ''"))
         .withColumn("extras", F.lit(list(extra_headers)))
-        .selectExpr("*", _computed_once(fields=split_fields("line")))
-        .selectExpr("*", *[f"{text} AS {name}_text" for name, text in zip(BAR_COLUMNS, texts)])
-        .selectExpr("*", _computed_once(**numbers))
-        .selectExpr("object_key", "line_no", "line", reason, *bar_values, *texts[len(BAR_COLUMNS) :])
+        .selectExpr(*REJECTION_COLUMNS, *BAR_COLUMNS, *map(null_if_missing, extras))
         .toDF(*names)
     )
 
@@ -142,12 +141,16 @@ def without_accepted_text(parsed: DataFrame) -> DataFrame:
 
 def audit_files(lines: DataFrame) -> DataFrame:
     """Per file, how its header differs from the bar columns and how many of its lines were rejected."""
-    layouts = headers_of(lines).selectExpr(
-        "object_key",
-        "size(header) AS n_columns",
-        f"array_join({_MISSING_HEADERS}, ',') AS missing_columns",
-        f"array_join({_EXTRA_HEADERS}, ',') AS extra_columns",
+    return (
+        _read_fields(lines.where("line_no = 1 OR line != ''"))
+        .groupBy("object_key", "header")
+        .agg(F.expr("count(*) - 1 AS n_lines"), F.expr("count(reason) FILTER (WHERE line_no > 1) AS n_rejected"))
+        .selectExpr(
+            "object_key",
+            "size(header) AS n_columns",
+            f"array_join({_MISSING_HEADERS}, ',') AS missing_columns",
+            f"array_join({_EXTRA_HEADERS}, ',') AS extra_columns",
+            "n_lines",
+            "n_rejected",
+        )
     )
-    by_file = parse_lines(lines).groupBy("object_key")
-    counts = by_file.agg(F.count("*").alias("n_lines"), F.count("reason").alias("n_rejected"))
-    return layouts.join(counts, "object_key", "left").fillna(0, ["n_lines", "n_rejected"])

@@ -1,10 +1,10 @@
 """Checks that explain a report: what was wrong with its bars, which days it left out, and what late bars changed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlytics.functions.dates import TimeRange, since_midnight, time_of_day
-from barlytics.operators.bars import clean_prices, unusable_reason
+from barlytics.operators.bars import clean_prices, unusable_reason, usable_bars
 from barlytics.operators.report import MORNING
 from barlytics.operators.rollup import DAY_KEY, SUMMARY_MERGE, merge_summaries, summarize_bars
 from barlytics.schema import BAR_COLUMNS, PRICE_COLUMNS
@@ -36,6 +36,22 @@ def bar_quality_profile(bars: DataFrame) -> DataFrame:
     )
 
 
+def delivery_completeness(bars: DataFrame) -> DataFrame:
+    """Per trading day, its usable bars by the number of days until they were delivered.
+
+    ``share_delivered`` is the share of the day's bars that a run sees at the end of ``days_late``. It tells how far
+    back reports have to be rerun.
+    """
+    trading_day = Window.partitionBy("bar_date")
+    share = F.sum("n_bars").over(trading_day.orderBy("days_late")) / F.sum("n_bars").over(trading_day)
+    return (
+        usable_bars(bars)
+        .groupBy("bar_date", F.datediff(F.col("delivered_at").cast("date"), "bar_date").alias("days_late"))
+        .agg(F.count("*").alias("n_bars"))
+        .withColumn("share_delivered", share)
+    )
+
+
 def _exclusion_reason(summary: Column, opens_in: TimeRange) -> Column:
     """Why the day with this merged summary is not reported; null if it is."""
     first_bar = summary["datetime"]

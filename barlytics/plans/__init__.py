@@ -1,6 +1,7 @@
 """Ready-made analyses over a folder of Parquet tables.
 
 Every plan is a function ``(spark, data_dir) -> DataFrame`` that wires operators, models and jobs together with their
-usual settings. A plan that stores something does so in a fresh folder below ``spark.checkpoint.dir``. The ``*_sql``
-modules state the same results independently, in DuckDB's dialect, wherever SQL can express them.
+usual settings. A plan that stores something does so in a fresh folder below ``spark.checkpoint.dir``, whose path it
+logs, unless it is given a ``target``. The ``*_sql`` modules state the same results independently, in DuckDB's dialect,
+wherever SQL can express them.
 """

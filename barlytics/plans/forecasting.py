@@ -20,12 +20,19 @@ from barlytics.sources.tables import read_table
 from barlytics.workspace import fresh_folder, materialize, small_table
 
 
-def fit_lstm(spark: SparkSession, data_dir: str, epochs: int = 3, batch_size: int = 1, seed: int = SEED) -> DataFrame:
+def fit_lstm(
+    spark: SparkSession,
+    data_dir: str,
+    epochs: int = 3,
+    batch_size: int = 1,
+    seed: int = SEED,
+    target: str | None = None,
+) -> DataFrame:
     """Train the network on the report as one series, save its weights and return the loss after each epoch."""
     windows = WindowSet.of(materialize(sequence_windows(price_sequence(spark, data_dir)).where("split = 'train'")))
     stages = list(train_by_epoch(windows, TrainingSettings(epochs, batch_size, seed=seed)))
     network = stages[-1].learner.network
-    network_table(spark, network, network_id=1).write.parquet(fresh_folder(spark, "network"))
+    network_table(spark, network, network_id=1).write.parquet(target or fresh_folder(spark, "network"))
     rows = [(epoch, windows.size, len(network.weights), loss) for epoch, loss in enumerate(windows.losses(stages))]
     return small_table(spark, rows, "epoch int, n_windows bigint, n_parameters bigint, loss double")
 
@@ -79,16 +86,24 @@ def forecast_days_ahead(spark: SparkSession, data_dir: str, steps: int = 5) -> D
     return paths.select("isin", "step", "last_datetime", "prediction")
 
 
-def resume_lstm_training(spark: SparkSession, data_dir: str, stop_after: int = 5, updates: int = 10) -> DataFrame:
+def forecast_horizon_errors(spark: SparkSession, data_dir: str, steps: int = 5) -> DataFrame:
+    """How far ahead the newest stored network can be trusted: its error on the test days by number of sessions."""
+    network = newest_network(read_table(spark, data_dir, "saved_networks"))
+    return forecasts.errors_by_horizon(daily_report(spark, data_dir), network, steps)
+
+
+def resume_lstm_training(
+    spark: SparkSession, data_dir: str, stop_after: int = 5, updates: int = 10, target: str | None = None
+) -> DataFrame:
     """The losses of training the newest stored network further on all instruments, with a stop and a restart."""
     windows = WindowSet.of(materialize(instrument_windows(daily_report(spark, data_dir)).where("split = 'train'")))
-    networks, folder = read_table(spark, data_dir, "saved_networks"), fresh_folder(spark, "fine-tuning")
+    networks, folder = read_table(spark, data_dir, "saved_networks"), target or fresh_folder(spark, "fine-tuning")
     fine_tune(windows, networks, folder, stop_after)
     return fine_tune(windows, networks, folder, updates)
 
 
-def tune_lstm(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_lstm(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Trials of window length, layer width, batch size and epochs, best first. The best network is saved."""
     best, trials = tuning.tune_lstm(daily_report(spark, data_dir))
-    network_table(spark, best.learner.network, network_id=1).write.parquet(fresh_folder(spark, "network"))
+    network_table(spark, best.learner.network, network_id=1).write.parquet(target or fresh_folder(spark, "network"))
     return trials

@@ -11,6 +11,11 @@ def bar_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.bar_quality_profile(read_table(spark, data_dir, "bars"))
 
 
+def delivery_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each trading day's bars that had been delivered after each number of days."""
+    return quality.delivery_completeness(read_table(spark, data_dir, "bars"))
+
+
 def report_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument and day that traded but is missing from the daily report, with the reason."""
     return quality.report_exclusions(read_table(spark, data_dir, "bars"))

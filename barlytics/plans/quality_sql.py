@@ -21,6 +21,14 @@ BAR_QUALITY_PROFILE_SQL = f"""
         n_implausible, coalesce(n_other_day, 0) AS n_other_day, n_repeats
     FROM all_bars LEFT JOIN usable USING (folder_date)"""
 
+DELIVERY_COMPLETENESS_SQL = f"""
+    SELECT day AS bar_date, days_late, count(*) AS n_bars, max(share) AS share_delivered
+    FROM (
+        SELECT datetime::DATE AS day, (delivered_at::DATE - datetime::DATE)::INTEGER AS days_late,
+            cume_dist() OVER (PARTITION BY bar_date ORDER BY delivered_at::DATE) AS share
+        FROM ({usable_bars_sql()}))
+    GROUP BY day, days_late"""
+
 REPORT_EXCLUSIONS_SQL = f"""
     SELECT isin, datetime, n_bars, daily_traded_volume,
         CASE WHEN datetime::TIME < TIME '08:00:00' THEN 'too_early'

@@ -18,10 +18,15 @@ FIRST_TEST_DAY = dt.date(2022, 12, 19)
 
 
 def price_regression(
-    spark: SparkSession, data_dir: str, label: str = LABEL, test_share: float = TEST_SHARE, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    label: str = LABEL,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
+    target: str | None = None,
 ) -> DataFrame:
     """Fit, evaluate and apply the model over the whole report history."""
-    target = fresh_folder(spark, "regression")
+    target = target or fresh_folder(spark, "regression")
     return modelling.price_regression(daily_report(spark, data_dir), target, label, test_share, seed)
 
 

@@ -200,6 +200,17 @@ def test_forecast_days_ahead(spark, tables, stored, series):
     assert_rows(forecasting.forecast_days_ahead(spark, tables), expected)
 
 
+def test_forecast_horizon_errors(spark, tables, stored, series):
+    tests = series[(series.n >= 9) & (series.split == "test")]
+    values, expected = tests[INPUTS].to_numpy(), []
+    for step in range(1, 6):
+        values = np.column_stack([values, plain_outputs(stored[-1], values[:, -7:])])
+        came = tests.groupby("isin").label.shift(1 - step)
+        errors, baseline = (values[:, -1] - came).dropna(), (tests.x7 - came).dropna()
+        expected.append((step, len(errors), root_mean_square(errors), root_mean_square(baseline)))
+    assert_rows(forecasting.forecast_horizon_errors(spark, tables), expected)
+
+
 def test_resumed_training_equals_ten_direct_updates(spark, tables, series):
     training = series[(series.n >= 9) & (series.pos >= 7) & (series.split == "train")]
     learner, expected = Learner.start(newest_network(spark.read.parquet(f"{tables}/saved_networks.parquet"))), []

@@ -13,9 +13,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlytics.errors import NoTrainingRowsError
 from barlytics.functions.metrics import r2_score, rmse
 from barlytics.models.least_squares import Factor, collect_factors, factor_table
-from barlytics.models.regression import NoTrainingRowsError, PolynomialModel, PolynomialRegression, polynomial
+from barlytics.models.regression import PolynomialModel, PolynomialRegression, polynomial
 from barlytics.operators.features import DEGREE, FEATURES, LABEL, polynomial_terms
 from barlytics.operators.report import instrument_history
 from barlytics.operators.splits import SEED, TEST_SHARE, random_split, random_split_within

@@ -11,14 +11,11 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barlytics.errors import NoTrainingRowsError
 from barlytics.models.least_squares import LinearFit, collect_factors, factor_table
 from barlytics.operators.features import DEGREE, FEATURES, LABEL, polynomial_terms, term_expressions
 
 
-class NoTrainingRowsError(ValueError):
-    """There are too few rows to fit a model to."""
-
-
 def polynomial(coefficients: Sequence[str], features: Sequence[str] = FEATURES, degree: int = DEGREE) -> Column:
     """The model's value, given SQL for its intercept and each term's weight. It is null if a feature is null or NaN."""
     intercept, *weights = coefficients

@@ -13,8 +13,8 @@ from typing import NamedTuple, Self
 import numpy as np
 from pyspark.sql import DataFrame
 
+from barlytics.errors import NoTrainingRowsError
 from barlytics.models.lstm import UNITS, Learner, Network, batches_of
-from barlytics.models.regression import NoTrainingRowsError
 from barlytics.models.shards import Shards, shard_count
 from barlytics.operators.splits import SEED
 

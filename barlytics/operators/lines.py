@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlytics.errors import MissingColumnsError
 from barlytics.functions.csv import (
     header_names,
     is_unreadable,
@@ -22,7 +23,7 @@ from barlytics.functions.csv import (
 )
 from barlytics.operators.bars import unusable_reason
 from barlytics.parallelism import occupy_all_cores
-from barlytics.schema import BAR_COLUMNS, BAR_HEADERS, PRICE_COLUMNS, MissingColumnsError
+from barlytics.schema import BAR_COLUMNS, BAR_HEADERS, PRICE_COLUMNS
 
 # A file above this size is shared among several tasks.
 LARGE_FILE_BYTES = 8 * 1024 * 1024

@@ -11,12 +11,13 @@ MODULES = (reports, quality, files, publishing, incremental, features, regressio
 
 
 def all_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every function of the plan modules that returns a DataFrame."""
+    """Every public function of the plan modules that returns a DataFrame."""
     return {
         name: function
         for module in MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function)
+        and not name.startswith("_")
         and function.__module__ == module.__name__
         and inspect.signature(function).return_annotation is DataFrame
     }

@@ -4,6 +4,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
+from barlytics.errors import MissingColumnsError
+
 # Header in a bar file -> column of the bar table.
 BAR_HEADERS = {
     "ISIN": "isin",
@@ -39,10 +41,6 @@ REPORT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in REPORT_TYPES.items(
 REPORT_KEY = ("isin", "datetime")
 
 
-class MissingColumnsError(ValueError):
-    """The input lacks columns that the operation needs."""
-
-
 def require_columns(frame: DataFrame, names: Iterable[str], what: str) -> None:
     """Raise ``MissingColumnsError`` naming every one of ``names`` that ``frame`` lacks."""
     present = {name.lower() for name in frame.columns}

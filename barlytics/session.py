@@ -10,6 +10,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job with many stages overflows the default of 100, and Spark then compiles the same code again in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time that it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

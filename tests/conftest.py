@@ -12,7 +12,6 @@ TEST_SETTINGS = {
     "spark.driver.memory": "4g",
     # Tests run thousands of tiny jobs, for which the JVM's quick compiler is the faster one.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

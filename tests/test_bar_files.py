@@ -6,8 +6,8 @@ import random
 
 import pytest
 
+from barlytics.errors import MissingColumnsError
 from barlytics.operators.lines import audit_files, balanced_lines, rejected_lines, screen_lines
-from barlytics.schema import MissingColumnsError
 from barlytics.session import session_settings
 from barlytics.sources.bar_store import BarStore, extract_since, read_bars_csv
 from barlytics.sources.object_store import write_objects

@@ -5,10 +5,10 @@ import math
 import numpy as np
 import pytest
 
+from barlytics.errors import NoTrainingRowsError
 from barlytics.jobs import fine_tuning
 from barlytics.models import forecasts
 from barlytics.models.lstm import Learner, Network
-from barlytics.models.regression import NoTrainingRowsError
 from barlytics.models.shards import MAX_SHARD_WINDOWS, VECTORS_PER_SUM, Shards, shard_count
 from barlytics.models.training import TrainingSettings, WindowSet, full_gradient, train_by_epoch
 from barlytics.models.tuning import tune_lstm

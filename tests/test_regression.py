@@ -8,10 +8,11 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
 
+from barlytics.errors import NoTrainingRowsError
 from barlytics.functions.metrics import r2_score
 from barlytics.jobs.modelling import SAMPLE_FEATURES, price_regression
 from barlytics.models import backtests
-from barlytics.models.regression import NoTrainingRowsError, PolynomialModel, PolynomialRegression
+from barlytics.models.regression import PolynomialModel, PolynomialRegression
 from barlytics.operators.features import FEATURES, LABEL
 from barlytics.operators.report import daily_report
 from barlytics.plans import regression

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from barlytics.errors import MissingColumnsError
 from barlytics.functions.dates import TimeRange
 from barlytics.functions.prices import row_stddev
 from barlytics.operators.bars import label_time_ranges, usable_bars
@@ -14,7 +15,6 @@ from barlytics.operators.report import daily_report, weekly_rollup
 from barlytics.operators.rollup import daily_rollup, interval_rollup
 from barlytics.operators.selection import between_time, select_existing
 from barlytics.plans import quality, quality_sql, reports, reports_sql
-from barlytics.schema import MissingColumnsError
 from tests.support import assert_matches_sql, assert_rows, at, bar, bars_frame, day, rows_of, run_sql
 
 NAN, ROOT_HALF = math.nan, math.sqrt(0.5)

@@ -26,22 +26,41 @@ def extract(spark: SparkSession, source: str, date: dt.date) -> DataFrame:
     return extract_since(spark, source, date)
 
 
-def report(spark: SparkSession, source: str, target: str, date: dt.date, rate: float, lookback: bool) -> DataFrame:
+def report(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    date: dt.date,
+    rate: float,
+    run_time: dt.datetime | None,
+    lookback: bool,
+) -> DataFrame:
     """Report a day's files and publish the result."""
     if lookback:
-        return etl.report_etl_lookback(spark, source, target, date, rate)
-    return etl.report_etl(spark, source, target, date, rate).rows
-
-
-def regress(spark: SparkSession, source: str, target: str, date: dt.date, rate: float, lookback: bool) -> DataFrame:
+        return etl.report_etl_lookback(spark, source, target, date, rate, run_time)
+    return etl.report_etl(spark, source, target, date, rate, run_time).rows
+
+
+def regress(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    date: dt.date,
+    rate: float,
+    run_time: dt.datetime | None,
+    period: modelling.Period | None,
+    lookback: bool,
+) -> DataFrame:
     """Report a day's files, then fit and test the polynomial price model on that morning."""
     job = modelling.lookback_regression_job if lookback else modelling.day_regression_job
-    return job(spark, source, target, date, rate)
+    return job(spark, source, target, date, rate, run_time, period)
 
 
-def forecast(spark: SparkSession, source: str, target: str, date: dt.date, rate: float) -> DataFrame:
+def forecast(
+    spark: SparkSession, source: str, target: str, date: dt.date, rate: float, run_time: dt.datetime | None
+) -> DataFrame:
     """Report and publish a day's files, then train and test the LSTM on the export."""
-    return modelling.day_forecast_job(spark, source, target, date, rate)
+    return modelling.day_forecast_job(spark, source, target, date, rate, run_time)
 
 
 def archive(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -98,6 +117,8 @@ OPTIONS = {
     "date": {"required": True, "type": dt.date.fromisoformat, "help": "day to report, as yyyy-MM-dd"},
     "load": {"required": True, "type": int, "help": "number of the load; one that was applied before is skipped"},
     "rate": {"type": float, "default": EUR_TO_MXN, "help": "pesos per euro (default: %(default)s)"},
+    "run_time": {"type": dt.datetime.fromisoformat, "help": "clock time that names the run (default: now)"},
+    "period": {"type": dt.datetime.fromisoformat, "nargs": 2, "metavar": ("FROM", "TO"), "help": "rows to model"},
     "lookback": {"action": "store_true", "help": "take all folders from the previous day onward"},
     "interval": {"help": "keep running and look for files this often, such as '1 minute'"},
 }
@@ -111,7 +132,7 @@ def build_parser() -> argparse.ArgumentParser:
         subcommand = subcommands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         subcommand.set_defaults(command=command)
         for name in list(inspect.signature(command).parameters)[1:]:
-            subcommand.add_argument(f"--{name}", **OPTIONS[name])
+            subcommand.add_argument(f"--{name.replace('_', '-')}", **OPTIONS[name])
         subcommand.add_argument("--output", help="write the whole result to this new Parquet folder, not the screen")
     return parser
 

@@ -68,10 +68,11 @@ def day_regression_job(
     target: str,
     arg_date: dt.date,
     rate: float = EUR_TO_MXN,
+    run_time: dt.datetime | None = None,
     period: Period | None = None,
 ) -> DataFrame:
     """Report the folder of ``arg_date`` and run ``price_regression`` on ``period``, by default that morning."""
-    report = report_lines(BarStore(spark, source).scan_day(arg_date), target, rate, dt.datetime.now())
+    report = report_lines(BarStore(spark, source).scan_day(arg_date), target, rate, run_time or dt.datetime.now())
     return price_regression(between_timestamps(report, *(period or morning_of(arg_date))), target)
 
 

@@ -29,7 +29,7 @@ from barlytics.workspace import as_written_table
 
 LOOKBACK = dt.timedelta(days=1)
 DATE_FOLDER_GLOB = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
-FILE_STATUS_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+FILE_STATUS_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 
 
 def folder_date_of(object_key: Column) -> Column:

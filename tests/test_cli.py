@@ -8,7 +8,7 @@ from tests.support import HEADER, LINE, bar, bars_frame, write_files
 
 @pytest.fixture
 def source(tmp_path):
-    lines = [f"X{n},AAA,2022-12-31,09:00,{n},{n + 1},{n},{n + 2},100" for n in range(10)]
+    lines = [f"X{n},AAA,2022-12-31,09:0{n},{n},{n + 1},{n},{n + 2},100" for n in range(10)]
     files = {"2022-12-31/a.csv": "\n".join([HEADER, *lines]), "2022-12-30/a.csv": f"{HEADER}\n{LINE}"}
     return write_files(tmp_path / "source", files)
 
@@ -16,8 +16,8 @@ def source(tmp_path):
 @pytest.mark.parametrize(
     "command, n_rows",
     [
-        ("report --date 2022-12-31 --lookback", 11),
-        ("regress --date 2022-12-31", 10),
+        ("report --date 2022-12-31 --lookback --run-time 2023-01-01T06:00", 11),
+        ("regress --date 2022-12-31 --period 2022-12-31T09:02 2022-12-31T09:07", 6),
         ("forecast --date 2022-12-31", 2),
         ("archive", 1),
         ("ingest", 11),

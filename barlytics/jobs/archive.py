@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barlytics.operators.bars import key_by_datetime
 from barlytics.operators.lines import accepted_bars, rejected_lines, screen_lines, without_accepted_text
 from barlytics.sources.bar_store import BarStore
-from barlytics.sources.folders import complete_subfolders, make_folder
+from barlytics.sources.folders import complete_subfolders, make_folder, write_complete
 from barlytics.sources.partitions import overwrite_partitions
 from barlytics.workspace import cached, materialize
 
@@ -40,7 +40,7 @@ def archive_new_files(spark: SparkSession, source: str, archive: str) -> int | N
         bars = key_by_datetime(accepted_bars(parsed)).withColumn("load", F.lit(load))
         overwrite_partitions(bars, f"{archive}/bars", "bar_date", "load")
         rejected_lines(parsed).hint("rebalance").write.parquet(f"{archive}/quarantine/load={load}", mode="overwrite")
-    files.hint("rebalance").write.parquet(f"{archive}/files/load={load}", mode="overwrite")
+    write_complete(files.hint("rebalance"), f"{archive}/files/load={load}")
     return load
 
 

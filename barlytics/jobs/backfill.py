@@ -1,7 +1,7 @@
 """Backfill of the one-day report for every date folder, resumable after a stop.
 
 The target holds ``reports``, with a folder per ``folder_date``, and ``finished``, the record of which run completed
-which folder. A folder is recorded only after its report is written.
+which folder. A folder is recorded only after its report is written. The record has one row per calendar day at most.
 """
 
 import datetime as dt

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barlytics.models.lstm import Learner
 from barlytics.models.shards import Shards
 from barlytics.models.training import WindowSet, full_gradient
-from barlytics.sources.folders import complete_subfolders
+from barlytics.sources.folders import complete_subfolders, write_complete
 from barlytics.sources.networks import learner_of, learner_table, network_of, network_table, newest_row
 from barlytics.workspace import materialize, small_table
 
@@ -39,7 +39,7 @@ def fine_tune(windows: WindowSet, networks: DataFrame, folder: str, updates: int
         learner.update(gradient)
         if learner.updates % save_every == 0 or learner.updates == updates:
             progress = learner_table(spark, learner, network_id).withColumn("losses", F.lit(losses))
-            progress.write.parquet(f"{folder}/progress/{learner.updates:09d}", mode="overwrite")
+            write_complete(progress, f"{folder}/progress/{learner.updates:09d}")
 
     network_table(spark, learner.network, network_id).write.parquet(f"{folder}/network", mode="overwrite")
     history = enumerate([*losses, full_gradient(shards, learner.network)[0]])

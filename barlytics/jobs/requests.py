@@ -5,9 +5,7 @@ delivered by ``started_at`` into the folder of ``arg_date`` (mode ``day``) or in
 onward (mode ``since``).
 """
 
-import datetime as dt
 from collections.abc import Sequence
-from itertools import batched
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -16,15 +14,13 @@ from barlytics.functions.dates import date_in, parse_date
 from barlytics.operators.bars import select_bar_columns
 from barlytics.operators.report import finish_report
 from barlytics.operators.rollup import daily_rollup
+from barlytics.parallelism import broadcast_if_small
 from barlytics.sources.bar_store import LOOKBACK
 from barlytics.sources.report_store import ReportStore, version_name_of
-from barlytics.workspace import materialize, small_table
+from barlytics.workspace import materialize
 
-_SCOPE_SCHEMA = "folder_date date, run_id bigint, started_at timestamp_ntz"
-_RUN_SCHEMA = "run_id bigint, report_name string, eur_to_mxn double"
 
-
-def review_requests(requests: DataFrame, published: Sequence[str] = ()) -> DataFrame:
+def validate_requests(requests: DataFrame, published: Sequence[str] = ()) -> DataFrame:
     """Add each request's ``report_name`` and its ``refusal``, which is null if it is to run.
 
     Of valid requests that share a name, only the lowest ``run_id`` runs, and none does if the name is ``published``.
@@ -39,42 +35,39 @@ def review_requests(requests: DataFrame, published: Sequence[str] = ()) -> DataF
     taken = F.when(F.expr("run_id != owner"), "duplicate_name").when(
         F.col("report_name").isin(list(published)), "already_published"
     )
-    reviewed = named.join(owners, "report_name", "left")
-    return reviewed.select(*requests.columns, "report_name", F.coalesce("refusal", taken).alias("refusal"))
-
+    validated = named.join(owners, "report_name", "left")
+    return validated.select(*requests.columns, "report_name", F.coalesce("refusal", taken).alias("refusal"))
 
-def _sees_folder(run: Row, folder: dt.date) -> bool:
-    day = dt.date.fromisoformat(run.arg_date)
-    return folder == day if run.scan_mode == "day" else day - folder <= LOOKBACK
 
+def report_runs(bars: DataFrame, runs: DataFrame) -> DataFrame:
+    """The reports of all accepted requests from one pass over the bars, each row with its ``report_name``.
 
-def _report_runs(bars: DataFrame, runs: Sequence[Row], folders: Sequence[dt.date]) -> DataFrame:
-    """The reports of ``runs`` from one scan. What is broadcast has at most a row per run and calendar day."""
-    spark = bars.sparkSession
-    pairs = [(folder, run.run_id, run.started_at) for run in runs for folder in folders if _sees_folder(run, folder)]
-    settings = small_table(spark, [(run.run_id, run.report_name, run.eur_to_mxn) for run in runs], _RUN_SCHEMA)
+    Every run is expanded to the folders that it reads, at most one per calendar day, which makes this an equi-join.
+    """
+    in_scope = f"if(scan_mode = 'day', folder = date(arg_date), folder >= date(arg_date) - {LOOKBACK.days})"
+    scopes = materialize(
+        runs.withColumn("folders", bars.agg(F.collect_set("folder_date")).scalar()).selectExpr(
+            "run_id", "started_at", f"explode(filter(folders, folder -> {in_scope})) AS folder_date"
+        )
+    )
+    n_scopes, folders = scopes.agg(F.count("*"), F.collect_set("folder_date")).first()
     seen = (
         select_bar_columns(bars, "folder_date", "delivered_at")
-        .where(date_in("folder_date", {folder for folder, _, _ in pairs}))
-        .join(F.broadcast(small_table(spark, pairs, _SCOPE_SCHEMA)), "folder_date")
+        .where(date_in("folder_date", folders))
+        .join(broadcast_if_small(scopes, n_scopes), "folder_date")
         .where("delivered_at <= started_at")
     )
-    rollups = daily_rollup(seen, by=["run_id"]).join(F.broadcast(settings), "run_id")
+    settings = broadcast_if_small(runs.select("run_id", "report_name", "eur_to_mxn"), runs.count())
+    rollups = daily_rollup(seen, by=["run_id"]).join(settings, "run_id")
     return finish_report(rollups, F.col("eur_to_mxn"), keep=["report_name"])
 
 
-def publish_requests(bars: DataFrame, requests: DataFrame, target: str, runs_per_scan: int = 128) -> list[str]:
+def publish_requests(bars: DataFrame, requests: DataFrame, target: str) -> list[str]:
     """Carry out the requests and return the names published. A run whose report is empty publishes nothing.
 
     Refused requests are added to ``<target>/refused_requests``. Calling this again completes an interrupted call.
     """
     store = ReportStore(bars.sparkSession, target)
-    reviewed = materialize(review_requests(requests, store.versions()))
-    reviewed.where("refusal IS NOT NULL").write.parquet(f"{target}/refused_requests", mode="append")
-
-    folders = [folder for (folder,) in bars.select("folder_date").distinct().collect()]
-    accepted = reviewed.where("refusal IS NULL").orderBy("arg_date").toLocalIterator()
-    published = []
-    for runs in batched(accepted, runs_per_scan):
-        published += store.publish_all(_report_runs(bars, runs, folders))
-    return published
+    validated = materialize(validate_requests(requests, store.versions()))
+    validated.where("refusal IS NOT NULL").write.parquet(f"{target}/refused_requests", mode="append")
+    return store.publish_all(report_runs(bars, validated.where("refusal IS NULL")))

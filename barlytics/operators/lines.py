@@ -74,6 +74,7 @@ def require_bar_headers(lines: DataFrame) -> None:
     """Raise ``MissingColumnsError`` if a bar column is in no file. The search stops at the first complete header."""
     lacking = lines.where("line_no = 1").selectExpr(f"{_MISSING_HEADERS} AS names")
     if not lacking.where("size(names) = 0").take(1):
+        # There are at most 512 distinct subsets of the nine names.
         layouts = [row.names for row in lacking.distinct().collect()]
         if missing := [name for name in BAR_HEADERS if all(name in layout for layout in layouts)]:
             raise MissingColumnsError(f"Missing from every selected file: {', '.join(missing)}")

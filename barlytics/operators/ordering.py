@@ -1,7 +1,8 @@
 """Row numbers in a global order, without the single task that ``row_number`` over a whole table would need.
 
 Rows are sorted into ranges, one per task. A row's position is its number within its range plus the size of all earlier
-ranges. Spark chooses the ranges by sampling, so the sorted rows are materialized before they are counted.
+ranges. Spark chooses the ranges by sampling, so the sorted rows are materialized before they are counted. Only these
+counts, one per range, leave the cluster.
 """
 
 from collections.abc import Sequence

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 COMPLETE_MARKER = "_SUCCESS"
 
@@ -59,6 +59,12 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     store.create(location).close()
 
 
+def write_complete(rows: DataFrame, folder: str) -> None:
+    """Write ``rows`` as Parquet over any earlier attempt and mark the folder, even where Spark is set not to."""
+    rows.write.parquet(folder, mode="overwrite")
+    mark_complete(rows.sparkSession, folder)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the write to ``folder`` finished."""
     return exists(spark, f"{folder}/{COMPLETE_MARKER}")

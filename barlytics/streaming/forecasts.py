@@ -14,7 +14,7 @@ from barlytics.models.shards import shard_count
 from barlytics.models.training import Trainee, TrainingSettings, WindowSet
 from barlytics.operators.bars import select_bar_columns
 from barlytics.operators.windows import instrument_windows, latest_windows
-from barlytics.sources.folders import complete_subfolders, is_complete, make_folder
+from barlytics.sources.folders import complete_subfolders, is_complete, make_folder, write_complete
 from barlytics.sources.networks import LEARNER_SCHEMA, learner_of, learner_table, network_of, newest_row
 from barlytics.streaming.queries import start_batches
 from barlytics.workspace import materialize
@@ -49,7 +49,7 @@ def maintain_forecasts(bars: DataFrame, network: Network, target: str, interval:
             current = materialize(unchanged.union(forecast(report.read().join(affected, "isin", "left_semi"))))
         else:
             current = forecast(report.read())
-        current.write.parquet(path, mode="overwrite")
+        write_complete(current, path)
 
     make_folder(spark, path)
     return start_batches(select_bar_columns(bars), refresh, target, interval)
@@ -95,7 +95,7 @@ def retrain_network(
         figures = zip(VERSION_FIGURES.items(), [*facts, *map(math.sqrt, windows.losses([before, after]))])
         version = learner_table(spark, after.learner, network_id + 1)
         version = version.withColumns({name: F.lit(value).cast(kind) for (name, kind), value in figures})
-        version.write.parquet(f"{path}/batch={batch}", mode="overwrite")
+        write_complete(version, f"{path}/batch={batch}")
 
     make_folder(spark, path)
     return start_batches(select_bar_columns(bars), retrain, target, interval)

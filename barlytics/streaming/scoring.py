@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from barlytics.models.regression import PolynomialModel, PolynomialRegression
-from barlytics.sources.folders import is_complete
+from barlytics.sources.folders import is_complete, mark_complete
 from barlytics.streaming.queries import resumable_writer
 
 
@@ -17,8 +17,9 @@ def score_scenarios(
     model, so a restart cannot change what equal features score.
     """
     model_path = f"{target}/model"
-    if not is_complete(report.sparkSession, f"{model_path}/metadata"):
+    if not is_complete(report.sparkSession, model_path):
         PolynomialRegression().fit(report).write().overwrite().save(model_path)
+        mark_complete(report.sparkSession, model_path)
     scores = PolynomialModel.load(model_path).transform(scenarios).select("scenario_id", "prediction")
     return resumable_writer(scores, target, interval).start(f"{target}/scores", format="parquet")
 

@@ -106,7 +106,7 @@ def test_a_half_moved_version_is_invisible_and_can_be_published_again(spark, tmp
     assert rows_of(store.read(name)) == rows_of(report)
 
 
-def test_requests_are_reviewed_and_published_once(spark, tmp_path):
+def test_requests_are_validated_and_published_once(spark, tmp_path):
     bars = bars_frame(
         spark,
         [
@@ -132,7 +132,7 @@ def test_requests_are_reviewed_and_published_once(spark, tmp_path):
     requests, store = spark.createDataFrame(list(refusals), REQUESTS), ReportStore(spark, str(tmp_path))
     first, last = version_name(EVENING), version_name(skipped_by_daylight_saving)
 
-    assert sorted(publish_requests(bars, requests, store.root, runs_per_scan=1)) == [first, last]
+    assert publish_requests(bars, requests, store.root) == [first, last]
     figures = ["report_name", "daily_traded_volume", "endprice_mxn"]
     assert_rows(store.read_all().select(figures), [(first, 100, 22.0), (last, 1110, 33.0)])
     assert_rows(store.read_latest().select(*figures, "n_versions"), [(last, 1110, 33.0, 2)])

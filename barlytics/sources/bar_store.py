@@ -24,7 +24,7 @@ from barlytics.operators.lines import (
 )
 from barlytics.parallelism import broadcast_if_small, scan_tasks
 from barlytics.sources.folders import subfolders
-from barlytics.sources.object_store import list_objects, object_key_of
+from barlytics.sources.object_store import COMPRESSED_SUFFIX, list_objects, object_key_of
 from barlytics.workspace import as_written_table
 
 LOOKBACK = dt.timedelta(days=1)
@@ -122,15 +122,19 @@ class BarStore:
     def _lines(self, names: Sequence[str], wanted: Column, keys: DataFrame | None = None) -> DataFrame | None:
         """Lines of the files in these folders whose metadata meet ``wanted`` and, if given, that are among ``keys``.
 
-        An ordinary file is read whole, which gives its lines their header and numbers without any shuffle.
+        An ordinary file is read whole, which gives its lines their header and numbers without any shuffle. A large
+        file, or a compressed one that might be large, is read line by line.
         """
 
         def chosen(rows: DataFrame) -> DataFrame:
             return rows if keys is None else rows.join(keys, "object_key", "left_semi")
 
-        folders, large = [f"{self.root}/{name}" for name in names], F.col("_metadata.file_size") > self.large_file_bytes
-        files = self.spark.read.text(folders, wholetext=True, recursiveFileLookup=True).where(wanted)
-        lines = split_lines(chosen(files.where(~large).select(self._object_key(), F.col("value").alias("body"))))
+        folders = [f"{self.root}/{name}" for name in names]
+        compressed = F.col("_metadata.file_name").rlike(f"[.]{COMPRESSED_SUFFIX}")
+        large = compressed | (F.col("_metadata.file_size") > self.large_file_bytes)
+        files = self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True).where(wanted)
+        bodies = files.where(~large).select(self._object_key(), F.col("content").cast("string").alias("body"))
+        lines = split_lines(chosen(bodies))
         if not scan_tasks(files.where(large)):
             return lines if scan_tasks(files) else None
 

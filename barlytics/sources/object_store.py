@@ -1,6 +1,6 @@
 """A store of text files addressed by *object key*, the path below the store's root.
 
-Listing and writing run in tasks, through Arrow's file systems; reading uses Spark's text source.
+Listing and writing run in tasks, through Arrow's file systems; reading uses Spark's own sources.
 """
 
 import re
@@ -17,9 +17,9 @@ from barlytics.sources.folders import make_folder, qualified_uri
 # Spark skips names that start with '_' or '.', decompresses files by their suffix, and cannot address a ':'. A key that
 # would be affected is stored with that character percent-encoded, as Spark itself does with partition values.
 HIDDEN_PREFIXES = ("_", ".")
-_SPECIAL_SUFFIXES = "bz2|deflate|gz|gzip|lz4|snappy|zst|zstd|_COPYING_"
+COMPRESSED_SUFFIX = "(?i:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 _ESCAPES = "25|2E|3A|5F"
-_NEEDS_ESCAPE = re.compile(f"(?<![^/])[_.]|[.](?=(?i:{_SPECIAL_SUFFIXES})$)|:|%(?={_ESCAPES})")
+_NEEDS_ESCAPE = re.compile(f"(?<![^/])[_.]|[.](?={COMPRESSED_SUFFIX}|_COPYING_$)|:|%(?={_ESCAPES})")
 
 _LISTING_SCHEMA = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64()})
 _LISTING_DDL = "path string, is_folder boolean, size_bytes bigint"

@@ -1,6 +1,7 @@
 """Reading the source store. All file contents are made up, and the corrupt lines are so on purpose."""
 
 import csv
+import gzip
 import io
 import random
 
@@ -145,6 +146,12 @@ def test_a_large_file_is_shared_among_tasks_and_reads_the_same(spark, tmp_path):
     assert rows_of(balanced_lines(files_frame(spark, files), large_file_bytes=1000).where("line != ''")) == whole
 
 
+def test_a_compressed_file_reads_like_a_plain_one(spark, tmp_path):
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(ONE_BAR.encode()))
+    source = write_files(tmp_path, {"b.csv": ONE_BAR})
+    assert_rows(read_bars_csv(spark, source), [("a.csv.gz", *BAR), ("b.csv", *BAR)])
+
+
 def test_awkward_object_keys_survive_the_store(spark, tmp_path):
     names = ["a b+c", "100%", "%20", "%5Fx", "_x", ".x", "_a/b", "k=v/x", "09:00", "[x]*?{y}", "é桜", "#1", "x.gz"]
     files = {f"2022-12-31/{name}": ONE_BAR for name in names} | {"2022-12-31/empty": ""}

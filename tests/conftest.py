@@ -7,6 +7,8 @@ import pytest
 from barlytics.session import get_session, local_settings
 
 TEST_SETTINGS = {
+    # A failed task gets a second attempt, as on a cluster.
+    "spark.master": "local[4, 2]",
     # A zone with daylight saving time, so that any accidental use of the session's zone shows up.
     "spark.sql.session.timeZone": "Europe/Berlin",
     "spark.driver.memory": "4g",

@@ -76,7 +76,7 @@ def forecast_per_instrument(report: DataFrame, settings: TrainingSettings = Trai
     """Train a network of its own for each instrument; return the test windows with ``prediction`` and its ``rmse``.
 
     An instrument has at most one window a day, so its training fits in a task however much it trades. One shuffle
-    serves windowing, training and scoring.
+    serves both windowing and training.
     """
     windows = instrument_windows(spread(report, "isin"))
     untrained = Trainee(settings.new_learner(), settings)

@@ -19,8 +19,8 @@ SEED = 42
 
 
 def _fraction(share: float) -> Fraction:
-    if not 0 < share < 1:
-        raise ValueError(f"A share lies between 0 and 1, not at {share}")
+    if not 0 < share <= 1:
+        raise ValueError(f"A share is above 0 and at most 1, not {share}")
     return Fraction(share).limit_denominator(10**6)
 
 

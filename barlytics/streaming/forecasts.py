@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,7 +10,6 @@ from barlytics.functions.metrics import scaled_rmse
 from barlytics.jobs.upserts import ReportTable
 from barlytics.models.forecasts import predict_lstm
 from barlytics.models.lstm import Learner, Network
-from barlytics.models.shards import shard_count
 from barlytics.models.training import Trainee, TrainingSettings, WindowSet
 from barlytics.operators.bars import select_bar_columns
 from barlytics.operators.windows import instrument_windows, latest_windows
@@ -60,6 +59,27 @@ def read_forecasts(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(FORECAST_SCHEMA).parquet(f"{target}/forecasts")
 
 
+def _version_before(spark: SparkSession, path: str, batch: int, base: Row) -> tuple[int, Learner]:
+    """The last version saved before ``batch``, else ``base``. A repeated batch thus starts where its first try did."""
+    saved = [int(name.removeprefix("batch=")) for name in complete_subfolders(spark, path, "batch=*")]
+    if earlier := [number for number in saved if number < batch]:
+        row = spark.read.schema(LEARNER_SCHEMA).parquet(f"{path}/batch={max(earlier)}").first()
+        return row.network_id, learner_of(row)
+    return base.network_id, Learner.start(network_of(base))
+
+
+def _train_version(windows: WindowSet, previous: Trainee, network_id: int) -> DataFrame:
+    """Train ``previous`` on ``windows`` and return the result as a stored network with the ``VERSION_FIGURES``."""
+    trained = previous
+    for epoch in range(previous.settings.epochs):
+        (trained,) = windows.train_epoch([trained], epoch)
+    rmse_before, rmse_after = map(math.sqrt, windows.losses([previous, trained]))
+    last_date, baseline = windows.rows.agg(F.max("datetime").cast("date"), scaled_rmse(prediction="previous")).first()
+    figures = zip(VERSION_FIGURES.items(), (windows.size, str(last_date), baseline, rmse_before, rmse_after))
+    version = learner_table(windows.rows.sparkSession, trained.learner, network_id)
+    return version.withColumns({name: F.lit(value).cast(kind) for (name, kind), value in figures})
+
+
 def retrain_network(
     bars: DataFrame,
     networks: DataFrame,
@@ -75,27 +95,14 @@ def retrain_network(
     spark, path = bars.sparkSession, f"{target}/networks"
     report, base = ReportTable(spark, f"{target}/report"), newest_row(networks)
 
-    def latest_version(before: int) -> tuple[int, Learner]:
-        saved = [int(name.removeprefix("batch=")) for name in complete_subfolders(spark, path, "batch=*")]
-        if earlier := [batch for batch in saved if batch < before]:
-            row = spark.read.schema(LEARNER_SCHEMA).parquet(f"{path}/batch={max(earlier)}").first()
-            return row.network_id, learner_of(row)
-        return base.network_id, Learner.start(network_of(base))
-
     def retrain(new_bars: DataFrame, batch: int) -> None:
         report.apply(new_bars, batch)
-        fresh = materialize(instrument_windows(report.read(), keep=["last_load"]).where(F.col("last_load") == batch))
-        facts = fresh.agg(F.count("*"), F.max("datetime").cast("date"), scaled_rmse(prediction="previous")).first()
-        if not (size := facts[0]):
-            return
-        windows, (network_id, learner) = WindowSet(fresh, size, shard_count(size)), latest_version(before=batch)
-        before = after = Trainee(learner, settings)
-        for epoch in range(settings.epochs):
-            (after,) = windows.train_epoch([after], epoch)
-        figures = zip(VERSION_FIGURES.items(), [*facts, *map(math.sqrt, windows.losses([before, after]))])
-        version = learner_table(spark, after.learner, network_id + 1)
-        version = version.withColumns({name: F.lit(value).cast(kind) for (name, kind), value in figures})
-        write_complete(version, f"{path}/batch={batch}")
+        history = instrument_windows(report.read(), train_share=1, keep=["last_load"])
+        fresh = materialize(history.where(F.col("last_load") == batch))
+        if not fresh.isEmpty():
+            network_id, learner = _version_before(spark, path, batch, base)
+            version = _train_version(WindowSet.of(fresh), Trainee(learner, settings), network_id + 1)
+            write_complete(version, f"{path}/batch={batch}")
 
     make_folder(spark, path)
     return start_batches(select_bar_columns(bars), retrain, target, interval)

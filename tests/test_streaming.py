@@ -78,11 +78,11 @@ def test_forecasts_are_added_kept_and_withdrawn(spark, tmp_path, deliver):
 
 def test_each_version_learns_from_its_new_days_on_top_of_the_last(spark, tmp_path, deliver):
     networks, target = network_table(spark, Network.random(1, units=4), 3), f"{tmp_path}/out"
-    for days in (range(1, 4), range(4, 13), range(13, 16)):
+    for days in (range(1, 4), range(4, 9), range(9, 13), range(13, 16)):
         forecasts.retrain_network(deliver(daily_bars("A", days)), networks, target).awaitTermination()
     versions = forecasts.read_network_versions(spark, target)
     figures = versions.selectExpr("network_id", "batch", "n_windows", "updates", "rmse_after < rmse_before")
-    assert_rows(figures, [(4, 1, 5, 5, True), (5, 2, 3, 8, True)])
+    assert_rows(figures, [(4, 1, 1, 1, True), (5, 2, 4, 5, True), (6, 3, 3, 8, True)])
     assert newest_network(versions).units == 4
 
 

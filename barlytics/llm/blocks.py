@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from barlytics.llm.arrays import bounds_of, byte_strings, chunks, flat_bytes, run_starts
 from barlytics.llm.text import byte_lengths
-from barlytics.workspace import as_written_table
 
 BLOCK_BYTES = 4 << 20
 
@@ -112,9 +111,11 @@ class TextBlocks:
     n_bytes: int
 
     @classmethod
-    def pack(cls, rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> "TextBlocks":
+    def pack(cls, rows: DataFrame, folder: str, block_bytes: int = BLOCK_BYTES) -> "TextBlocks":
         packed = rows.mapInArrow(lambda batches: _packed(batches, block_bytes), "n_bytes long, rows binary")
-        table = as_written_table(packed.withColumn("block", F.monotonically_increasing_id()), "text-blocks")
+        packed = packed.withColumn("block", F.monotonically_increasing_id())
+        packed.write.parquet(folder, compression="none")
+        table = rows.sparkSession.read.schema(packed.schema).parquet(folder)
         n_blocks, n_bytes = table.agg(F.count("*"), F.sum("n_bytes")).first()
         return cls(table.select("block", "rows"), n_blocks, n_bytes or 0)
 

@@ -35,7 +35,7 @@ POSITION_MASK = (1 << 32) - 1
 
 
 class MinimumTrees:
-    """Segment trees of one width, a power of two. Node 1 is a root, and node ``n`` has children ``2n`` and ``2n + 1``."""
+    """Segment trees of one width, a power of two. Node 1 is a root, and node n has the children 2n and 2n + 1."""
 
     def __init__(self, leaves: np.ndarray):
         self.width = level = leaves.shape[1]
@@ -107,7 +107,7 @@ class Vocabulary:
         return np.where(ranked, self.pair_ranks[pair] << 32 | positions, NO_PAIR)
 
     def _merge(self, grid: np.ndarray) -> None:
-        """Merge in place. A row holds a piece's byte ids and then ``NO_TOKEN``, once at least, which ends it both ways."""
+        """Merge in place. A row holds a piece's byte ids and at least one ``NO_TOKEN``, which ends it both ways."""
         n_pieces, width = grid.shape
         column = np.arange(width)
         trees = MinimumTrees(self._leaves(grid, np.roll(grid, -1, axis=1), column))

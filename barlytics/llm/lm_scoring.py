@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from barlytics.llm.arrays import bounds_of, chain, find, ranges
 from barlytics.llm.blocks import BLOCK_BYTES, TextBlocks
 from barlytics.llm.text import WHITE_SPACE, Words, utf8
-from barlytics.workspace import as_written_table
+from barlytics.workspace import as_written_table, fresh_folder
 
 ORDER = 2
 PRIOR_WEIGHT = 1000.0
@@ -160,8 +160,8 @@ def score_documents(
     """
     if order < 1 or prior_weight <= 0:
         raise ValueError("order and prior_weight must be positive")
-    columns = F.col(id_column).alias("id"), F.coalesce(trains, F.lit(False)).alias("trains")
-    blocks = TextBlocks.pack(docs.select(*columns, utf8(text_column).alias("text")), block_bytes)
+    texts = docs.select(id_column, F.coalesce(trains, F.lit(False)), utf8(text_column)).toDF("id", "trains", "text")
+    blocks = TextBlocks.pack(texts, fresh_folder(docs.sparkSession, "text-blocks"), block_bytes)
     words, *longer = (blocks.count(partial(_tally, length=length)) for length in range(1, order + 1))
     words = as_written_table(words, "word-counts")
     train_tokens, vocabulary = (total or 0 for total in words.agg(F.sum("n_counted"), F.sum("n_distinct")).first())
@@ -183,6 +183,6 @@ def score_documents(
             }
         )
 
-    schema = f"""id {docs.select(id_column).dtypes[0][1]}, held_out boolean, n_tokens long, n_known long,
+    schema = f"""id {texts.dtypes[0][1]}, held_out boolean, n_tokens long, n_known long,
         train_tokens long, base_score double, score double"""
     return blocks.map_with_totals([words, *longer], score, schema).withColumnRenamed("id", id_column)

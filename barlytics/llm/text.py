@@ -51,10 +51,10 @@ def decoded(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace") for text in texts.to_pylist()]
 
 
-def map_texts(kernel: Callable[[pa.Array], pa.Array], column: str, result_type: str, limit: int = CHUNK_BYTES) -> Column:
+def map_texts(kernel: Callable[[pa.Array], pa.Array], column: str, returns: str, limit: int = CHUNK_BYTES) -> Column:
     """One result for each whole text of a column. ``kernel`` gets the texts as bytes, about ``limit`` at a time."""
 
-    @F.arrow_udf(result_type)
+    @F.arrow_udf(returns)
     def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for rows in chunks(byte_lengths(texts), limit):

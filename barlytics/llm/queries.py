@@ -8,11 +8,26 @@ Every function takes a session and a folder of Parquet tables: ``documents`` (``
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlytics.llm import bpe, line_dedup, lm_scoring
+from barlytics.llm import bpe, decontamination, jaccard_join, line_dedup, lm_scoring, sharding, top_k, url_filter
+from barlytics.llm.language_id import LanguageIdentifier
+from barlytics.llm.pii import PersonalDataFinder
+from barlytics.llm.pii_patterns import PATTERNS
+from barlytics.llm.text import utf8
+from barlytics.llm.url_filter import ALLOW, BLOCK, Rule
 from barlytics.parallelism import occupy_all_cores
 from barlytics.sources.tables import read_table
 
 HELD_OUT_FOLD = 2
+N_SHARDS = 40
+RECORD_OVERHEAD_BYTES = 16
+
+URL_RULES = (
+    Rule(ALLOW, "com"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
 
 
 def _documents(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
@@ -27,12 +42,60 @@ def _sha256(value: Column | str) -> Column:
     return F.sha2(value, 256)
 
 
+def _listing(spans: Column) -> Column:
+    return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
+
+
+def _count_of_kind(spans: Column, kind: str) -> Column:
+    return F.array_size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of those that patterns confirm."""
+    docs, spans = _documents(spark, data_dir), F.col("personal_data")
+    confirmed = F.filter(spans, lambda span: span["by_pattern"])
+    found = PersonalDataFinder.fit(docs).find(docs)
+    return found.select(
+        "doc_id",
+        *(_count_of_kind(confirmed, kind).alias(f"n_{kind}") for kind in PATTERNS),
+        _sha256(_listing(confirmed)).alias("base_sha256"),
+        _listing(spans).alias("spans"),
+        (F.array_size(spans) - F.array_size(confirmed)).cast("long").alias("n_added"),
+    )
+
+
 def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that are boilerplate within its source."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
     return line_dedup.remove_boilerplate(docs, "source")
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth embedding with all others."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return top_k.top_k_by_inner_product(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by ``URL_RULES`` or else by the reputation of its host."""
+    judged = url_filter.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words repeat ten words of a benchmark item, with a digest of those items' ids."""
+    found = decontamination.find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    items = F.sort_array(F.array_distinct(F.array_compact(F.col("matches.item_id").cast("array<string>"))))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.array_size(items).cast("long").alias("n_items"),
+        _sha256(F.concat_ws(",", items)).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a model learned from six sevenths of the documents."""
     return lm_scoring.score_documents(_documents(spark, data_dir), trains=~_held_out(7))
@@ -46,3 +109,27 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         _sha256(F.concat_ws(" ", F.col("token_ids").cast("array<string>"))).alias("ids_sha256"),
         _sha256("decoded").alias("decoded_sha256"),
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by models learned from the labels of three quarters of the documents."""
+    identifier = LanguageIdentifier.fit(read_table(spark, data_dir, "documents").where(~_held_out(4)))
+    return identifier.identify(_documents(spark, data_dir)).select(
+        "doc_id", _held_out(4).alias("held_out"), "lang_pred", "score", "cross_entropy", "misfit", "rejected"
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group, where a link takes a Jaccard similarity of 0.85 on shingles of four words."""
+    return jaccard_join.near_duplicate_groups(_documents(spark, data_dir), n_words=4, threshold=0.85)
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard and slot in a shuffle that balances the numbers of rows, with its size and checksum."""
+    manifest = read_table(spark, data_dir, "documents").select(
+        "doc_id",
+        (F.length(utf8("text")).cast("long") + RECORD_OVERHEAD_BYTES).alias("size"),
+        F.crc32(utf8("text")).alias("text_crc32"),
+    )
+    placed = sharding.assign_shards(manifest, manifest.columns, N_SHARDS)
+    return placed.selectExpr(*manifest.columns, "'rows' AS law", "shard", "slot", "CAST(NULL AS int) AS grown_shard")

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from barlytics.llm.pii_features import TITLES
 from barlytics.llm.pii_patterns import Span, luhn_sum
 
-# "#" is a digit, and a name in braces is a random value of that sort. "{check}" completes a Luhn sum, "{typo}" does not.
+# "#" is a digit and a name in braces a random value of that sort. "{check}" completes a Luhn sum; "{typo}" does not.
 FORMATS = {
     "email": (
         "{word}@{word}.{tld}",

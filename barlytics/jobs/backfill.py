@@ -1,10 +1,12 @@
 """Backfill of the one-day report for every date folder, resumable after a stop.
 
 The target holds ``reports``, with a folder per ``folder_date``, and ``finished``, the record of which run completed
-which folder. A folder is recorded only after its report is written. The record has one row per calendar day at most.
+which folder. A folder is recorded only after its report is written, and a run that stopped before its first folder is
+recorded without one. The record has one row per calendar day or run at most.
 """
 
 import datetime as dt
+from collections.abc import Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +17,21 @@ from barlytics.functions.prices import EUR_TO_MXN
 from barlytics.operators.report import daily_report
 from barlytics.schema import REPORT_COLUMNS, REPORT_SCHEMA
 from barlytics.sources.folders import make_folder
-from barlytics.sources.partitions import replace_dates
-from barlytics.workspace import small_table
+from barlytics.sources.partitions import replace_partitions
+from barlytics.workspace import materialize, small_table
 
 FINISHED_SCHEMA = "folder_date date, run_no int"
 
 
-def _finished_folders(spark: SparkSession, target: str) -> dict[dt.date, int]:
-    return dict(spark.read.schema(FINISHED_SCHEMA).parquet(f"{target}/finished").collect())
+def _progress(spark: SparkSession, target: str) -> tuple[set[dt.date], int]:
+    """The finished folders and the number of the last recorded run."""
+    records = spark.read.schema(FINISHED_SCHEMA).parquet(f"{target}/finished").collect()
+    return {folder for folder, _ in records if folder}, max((run_no for _, run_no in records), default=0)
+
+
+def _record(spark: SparkSession, target: str, folders: Sequence[dt.date | None], run_no: int) -> None:
+    record = small_table(spark, [(folder, run_no) for folder in folders], FINISHED_SCHEMA)
+    record.write.parquet(f"{target}/finished", mode="append")
 
 
 def backfill_reports(
@@ -40,21 +49,22 @@ def backfill_reports(
     spark = bars.sparkSession
     for table in ("reports", "finished"):
         make_folder(spark, f"{target}/{table}")
-    finished = _finished_folders(spark, target)
-    run_no = max(finished.values(), default=0) + 1
-    delivered = {folder for (folder,) in bars.select("folder_date").distinct().collect()}
-    pending = sorted(folder for folder in delivered - finished.keys() if stop_before is None or folder < stop_before)
+    finished, last_run = _progress(spark, target)
+    unfinished = {folder for (folder,) in bars.select("folder_date").distinct().collect()} - finished
+    pending = sorted(folder for folder in unfinished if stop_before is None or folder < stop_before)
 
     for step in batched(pending, folders_per_step):
         reports = daily_report(bars.where(date_in("folder_date", step)), rate, by=["folder_date"])
-        replace_dates(reports.withColumn("run_no", F.lit(run_no)), f"{target}/reports", "folder_date", step)
-        record = small_table(spark, [(folder, run_no) for folder in step], FINISHED_SCHEMA)
-        record.write.parquet(f"{target}/finished", mode="append")
+        reports = materialize(reports.withColumn("run_no", F.lit(last_run + 1)))
+        replace_partitions(reports, f"{target}/reports", ["folder_date"], [f"folder_date={folder}" for folder in step])
+        _record(spark, target, step, last_run + 1)
+    if unfinished and not pending:
+        _record(spark, target, [None], last_run + 1)
     return pending
 
 
 def read_backfill(spark: SparkSession, target: str) -> DataFrame:
     """The reports of all finished folders, with the ``run_no`` that wrote them."""
     reports = spark.read.schema(f"{REPORT_SCHEMA}, run_no int, folder_date date").parquet(f"{target}/reports")
-    finished = reports.where(date_in("folder_date", _finished_folders(spark, target)))
+    finished = reports.where(date_in("folder_date", _progress(spark, target)[0]))
     return finished.select("folder_date", *REPORT_COLUMNS, "run_no")

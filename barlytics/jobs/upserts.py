@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from barlytics.functions.prices import EUR_TO_MXN
 from barlytics.operators.bars import latest_deliveries, usable_bars
-from barlytics.operators.report import finish_report
+from barlytics.operators.report import finish_report, is_reported
 from barlytics.operators.rollup import (
-    merge_intervals,
+    SUMMARY_SCHEMA,
+    interval_bars,
     merge_summaries,
     summarize_bars,
     summarize_intervals,
     unpack_prices,
 )
-from barlytics.schema import PRICE_COLUMNS, REPORT_SCHEMA
+from barlytics.schema import REPORT_SCHEMA
 from barlytics.sources.merged_table import MergedTable
 
 
@@ -28,15 +29,21 @@ class ReportTable(MergedTable):
 
     rate: float = EUR_TO_MXN
 
-    schema = f"{REPORT_SCHEMA}, last_load int"
-    deletes_rows = True
+    schema = f"{REPORT_SCHEMA}, last_load int, bar_date date"
+    state_schema = f"{SUMMARY_SCHEMA}, last_load int, was_reported boolean"
 
-    def condense(self, bars: DataFrame) -> DataFrame:
-        return summarize_bars(bars)
+    def merge(self, stored: DataFrame, rows: DataFrame, load: int) -> DataFrame:
+        new = summarize_bars(rows).withColumns({"last_load": F.lit(load), "was_reported": F.lit(False)})
+        both = stored.withColumn("was_reported", is_reported()).unionByName(new)
+        return merge_summaries(both, also=[F.max(name).alias(name) for name in ("last_load", "was_reported")])
 
-    def merge(self, condensed: DataFrame) -> DataFrame:
-        days = merge_summaries(condensed, also=[F.max("load").alias("last_load")])
-        return finish_report(unpack_prices(days), self.rate, keep=["last_load", "bar_date"])
+    def present(self, state: DataFrame) -> DataFrame:
+        return finish_report(unpack_prices(state), self.rate, keep=["last_load", "bar_date"])
+
+    def changed_days(self, load: int) -> DataFrame:
+        """``isin`` and ``bar_date`` of the rows that ``load``, the highest and latest, added, revised or withdrew."""
+        touched = self.latest_state().where(F.col("last_load") == load)
+        return touched.where(is_reported() | F.col("was_reported")).select("isin", "bar_date")
 
 
 @dataclass(frozen=True)
@@ -46,23 +53,21 @@ class IntervalTable(MergedTable):
     minutes: int = 15
 
     schema = """isin string, window_start timestamp_ntz, opening_price_eur double, closing_price_eur double,
-        minimum_price_eur double, maximum_price_eur double, traded_volume bigint, n_bars bigint"""
+        minimum_price_eur double, maximum_price_eur double, traded_volume bigint, n_bars bigint, bar_date date"""
+    state_schema = f"{SUMMARY_SCHEMA}, window_start timestamp_ntz"
 
-    def condense(self, bars: DataFrame) -> DataFrame:
-        return summarize_intervals(bars, self.minutes)
+    def merge(self, stored: DataFrame, rows: DataFrame, load: int) -> DataFrame:
+        return merge_summaries(stored.unionByName(summarize_intervals(rows, self.minutes)), ["window_start"])
 
-    def merge(self, condensed: DataFrame) -> DataFrame:
-        return merge_intervals(condensed)
+    def present(self, state: DataFrame) -> DataFrame:
+        return interval_bars(state)
 
 
 class LatestBarTable(MergedTable):
     """The last delivered version of every usable bar. The order of the loads does not matter."""
 
     schema = """isin string, datetime timestamp_ntz, startprice double, endprice double, minprice double,
-        maxprice double, tradedvolume bigint, delivered_at timestamp_ntz"""
-
-    def condense(self, bars: DataFrame) -> DataFrame:
-        return usable_bars(bars).select("isin", "datetime", *PRICE_COLUMNS, "tradedvolume", "delivered_at", "bar_date")
+        maxprice double, tradedvolume bigint, delivered_at timestamp_ntz, bar_date date"""
 
-    def merge(self, condensed: DataFrame) -> DataFrame:
-        return latest_deliveries(condensed)
+    def merge(self, stored: DataFrame, rows: DataFrame, load: int) -> DataFrame:
+        return latest_deliveries(stored.union(usable_bars(rows).select(stored.columns)))

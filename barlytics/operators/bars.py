@@ -28,6 +28,11 @@ def clean_prices(bars: DataFrame) -> DataFrame:
     return bars.withColumns({name: nan_to_null(F.col(name)) for name in PRICE_COLUMNS})
 
 
+def is_usable() -> Column:
+    """Whether a bar counts."""
+    return F.col("isin").isNotNull() & is_clock_time(F.col("bar_time")) & parse_date(F.col("bar_date")).isNotNull()
+
+
 def unusable_reason() -> Column:
     """Why a bar is not usable: ``missing_key``, ``bad_date`` or ``bad_time``. Null for a usable bar."""
     return (
@@ -45,8 +50,7 @@ def key_by_datetime(bars: DataFrame) -> DataFrame:
 
 def usable_bars(bars: DataFrame) -> DataFrame:
     """The usable bars, with clean prices, a typed ``bar_date`` and a ``datetime``."""
-    usable = F.col("isin").isNotNull() & is_clock_time(F.col("bar_time")) & parse_date(F.col("bar_date")).isNotNull()
-    return key_by_datetime(clean_prices(bars).where(usable))
+    return key_by_datetime(clean_prices(bars).where(is_usable()))
 
 
 def label_time_ranges(usable: DataFrame, ranges: Mapping[str, TimeRange]) -> DataFrame:

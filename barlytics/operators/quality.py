@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barlytics.functions.dates import TimeRange, since_midnight, time_of_day
 from barlytics.operators.bars import clean_prices, unusable_reason, usable_bars
 from barlytics.operators.report import MORNING
-from barlytics.operators.rollup import DAY_KEY, SUMMARY_MERGE, merge_summaries, summarize_bars
+from barlytics.operators.rollup import DAY_KEY, SUMMARY_MERGE, summarize_bars
 from barlytics.schema import BAR_COLUMNS, PRICE_COLUMNS
 
 # Name of a count in the quality profile -> the bars that it counts.
@@ -68,7 +68,7 @@ def _exclusion_reason(summary: Column, opens_in: TimeRange) -> Column:
 def report_exclusions(bars: DataFrame, opens_in: TimeRange = MORNING) -> DataFrame:
     """Each instrument and day that traded but is not in the report: ``too_early``, ``too_late`` or ``incomplete``."""
     return (
-        merge_summaries(summarize_bars(bars))
+        summarize_bars(bars)
         .withColumn("reason", _exclusion_reason(F.struct(*SUMMARY_MERGE), opens_in))
         .where("reason IS NOT NULL")
         .selectExpr("isin", "datetime", "n_bars", "traded_volume AS daily_traded_volume", "reason")

@@ -26,6 +26,12 @@ def drop_incomplete(report: DataFrame) -> DataFrame:
     return report.dropna(subset=list(REPORT_COLUMNS))
 
 
+def is_reported(opens_in: TimeRange = MORNING) -> Column:
+    """Whether ``finish_report`` makes a row of a day's summary."""
+    prices = F.array("startprice_eur", "endprice_eur", "minimum_price_eur", "maximum_price_eur")
+    return opens_in.contains(F.col("datetime")) & F.forall(prices, F.isnotnull)
+
+
 def finish_report(
     rollup: DataFrame, rate: float | Column = EUR_TO_MXN, opens_in: TimeRange = MORNING, keep: Sequence[str] = ()
 ) -> DataFrame:

@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlytics.functions.dates import at_second, clock_seconds, is_clock_time, parse_date
-from barlytics.operators.bars import clean_prices, usable_bars
+from barlytics.functions.dates import at_second, clock_seconds
+from barlytics.operators.bars import clean_prices, is_usable, usable_bars
 from barlytics.workspace import as_written_table
 
 DAY_KEY = ("isin", "bar_date")
@@ -32,21 +32,10 @@ SUMMARY_MERGE = {
     "n_bars": "sum",
 }
 
-# Taking the least (second, price) pair directly makes Spark sort every bar, whereas one number per bar keeps the
-# aggregate in a hash table at twice the speed. ``second * 1e6 + price`` orders exactly like the pair for quotes below
-# 500,000 with at most four decimals. A bar with any other price is grouped by its own second, where the price alone
-# decides, and ``merge_summaries`` puts the groups together.
-_PLAIN_QUOTE = "coalesce(abs({0}) < 5e5 AND rint({0} * 1e4) / 1e4 = {0}, true)"
-_OWN_SECOND = f"if({_PLAIN_QUOTE.format('startprice')} AND {_PLAIN_QUOTE.format('endprice')}, NULL, second)"
-_TIMED_PRICE = """
-    CASE WHEN {pick}(second) FILTER (WHERE {price} IS NOT NULL) IS NOT NULL THEN named_struct(
-        'second', {pick}(second) FILTER (WHERE {price} IS NOT NULL),
-        'price', {pick}_by({price}, if(own_second IS NULL, second * 1e6 + {price}, {price})))
-    END"""
 _BAR_MEASURES = (
     "min(second) AS first_second",
-    _TIMED_PRICE.format(pick="min", price="startprice") + " AS opening",
-    _TIMED_PRICE.format(pick="max", price="endprice") + " AS closing",
+    "min(struct(second, startprice AS price)) FILTER (WHERE startprice IS NOT NULL) AS opening",
+    "max(struct(second, endprice AS price)) FILTER (WHERE endprice IS NOT NULL) AS closing",
     "min(minprice) AS minimum_price_eur",
     "max(maxprice) AS maximum_price_eur",
     "coalesce(sum(tradedvolume), 0) AS traded_volume",
@@ -55,23 +44,25 @@ _BAR_MEASURES = (
     "count(*) AS n_bars",
 )
 
+SUMMARY_SCHEMA = """isin string, bar_date date, datetime timestamp_ntz, opening struct<second: bigint, price: double>,
+    closing struct<second: bigint, price: double>, minimum_price_eur double, maximum_price_eur double,
+    traded_volume bigint, startprice_eur double, endprice_eur double, n_bars bigint"""
+
 
 def summarize_bars(bars: DataFrame, by: Sequence[str | Column] = ()) -> DataFrame:
-    """Summaries of the usable bars per ``isin``, ``bar_date`` and ``by``. A key may have several until merged.
+    """One summary of the usable bars per ``isin``, ``bar_date`` and ``by``.
 
-    Expressions in ``by`` can use ``second``, the bar's time of day. Dates are checked once per summary, not per bar.
+    Expressions in ``by`` can use ``second``, the bar's time of day.
     """
-    day = parse_date(F.col("bar_date"))
+    day = F.col("bar_date").try_cast("date")
     return (
         clean_prices(bars)
-        .where(F.col("isin").isNotNull() & is_clock_time(F.col("bar_time")))
+        .where(is_usable())
         .withColumn("second", clock_seconds(F.col("bar_time")))
-        .withColumn("own_second", F.expr(_OWN_SECOND))
-        .groupBy(*DAY_KEY, *by, "own_second")
+        .groupBy(*DAY_KEY, *by)
         .agg(*map(F.expr, _BAR_MEASURES))
         .withColumns({"bar_date": day, "datetime": at_second(day, F.col("first_second"))})
-        .where("datetime IS NOT NULL")
-        .drop("own_second", "first_second")
+        .drop("first_second")
     )
 
 
@@ -82,7 +73,7 @@ def merge_summaries(summaries: DataFrame, by: Sequence[str] = (), also: Sequence
 
 
 def unpack_prices(summaries: DataFrame) -> DataFrame:
-    """Replace the (second, price) pairs of merged summaries by ``opening_price_eur`` and ``closing_price_eur``."""
+    """Replace the (second, price) pairs of summaries by ``opening_price_eur`` and ``closing_price_eur``."""
     return summaries.selectExpr(
         "* EXCEPT (opening, closing)", "opening.price AS opening_price_eur", "closing.price AS closing_price_eur"
     )
@@ -94,7 +85,7 @@ def daily_rollup(bars: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``startprice_eur`` and ``endprice_eur`` are the day's *least* start and end price, not its open and close. A price
     measure is null if no bar has that price; the volume is then 0.
     """
-    return unpack_prices(merge_summaries(summarize_bars(bars, by), by))
+    return unpack_prices(summarize_bars(bars, by))
 
 
 def summarize_intervals(bars: DataFrame, minutes: int) -> DataFrame:
@@ -106,9 +97,9 @@ def summarize_intervals(bars: DataFrame, minutes: int) -> DataFrame:
     return summaries.withColumn("window_start", at_second(F.col("bar_date"), F.col("window_start")))
 
 
-def merge_intervals(summaries: DataFrame) -> DataFrame:
+def interval_bars(summaries: DataFrame) -> DataFrame:
     """Turn the summaries of ``summarize_intervals`` into one longer bar per instrument and interval."""
-    return unpack_prices(merge_summaries(summaries, ["window_start"])).select(
+    return unpack_prices(summaries).select(
         "isin",
         "window_start",
         "opening_price_eur",
@@ -123,7 +114,7 @@ def merge_intervals(summaries: DataFrame) -> DataFrame:
 
 def interval_rollup(bars: DataFrame, minutes: int) -> DataFrame:
     """One row per instrument and interval of ``minutes`` that has usable bars."""
-    return merge_intervals(summarize_intervals(bars, minutes))
+    return interval_bars(summarize_intervals(bars, minutes))
 
 
 def with_open_close(bars: DataFrame) -> DataFrame:

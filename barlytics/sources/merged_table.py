@@ -1,61 +1,122 @@
-"""Upserts into a plain Parquet table with a folder per ``bar_date``.
+"""Upserts into a plain Parquet table with a folder per ``bar_date`` and hash ``bucket`` of ``isin``.
 
-Parquet has no ``MERGE``, so a load takes two steps. Its bars are condensed and stored in the hidden folder ``_loads``,
-by date and load number. Then the dates that it touches are merged afresh from all their stored loads. Neither step
-reads what it overwrites, so a load that stopped at any point is repaired by applying it again.
+Each folder has one compacted *state*, however many loads went into it. Parquet has no ``MERGE``, so a load takes two
+steps. It is merged with the states of the folders that it touches, and the result is staged. Then those folders are
+replaced from the staged rows. Neither step reads what it overwrites, so after a stop the next load can finish the job.
 """
 
-import datetime as dt
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlytics.operators.bars import usable_bars
 from barlytics.sources import folders
-from barlytics.sources.partitions import overwrite_partitions, replace_dates
+from barlytics.sources.partitions import overwrite_partitions, partition_folders, replace_partitions
+from barlytics.workspace import small_table
+
+BUCKETS = 4
 
 
 @dataclass(frozen=True)
 class MergedTable(ABC):
-    """A table at ``path`` that is kept current by numbered loads of bars, applied by one writer at a time."""
+    """A table at ``path`` that is kept current by numbered loads, applied by one writer at a time.
+
+    A bucket is the least that a load rewrites, so choose ``buckets`` to give each a few hundred megabytes at most. The
+    number is fixed by the first load. A table with a ``state_schema`` keeps its states in the hidden folder ``_state``;
+    for any other, its rows are the state.
+    """
 
     spark: SparkSession
     path: str
+    buckets: int = field(default=BUCKETS, kw_only=True)
 
     schema: ClassVar[str]
-    deletes_rows: ClassVar[bool] = False
+    state_schema: ClassVar[str | None] = None
+    partitioned_by: ClassVar[tuple[str, ...]] = ("bar_date", "bucket")
 
     @abstractmethod
-    def condense(self, bars: DataFrame) -> DataFrame:
-        """What has to be kept of one load's bars, with a column ``bar_date``."""
+    def merge(self, stored: DataFrame, rows: DataFrame, load: int) -> DataFrame:
+        """The new state of some folders, from their ``stored`` state and the ``rows`` of a load."""
 
-    @abstractmethod
-    def merge(self, condensed: DataFrame) -> DataFrame:
-        """The table's rows for some dates, from all their condensed loads, which carry their number as ``load``."""
+    def present(self, state: DataFrame) -> DataFrame:
+        """The table's rows for a state that has the ``state_schema``."""
+        return state
+
+    def keys_of(self, rows: DataFrame) -> DataFrame:
+        """The ``isin`` and ``bar_date`` of those rows of a load that count. By default a load consists of bars."""
+        return usable_bars(rows)
 
-    def apply(self, bars: DataFrame, load: int) -> None:
-        """Merge ``bars`` into the table. A ``load`` number stands for fixed bars and counts once, however often given.
+    def apply(self, rows: DataFrame, load: int) -> None:
+        """Merge ``rows`` into the table. A ``load`` number stands for fixed rows and counts once, however often given.
 
-        Dates without bars in this load are neither read nor written.
+        Folders without rows in this load are neither read nor written.
         """
-        receipt, loads = f"{self.path}/_applied/{load}", f"{self.path}/_loads/dates"
-        if folders.is_complete(self.spark, receipt):
-            return
-        condensed = self.condense(bars).withColumn("load", F.lit(load))
-        overwrite_partitions(condensed, loads, "bar_date", "load")
-
-        if touched := folders.subfolders_holding(self.spark, loads, "bar_date=*", f"load={load}"):
-            reader = self.spark.read.schema(condensed.schema).option("basePath", loads)
-            rows = self.merge(reader.parquet(*[f"{loads}/{folder}" for folder in touched]))
-            if self.deletes_rows:
-                dates = [dt.date.fromisoformat(folder.removeprefix("bar_date=")) for folder in touched]
-                replace_dates(rows, self.path, "bar_date", dates)
-            else:
-                overwrite_partitions(rows, self.path, "bar_date")
-        folders.mark_complete(self.spark, receipt)
+        self._require_same_buckets()
+        self._finish_interrupted_load()
+        if not self._is_applied(load):
+            self._replace_from_staged(self._stage(rows, load), load)
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        return self.spark.read.schema(f"{self.schema}, bar_date date").parquet(self.path)
+        return self._read(self.schema, self.path).drop("bucket")
+
+    def read_instruments(self, instruments: DataFrame) -> DataFrame:
+        """The rows of some distinct ``isin`` values, beside their other columns. No other bucket is opened."""
+        wanted = [bucket for (bucket,) in self._bucketed(instruments).select("bucket").distinct().collect()]
+        rows = self._read(self.schema, self.path).where(F.col("bucket").isin(wanted))
+        return rows.drop("bucket").join(instruments, "isin")
+
+    def latest_state(self) -> DataFrame:
+        """The state of the folders that the most recent load touched."""
+        return self._read(self.state_schema or self.schema, self._staged)
+
+    @property
+    def _staged(self) -> str:
+        return f"{self.path}/_staged/rows"
+
+    @property
+    def _state(self) -> str:
+        return f"{self.path}/_state/rows" if self.state_schema else self.path
+
+    def _read(self, schema: str, path: str) -> DataFrame:
+        return self.spark.read.schema(f"{schema}, bucket int").parquet(path)
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.xxhash64("isin"), F.lit(self.buckets)).cast("int"))
+
+    def _is_applied(self, load: int) -> bool:
+        return folders.is_complete(self.spark, f"{self.path}/_applied/{load}")
+
+    def _require_same_buckets(self) -> None:
+        if (in_use := folders.subfolders(self.spark, f"{self.path}/_buckets")) not in ([], [str(self.buckets)]):
+            raise ValueError(f"{self.path} has {in_use[0]} buckets, not {self.buckets}")
+        folders.make_folder(self.spark, f"{self.path}/_buckets/{self.buckets}")
+
+    def _finish_interrupted_load(self) -> None:
+        for name in folders.complete_subfolders(self.spark, self._staged, "_load*"):
+            if not self._is_applied(load := int(name.removeprefix("_load"))):
+                touched = self.spark.read.parquet(f"{self._staged}/{name}/touched").collect()
+                self._replace_from_staged([folder for (folder,) in touched], load)
+
+    def _stage(self, rows: DataFrame, load: int) -> list[str]:
+        """Write the new state of the touched folders, their names, and last of all a marker. Returns the names."""
+        touched = partition_folders(self._bucketed(self.keys_of(rows)), *self.partitioned_by)
+        paths = [path for folder in touched if folders.exists(self.spark, path := f"{self._state}/{folder}")]
+        reader = self.spark.read.schema(self.state_schema or self.schema)
+        stored = reader.option("basePath", self._state).parquet(*paths) if paths else reader.parquet()
+        self._bucketed(self.merge(stored.drop("bucket"), rows, load)).write.parquet(self._staged, mode="overwrite")
+        names = small_table(self.spark, [(folder,) for folder in touched], "folder string")
+        names.write.parquet(f"{self._staged}/_load{load}/touched")
+        folders.mark_complete(self.spark, f"{self._staged}/_load{load}")
+        return touched
+
+    def _replace_from_staged(self, touched: Sequence[str], load: int) -> None:
+        state = self.latest_state()
+        if self.state_schema:
+            overwrite_partitions(state, self._state, *self.partitioned_by)
+        replace_partitions(self._bucketed(self.present(state)), self.path, self.partitioned_by, touched)
+        folders.mark_complete(self.spark, f"{self.path}/_applied/{load}")

@@ -1,11 +1,11 @@
 """Writing Parquet tables that have a folder per date."""
 
-import datetime as dt
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from barlytics.workspace import materialize
+from barlytics.sources.folders import exists
 
 
 def overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
@@ -17,10 +17,15 @@ def overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
     writer.parquet(path, mode="overwrite", partitionBy=list(columns))
 
 
-def replace_dates(rows: DataFrame, path: str, column: str, dates: Collection[dt.date]) -> None:
-    """Make the folders of ``dates`` hold exactly ``rows``. A date without rows is left with an empty file."""
-    rows = materialize(rows)
-    overwrite_partitions(rows, path, column)
-    filled = {date for (date,) in rows.select(column).distinct().collect()}
-    for date in set(dates) - filled:
-        rows.drop(column).limit(0).write.parquet(f"{path}/{column}={date}", mode="overwrite")
+def partition_folders(rows: DataFrame, *columns: str) -> list[str]:
+    """The folders that ``rows`` fall into, such as ``bar_date=2022-12-31/bucket=3``, for date and integer columns."""
+    folder = F.concat_ws("/", *(F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in columns))
+    return sorted(name for (name,) in rows.select(*columns).distinct().select(folder).collect())
+
+
+def replace_partitions(rows: DataFrame, path: str, columns: Sequence[str], folders: Collection[str]) -> None:
+    """Make ``folders`` hold exactly ``rows``, which are read twice. One that loses all its rows keeps an empty file."""
+    existing = {folder for folder in folders if exists(rows.sparkSession, f"{path}/{folder}")}
+    overwrite_partitions(rows, path, *columns)
+    for folder in existing and existing - set(partition_folders(rows, *columns)):
+        rows.drop(*columns).limit(0).write.parquet(f"{path}/{folder}", mode="overwrite")

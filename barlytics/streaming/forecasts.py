@@ -1,6 +1,7 @@
 """Forecasts and networks that follow a stream of bars. Both jobs keep the daily report in ``<target>/report``."""
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,10 @@ from barlytics.models.forecasts import predict_lstm
 from barlytics.models.lstm import Learner, Network
 from barlytics.models.training import Trainee, TrainingSettings, WindowSet
 from barlytics.operators.bars import select_bar_columns
-from barlytics.operators.windows import instrument_windows, latest_windows
-from barlytics.sources.folders import complete_subfolders, is_complete, make_folder, write_complete
+from barlytics.operators.report import instrument_history
+from barlytics.operators.windows import WINDOW_LENGTH, instrument_windows, latest_windows
+from barlytics.sources.folders import complete_subfolders, make_folder, write_complete
+from barlytics.sources.merged_table import BUCKETS, MergedTable
 from barlytics.sources.networks import LEARNER_SCHEMA, learner_of, learner_table, network_of, newest_row
 from barlytics.streaming.queries import start_batches
 from barlytics.workspace import materialize
@@ -28,35 +31,59 @@ VERSION_FIGURES = {
 }
 
 
-def maintain_forecasts(bars: DataFrame, network: Network, target: str, interval: str | None = None) -> StreamingQuery:
+@dataclass(frozen=True)
+class ForecastTable(MergedTable):
+    """One forecast per instrument. A load names distinct instruments, whose forecasts are made anew from ``report``."""
+
+    report: ReportTable
+    network: Network
+
+    schema = FORECAST_SCHEMA
+    partitioned_by = ("bucket",)
+
+    def keys_of(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def merge(self, stored: DataFrame, rows: DataFrame, load: int) -> DataFrame:
+        fresh = predict_lstm(latest_windows(self.report.read_instruments(rows)), self.network)
+        return stored.join(rows, "isin", "left_anti").unionByName(fresh.select(stored.columns))
+
+
+def maintain_forecasts(
+    bars: DataFrame, network: Network, target: str, interval: str | None = None, buckets: int = BUCKETS
+) -> StreamingQuery:
     """Keep each instrument's forecast for its next session current in ``<target>/forecasts``.
 
-    A batch refreshes the instruments that it has bars for, and withdraws a forecast if too few days remain. If the
-    table's last write did not finish, all instruments are refreshed.
+    A batch refreshes the instruments whose report rows it changed, and withdraws a forecast if too few days remain.
+    Only their buckets are replaced, and only once the new rows are written, so readers keep finding forecasts.
     """
-    spark, path = bars.sparkSession, f"{target}/forecasts"
-    report = ReportTable(spark, f"{target}/report")
-
-    def forecast(history: DataFrame) -> DataFrame:
-        return predict_lstm(latest_windows(history), network).select("isin", "n_days", "last_datetime", "prediction")
+    report = ReportTable(bars.sparkSession, f"{target}/report", buckets=buckets)
+    table = ForecastTable(bars.sparkSession, f"{target}/forecasts", report, network, buckets=buckets)
 
     def refresh(new_bars: DataFrame, batch: int) -> None:
         report.apply(new_bars, batch)
-        if is_complete(spark, path):
-            affected = new_bars.select("isin").distinct()
-            unchanged = read_forecasts(spark, target).join(affected, "isin", "left_anti")
-            current = materialize(unchanged.union(forecast(report.read().join(affected, "isin", "left_semi"))))
-        else:
-            current = forecast(report.read())
-        write_complete(current, path)
+        table.apply(materialize(report.changed_days(batch).select("isin").distinct()), batch)
 
-    make_folder(spark, path)
+    make_folder(table.spark, table.path)
     return start_batches(select_bar_columns(bars), refresh, target, interval)
 
 
 def read_forecasts(spark: SparkSession, target: str) -> DataFrame:
     """The forecasts that ``maintain_forecasts`` has stored."""
-    return spark.read.schema(FORECAST_SCHEMA).parquet(f"{target}/forecasts")
+    return spark.read.schema(FORECAST_SCHEMA).parquet(f"{target}/forecasts").drop("bucket")
+
+
+def changed_windows(report: ReportTable, load: int) -> DataFrame:
+    """The windows that the latest load made or altered: those that span a day which it added, revised or withdrew.
+
+    Only the instruments with such a day are windowed.
+    """
+    changes = materialize(report.changed_days(load).groupBy("isin").agg(F.collect_set("bar_date").alias("changed")))
+    first_day = F.lag("bar_date", WINDOW_LENGTH).over(instrument_history())
+    history = report.read_instruments(changes).withColumn("first_day", first_day)
+    spans_a_change = F.exists("changed", lambda day: day.between(F.col("first_day"), F.col("bar_date")))
+    windows = instrument_windows(history.withColumn("changed", spans_a_change), train_share=1, keep=["changed"])
+    return windows.where("changed").drop("changed")
 
 
 def _version_before(spark: SparkSession, path: str, batch: int, base: Row) -> tuple[int, Learner]:
@@ -86,19 +113,19 @@ def retrain_network(
     target: str,
     settings: TrainingSettings = TrainingSettings(epochs=1),
     interval: str | None = None,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Train the newest of ``networks`` further as days arrive, saving a version per batch in ``<target>/networks``.
 
-    A batch trains on the windows of the report rows that it added or revised. Each version records its error on those
-    windows before it learned from them and after, in units of each instrument's range, beside the last-price baseline.
+    A batch trains on its ``changed_windows``. Each version records its error on those windows before it learned from
+    them and after, in units of each instrument's range, beside the last-price baseline.
     """
     spark, path = bars.sparkSession, f"{target}/networks"
-    report, base = ReportTable(spark, f"{target}/report"), newest_row(networks)
+    report, base = ReportTable(spark, f"{target}/report", buckets=buckets), newest_row(networks)
 
     def retrain(new_bars: DataFrame, batch: int) -> None:
         report.apply(new_bars, batch)
-        history = instrument_windows(report.read(), train_share=1, keep=["last_load"])
-        fresh = materialize(history.where(F.col("last_load") == batch))
+        fresh = materialize(changed_windows(report, batch))
         if not fresh.isEmpty():
             network_id, learner = _version_before(spark, path, batch, base)
             version = _train_version(WindowSet.of(fresh), Trainee(learner, settings), network_id + 1)

@@ -99,6 +99,20 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def metric_total(frame, metric):
+    """Run ``frame`` and add up one of Spark's metrics, such as ``numFiles``, over the nodes of its plan."""
+
+    def total(node):
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec" or name.endswith("QueryStageExec"):
+            return total(node.executedPlan() if name == "AdaptiveSparkPlanExec" else node.plan())
+        own = node.metrics().apply(metric).value() if node.metrics().contains(metric) else 0
+        return own + sum(total(node.children().apply(n)) for n in range(node.children().size()))
+
+    frame.collect()
+    return total(frame._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def crash_after(module, step):
     """Expect the block to fail, because the job is cut off as soon as its function ``step`` has run."""

@@ -50,7 +50,7 @@ def test_late_bars_insert_update_and_delete_report_rows(spark, tmp_path):
     assert untouched and file_stamps(tmp_path / "bar_date=2022-12-29") == untouched
 
 
-@pytest.mark.parametrize("step", ["overwrite_partitions", "replace_dates"])
+@pytest.mark.parametrize("step", ["overwrite_partitions", "replace_partitions"])
 def test_an_interrupted_load_counts_once_when_repeated(spark, tmp_path, step):
     table, bars = ReportTable(spark, str(tmp_path)), bars_frame(spark, [bar()])
     table.apply(bars, 1)
@@ -60,6 +60,33 @@ def test_an_interrupted_load_counts_once_when_repeated(spark, tmp_path, step):
     assert_rows(table.read().select("daily_traded_volume"), [(200,)])
 
 
+def test_the_next_load_finishes_an_interrupted_one(spark, tmp_path):
+    table = ReportTable(spark, str(tmp_path))
+    with crash_after(merged_table, "overwrite_partitions"):
+        table.apply(bars_frame(spark, [bar(date="2022-12-30")]), 1)
+    table.apply(bars_frame(spark, [bar()]), 2)
+    assert_rows(table.read().select("daily_traded_volume", "last_load"), [(100, 1), (100, 2)])
+
+
+def test_a_late_bar_reads_and_rewrites_one_compacted_bucket(spark, tmp_path):
+    table = ReportTable(spark, str(tmp_path))
+    table.apply(bars_frame(spark, [bar(f"X{n}") for n in range(40)]), 0)
+    (bucket,) = spark.read.parquet(table.path).where("isin = 'X0'").select("bucket").first()
+    own = f"bucket={bucket}"
+    others = [path for path in tmp_path.rglob("bucket=*/*.parquet") if path.parent.name != own]
+    for path in others:
+        path.write_text("unreadable on purpose")
+
+    for load in range(1, 4):
+        table.apply(bars_frame(spark, [bar("X0")]), load)
+    (state_file,) = tmp_path.glob(f"_state/rows/*/{own}/*.parquet")
+    assert_rows(spark.read.parquet(str(state_file)).where("isin = 'X0'").select("n_bars"), [(4,)])
+    assert len(others) == 6 and all(path.read_text() == "unreadable on purpose" for path in others)
+    assert_rows(table.read_instruments(spark.sql("SELECT 'X0' AS isin")).select("daily_traded_volume"), [(400,)])
+    with pytest.raises(ValueError, match="has 4 buckets"):
+        ReportTable(spark, table.path, buckets=8).apply(bars_frame(spark, []), 9)
+
+
 def test_the_latest_delivery_wins_in_either_order_of_loads(spark, tmp_path):
     early = [bar("corrected", "08:00", delivered="2022-12-31 09:05"), bar("tied", volume=None, start=99.0)]
     late = [bar("corrected", "08:00:00", None, volume=1), bar("tied", volume=-1), bar("tied", volume=-1, start=20.0)]
@@ -95,7 +122,7 @@ def test_the_backfill_resumes_without_redoing_finished_folders(spark, tmp_path):
     assert first_run == [day("2022-12-28"), day("2022-12-29")]
     finished = file_stamps(tmp_path / "reports")
 
-    with crash_after(backfill, "replace_dates"):
+    with crash_after(backfill, "replace_partitions"):
         backfill.backfill_reports(bars, target)
     write_files(tmp_path, {"reports/folder_date=2022-12-30/part-9.parquet": "cut off on purpose"})
     assert backfill.read_backfill(spark, target).count() == 1
@@ -104,3 +131,12 @@ def test_the_backfill_resumes_without_redoing_finished_folders(spark, tmp_path):
     rows = backfill.read_backfill(spark, target).select("folder_date", "daily_traded_volume", "run_no")
     assert_rows(rows, [(day("2022-12-29"), 100, 1), (day("2022-12-30"), 100, 2)])
     assert finished.items() <= file_stamps(tmp_path / "reports").items()
+
+
+def test_a_run_that_stops_before_its_first_folder_still_counts(spark, tmp_path):
+    bars, target = bars_frame(spark, [bar()]), str(tmp_path)
+    assert backfill.backfill_reports(bars, target, stop_before=day("2022-12-12")) == []
+    backfill.backfill_reports(bars, target)
+    complete = file_stamps(target)
+    backfill.backfill_reports(bars, target)
+    assert rows_of(backfill.read_backfill(spark, target).select("run_no")) == [(2,)] and file_stamps(target) == complete

@@ -57,6 +57,12 @@ def test_malformed_dates_and_times_are_ignored(spark):
     assert rows_of(usable_bars(bars)) == rows_of(daily_rollup(bars)) == []
 
 
+def test_unusable_bars_cannot_overflow_a_sum(spark):
+    bars = bars_frame(spark, [bar(), *(bar(date="2022-11-31", volume=volume) for volume in (2**63 - 1, 5))]).coalesce(1)
+    assert_rows(daily_report(bars).select("daily_traded_volume"), [(100,)])
+    assert_rows(interval_rollup(bars, 60).select("traded_volume"), [(100,)])
+
+
 @pytest.mark.parametrize("price", [0.1 + 0.2, 12.3456, 499_999.9999, 5e5, 1e300, 1e-300, -7.25])
 def test_ties_between_nearly_equal_prices_are_exact(spark, price):
     prices = [math.nextafter(price, math.inf), price, math.nextafter(price, -math.inf), price + 1e-4, price - 1e-4]

@@ -4,14 +4,16 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from barlytics.operators.rollup import with_open_close
+from barlytics.operators.rollup import daily_rollup, with_open_close
 from barlytics.plans import features, forecasting, reports
+from barlytics.schema import PRICE_COLUMNS
 from barlytics.session import session_settings
 from barlytics.sources.bar_store import read_bars_csv
 from barlytics.sources.partitions import overwrite_partitions
 from barlytics.workspace import shared_folder
-from tests.support import HEADER, LINE, final_plan, write_files
+from tests.support import HEADER, LINE, final_plan, metric_total, write_files
 
 # Limits so low that a few thousand rows are treated like a large table.
 SMALL_LIMITS = {
@@ -35,13 +37,19 @@ def skewed_bars(spark):
     )
 
 
-def test_the_report_hashes_bars_before_any_shuffle_and_reads_only_what_it_needs(spark, small_tables):
+def test_the_report_has_one_shuffle_of_summaries_and_reads_only_what_it_needs(spark, small_tables):
     plan = final_plan(reports.daily_report(spark, small_tables))
-    scan_stage = plan[plan.rindex("Exchange") :]
-    assert re.search(r"\*\(\d+\) HashAggregate", scan_stage) and "Sort" not in scan_stage
+    assert plan.count("Exchange") == 1 and "partial_min" in plan[plan.index("Exchange") :]
     assert "mnemonic" not in plan and "securitydesc" not in plan and "Python" not in plan
 
 
+@pytest.mark.parametrize("divisor", [1, 3])
+def test_the_shuffle_has_one_row_per_instrument_and_day_whatever_the_prices(spark, skewed_bars, divisor):
+    times = F.expr("format_string('09:%02d:%02d', tradedvolume div 1000 % 60, tradedvolume % 59)")
+    bars = skewed_bars.withColumns({"bar_time": times, **{name: F.col(name) / divisor for name in PRICE_COLUMNS}})
+    assert metric_total(daily_rollup(bars), "shuffleRecordsWritten") == 8 * 1001
+
+
 def test_csv_files_are_parsed_in_the_jvm_without_a_shuffle(spark, tmp_path):
     plan = final_plan(read_bars_csv(spark, write_files(tmp_path, {"a.csv": f"{HEADER}\n{LINE}"})))
     assert plan.count("FileScan") == 1 and not re.search("Exchange|Python|Arrow", plan)

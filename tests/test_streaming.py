@@ -35,6 +35,7 @@ def daily_bars(isin, days):
 def test_a_repeated_batch_counts_once_and_late_bars_withdraw_rows(spark, tmp_path, deliver):
     table = ReportTable(spark, f"{tmp_path}/report")
     first, late = [bar("kept"), bar("withdrawn")], [bar("kept"), bar("withdrawn", "07:00"), bar(None)]
+    late += [bar(date="2022-11-31", volume=volume) for volume in (2**63 - 1, 5)]
     with crash_after(ReportTable, "apply"):
         maintain_table(deliver(first), table).awaitTermination()
     assert table.read().count() == 2
@@ -76,6 +77,34 @@ def test_forecasts_are_added_kept_and_withdrawn(spark, tmp_path, deliver):
         assert_rows(forecasts.read_forecasts(spark, target).select("isin", "n_days"), expected)
 
 
+def test_forecasts_stay_readable_when_a_refresh_is_cut_off(spark, tmp_path, deliver):
+    network, target = Network.random(1, units=4), f"{tmp_path}/out"
+    forecasts.maintain_forecasts(deliver(daily_bars("A", range(1, 8))), network, target).awaitTermination()
+    stream = deliver(daily_bars("A", [8]))
+    with crash_after(forecasts.ForecastTable, "_stage"):
+        forecasts.maintain_forecasts(stream, network, target).awaitTermination()
+    assert_rows(forecasts.read_forecasts(spark, target).select("n_days"), [(7,)])
+    forecasts.maintain_forecasts(stream, network, target).awaitTermination()
+    assert_rows(forecasts.read_forecasts(spark, target).select("n_days"), [(8,)])
+
+
+def test_days_that_come_late_complete_windows_for_training(spark, tmp_path, deliver):
+    networks, target = network_table(spark, Network.random(1, units=4), 3), f"{tmp_path}/out"
+    for days in (range(6, 13), range(1, 6)):
+        forecasts.retrain_network(deliver(daily_bars("A", days)), networks, target).awaitTermination()
+    assert_rows(forecasts.read_network_versions(spark, target).select("batch", "n_windows"), [(1, 5)])
+
+
+def test_revised_and_withdrawn_days_change_the_windows_that_span_them(spark, tmp_path):
+    report, names = ReportTable(spark, str(tmp_path)), ("revised", "withdrawn", "never reported", "quiet")
+    too_early = [bar(name, "07:00", date="2022-12-03") for name in ("never reported", "withdrawn")]
+    history = [one for name in names for one in daily_bars(name, range(1, 13))]
+    report.apply(bars_frame(spark, [*history, too_early[0]]), 0)
+    report.apply(bars_frame(spark, [*daily_bars("revised", [3]), *too_early]), 1)
+    changed = forecasts.changed_windows(report, 1).selectExpr("isin", "day(datetime)")
+    assert_rows(changed, [("revised", 8), ("revised", 9), ("revised", 10), ("withdrawn", 9), ("withdrawn", 10)])
+
+
 def test_each_version_learns_from_its_new_days_on_top_of_the_last(spark, tmp_path, deliver):
     networks, target = network_table(spark, Network.random(1, units=4), 3), f"{tmp_path}/out"
     for days in (range(1, 4), range(4, 9), range(9, 13), range(13, 16)):

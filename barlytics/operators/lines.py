@@ -6,6 +6,7 @@ and ``line``. Every line carries its own layout, so any mix of layouts is aligne
 """
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -80,14 +81,23 @@ def require_bar_headers(lines: DataFrame) -> None:
             raise MissingColumnsError(f"Missing from every selected file: {', '.join(missing)}")
 
 
-def extra_headers_of(lines: DataFrame, at_most: int = 1000) -> list[str]:
+def extra_headers_of(lines: DataFrame) -> list[str]:
     """The sorted column names that the files have besides the bar columns."""
-    names = lines.where("line_no = 1").selectExpr(f"explode({_EXTRA_HEADERS})").distinct().take(at_most + 1)
-    if len(names) > at_most:
-        raise ValueError(f"The files have more than {at_most} extra columns; name the ones to keep")
+    names = lines.where("line_no = 1").selectExpr(f"explode({_EXTRA_HEADERS})").distinct().collect()
     return sorted(name for (name,) in names)
 
 
+def column_names_for(extra_headers: Sequence[str]) -> list[str]:
+    """Each header in lower case, followed by ``_2``, ``_3`` and so on if a bar column or header has that name."""
+    names, plain = dict.fromkeys(BAR_COLUMNS), set(map(str.lower, extra_headers))
+    for name in map(str.lower, extra_headers):
+        if name in names:
+            numbered = (f"{name}_{number}" for number in count(2))
+            name = next(other for other in numbered if other not in names and other not in plain)
+        names[name] = None
+    return list(names)[len(BAR_COLUMNS) :]
+
+
 def _read_fields(lines: DataFrame) -> DataFrame:
     """Add each line's ``fields``, the nine bar columns, and the ``reason`` to reject it, if any."""
     texts = {name: null_if_missing(f"get(fields, positions[{index}])") for index, name in enumerate(BAR_COLUMNS)}
@@ -105,19 +115,18 @@ def _read_fields(lines: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame, extra_headers: Sequence[str] = ()) -> DataFrame:
     """Read each non-empty line after the header as a bar, matching fields to columns by exact header name.
 
-    The result has the ``REJECTION_COLUMNS``, the nine bar columns, and ``extra_headers`` as text under their names in
-    lower case. Absent columns and missing values are null. ``reason`` is null for an accepted line, and otherwise
-    ``surplus_fields`` or ``bad_number``.
+    The result has the ``REJECTION_COLUMNS``, the nine bar columns, and ``extra_headers`` as the texts ``extra_0``,
+    ``extra_1`` and so on, so that no header can clash with another column. Absent columns and missing values are null.
+    ``reason`` is null for an accepted line, and otherwise ``surplus_fields`` or ``bad_number``.
     """
-    names = [*REJECTION_COLUMNS, *BAR_COLUMNS, *map(str.lower, extra_headers)]
-    if len(set(names)) < len(names):
-        raise ValueError(f"Extra columns need names of their own, ignoring case: {', '.join(extra_headers)}")
-    extras = [f"get(fields, int(array_position(header, extras[{index}])) - 1)" for index in range(len(extra_headers))]
+    extras = [
+        f"{null_if_missing(f'get(fields, int(array_position(header, extras[{index}])) - 1)')} AS extra_{index}"
+        for index in range(len(extra_headers))
+    ]
     return (
         _read_fields(lines.where("line_no > 1 AND line != ''"))
         .withColumn("extras", F.lit(list(extra_headers)))
-        .selectExpr(*REJECTION_COLUMNS, *BAR_COLUMNS, *map(null_if_missing, extras))
-        .toDF(*names)
+        .selectExpr(*REJECTION_COLUMNS, *BAR_COLUMNS, *extras)
     )
 
 

@@ -1,6 +1,6 @@
 """How work is shared among tasks, where Spark cannot tell from the size of the data alone."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 200_000
@@ -18,6 +18,11 @@ def spread(frame: DataFrame, *by: str | Column) -> DataFrame:
     return frame.repartition(tasks, *by)
 
 
+def few_listing_tasks(spark: SparkSession) -> dict[str, str]:
+    """Settings for reading many files by name. Spark would look each up in a task, which outlasts reading it."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+
+
 def scan_tasks(scan: DataFrame) -> int:
     """The number of tasks that a scan without shuffles would take. This plans it but reads nothing."""
     return scan.rdd.getNumPartitions()

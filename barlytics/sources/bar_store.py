@@ -4,6 +4,7 @@ The folder selects a file, not the dates inside it, so late bars are read with t
 """
 
 import datetime as dt
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,19 +17,23 @@ from barlytics.operators.lines import (
     FILE_COLUMNS,
     LARGE_FILE_BYTES,
     accepted_bars,
+    column_names_for,
     extra_headers_of,
     parse_lines,
     require_bar_headers,
     split_lines,
     with_layout,
 )
-from barlytics.parallelism import broadcast_if_small, scan_tasks
+from barlytics.parallelism import few_listing_tasks, scan_tasks
+from barlytics.schema import BAR_COLUMNS
+from barlytics.session import session_settings
 from barlytics.sources.folders import subfolders
 from barlytics.sources.object_store import COMPRESSED_SUFFIX, list_objects, object_key_of
 from barlytics.workspace import as_written_table
 
 LOOKBACK = dt.timedelta(days=1)
 DATE_FOLDER_GLOB = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
+GLOB_CHARACTER = re.compile(r"[\[\]{}*?\\]")
 FILE_STATUS_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 
 
@@ -73,25 +78,22 @@ class BarStore:
     def scan_files(self, files: DataFrame) -> DataFrame | None:
         """The ``files``, which are rows of ``dated_files`` or ``arriving_files``; ``None`` if there are none.
 
-        Only their folders are listed, and no file older than all of them is opened.
+        They are opened by path, so no folder is listed and no other file is read.
         """
-        scope = files.selectExpr("count(*) AS n", "collect_set(folder_date) AS days", "min(modified) AS oldest").first()
-        if not scope.n:
-            return None
-        return self._lines(
-            [day.isoformat() for day in scope.days],
-            F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(scope.oldest)),
-            broadcast_if_small(files.select("object_key"), scope.n),
-        )
+        paths = [GLOB_CHARACTER.sub(r"\\\g<0>", path) for (path,) in files.select("path").collect()]
+        with session_settings(self.spark, few_listing_tasks(self.spark)):
+            return self._lines(paths) if paths else None
 
     def dated_files(self) -> DataFrame:
-        """The non-empty files in date folders: ``object_key``, ``folder_date`` and ``modified``, in microseconds."""
-        return self._dated(self.spark.read.load(self.root, "binaryFile", recursiveFileLookup=True))
+        """``path``, ``object_key`` and ``folder_date`` of the non-empty files in date folders. No others are listed."""
+        paths = [f"{self.root}/{name}" for name in subfolders(self.spark, self.root, DATE_FOLDER_GLOB)]
+        return self._dated(self.spark.read.load(paths, "binaryFile", FILE_STATUS_SCHEMA, recursiveFileLookup=True))
 
     def arriving_files(self, max_files_per_batch: int = 100_000) -> DataFrame:
-        """``dated_files`` as a stream. No file is skipped for being old."""
+        """``dated_files`` as a stream. No file is skipped for being old, so Spark remembers the name of each."""
         options = {"recursiveFileLookup": True, "maxFilesPerTrigger": max_files_per_batch, "maxFileAge": "36500d"}
-        return self._dated(self.spark.readStream.load(self.root, "binaryFile", FILE_STATUS_SCHEMA, **options))
+        folders = f"{self.root}/{DATE_FOLDER_GLOB}"
+        return self._dated(self.spark.readStream.load(folders, "binaryFile", FILE_STATUS_SCHEMA, **options))
 
     def inventory(self, day: dt.date) -> DataFrame:
         """Every file with its size, and whether ``scan_day`` and ``scan_since`` select it for ``day``."""
@@ -108,44 +110,38 @@ class BarStore:
 
     def _dated(self, statuses: DataFrame) -> DataFrame:
         return (
-            statuses.select(self._object_key(), F.unix_micros("modificationTime").alias("modified"))
+            statuses.select("path", self._object_key())
             .withColumn("folder_date", folder_date_of(F.col("object_key")))
             .where("folder_date IS NOT NULL")
         )
 
     def _scan_folders(self, names: Sequence[str], scope: str) -> DataFrame:
-        if not names or (lines := self._lines(names, F.lit(True))) is None:
+        if not names or (lines := self._lines([f"{self.root}/{name}" for name in names])) is None:
             raise FileNotFoundError(f"{self.root} has no bar files {scope}")
         require_bar_headers(lines)
         return lines
 
-    def _lines(self, names: Sequence[str], wanted: Column, keys: DataFrame | None = None) -> DataFrame | None:
-        """Lines of the files in these folders whose metadata meet ``wanted`` and, if given, that are among ``keys``.
+    def _lines(self, paths: list[str]) -> DataFrame | None:
+        """Lines of the files at or below ``paths``.
 
         An ordinary file is read whole, which gives its lines their header and numbers without any shuffle. A large
         file, or a compressed one that might be large, is read line by line.
         """
-
-        def chosen(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else rows.join(keys, "object_key", "left_semi")
-
-        folders = [f"{self.root}/{name}" for name in names]
         compressed = F.col("_metadata.file_name").rlike(f"[.]{COMPRESSED_SUFFIX}")
         large = compressed | (F.col("_metadata.file_size") > self.large_file_bytes)
-        files = self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True).where(wanted)
-        bodies = files.where(~large).select(self._object_key(), F.col("content").cast("string").alias("body"))
-        lines = split_lines(chosen(bodies))
+        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        lines = split_lines(files.where(~large).select(self._object_key(), F.expr("string(content) AS body")))
         if not scan_tasks(files.where(large)):
             return lines if scan_tasks(files) else None
 
-        splittable = self.spark.read.text(folders, lineSep="\n", recursiveFileLookup=True)
-        pieces = splittable.where(wanted & large).select(
+        splittable = self.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+        pieces = splittable.where(large).select(
             self._object_key(),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("row"),
             F.expr(strip_line_end("value")).alias("line"),
         )
-        return lines.unionByName(_number_split_lines(chosen(pieces)))
+        return lines.unionByName(_number_split_lines(pieces))
 
 
 def _number_split_lines(pieces: DataFrame) -> DataFrame:
@@ -180,8 +176,9 @@ def extract_since(
 ) -> DataFrame:
     """The bars delivered from the day before ``day`` onward, with the columns of all files aligned by name.
 
-    ``extra_headers`` are kept as text after the nine bar columns. By default they are all that any file has.
+    ``extra_headers`` are kept as text after the nine bar columns, named by ``column_names_for``. By default they are
+    all that any file has.
     """
     lines = BarStore(spark, source).scan_since(day)
     kept = extra_headers_of(lines) if extra_headers is None else extra_headers
-    return accepted_bars(parse_lines(lines, kept)).drop("object_key")
+    return accepted_bars(parse_lines(lines, kept)).drop("object_key").toDF(*BAR_COLUMNS, *column_names_for(kept))

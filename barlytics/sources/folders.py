@@ -20,6 +20,17 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return store.makeQualified(location).toUri().toASCIIString().rstrip("/")
 
 
+def resolved_uri(spark: SparkSession, path: str) -> str:
+    """``qualified_uri`` of the place where an existing ``path`` really is, behind any mount table."""
+    store, location = _locate(spark, path)
+    return qualified_uri(spark, store.resolvePath(location).toString())
+
+
+def storage_setting(spark: SparkSession, name: str) -> str | None:
+    """A Hadoop setting as Spark's readers see it: that of the session, or else that of the application."""
+    return spark.conf.get(name, None) or spark._jsc.hadoopConfiguration().get(name)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
     store, location = _locate(spark, path)

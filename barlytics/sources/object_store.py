@@ -1,18 +1,25 @@
 """A store of text files addressed by *object key*, the path below the store's root.
 
-Listing and writing run in tasks, through Arrow's file systems; reading uses Spark's own sources.
+Reading uses Spark's own sources. Listing and writing run in tasks, through Arrow's file systems, which are given the
+mount table, S3 endpoint and S3 keys that Spark has been configured with.
 """
 
+import os
+import posixpath
 import re
-from collections.abc import Iterator
-from urllib.parse import urlsplit
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
+from itertools import batched
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-from pyarrow import compute, fs
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlytics.sources.folders import make_folder, qualified_uri
+from barlytics.parallelism import spread
+from barlytics.sources.folders import make_folder, qualified_uri, resolved_uri, storage_setting
+from barlytics.workspace import as_written_table, small_table
 
 # Spark skips names that start with '_' or '.', decompresses files by their suffix, and cannot address a ':'. A key that
 # would be affected is stored with that character percent-encoded, as Spark itself does with partition values.
@@ -21,8 +28,16 @@ COMPRESSED_SUFFIX = "(?i:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 _ESCAPES = "25|2E|3A|5F"
 _NEEDS_ESCAPE = re.compile(f"(?<![^/])[_.]|[.](?={COMPRESSED_SUFFIX}|_COPYING_$)|:|%(?={_ESCAPES})")
 
-_LISTING_SCHEMA = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64()})
-_LISTING_DDL = "path string, is_folder boolean, size_bytes bigint"
+LISTING_BATCH_ROWS = 10_000
+
+# Hadoop's setting after "fs.s3a." -> the option of Arrow's S3 file system that means the same.
+S3_OPTIONS = {
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+}
 
 
 def _stored_path(object_key: str) -> str:
@@ -44,38 +59,67 @@ def object_key_of(spark: SparkSession, root: str, file_uri: Column) -> Column:
     return _key_of_stored_path(_percent_decode(below_root))
 
 
-def _open_store(root_uri: str) -> fs.FileSystem:
-    store, base = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", root_uri))
-    return fs.SubTreeFileSystem(base, store)
+def s3_options(setting: Callable[[str], str | None], bucket: str) -> dict[str, str]:
+    """Arrow's options for a bucket, from Hadoop's ``fs.s3a`` settings. Those of the bucket itself come first."""
 
+    def value(name: str) -> str | None:
+        return setting(f"fs.s3a.bucket.{bucket}.{name}") or setting(f"fs.s3a.{name}")
 
-def _open_folders(entries: DataFrame, root_uri: str, recursive: bool) -> DataFrame:
-    """Replace each folder among ``entries`` by its visible contents."""
+    options = {option: value(name) for name, option in S3_OPTIONS.items() if value(name)}
+    return options | {"scheme": "http" if value("connection.ssl.enabled") == "false" else "https"}
 
-    def list_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store = _open_store(root_uri)
-        for batch in batches:
-            yield batch.filter(compute.invert(batch["is_folder"])).cast(_LISTING_SCHEMA)
-            for folder in batch.filter(batch["is_folder"])["path"].to_pylist():
-                contents = [
-                    {"path": entry.path, "is_folder": not entry.is_file, "size_bytes": entry.size}
-                    for entry in store.get_file_info(fs.FileSelector(folder, recursive=recursive))
-                    if not any(name.startswith(HIDDEN_PREFIXES) for name in entry.path.split("/"))
-                ]
-                yield pa.RecordBatch.from_pylist(contents, _LISTING_SCHEMA)
 
-    return entries.mapInArrow(list_contents, _LISTING_DDL)
+def _store_opener(spark: SparkSession, root: str) -> Callable[[], fs.SubTreeFileSystem]:
+    """A function with which a task opens the folder that Spark finds at ``root``, with the same endpoint and keys."""
+    uri = resolved_uri(spark, root)
+    scheme, bucket, path, *_ = urlsplit(uri)
+    if scheme in ("s3", "s3a", "s3n"):
+        options = s3_options(partial(storage_setting, spark), bucket)
+        return lambda: fs.SubTreeFileSystem(bucket + unquote(path), fs.S3FileSystem(**options))
+    return lambda: fs.SubTreeFileSystem(*reversed(fs.FileSystem.from_uri(uri)))
+
+
+def _entries(store: fs.SubTreeFileSystem, folder: str) -> Iterator[tuple[str, int | None]]:
+    """The name and size of everything directly in ``folder``; a subfolder has no size.
+
+    A mounted folder is read entry by entry. For a remote one, Arrow offers only the whole of one level at once.
+    """
+    if isinstance(store.base_fs, fs.LocalFileSystem):
+        with os.scandir(store.base_path + folder) as entries:
+            yield from ((entry.name, None if entry.is_dir() else entry.stat().st_size) for entry in entries)
+    else:
+        entries = store.get_file_info(fs.FileSelector(folder))
+        yield from ((entry.base_name, entry.size if entry.is_file else None) for entry in entries)
+
+
+def list_folder(store: fs.SubTreeFileSystem, folder: str, batch_rows: int) -> Iterator[pa.RecordBatch]:
+    """``path`` and ``size_bytes`` of the visible entries of one folder, in batches of ``batch_rows`` at most."""
+    visible = (entry for entry in _entries(store, folder) if not entry[0].startswith(HIDDEN_PREFIXES))
+    for entries in batched(visible, batch_rows):
+        paths = [posixpath.join(folder, name) for name, _ in entries]
+        yield pa.record_batch({"path": paths, "size_bytes": pa.array([size for _, size in entries], pa.int64())})
 
 
-def list_objects(spark: SparkSession, root: str) -> DataFrame:
-    """``object_key`` and ``size_bytes`` of every file at any depth, with the top folders listed in parallel.
+def list_objects(spark: SparkSession, root: str, batch_rows: int = LISTING_BATCH_ROWS) -> DataFrame:
+    """``object_key`` and ``size_bytes`` of every file at any depth.
 
-    Unlike Spark's file sources this includes empty files. Like them, it leaves out markers and checksums.
+    The store is listed level by level, with the folders of each level dealt out among all tasks. Unlike Spark's file
+    sources this includes empty files. Like them, it leaves out markers and checksums.
     """
-    root_uri = qualified_uri(spark, root)
-    start = spark.range(0, 1, 1, 1).selectExpr("'' AS path", "true AS is_folder", "0L AS size_bytes")
-    top = _open_folders(start, root_uri, recursive=False).repartition(spark.sparkContext.defaultParallelism, "path")
-    files = _open_folders(top, root_uri, recursive=True).where("NOT is_folder")
+    open_store = _store_opener(spark, root)
+
+    def list_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store = open_store()
+        for batch in batches:
+            for folder in batch["path"].to_pylist():
+                yield from list_folder(store, folder, batch_rows)
+
+    folders, levels = small_table(spark, [("",)], "path string"), []
+    while not levels or not folders.isEmpty():
+        contents = spread(folders, "path").mapInArrow(list_contents, "path string, size_bytes bigint")
+        levels.append(as_written_table(contents, "listing"))
+        folders = levels[-1].where("size_bytes IS NULL")
+    files = reduce(DataFrame.union, levels).where("size_bytes IS NOT NULL")
     return files.select(_key_of_stored_path(F.col("path")).alias("object_key"), "size_bytes")
 
 
@@ -83,10 +127,10 @@ def write_objects(files: DataFrame, root: str) -> None:
     """Write each row's ``body`` as a UTF-8 file at its ``object_key``. A retried task writes the same bytes again."""
     spark = files.sparkSession
     make_folder(spark, root)
-    root_uri = qualified_uri(spark, root)
+    open_store = _store_opener(spark, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, folders = _open_store(root_uri), {""}
+        store, folders = open_store(), {""}
         for batch in batches:
             for key, body in zip(batch["object_key"].to_pylist(), batch["body"]):
                 path = _stored_path(key)

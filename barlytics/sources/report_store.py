@@ -2,14 +2,16 @@
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
+from fnmatch import fnmatchcase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.schema import REPORT_COLUMNS, REPORT_SCHEMA
 from barlytics.sources import folders
-from barlytics.sources.object_store import list_objects
+from barlytics.sources.object_store import object_key_of
 
 NAME_PREFIX, NAME_SUFFIX = "daily_report_", ".parquet"
 NAME_GLOB = f"{NAME_PREFIX}{'[0-9]' * 8}_{'[0-9]' * 6}{NAME_SUFFIX}"
@@ -75,15 +77,14 @@ class ReportStore:
         return names
 
     def read(self, name: str) -> DataFrame:
-        """The version ``name``."""
-        if not folders.is_complete(self.spark, f"{self.root}/{name}"):
+        """The version ``name``. Raises ``FileNotFoundError`` if it is unknown or half-written."""
+        if not fnmatchcase(name, NAME_GLOB) or not folders.is_complete(self.spark, f"{self.root}/{name}"):
             raise FileNotFoundError(f"{self.root}/{name} is not published")
         return self.spark.read.parquet(f"{self.root}/{name}")
 
-    def read_all(self) -> DataFrame:
-        """The rows of all versions, each behind its ``report_name``."""
-        paths = [f"{self.root}/{name}" for name in self.versions()]
-        rows = self.spark.read.schema(REPORT_SCHEMA).parquet(*paths)
+    def read_all(self, names: Sequence[str] | None = None) -> DataFrame:
+        """The rows of the published versions ``names``, by default of all, each behind its ``report_name``."""
+        rows = self.spark.read.schema(REPORT_SCHEMA).parquet(*self._paths(self.versions() if names is None else names))
         return rows.selectExpr("split_part(_metadata.file_path, '/', -2) AS report_name", *REPORT_COLUMNS)
 
     def read_latest(self) -> DataFrame:
@@ -100,12 +101,11 @@ class ReportStore:
 
     def list_reports(self) -> DataFrame:
         """One row per version: its run time, rows and date span, and the number and size of its data files."""
-        files = (
-            list_objects(self.spark, self.root)
-            .select(F.substring_index("object_key", "/", 1).alias("report_name"), "size_bytes")
-            .where(F.col("report_name").isin(self.versions()))
-        )
-        rows = self.read_all().select("report_name", F.col("datetime").cast("date").alias("date"))
+        names = self.versions()
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        version = F.substring_index(object_key_of(self.spark, self.root, F.col("_metadata.file_path")), "/", 1)
+        files = reader.load(self._paths(names)).select(version.alias("report_name"), F.expr("length AS size_bytes"))
+        rows = self.read_all(names).select("report_name", F.col("datetime").cast("date").alias("date"))
         return (
             rows.unionByName(files, allowMissingColumns=True)
             .groupBy("report_name")
@@ -119,6 +119,9 @@ class ReportStore:
             )
         )
 
+    def _paths(self, names: Sequence[str]) -> list[str]:
+        return [f"{self.root}/{name}" for name in names]
+
     def _commit(self, staged: str, name: str) -> None:
         """Give a staged version its name. What an interrupted run left under that name is kept beside it."""
         path = f"{self.root}/{name}"

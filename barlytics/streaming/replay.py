@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barlytics.operators.selection import split_at
+from barlytics.parallelism import few_listing_tasks
 from barlytics.session import session_settings
 from barlytics.sources.bar_store import BarStore
 from barlytics.sources.folders import temporary_folder
@@ -14,7 +15,6 @@ from barlytics.sources.object_store import write_objects
 from barlytics.workspace import shared_folder
 
 DELIVERIES = 3
-LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def _deliveries(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
@@ -40,8 +40,7 @@ def replay_files(
 ) -> None:
     """``replay_table`` for a table of files, which land in a fresh source store in order of ``last_modified``."""
     spark = files.sparkSession
-    # Spark looks up a batch's files with a task each, which for a whole delivery takes longer than reading them.
-    fewer_tasks = {LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
+    fewer_tasks = few_listing_tasks(spark)
     with temporary_folder(spark, shared_folder(spark), "bar-store") as root, session_settings(spark, fewer_tasks):
         for delivery in _deliveries(files, "last_modified", deliveries):
             write_objects(delivery, root)

@@ -3,16 +3,18 @@
 import csv
 import gzip
 import io
+import os
 import random
 
 import pytest
+from pyarrow import fs
 
 from barlytics.errors import MissingColumnsError
-from barlytics.operators.lines import audit_files, balanced_lines, rejected_lines, screen_lines
+from barlytics.operators.lines import audit_files, balanced_lines, extra_headers_of, rejected_lines, screen_lines
 from barlytics.session import session_settings
 from barlytics.sources.bar_store import BarStore, extract_since, read_bars_csv
-from barlytics.sources.object_store import write_objects
-from tests.support import HEADER, LINE, assert_rows, day, rows_of, write_files
+from barlytics.sources.object_store import list_folder, list_objects, s3_options, write_objects
+from tests.support import HEADER, LINE, assert_rows, day, metric_total, rows_of, write_files
 
 BAR = ("XX01", "AAA", "2022-12-31", "09:00", 10.0, 11.0, 9.0, 12.0, 100)
 ONE_BAR = f"{HEADER}\n{LINE}\n"
@@ -163,3 +165,49 @@ def test_awkward_object_keys_survive_the_store(spark, tmp_path):
     assert keys_of(store.scan_files(store.dated_files())) == sorted(key for key, body in files.items() if body)
     sizes = store.inventory(day("2022-12-31")).select("object_key", "size_bytes")
     assert_rows(sizes, [(key, len(body)) for key, body in files.items()])
+
+
+def test_extra_columns_are_all_kept_when_their_names_collide(spark, tmp_path):
+    files = {
+        "2022-12-31/a.csv": f"{HEADER},Currency,Reason,isin\n{LINE},EUR,late,lower\n",
+        "2022-12-31/b.csv": "ISIN,currency,currency_2,object_key\nXX02,eur,usd,key\n",
+    }
+    extract = extract_since(spark, write_files(tmp_path, files), day("2022-12-31"))
+    assert extract.columns[9:] == ["currency", "reason", "currency_3", "currency_2", "isin_2", "object_key"]
+    assert_rows(
+        extract.drop(*extract.columns[1:9]),
+        [("XX01", "EUR", "late", None, None, "lower", None), ("XX02", None, None, "eur", "usd", None, "key")],
+    )
+
+
+def test_there_may_be_any_number_of_extra_columns(spark):
+    names = [f"c{n:04}" for n in range(1500)]
+    assert extra_headers_of(balanced_lines(files_frame(spark, {"a.csv": ",".join(names)}))) == names
+
+
+def test_a_batch_opens_only_its_own_files_even_if_one_is_old(spark, tmp_path):
+    store = BarStore(spark, write_files(tmp_path, {f"2022-12-31/{n:02}.csv": ONE_BAR for n in range(36)}))
+    os.utime(tmp_path / "2022-12-31/00.csv", (10**9, 10**9))
+    batch = store.dated_files().where("object_key < '2022-12-31/10'")
+    assert metric_total(store.scan_files(batch), "numFiles") == 10
+
+
+def test_a_dominant_folder_is_listed_in_bounded_batches(spark, tmp_path):
+    files = {f"big/{n}.csv": "x" * n for n in range(250)} | {f"big/late/{n}/deep/a.csv": "" for n in range(9)}
+    files |= {"small/a.csv": "x", "top.csv": ""}
+    root = write_files(tmp_path, files | {"big/_hidden/a.csv": "", "big/.a.crc": ""})
+    assert list(map(len, list_folder(fs.SubTreeFileSystem(root, fs.LocalFileSystem()), "big", 100))) == [100, 100, 51]
+    assert_rows(list_objects(spark, root, batch_rows=100), [(key, len(body)) for key, body in files.items()])
+
+
+def test_tasks_reach_the_store_through_sparks_own_mount_table(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.sample.link./bars", tmp_path.as_uri())
+    write_objects(files_frame(spark, {"2022-12-31/a.csv": ONE_BAR}), "viewfs://sample/bars/store")
+    assert_rows(list_objects(spark, "viewfs://sample/bars/store"), [("2022-12-31/a.csv", len(ONE_BAR))])
+    assert_rows(read_bars_csv(spark, "viewfs://sample/bars/store"), [("2022-12-31/a.csv", *BAR)])
+
+
+def test_s3_settings_of_a_bucket_override_the_general_ones():
+    # Made-up endpoints and key.
+    settings = {"fs.s3a.endpoint": "a.example", "fs.s3a.bucket.bars.endpoint": "b.example", "fs.s3a.access.key": "a"}
+    assert s3_options(settings.get, "bars") == {"endpoint_override": "b.example", "access_key": "a", "scheme": "https"}

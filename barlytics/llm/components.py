@@ -7,11 +7,12 @@ so the edges of a node with very many neighbours are never gathered in one task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlytics.llm.skew import per_key
 from barlytics.workspace import as_written_table
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
+    return per_key(edges, ["high"], F.min("low")).toDF("node", "least")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barlytics.llm.skew import per_key
 from barlytics.llm.text import text_or_empty, unused_name
 from barlytics.parallelism import broadcast_if_small
 from barlytics.workspace import as_written_table
@@ -97,7 +98,7 @@ def propagate(
     flows = as_written_table(edges.select("source", "target"), "host-edges").selectExpr(
         "stack(2, true, source, target, false, target, source) AS (is_trust, host, receiver)"
     )
-    shares = flows.groupBy("is_trust", "host").agg((damping / F.count("*")).alias("share"))
+    shares = per_key(flows, ["is_trust", "host"], (damping / F.count("*")).alias("share"))
     flows = as_written_table(flows.join(shares, ["is_trust", "host"]), "host-flows")
     arrived = seeds.selectExpr("host", "stack(2, true, double(trust), false, double(distrust)) AS (is_trust, amount)")
     rounds = [as_written_table(arrived.where("amount > 0"), "reputation")]

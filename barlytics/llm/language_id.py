@@ -23,7 +23,7 @@ ORDER = 4
 SAMPLE_BYTES = 2_000_000
 CALIBRATION_EVERY = 3
 FALSE_REJECTION_RATE = 0.001
-MIN_REJECTED_MISFIT = 1.0
+ALWAYS_KEPT_MISFIT, ALWAYS_REJECTED_MISFIT = 1.0, 4.0
 SHORT_TEXT_SYMBOLS = 100
 
 MAX_LANGUAGES = 2_000
@@ -96,7 +96,8 @@ class LanguageIdentifier:
 
         Of each language, whole texts are sampled up to ``sample_bytes``; the text that crosses this bound is the last.
         Copies count once. Every third text calibrates instead of training. A language with no text left for that never
-        rejects, and a misfit of ``MIN_REJECTED_MISFIT`` bits is always accepted, so a small sample errs on keeping.
+        rejects. The limit stays between ``ALWAYS_KEPT_MISFIT`` and ``ALWAYS_REJECTED_MISFIT``, so that a small sample
+        errs on keeping, and a few wrongly labelled texts cannot switch rejection off.
         """
         text = text_or_empty(text_column)
         labelled = docs.where(F.col(label_column).isNotNull() & text.rlike(r"\p{L}"))
@@ -106,7 +107,7 @@ class LanguageIdentifier:
         typical = dict(cls(models, order, {}).identify(unseen).groupBy("lang").agg(F.median("cross_entropy")).collect())
         misfits = cls(models, order, typical).identify(unseen)
         quantile = misfits.agg(F.percentile("misfit", 1 - false_rejection_rate)).first()[0]
-        return cls(models, order, typical, max(quantile or 0, MIN_REJECTED_MISFIT))
+        return cls(models, order, typical, min(max(quantile or 0, ALWAYS_KEPT_MISFIT), ALWAYS_REJECTED_MISFIT))
 
     def _judge(self, texts: pa.Array) -> pa.Array:
         symbols = Symbols.of(texts, self.order)

@@ -14,6 +14,7 @@ def words(count, seed):
 
 
 def write_tables(spark, folder, texts, items):
+    """Every ninth id has no language label, and every seventh no source."""
     rows = [(n, text, "aa" if n % 9 else None, "site" if n % 7 else None, text and len(text) or 0) for n, text in texts]
     documents(spark, rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")
     documents(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
@@ -23,7 +24,7 @@ def write_tables(spark, folder, texts, items):
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     footer, leak = words(12, "footer"), words(14, "leak")
     clean = {n: words(80, n) for n in range(60)}
-    planted = {100: "другой язык совсем " * 20, 101: None, 102: "", 103: clean[1], 104: f"{clean[2]} kato"}
+    planted = {108: "другой язык совсем " * 20, 101: None, 102: "", 103: clean[1], 104: f"{clean[2]} kato"}
     planted[106] = f"{words(50, 'host')} {leak.upper()}"
     texts = {n: f"{text}\n{footer}" if n % 7 else text for n, text in clean.items()} | planted
     folder = write_tables(spark, tmp_path, [*texts.items(), (5, texts[5])], [(1, leak), (2, footer)])
@@ -34,7 +35,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         assert kept.dtypes == docs.dtypes
         gone.append({row.doc_id for row in docs.collect()} - {row.doc_id for row in kept.collect()})
         docs = kept
-    assert gone == [{100, 101, 102}, set(), {103, 104}, {106}]
+    assert gone == [{101, 102, 108}, set(), {103, 104}, {106}]
 
     rows, encode = docs.collect(), library_encoder(Vocabulary.load())
     assert clashes_survive(rows) and all((row.text, row.n_chars) == (clean[row.doc_id], len(row.text)) for row in rows)

@@ -30,7 +30,7 @@ GENERATED_PASSAGES = 1500
 LONGEST_TRAINING_PASSAGE = 400
 BATCH_PASSAGES = 64
 EPOCHS = 3
-CHARACTERS_AT_ONCE = 1 << 16
+CHARACTERS_AT_ONCE = 1 << 15
 
 SPANS_TYPE = "array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
 SPAN_FIELDS = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()}
@@ -45,7 +45,7 @@ def _with_triggers(texts: pa.Array) -> dict[int, str]:
 
 
 def _training_passages(texts: pa.Array) -> pa.Array:
-    found = {row: [passage for _, passage in passages(text)] for row, text in _with_triggers(texts).items()}
+    found = {row: [passage.text for passage in passages(text)] for row, text in _with_triggers(texts).items()}
     return pa.array(map(found.get, range(len(texts))), pa.list_(pa.string()))
 
 
@@ -94,24 +94,26 @@ class PersonalDataFinder:
         return cls.from_passages([*((text, pattern_spans(text)) for (text,) in sample), *generated_passages(generated)])
 
     def _model_spans(self, texts: dict[int, str]) -> Iterator[tuple[int, Span]]:
-        found = [(row, start, passage) for row, text in texts.items() for start, passage in passages(text)]
-        for some in (found[part] for part in chunks([len(passage) for *_, passage in found], CHARACTERS_AT_ONCE)):
-            tokens = Tokens.of([passage for *_, passage in some])
+        found = [(row, passage) for row, text in texts.items() for passage in passages(text)]
+        for some in (found[part] for part in chunks([len(passage.text) for _, passage in found], CHARACTERS_AT_ONCE)):
+            tokens = Tokens.of([passage.text for _, passage in some])
             passage_of = owners(np.diff(tokens.bounds))
             for first, last, label in self.model.decode(tokens.lattice()):
-                row, start, _ = some[passage_of[first]]
-                yield row, Span(KINDS[label - 1], start + int(tokens.starts[first]), start + int(tokens.ends[last]))
+                row, (_, offset, core) = some[passage_of[first]]
+                if (start := offset + int(tokens.starts[first])) in core:
+                    yield row, Span(KINDS[label - 1], start, offset + int(tokens.ends[last]))
 
     def _spans(self, texts: pa.Array) -> list[list[tuple[str, int, int, bool]]]:
-        triggered, spans, confirmed = _with_triggers(texts), [[] for _ in range(len(texts))], {}
+        triggered, spans, taken = _with_triggers(texts), [[] for _ in range(len(texts))], {}
         for row, text in triggered.items():
-            confirmed[row] = np.zeros(len(text), bool)
+            taken[row] = np.zeros(len(text), bool)
             for span in pattern_spans(text):
                 spans[row].append((*span, True))
-                confirmed[row][span.start : span.end] = True
+                taken[row][span.start : span.end] = True
         for row, span in self._model_spans(triggered):
-            if not confirmed[row][span.start : span.end].any():
+            if not taken[row][span.start : span.end].any():
                 spans[row].append((*span, False))
+                taken[row][span.start : span.end] = True
         return [sorted(found, key=lambda span: (KINDS.index(span[0]), span[1])) for found in spans]
 
     def _listed(self, texts: pa.Array) -> pa.Array:

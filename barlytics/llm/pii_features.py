@@ -8,13 +8,15 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
+from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
 
 from barlytics.llm.arrays import GOLDEN_RATIO, bounds_of, chain, mix, owners
 from barlytics.llm.pii_patterns import luhn_sum
-from barlytics.llm.semi_crf import EXTENTS, N_FEATURES, Lattice
+from barlytics.llm.semi_crf import EXTENTS, MAX_SEGMENT_TOKENS, N_FEATURES, Lattice
 
 # Forms of address in English, German, French and Spanish.
 TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Mlle", "Sr", "Sra")
@@ -22,21 +24,42 @@ TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Mlle", "Sr",
 TRIGGER = re.compile(rf"[0-9]+|@|[\[(](?:at|AT)[\])]|(?:{'|'.join(TITLES)})\.? [A-ZÀ-Þ]")
 TOKEN = re.compile(r"[^\W_]+|\S")
 CONTEXT_CHARACTERS = 48
+MARGIN_TOKENS = 2 * MAX_SEGMENT_TOKENS
+PIECE_TOKENS = 16 * MARGIN_TOKENS
 
 INVERSE_RATIO = np.uint64(pow(int(GOLDEN_RATIO), -1, 1 << 64))
 
 
-def passages(text: str) -> Iterator[tuple[int, str]]:
-    """The start and text of each stretch around triggers. Stretches that come close to each other are one."""
+class Passage(NamedTuple):
+    """A part of a text that begins at ``offset``. It answers for the entities that start within ``core``."""
+
+    text: str
+    offset: int
+    core: range
+
+
+def _stretches(text: str) -> Iterator[tuple[int, int]]:
+    """The start and stop of each stretch around triggers. Stretches that come close to each other are one."""
     start, stop = 0, None
     for trigger in TRIGGER.finditer(text):
-        if stop is None or trigger.start() - stop > 2 * CONTEXT_CHARACTERS:
+        if stop is None or trigger.start() - CONTEXT_CHARACTERS > stop:
             if stop is not None:
-                yield start, text[start : stop + CONTEXT_CHARACTERS]
+                yield start, stop
             start = max(0, trigger.start() - CONTEXT_CHARACTERS)
-        stop = trigger.end()
+        stop = trigger.end() + CONTEXT_CHARACTERS
     if stop is not None:
-        yield start, text[start : stop + CONTEXT_CHARACTERS]
+        yield start, stop
+
+
+def passages(text: str) -> Iterator[Passage]:
+    """The stretches around triggers. A long one, such as a table of numbers, comes in overlapping pieces."""
+    for start, stop in _stretches(text):
+        tokens = TOKEN.finditer(text, start, stop) if stop - start > PIECE_TOKENS else ()
+        cuts = [start, *(token.start() for token in islice(tokens, MARGIN_TOKENS, None, MARGIN_TOKENS)), stop]
+        step = PIECE_TOKENS // MARGIN_TOKENS
+        for first in range(0, len(cuts) - 1, step):
+            core, wider = cuts[first : first + step + 1], cuts[max(first - 1, 0) : first + step + 2]
+            yield Passage(text[wider[0] : wider[-1]], wider[0], range(core[0], core[-1]))
 
 
 def _describe(token: str) -> tuple[int, ...]:

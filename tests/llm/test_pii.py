@@ -127,6 +127,11 @@ def test_the_model_adds_to_the_patterns_and_leaves_clean_text_alone(spark, finde
     assert spans[0] == [("email", 23, 38, True), ("person", 10, 19, False)] and spans[2] == spans[5] == spans[6] == []
 
 
+def test_no_entity_is_lost_where_a_long_passage_is_cut(spark, finder):
+    text = "".join(f"call (555) 010-{n:04} or " for n in range(3000))
+    assert finder.mask(documents(spark, [(1, text)])).first().text == "call <PHONE> or " * 3000
+
+
 def test_an_empty_table_stays_empty(spark):
     docs = documents(spark, [])
     assert PersonalDataFinder.fit(docs, generated=10).find(docs).collect() == []

@@ -8,7 +8,8 @@ O(n log n). A task remembers the words that it has encoded, and advances the tre
 
 import base64
 import os
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +27,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 LEAVES_AT_ONCE = 1 << 17
+FEW_PIECES = 8
 IDS_AT_ONCE = 1 << 20
 REMEMBERED_WORDS = 1 << 18
 
@@ -33,32 +35,66 @@ NO_TOKEN = -1
 NO_PAIR = np.iinfo(np.int64).max
 POSITION_MASK = (1 << 32) - 1
 
+type Indices = np.ndarray | int
+type Store = np.ndarray | memoryview
 
+
+@dataclass(frozen=True)
 class MinimumTrees:
     """Segment trees of one width, a power of two. Node 1 is a root, and node n has the children 2n and 2n + 1."""
 
-    def __init__(self, leaves: np.ndarray):
-        self.width = level = leaves.shape[1]
-        nodes = np.concatenate([leaves, leaves], axis=1)
+    nodes: Store
+    width: int
+    least: Callable[[Indices, Indices], Indices] = np.minimum
+
+    @classmethod
+    def over(cls, leaves: np.ndarray) -> "MinimumTrees":
+        nodes, level = np.concatenate([leaves, leaves], axis=1), leaves.shape[1]
         while level > 1:
             children = nodes[:, level : 2 * level]
             nodes[:, level // 2 : level] = np.minimum(children[:, ::2], children[:, 1::2])
             level //= 2
-        self.nodes = nodes.ravel()
+        return cls(nodes.ravel(), leaves.shape[1])
 
-    def minimum(self, trees: np.ndarray) -> np.ndarray:
+    def minimum(self, trees: Indices) -> Indices:
         return self.nodes[trees * 2 * self.width + 1]
 
-    def update(self, trees: np.ndarray, positions: np.ndarray, values: np.ndarray) -> None:
-        """Set leaves, any number in each tree, and repair the path from each to its root."""
-        base, node = trees * 2 * self.width, positions + self.width
-        index = base + node
-        self.nodes[index] = values
+    def update(self, trees: Indices, positions: Indices, values: Indices) -> None:
+        """Set one leaf in each of some trees, and repair the path from it to the root."""
+        nodes, least, base, node = self.nodes, self.least, trees * 2 * self.width, positions + self.width
         for _ in range(self.width.bit_length() - 1):
-            least = np.minimum(self.nodes[index], self.nodes[index ^ 1])
-            node >>= 1
             index = base + node
-            self.nodes[index] = least
+            nodes[index] = values
+            values = least(values, nodes[index ^ 1])
+            node >>= 1
+        nodes[base + 1] = values
+
+
+@dataclass(frozen=True)
+class PieceChains:
+    """The live tokens of some pieces as linked lists over their byte positions, with a tree of pairs for each piece."""
+
+    ids: Store
+    following: Store
+    preceding: Store
+    trees: MinimumTrees
+    leaves: Callable[[Indices, Indices, Indices], Indices]
+
+    def one_at_a_time(self, leaf: Callable[[int, int, int], int]) -> "PieceChains":
+        """The same memory for use with plain integers, which for a single piece is far quicker than NumPy."""
+        trees = MinimumTrees(memoryview(self.trees.nodes), self.trees.width, min)
+        return PieceChains(*map(memoryview, (self.ids, self.following, self.preceding)), trees, leaf)
+
+    def merge_best_pair(self, pieces: Indices) -> None:
+        best, row = self.trees.minimum(pieces), pieces * self.trees.width
+        merged, left = best >> 32, best & POSITION_MASK
+        before, right = self.preceding[row + left], self.following[row + left]
+        after = self.following[row + right]
+        self.ids[row + left], self.ids[row + right] = merged, NO_TOKEN
+        self.following[row + left], self.preceding[row + after] = after, left
+        self.trees.update(pieces, right, NO_PAIR)
+        self.trees.update(pieces, before, self.leaves(self.ids[row + before], merged, before))
+        self.trees.update(pieces, left, self.leaves(merged, self.ids[row + after], left))
 
 
 def _concatenated(ids: pa.Array, bounds: np.ndarray | pa.Array) -> pa.Array:
@@ -106,26 +142,23 @@ class Vocabulary:
         pair, ranked = find(self.pair_keys, left << 32 | right)
         return np.where(ranked, self.pair_ranks[pair] << 32 | positions, NO_PAIR)
 
+    def _leaf(self, left: int, right: int, position: int) -> int:
+        keys, key = memoryview(self.pair_keys), left << 32 | right
+        pair = bisect_left(keys, key)
+        return self.pair_ranks.item(pair) << 32 | position if keys[pair] == key else NO_PAIR
+
     def _merge(self, grid: np.ndarray) -> None:
         """Merge in place. A row holds a piece's byte ids and at least one ``NO_TOKEN``, which ends it both ways."""
-        n_pieces, width = grid.shape
-        column = np.arange(width)
-        trees = MinimumTrees(self._leaves(grid, np.roll(grid, -1, axis=1), column))
-        following, preceding = np.tile(np.roll(column, -1), n_pieces), np.tile(np.roll(column, 1), n_pieces)
-        ids, pieces = grid.ravel(), np.arange(n_pieces)
-        while len(pieces := pieces[trees.minimum(pieces) != NO_PAIR]):
-            best, row = trees.minimum(pieces), pieces * width
-            merged, left = best >> 32, best & POSITION_MASK
-            before, right = preceding[row + left], following[row + left]
-            after = following[row + right]
-            ids[row + left], ids[row + right] = merged, NO_TOKEN
-            following[row + left], preceding[row + after] = after, left
-            leaves = (
-                self._leaves(ids[row + before], merged, before),
-                self._leaves(merged, ids[row + after], left),
-                np.full(len(pieces), NO_PAIR),
-            )
-            trees.update(np.concatenate([pieces] * 3), np.concatenate([before, left, right]), np.concatenate(leaves))
+        pieces, column = map(np.arange, grid.shape)
+        trees = MinimumTrees.over(self._leaves(grid, np.roll(grid, -1, axis=1), column))
+        following, preceding = (np.tile(np.roll(column, shift), len(pieces)) for shift in (-1, 1))
+        together = PieceChains(grid.ravel(), following, preceding, trees, self._leaves)
+        while len(pieces := pieces[trees.minimum(pieces) != NO_PAIR]) > FEW_PIECES:
+            together.merge_best_pair(pieces)
+        singly = together.one_at_a_time(self._leaf)
+        for piece in pieces.tolist():
+            while singly.trees.minimum(piece) != NO_PAIR:
+                singly.merge_best_pair(piece)
 
     def encode_pieces(self, pieces: pa.Array) -> pa.Array:
         """The ids of each piece. A piece that is a token as a whole is that token, whether or not merges lead to it."""

@@ -16,7 +16,7 @@ TEXTS = [
     "Hello world, it's 2024: we'll   see.\n\n  \tIndented\r\n",
     "<|endoftext|>",
     "naïve Straße 桜が咲く 🙂👩‍👩‍👧 ٣٤ \u00a0 \u3000x \0\x1c",
-    "a" * 5000,
+    "a" * 30_000,
     "ab" * 700 + " " * 300 + "=" * 257,
     prose(100_000, 1),
 ]
@@ -51,7 +51,7 @@ def test_the_leftmost_pair_of_the_lowest_rank_merges_first():
 def test_a_tree_keeps_its_minimum_through_updates():
     rng = np.random.default_rng(1)
     leaves, every_tree = rng.integers(100, size=(5, 16)), np.arange(5)
-    trees = bpe.MinimumTrees(leaves)
+    trees = bpe.MinimumTrees.over(leaves)
     for _ in range(200):
         positions, values = rng.integers(16, size=5), rng.integers(100, size=5)
         leaves[every_tree, positions] = values

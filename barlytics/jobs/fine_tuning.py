@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.models.lstm import Learner
-from barlytics.models.shards import Shards
 from barlytics.models.training import WindowSet, full_gradient
 from barlytics.sources.folders import complete_subfolders, write_complete
 from barlytics.sources.networks import learner_of, learner_table, network_of, network_table, newest_row
@@ -31,7 +30,7 @@ def fine_tune(windows: WindowSet, networks: DataFrame, folder: str, updates: int
         row = newest_row(networks)
         network_id, learner, losses = row.network_id + 1, Learner.start(network_of(row)), []
 
-    dealt = Shards.deal(windows.rows, windows.shards)
+    dealt = windows.shards()
     shards = dealt._replace(rows=materialize(dealt.rows))
     while learner.updates < updates:
         loss, gradient = full_gradient(shards, learner.network)

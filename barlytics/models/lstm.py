@@ -56,16 +56,20 @@ def _rows(sequence: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Network:
-    """The weights of a network with ``units`` cells per LSTM layer. It reads windows of any length."""
+    """The weights of a network with ``units`` cells per LSTM layer.
+
+    It reads the latest ``window_length`` values of a window, or all of them if that is not set.
+    """
 
     weights: np.ndarray
     units: int = UNITS
+    window_length: int | None = None
 
     @classmethod
-    def random(cls, seed: int, units: int = UNITS) -> Self:
+    def random(cls, seed: int, units: int = UNITS, window_length: int | None = None) -> Self:
         """Glorot-uniform kernels, orthogonal recurrent weights, a forget bias of 1 and other biases of 0."""
         generator = np.random.default_rng(seed)
-        network = cls(np.zeros(sum(map(math.prod, weight_shapes(units).values()))), units)
+        network = cls(np.zeros(sum(map(math.prod, weight_shapes(units).values()))), units, window_length)
         for name, matrix in network.matrices.items():
             if name.endswith("kernel"):
                 matrix[:] = generator.uniform(-1, 1, matrix.shape) * math.sqrt(6 / sum(matrix.shape))
@@ -87,7 +91,7 @@ class Network:
 
     def __getstate__(self) -> dict:
         """Pickle without the views, which would come back as copies."""
-        return {"weights": self.weights, "units": self.units}
+        return {"weights": self.weights, "units": self.units, "window_length": self.window_length}
 
     def predict(self, histories: np.ndarray) -> np.ndarray:
         """The value that follows each row of ``histories``."""
@@ -107,7 +111,10 @@ class Network:
         return errors, slopes.weights
 
     def _forward(self, histories: np.ndarray) -> tuple[_Trace, _Trace, np.ndarray, np.ndarray]:
-        first = self._lstm("lstm1", histories.T[:, :, None])
+        length = self.window_length or histories.shape[1]
+        if length > histories.shape[1]:
+            raise ValueError(f"The network reads {length} values, but the windows have only {histories.shape[1]}")
+        first = self._lstm("lstm1", histories.T[-length:, :, None])
         second = self._lstm("lstm2", first.hidden[1:])
         dense = self._linear("dense1", second.hidden[-1])
         return first, second, dense, self._linear("dense2", dense)[:, 0]
@@ -156,18 +163,23 @@ class Network:
 class Learner:
     """A network in training. ``state`` has three rows: the weights, and Adam's first and second moment."""
 
-    def __init__(self, state: np.ndarray, units: int = UNITS, updates: int = 0):
-        self.state, self.units, self.updates = state, units, updates
+    def __init__(self, state: np.ndarray, units: int = UNITS, window_length: int | None = None, updates: int = 0):
+        self.state, self.units, self.window_length, self.updates = state, units, window_length, updates
 
     @classmethod
     def start(cls, network: Network) -> Self:
         """Begin to train a copy of ``network``."""
-        return cls(np.vstack([network.weights, np.zeros((2, len(network.weights)))]), network.units)
+        state = np.vstack([network.weights, np.zeros((2, len(network.weights)))])
+        return cls(state, network.units, network.window_length)
+
+    def with_state(self, state: np.ndarray, updates: int) -> Self:
+        """A learner of the same shape at another point of its training."""
+        return Learner(state, self.units, self.window_length, updates)
 
     @property
     def network(self) -> Network:
         """A view of the weights, which follows later updates."""
-        return Network(self.state[0], self.units)
+        return Network(self.state[0], self.units, self.window_length)
 
     def update(self, gradient: np.ndarray) -> None:
         """Take one Adam step in place. It runs once per window, so ``gradient`` is used up as its working space."""

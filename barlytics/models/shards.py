@@ -5,7 +5,7 @@ which the tasks' results are added all depend on the windows and a seed alone, n
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -13,16 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MIN_SHARD_WINDOWS, MAX_SHARD_WINDOWS = 512, 65_536
 VECTORS_PER_SUM = 8
 
-_PART_SCHEMA = "part int, vector binary"
+_PART_SCHEMA = "job int, part int, vector binary"
 
-
-def shard_count(n_windows: int) -> int:
-    """A power of two. Both the number of shards and their size grow with the data, until the size reaches its limit."""
-    size = min(max(16 * math.sqrt(n_windows), MIN_SHARD_WINDOWS), MAX_SHARD_WINDOWS)
-    return 2 ** math.ceil(math.log2(max(n_windows / size, 1)))
+type Work = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def history_matrix(histories: pa.ListArray) -> np.ndarray:
@@ -30,8 +25,8 @@ def history_matrix(histories: pa.ListArray) -> np.ndarray:
     return histories.flatten().to_numpy().reshape(len(histories), -1)
 
 
-def _as_part(part: int, vector: np.ndarray) -> pa.Table:
-    return pa.table({"part": pa.array([part], pa.int32()), "vector": [vector.astype(np.float64).tobytes()]})
+def _as_part(job: int, part: int, vector: np.ndarray) -> pa.Table:
+    return pa.table({"job": np.int32([job]), "part": np.int32([part]), "vector": [vector.astype(np.float64).tobytes()]})
 
 
 def _add_parts(parts: pa.Table) -> np.ndarray:
@@ -39,32 +34,38 @@ def _add_parts(parts: pa.Table) -> np.ndarray:
 
 
 class Shards(NamedTuple):
-    """Windows in ``size`` partitions of bounded length. ``draw`` gives their random order."""
+    """Windows in ``size`` shards of about equal length, in random order by ``draw``.
+
+    The rows are repeated for each ``job``, and every pair of a job and a shard is a partition of its own.
+    """
 
     rows: DataFrame
     size: int
 
     @classmethod
-    def deal(cls, windows: DataFrame, size: int, *seed: int) -> Self:
+    def deal(cls, windows: DataFrame, size: int, *seed: int, n_jobs: int = 1) -> Self:
         """Deal the windows out by a hash of the whole row, which spreads even a long or constant series evenly."""
-        drawn = windows.select(F.xxhash64(*map(F.lit, seed), *windows.columns).alias("draw"), "history", "label")
-        return cls(drawn.repartitionById(size, F.pmod("draw", F.lit(size)).cast("int")), size)
+        draw = F.xxhash64(*map(F.lit, seed), *windows.columns).alias("draw")
+        copies = windows.select(draw, "history", "label", F.expr(f"explode(sequence(0, {n_jobs - 1})) AS job"))
+        return cls(copies.repartitionById(n_jobs * size, F.expr(f"int(job * {size} + pmod(draw, {size}))")), size)
 
-    def total(self, work: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-        """The sum of the vectors ``work(histories, labels)`` of all shards, added up in a tree."""
+    def totals(self, jobs: Sequence[Work]) -> list[np.ndarray]:
+        """For each job that was dealt for, the sum of its vectors ``job(histories, labels)``, added up in a tree."""
         size = self.size
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if batches := list(batches):
                 shard = pa.Table.from_batches(batches).sort_by("draw")
-                vector = work(history_matrix(shard["history"].combine_chunks()), shard["label"].to_numpy())
-                yield from _as_part(shard["draw"][0].as_py() % size, vector).to_batches()
+                job = shard["job"][0].as_py()
+                vector = jobs[job](history_matrix(shard["history"].combine_chunks()), shard["label"].to_numpy())
+                yield from _as_part(job, shard["draw"][0].as_py() % size, vector).to_batches()
 
         def add_group(group: pa.Table) -> pa.Table:
-            return _as_part(group["part"][0].as_py() // VECTORS_PER_SUM, _add_parts(group))
+            return _as_part(group["job"][0].as_py(), group["part"][0].as_py() // VECTORS_PER_SUM, _add_parts(group))
 
         parts, remaining = self.rows.mapInArrow(run, _PART_SCHEMA), size
         while remaining > VECTORS_PER_SUM:
-            parts = parts.groupBy(F.expr(f"part div {VECTORS_PER_SUM}")).applyInArrow(add_group, _PART_SCHEMA)
+            parts = parts.groupBy("job", F.expr(f"part div {VECTORS_PER_SUM}")).applyInArrow(add_group, _PART_SCHEMA)
             remaining = math.ceil(remaining / VECTORS_PER_SUM)
-        return _add_parts(parts.toArrow())
+        sums = parts.toArrow()
+        return [_add_parts(sums.filter(sums["job"].to_numpy() == job)) for job in range(len(jobs))]

@@ -8,6 +8,7 @@ sequential training. Only weights travel between tasks, and their size does not
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -15,31 +16,35 @@ from pyspark.sql import DataFrame
 
 from barlytics.errors import NoTrainingRowsError
 from barlytics.models.lstm import UNITS, Learner, Network, batches_of
-from barlytics.models.shards import Shards, shard_count
+from barlytics.models.shards import Shards
 from barlytics.operators.splits import SEED
 
+SHARD_WINDOWS = 2000
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """How to train a network. With ``window_length``, it sees only that many of the latest values of each window."""
+    """How to train a network. With ``window_length``, it sees only that many of the latest values of each window.
+
+    ``shard_windows`` is the number of windows that a copy learns from between two averagings, at any size of data: n
+    windows make ``ceil(n / shard_windows)`` shards of about equal length. A lower value gives more parallel tasks but
+    fewer consecutive updates, and so a weaker network. A value of n or more gives plain sequential training.
+    """
 
     epochs: int = 3
     batch_size: int = 1
     units: int = UNITS
     seed: int = SEED
     window_length: int | None = None
+    shard_windows: int = SHARD_WINDOWS
 
     def __post_init__(self):
-        if self.epochs < 0 or self.batch_size < 1 or self.units < 1:
+        if self.epochs < 0 or min(self.batch_size, self.units, self.shard_windows) < 1:
             raise ValueError(f"Cannot train with {self}")
 
     def new_learner(self) -> Learner:
         """A network with seeded random weights, ready to train."""
-        return Learner.start(Network.random(self.seed, self.units))
-
-    def visible(self, histories: np.ndarray) -> np.ndarray:
-        """The part of the windows that the network reads."""
-        return histories[:, -self.window_length :] if self.window_length else histories
+        return Learner.start(Network.random(self.seed, self.units, self.window_length))
 
 
 class Trainee(NamedTuple):
@@ -50,58 +55,58 @@ class Trainee(NamedTuple):
 
     def local_epoch(self, histories: np.ndarray, labels: np.ndarray) -> Self:
         """A copy that has been trained once on each window, in the given order and in single precision."""
-        learner = Learner(self.learner.state.astype(np.float32), self.learner.units, self.learner.updates)
-        histories, labels = self.settings.visible(histories).astype(np.float32), labels.astype(np.float32)
+        learner = self.learner.with_state(self.learner.state.astype(np.float32), self.learner.updates)
+        histories, labels = histories.astype(np.float32), labels.astype(np.float32)
         network = learner.network
         for batch in batches_of(len(labels), self.settings.batch_size):
             learner.update(network.gradient(histories[batch], labels[batch])[1])
         return self._replace(learner=learner)
 
 
+def _weighted_state(trainee: Trainee, histories: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    return trainee.local_epoch(histories, labels).learner.state.astype(np.float64).ravel() * len(labels)
+
+
+def _squared_error(network: Network, histories: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    return np.square(network.predict(histories) - labels).sum(keepdims=True)
+
+
 @dataclass(frozen=True)
 class WindowSet:
-    """Counted windows for repeated passes. Every pass can serve several networks at once."""
+    """Counted windows for repeated passes.
+
+    A pass can serve several trainees side by side. They share the ``seed`` and ``shard_windows`` of the first.
+    """
 
     rows: DataFrame
     size: int
-    shards: int
 
     @classmethod
-    def of(cls, windows: DataFrame, shards: int | None = None) -> Self:
-        """Take ``windows`` that are cheap to read again, such as a stored or materialized table.
-
-        More ``shards`` train faster; fewer give each copy of the network more updates.
-        """
+    def of(cls, windows: DataFrame) -> Self:
+        """Take ``windows`` that are cheap to read again, such as a stored or materialized table."""
         size = windows.count()
         if not size:
             raise NoTrainingRowsError("There is no window to train on; windows of seven need a series of nine rows")
-        return cls(windows, size, shards or shard_count(size))
+        return cls(windows, size)
+
+    def shards(self, shard_windows: int = SHARD_WINDOWS, *seed: int, n_jobs: int = 1) -> Shards:
+        """The windows in shards of about ``shard_windows`` at most."""
+        return Shards.deal(self.rows, math.ceil(self.size / shard_windows), *seed, n_jobs=n_jobs)
 
     def train_epoch(self, trainees: Sequence[Trainee], epoch: int) -> list[Trainee]:
         """The trainees after one more pass over every window, in an order that depends on ``epoch``."""
-
-        def train_copies(histories: np.ndarray, labels: np.ndarray) -> np.ndarray:
-            states = [trainee.local_epoch(histories, labels).learner.state for trainee in trainees]
-            return np.hstack(states, dtype=np.float64).ravel() * len(labels)
-
-        shards = Shards.deal(self.rows, self.shards, trainees[0].settings.seed, epoch)
-        averaged = shards.total(train_copies).reshape(3, -1) / self.size
-        ends = np.cumsum([learner.state.shape[1] for learner, _ in trainees])
-        trained = []
-        for state, (learner, settings) in zip(np.hsplit(averaged, ends), trainees):
-            updates = learner.updates + math.ceil(self.size / self.shards / settings.batch_size)
-            trained.append(Trainee(Learner(state.copy(), learner.units, updates), settings))
+        shared = trainees[0].settings
+        shards = self.shards(shared.shard_windows, shared.seed, epoch, n_jobs=len(trainees))
+        totals, trained = shards.totals([partial(_weighted_state, trainee) for trainee in trainees]), []
+        for total, (learner, settings) in zip(totals, trainees):
+            updates = learner.updates + math.ceil(self.size / shards.size / settings.batch_size)
+            trained.append(Trainee(learner.with_state(total.reshape(3, -1) / self.size, updates), settings))
         return trained
 
     def losses(self, trainees: Sequence[Trainee]) -> list[float]:
         """Each trainee's mean squared error over all windows."""
-        networks = [(learner.network, settings) for learner, settings in trainees]
-
-        def squared_errors(histories: np.ndarray, labels: np.ndarray) -> np.ndarray:
-            errors = np.array([network.predict(settings.visible(histories)) - labels for network, settings in networks])
-            return (errors * errors).sum(axis=1)
-
-        return (Shards.deal(self.rows, self.shards).total(squared_errors) / self.size).tolist()
+        jobs = [partial(_squared_error, learner.network) for learner, _ in trainees]
+        return [total.item() / self.size for total in self.shards(n_jobs=len(jobs)).totals(jobs)]
 
 
 def train_by_epoch(windows: WindowSet, settings: TrainingSettings = TrainingSettings()) -> Iterator[Trainee]:
@@ -130,5 +135,5 @@ def full_gradient(shards: Shards, network: Network) -> tuple[float, np.ndarray]:
             total[2:] += gradient * len(errors)
         return total
 
-    total = shards.total(sums)
+    (total,) = shards.totals([sums])
     return float(total[1] / total[0]), total[2:] / total[0]

@@ -1,7 +1,7 @@
-"""Search for the network's settings by successive halving (Jamieson and Talwalkar, 2016).
+"""A grid search for the network's settings.
 
-All candidates train for an epoch in one pass over the windows and are scored in another. The better half goes on to
-the next epoch, so most of the work goes into the candidates that matter.
+All candidates train for an epoch in one pass over the windows, each in tasks of its own, and are scored in another.
+Every number of epochs up to the greatest is thus tried at the cost of the longest training alone.
 """
 
 import math
@@ -39,17 +39,15 @@ class Tuning(NamedTuple):
     trials: DataFrame
 
 
-def successive_halving(
+def grid_search(
     candidates: Sequence[TrainingSettings], training: WindowSet, validation: WindowSet, max_epochs: int
 ) -> list[Trial]:
-    """A trial for each candidate and each epoch that it survived to, best first."""
-    alive, trials = [Trainee(settings.new_learner(), settings) for settings in candidates], []
+    """A trial for each candidate and each number of epochs, best first."""
+    trainees, trials = [Trainee(settings.new_learner(), settings) for settings in candidates], []
     for epoch in range(max_epochs):
-        trained = training.train_epoch(alive, epoch)
-        trained = [Trainee(learner, replace(settings, epochs=epoch + 1)) for learner, settings in trained]
-        ranked = sorted(map(Trial, validation.losses(trained), trained), key=attrgetter("loss"))
-        alive = [trial.trainee for trial in ranked[: math.ceil(len(ranked) / 2)]]
-        trials += ranked
+        trained = training.train_epoch(trainees, epoch)
+        trainees = [Trainee(learner, replace(settings, epochs=epoch + 1)) for learner, settings in trained]
+        trials += map(Trial, validation.losses(trainees), trainees)
     return sorted(trials, key=attrgetter("loss"))
 
 
@@ -74,7 +72,7 @@ def tune_lstm(
         TrainingSettings(batch_size=batch_size, units=width, seed=seed, window_length=length)
         for length, width, batch_size in product(window_lengths, units, batch_sizes)
     ]
-    trials = successive_halving(candidates, training, validation, max_epochs)
+    trials = grid_search(candidates, training, validation, max_epochs)
 
     best = trials[0].trainee
     tests = instrument_windows(prices, length=best.settings.window_length).where("split = 'test'")

@@ -1,4 +1,7 @@
-"""Stored networks: a ``network_id``, where higher is newer, and each matrix row by row in an ``array<double>``."""
+"""Stored networks: a ``network_id``, where higher is newer, and each matrix row by row in an ``array<double>``.
+
+A network that was trained on windows of a chosen length also has that ``window_length``, and reads only so many values.
+"""
 
 import math
 from collections.abc import Iterator
@@ -11,7 +14,8 @@ from barlytics.models.lstm import Learner, Network, weight_shapes
 from barlytics.workspace import small_table
 
 NETWORK_SCHEMA = ", ".join(["network_id bigint", *(f"{name} array<double>" for name in weight_shapes())])
-LEARNER_SCHEMA = f"{NETWORK_SCHEMA}, first_moment array<double>, second_moment array<double>, updates bigint"
+LEARNER_SCHEMA = f"""{NETWORK_SCHEMA}, window_length int,
+    first_moment array<double>, second_moment array<double>, updates bigint"""
 
 
 def network_of(row: Row) -> Network:
@@ -20,13 +24,14 @@ def network_of(row: Row) -> Network:
     for name, shape in weight_shapes(units).items():
         if len(row[name]) != math.prod(shape):
             raise ValueError(f"{name} of network {row.network_id} has {len(row[name])} values, not {math.prod(shape)}")
-    return Network(np.concat([row[name] for name in weight_shapes(units)]), units)
+    return Network(np.concat([row[name] for name in weight_shapes(units)]), units, getattr(row, "window_length", None))
 
 
 def learner_of(row: Row) -> Learner:
     """The network and optimiser state in a row of ``learner_table``."""
     network = network_of(row)
-    return Learner(np.vstack([network.weights, row.first_moment, row.second_moment]), network.units, row.updates)
+    state = np.vstack([network.weights, row.first_moment, row.second_moment])
+    return Learner(state, network.units, network.window_length, row.updates)
 
 
 def newest_row(networks: DataFrame) -> Row:
@@ -52,10 +57,11 @@ def _arrays(network: Network) -> list[np.ndarray]:
 
 def network_table(spark: SparkSession, network: Network, network_id: int) -> DataFrame:
     """A network as one row, ready to be written."""
-    return small_table(spark, [(network_id, *_arrays(network))], NETWORK_SCHEMA)
+    table = small_table(spark, [(network_id, *_arrays(network))], NETWORK_SCHEMA)
+    return table.withColumn("window_length", F.lit(network.window_length)) if network.window_length else table
 
 
 def learner_table(spark: SparkSession, learner: Learner, network_id: int) -> DataFrame:
     """``network_table`` with the optimiser's state, so that training can go on from it."""
-    row = (network_id, *_arrays(learner.network), *learner.state[1:], learner.updates)
+    row = (network_id, *_arrays(learner.network), learner.window_length, *learner.state[1:], learner.updates)
     return small_table(spark, [row], LEARNER_SCHEMA)

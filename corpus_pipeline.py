@@ -1,7 +1,12 @@
 """From raw documents to token ids: language filter, boilerplate, near duplicates, benchmark leaks and encoding.
 
 A stage takes a session, the documents that the stage before it kept and the folder of Parquet tables. All stages but
-the last return the columns that they were given.
+the last return the columns that they were given, further ones included, whatever they are called.
+
+Every stage reads whole texts, however long, and turns an empty table into an empty one. A null or empty text goes in
+the first stage; a later stage that is given one keeps it. A null ``lang`` only keeps a document out of training, and
+null ``source`` values form one source. A row without a ``doc_id`` is never taken for a duplicate, and rows that share
+a ``doc_id`` count as one document there, so they stay or go together.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -12,11 +12,15 @@ from barlytics.functions.prices import EUR_TO_MXN
 from barlytics.jobs import etl, modelling
 from barlytics.jobs.archive import archive_new_files, read_archive, summarize_archive
 from barlytics.jobs.backfill import backfill_reports, read_backfill
+from barlytics.jobs.ledger import read_ledger, update_ledger
 from barlytics.jobs.requests import publish_requests
+from barlytics.jobs.revisions import RevisionHistory
 from barlytics.jobs.upserts import ReportTable
 from barlytics.plans.catalog import all_plans
 from barlytics.session import get_session
 from barlytics.sources.bar_store import BarStore, extract_since
+from barlytics.sources.merged_table import BUCKETS
+from barlytics.sources.networks import newest_network
 from barlytics.sources.report_store import ReportStore
 from barlytics.streaming.ingest import ingest_bar_files, read_ingested_bars
 
@@ -63,6 +67,16 @@ def forecast(
     return modelling.day_forecast_job(spark, source, target, date, rate, run_time)
 
 
+def export(spark: SparkSession, target: str, version: str, csv: str) -> DataFrame:
+    """Convert one published version to numbered CSV."""
+    return etl.export_version(spark, target, version, csv)
+
+
+def forecast_export(spark: SparkSession, csv: str) -> DataFrame:
+    """Train and test the LSTM on an existing CSV export."""
+    return modelling.forecast_export(spark, csv)
+
+
 def archive(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Add the files that are not archived yet to a Parquet archive."""
     archive_new_files(spark, source, target)
@@ -81,9 +95,9 @@ def backfill(spark: SparkSession, bars: str, target: str, rate: float) -> DataFr
     return read_backfill(spark, target)
 
 
-def upsert(spark: SparkSession, bars: str, target: str, load: int, rate: float) -> DataFrame:
+def upsert(spark: SparkSession, bars: str, target: str, load: int, rate: float, buckets: int) -> DataFrame:
     """Merge a load of new and late bars into a stored daily report."""
-    table = ReportTable(spark, target, rate)
+    table = ReportTable(spark, target, rate, buckets=buckets)
     table.apply(spark.read.parquet(bars), load)
     return table.read()
 
@@ -99,12 +113,41 @@ def versions(spark: SparkSession, target: str) -> DataFrame:
     return ReportStore(spark, target).list_reports().orderBy("report_name", ascending=False)
 
 
+def revisions(spark: SparkSession, target: str, history: str, buckets: int) -> DataFrame:
+    """Fold the newly published versions into a table of each report row's revisions."""
+    table = RevisionHistory(spark, history, buckets=buckets)
+    table.fold(ReportStore(spark, target))
+    return table.read()
+
+
+def ledger(spark: SparkSession, bars: str, networks: str, target: str, as_of: dt.date | None) -> DataFrame:
+    """Add each new evening's forecasts to a ledger, and settle the earlier ones."""
+    update_ledger(spark.read.parquet(bars), newest_network(spark.read.parquet(networks)), target, as_of)
+    return read_ledger(spark, target)
+
+
 def run(spark: SparkSession, plan: str, tables: str) -> DataFrame:
     """Run one of the ready-made analyses over a folder of tables."""
     return all_plans()[plan](spark, tables)
 
 
-COMMANDS = (extract, report, regress, forecast, archive, ingest, backfill, upsert, publish, versions, run)
+COMMANDS = (
+    extract,
+    report,
+    regress,
+    forecast,
+    export,
+    forecast_export,
+    archive,
+    ingest,
+    backfill,
+    upsert,
+    publish,
+    versions,
+    revisions,
+    ledger,
+    run,
+)
 
 # How each parameter of a command is given on the command line.
 OPTIONS = {
@@ -112,6 +155,10 @@ OPTIONS = {
     "target": {"required": True, "help": "folder of the job's outputs"},
     "bars": {"required": True, "help": "Parquet table of bars"},
     "requests": {"required": True, "help": "Parquet table of run requests"},
+    "networks": {"required": True, "help": "Parquet table of stored networks; the newest is used"},
+    "version": {"required": True, "help": "name of a published version"},
+    "csv": {"required": True, "help": "folder of the CSV export"},
+    "history": {"required": True, "help": "folder of the revision history"},
     "tables": {"required": True, "help": "folder of Parquet tables"},
     "plan": {"required": True, "choices": sorted(all_plans()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "date": {"required": True, "type": dt.date.fromisoformat, "help": "day to report, as yyyy-MM-dd"},
@@ -119,6 +166,8 @@ OPTIONS = {
     "rate": {"type": float, "default": EUR_TO_MXN, "help": "pesos per euro (default: %(default)s)"},
     "run_time": {"type": dt.datetime.fromisoformat, "help": "clock time that names the run (default: now)"},
     "period": {"type": dt.datetime.fromisoformat, "nargs": 2, "metavar": ("FROM", "TO"), "help": "rows to model"},
+    "as_of": {"type": dt.date.fromisoformat, "help": "last evening to take bars from (default: all)"},
+    "buckets": {"type": int, "default": BUCKETS, "help": "folders per date of the table (default: %(default)s)"},
     "lookback": {"action": "store_true", "help": "take all folders from the previous day onward"},
     "interval": {"help": "keep running and look for files this often, such as '1 minute'"},
 }
@@ -129,7 +178,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="barlytics", description=__doc__)
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:
-        subcommand = subcommands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        title = command.__name__.replace("_", "-")
+        subcommand = subcommands.add_parser(title, help=command.__doc__, description=command.__doc__)
         subcommand.set_defaults(command=command)
         for name in list(inspect.signature(command).parameters)[1:]:
             subcommand.add_argument(f"--{name.replace('_', '-')}", **OPTIONS[name])

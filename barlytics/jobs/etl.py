@@ -58,6 +58,14 @@ def report_etl(
     return export_report_csv(store.read(name), f"{target}/export_csv", EXPORT_COLUMNS)
 
 
+def export_version(spark: SparkSession, target: str, name: str, export: str) -> DataFrame:
+    """Convert the published version ``name``, as stored, to numbered CSV at ``export``; return the files' rows.
+
+    An earlier export is replaced, but stays if the version is unknown or half-written. No report is rebuilt.
+    """
+    return export_report_csv(ReportStore(spark, target).read(name), export).rows
+
+
 def report_etl_lookback(
     spark: SparkSession,
     source: str,

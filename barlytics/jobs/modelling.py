@@ -21,6 +21,7 @@ from barlytics.operators.splits import SEED, TEST_SHARE
 from barlytics.operators.windows import PRICE
 from barlytics.schema import REPORT_COLUMNS, REPORT_KEY
 from barlytics.sources.bar_store import BarStore
+from barlytics.sources.report_files import read_export_series
 from barlytics.sources.report_store import ReportStore, version_name
 
 # A made-up row that every fitted model scores as a spot check: open, low, high, volume and least start price.
@@ -115,3 +116,9 @@ def day_forecast_job(
     export = report_etl(spark, source, target, arg_date, rate, run_time)
     series = export._replace(rows=export.rows.select("pos", "isin", PRICE))
     return forecast_sequence(series, settings).select("pos", "isin", "actual", "prediction", "rmse")
+
+
+def forecast_export(spark: SparkSession, export: str, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
+    """Train and test the network on the prices of an existing CSV export, taken as one series. It writes no report."""
+    series = read_export_series(spark, export, PRICE)
+    return forecast_sequence(series, settings).select("pos", "actual", "prediction", "rmse")

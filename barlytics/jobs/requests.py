@@ -16,6 +16,7 @@ from barlytics.operators.report import finish_report
 from barlytics.operators.rollup import daily_rollup
 from barlytics.parallelism import broadcast_if_small
 from barlytics.sources.bar_store import LOOKBACK
+from barlytics.sources.folders import exists
 from barlytics.sources.report_store import ReportStore, version_name_of
 from barlytics.workspace import materialize
 
@@ -62,12 +63,25 @@ def report_runs(bars: DataFrame, runs: DataFrame) -> DataFrame:
     return finish_report(rollups, F.col("eur_to_mxn"), keep=["report_name"])
 
 
+def _log_decisions(validated: DataFrame, target: str) -> None:
+    """Add the requests that neither log knows yet to the one that they belong in."""
+    spark = validated.sparkSession
+    logs = {f"{target}/accepted_requests": "refusal IS NULL", f"{target}/refused_requests": "refusal IS NOT NULL"}
+    if started := [path for path in logs if exists(spark, path)]:
+        known = spark.read.schema(validated.select("run_id").schema).parquet(*started)
+        validated = materialize(validated.join(known, "run_id", "left_anti"))
+    for path, condition in logs.items():
+        if path not in started or not validated.where(condition).isEmpty():
+            validated.where(condition).write.parquet(path, mode="append")
+
+
 def publish_requests(bars: DataFrame, requests: DataFrame, target: str) -> list[str]:
     """Carry out the requests and return the names published. A run whose report is empty publishes nothing.
 
-    Refused requests are added to ``<target>/refused_requests``. Calling this again completes an interrupted call.
+    Each ``run_id`` is recorded once, in ``<target>/accepted_requests`` or ``<target>/refused_requests``. Calling this
+    again completes an interrupted call, and changes nothing after a complete one.
     """
     store = ReportStore(bars.sparkSession, target)
     validated = materialize(validate_requests(requests, store.versions()))
-    validated.where("refusal IS NOT NULL").write.parquet(f"{target}/refused_requests", mode="append")
+    _log_decisions(validated, target)
     return store.publish_all(report_runs(bars, validated.where("refusal IS NULL")))

@@ -49,16 +49,18 @@ def sequence_windows(
     length: int = WINDOW_LENGTH,
     train_share: float = TRAIN_SHARE,
     block_rows: int = 2048,
+    tests_only: bool = False,
 ) -> DataFrame:
     """Windows over all rows as one series in ``pos`` order; none if the series is too short for a training window.
 
     The series is cut into blocks that are windowed in parallel. Each block borrows the last rows of the one before.
+    With ``tests_only``, the training rows that no test window reaches are dropped before that.
     """
-    block_rows = max(block_rows, length)
+    block_rows, n_training = max(block_rows, length), share_of(series.size, train_share)
     scale = MinMaxScale.fit(series.rows, value)
     rows = (
         ordered_split(series, train_share)
-        .where(F.lit(share_of(series.size, train_share) > length))
+        .where(F.lit(n_training > length) & (F.col("pos") >= (n_training - length if tests_only else 0)))
         .withColumns({"actual": F.col(value), "low": F.lit(scale.low), "span": F.lit(scale.span)})
         .withColumn("block", F.expr(f"explode(sequence(pos div {block_rows}, (pos + {length}) div {block_rows}))"))
     )

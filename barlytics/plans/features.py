@@ -42,8 +42,8 @@ def training_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven scaled values before every test row of the series, with the row's unscaled price."""
-    samples = windows.sequence_windows(price_sequence(spark, data_dir))
-    return samples.where("split = 'test'").select("pos", *REPORT_KEY, *history_columns(), "actual")
+    samples = windows.sequence_windows(price_sequence(spark, data_dir), tests_only=True)
+    return samples.select("pos", *REPORT_KEY, *history_columns(), "actual")
 
 
 def instrument_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlytics.jobs import modelling
 from barlytics.jobs.fine_tuning import fine_tune
+from barlytics.jobs.ledger import read_ledger, update_ledger
 from barlytics.models import forecasts, tuning
-from barlytics.models.training import TrainingSettings, WindowSet, train_by_epoch
+from barlytics.models.training import SHARD_WINDOWS, TrainingSettings, WindowSet, train_by_epoch
 from barlytics.operators.splits import SEED
 from barlytics.operators.windows import instrument_windows, latest_windows, sequence_windows
 from barlytics.parallelism import spread
 from barlytics.plans.features import price_sequence
 from barlytics.plans.files import REPORT_DAY, restore_store
+from barlytics.plans.publishing import export_report_csv
 from barlytics.plans.reports import daily_report
 from barlytics.schema import REPORT_KEY
 from barlytics.sources.networks import each_network, network_table, newest_network
@@ -26,11 +28,12 @@ def fit_lstm(
     epochs: int = 3,
     batch_size: int = 1,
     seed: int = SEED,
+    shard_windows: int = SHARD_WINDOWS,
     target: str | None = None,
 ) -> DataFrame:
     """Train the network on the report as one series, save its weights and return the loss after each epoch."""
     windows = WindowSet.of(materialize(sequence_windows(price_sequence(spark, data_dir)).where("split = 'train'")))
-    stages = list(train_by_epoch(windows, TrainingSettings(epochs, batch_size, seed=seed)))
+    stages = list(train_by_epoch(windows, TrainingSettings(epochs, batch_size, seed=seed, shard_windows=shard_windows)))
     network = stages[-1].learner.network
     network_table(spark, network, network_id=1).write.parquet(target or fresh_folder(spark, "network"))
     rows = [(epoch, windows.size, len(network.weights), loss) for epoch, loss in enumerate(windows.losses(stages))]
@@ -48,10 +51,17 @@ def day_forecast_job(spark: SparkSession, data_dir: str, day: dt.date = REPORT_D
     return modelling.day_forecast_job(spark, restore_store(spark, data_dir), fresh_folder(spark, "reports"), day)
 
 
+def forecast_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the report history as CSV, then train and test the network given nothing but that export's path."""
+    export = fresh_folder(spark, "export")
+    export_report_csv(spark, data_dir, export)
+    return modelling.forecast_export(spark, export)
+
+
 def predict_lstm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest stored network's one-step predictions for the test rows of the report as one series."""
     network = newest_network(read_table(spark, data_dir, "saved_networks"))
-    tests = sequence_windows(price_sequence(spark, data_dir)).where("split = 'test'")
+    tests = sequence_windows(price_sequence(spark, data_dir), tests_only=True)
     return forecasts.predict_lstm(tests, network).select("pos", *REPORT_KEY, "actual", "prediction")
 
 
@@ -92,6 +102,15 @@ def forecast_horizon_errors(spark: SparkSession, data_dir: str, steps: int = 5)
     return forecasts.errors_by_horizon(daily_report(spark, data_dir), network, steps)
 
 
+def forecast_ledger(spark: SparkSession, data_dir: str, first_as_of: dt.date = dt.date(2022, 12, 15)) -> DataFrame:
+    """Every evening's forecasts from the bars known by then, with their outcomes, stored in two runs."""
+    bars, path = read_table(spark, data_dir, "bars"), fresh_folder(spark, "ledger")
+    network = newest_network(read_table(spark, data_dir, "saved_networks"))
+    update_ledger(bars, network, path, first_as_of)
+    update_ledger(bars, network, path)
+    return read_ledger(spark, path)
+
+
 def resume_lstm_training(
     spark: SparkSession, data_dir: str, stop_after: int = 5, updates: int = 10, target: str | None = None
 ) -> DataFrame:
@@ -103,7 +122,7 @@ def resume_lstm_training(
 
 
 def tune_lstm(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Trials of window length, layer width, batch size and epochs, best first. The best network is saved."""
+    """Every combination of window length, layer width, batch size and epochs, best first. The best is saved."""
     best, trials = tuning.tune_lstm(daily_report(spark, data_dir))
     network_table(spark, best.learner.network, network_id=1).write.parquet(target or fresh_folder(spark, "network"))
     return trials

@@ -4,10 +4,13 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barlytics.jobs import etl
 from barlytics.jobs.requests import publish_requests
+from barlytics.jobs.revisions import RevisionHistory
 from barlytics.plans.files import REPORT_DAY, restore_store
+from barlytics.plans.incremental import MID_DECEMBER
 from barlytics.plans.reports import daily_report
 from barlytics.sources import report_files
 from barlytics.sources.report_store import ReportStore
@@ -31,10 +34,10 @@ def _publish_history(spark: SparkSession, data_dir: str) -> str:
     return history
 
 
-def export_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_report_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The published report history, converted from Parquet to numbered CSV and read back."""
     published = report_files.read_report_parquet(spark, _publish_history(spark, data_dir))
-    return report_files.export_report_csv(published, fresh_folder(spark, "export")).rows
+    return report_files.export_report_csv(published, target or fresh_folder(spark, "export")).rows
 
 
 def read_report_range(
@@ -67,3 +70,22 @@ def list_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_published_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest published figures for each instrument and day, over all versions."""
     return _publish_requests(spark, data_dir).read_latest()
+
+
+def export_named_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The largest published version as numbered CSV, exported by name over an export of the earliest one."""
+    store, export = _publish_requests(spark, data_dir), fresh_folder(spark, "export")
+    sizes = store.read_all().groupBy("report_name").count()
+    earliest, largest = sizes.agg(F.min("report_name"), F.max(F.struct("count", "report_name"))["report_name"]).first()
+    if earliest is None:
+        raise FileNotFoundError(f"{store.root} has no published version")
+    etl.export_version(spark, store.root, earliest, export)
+    return etl.export_version(spark, store.root, largest, export).select(F.lit(largest).alias("report_name"), "*")
+
+
+def report_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which published figures held for each instrument and day from when until when, folded in two loads."""
+    store, history = _publish_requests(spark, data_dir), RevisionHistory(spark, fresh_folder(spark, "revisions"))
+    history.fold(store, before=MID_DECEMBER)
+    history.fold(store)
+    return history.read()

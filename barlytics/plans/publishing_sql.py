@@ -2,6 +2,7 @@
 
 from barlytics.plans.files_sql import DAY_BARS_SQL, LOOKBACK_BARS_SQL
 from barlytics.plans.reports_sql import DAILY_REPORT_SQL, real_date_sql, report_sql
+from barlytics.schema import REPORT_COLUMNS
 
 POSITION = "row_number() OVER (ORDER BY isin, datetime) - 1 AS pos"
 
@@ -35,3 +36,20 @@ LATEST_PUBLISHED_REPORT_SQL = f"""
     FROM ({PUBLISH_VERSIONED_SQL})
     WINDOW same_day AS (PARTITION BY isin, datetime::DATE)
     QUALIFY report_name = max(report_name) OVER same_day"""
+
+EXPORT_NAMED_VERSION_SQL = f"""
+    WITH published AS ({PUBLISH_VERSIONED_SQL})
+    SELECT report_name, {POSITION}, * EXCLUDE (report_name)
+    FROM published
+    WHERE report_name = (SELECT report_name FROM published GROUP BY 1 ORDER BY count(*) DESC, 1 DESC LIMIT 1)"""
+
+REPORT_REVISION_HISTORY_SQL = f"""
+    WITH changes AS (
+        SELECT *, strptime(report_name, 'daily_report_%Y%m%d_%H%M%S.parquet') AS valid_from
+        FROM ({PUBLISH_VERSIONED_SQL})
+        WINDOW same_day AS (PARTITION BY isin, datetime::DATE ORDER BY report_name)
+        QUALIFY {" OR ".join(f"{name} IS DISTINCT FROM lag({name}) OVER same_day" for name in REPORT_COLUMNS)})
+    SELECT datetime::DATE AS bar_date, (row_number() OVER same_day)::INT AS revision, {", ".join(REPORT_COLUMNS)},
+        report_name, valid_from, lead(valid_from) OVER same_day AS valid_to
+    FROM changes
+    WINDOW same_day AS (PARTITION BY isin, datetime::DATE ORDER BY valid_from)"""

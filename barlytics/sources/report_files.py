@@ -9,9 +9,11 @@ from pyspark.sql.types import StructType
 
 from barlytics.operators.ordering import Numbered, ordered_positions
 from barlytics.operators.selection import between_timestamps, select_existing
-from barlytics.schema import REPORT_COLUMNS, REPORT_KEY, REPORT_SCHEMA
-from barlytics.sources.folders import holds_only_spark_output
+from barlytics.parallelism import scan_tasks
+from barlytics.schema import REPORT_COLUMNS, REPORT_KEY, REPORT_SCHEMA, require_columns
+from barlytics.sources.folders import exists, holds_only_spark_output
 from barlytics.sources.partitions import overwrite_partitions
+from barlytics.workspace import materialize
 
 # Standard quoting and no trimming, so that every value reads back as it was written.
 CSV_OPTIONS = {
@@ -72,3 +74,21 @@ def export_report_csv(report: DataFrame, path: str, columns: Sequence[str] = REP
     export = numbered.rows.select("pos", *columns)
     write_report_csv(export, path)
     return Numbered(read_report_csv(report.sparkSession, path, export.schema), numbered.size)
+
+
+def read_export_series(spark: SparkSession, path: str, value: str) -> Numbered:
+    """``pos`` and the number column ``value`` of an existing export, found by header name whatever else it holds.
+
+    Raises ``FileNotFoundError`` without an export, ``MissingColumnsError`` without one of the columns, and
+    ``ValueError`` if a value is missing or the positions do not count up from 0, as after the loss of a part file.
+    """
+    if not exists(spark, path) or not scan_tasks(spark.read.text(path)):
+        raise FileNotFoundError(f"There is no export at {path}")
+    texts = spark.read.options(**CSV_OPTIONS).csv(path, mode="FAILFAST", enforceSchema=False, multiLine=True)
+    require_columns(texts, ["pos", value], f"the export at {path}")
+    rows = materialize(texts.select(F.col("pos").try_cast("bigint"), F.col(value).try_cast("double")))
+    sound = F.when((F.col("pos") >= 0) & (F.abs(value) < float("inf")), F.col("pos"))
+    size, n_sound, last = rows.agg(F.count("*"), F.count_distinct(sound), F.max("pos")).first()
+    if size and not size == n_sound == last + 1:
+        raise ValueError(f"The export at {path} must have one finite {value} for each pos from 0 to {size - 1}")
+    return Numbered(rows, size)

@@ -2,7 +2,7 @@
 
 Bars come up to weeks late and none may be dropped, so no watermark applies, and a streaming aggregate would hold every
 key that it ever saw in the state store. The stored table is the state instead: a batch reads and rewrites only the
-dates that it has bars for, and the stream itself remembers nothing but its position.
+buckets that it has bars for, and the stream itself remembers nothing but its position.
 """
 
 from pyspark.sql import DataFrame

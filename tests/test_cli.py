@@ -28,6 +28,19 @@ def test_file_jobs(spark, tmp_path, source, command, n_rows):
     assert spark.read.parquet(f"{tmp_path}/result").count() == n_rows
 
 
+def test_a_published_version_is_exported_forecast_and_traced(spark, tmp_path, source):
+    target, csv = ["--target", f"{tmp_path}/target"], ["--csv", f"{tmp_path}/csv"]
+    main(["report", "--source", source, *target, "--date", "2022-12-31", "--lookback", "--run-time", "2023-01-01"])
+    steps = [
+        (["export", *target, "--version", "daily_report_20230101_000000.parquet", *csv], 11),
+        (["forecast-export", *csv], 2),
+        (["revisions", *target, "--history", f"{tmp_path}/history"], 11),
+    ]
+    for command, n_rows in steps:
+        main([*command, "--output", f"{tmp_path}/{command[0]}"])
+        assert spark.read.parquet(f"{tmp_path}/{command[0]}").count() == n_rows
+
+
 @pytest.mark.parametrize("command", ["backfill", "upsert --load 1"])
 def test_table_jobs_show_their_report_at_the_given_rate(spark, tmp_path, capsys, command):
     bars_frame(spark, [bar()]).write.parquet(f"{tmp_path}/bars")

@@ -1,21 +1,25 @@
 """The forecaster against a step-by-step rendering of its equations, and against simple baselines."""
 
 import math
+from itertools import product
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from barlytics.errors import NoTrainingRowsError
+from barlytics.functions.metrics import scaled_rmse
 from barlytics.jobs import fine_tuning
 from barlytics.models import forecasts
 from barlytics.models.lstm import Learner, Network
-from barlytics.models.shards import MAX_SHARD_WINDOWS, VECTORS_PER_SUM, Shards, shard_count
+from barlytics.models.shards import VECTORS_PER_SUM, Shards
 from barlytics.models.training import TrainingSettings, WindowSet, full_gradient, train_by_epoch
 from barlytics.models.tuning import tune_lstm
 from barlytics.operators.ordering import ordered_positions
 from barlytics.operators.windows import instrument_windows
 from barlytics.plans import forecasting
 from barlytics.plans.features_sql import series_sql
+from barlytics.plans.forecasting_sql import LEDGER_INPUTS_SQL
 from barlytics.plans.publishing_sql import REPORT_ETL_SQL
 from barlytics.schema import REPORT_KEY
 from barlytics.session import session_settings
@@ -101,9 +105,17 @@ def test_adam_follows_its_formula():
     assert learner.network.weights == pytest.approx(weights, abs=1e-14)
 
 
-def test_shards_stay_small_enough_for_a_task():
-    assert shard_count(1) == shard_count(500) == 1
-    assert all(10**power / shard_count(10**power) <= MAX_SHARD_WINDOWS for power in range(13))
+def test_one_setting_decides_the_length_of_shards_at_every_size(wave_windows):
+    sizes = [WindowSet(wave_windows, n_windows).shards(300).size for n_windows in (1, 300, 301, 900, 3 * 10**9)]
+    assert sizes == [1, 1, 2, 3, 10**7]
+
+
+def test_every_job_sees_every_window_once_in_tasks_of_its_own(wave_windows):
+    def windows_by_task(histories, labels):
+        return np.eye(6)[TaskContext.get().partitionId()] * len(labels)
+
+    first, second = Shards.deal(wave_windows, 3, n_jobs=2).totals([windows_by_task] * 2)
+    assert first.sum() == wave_windows.count() and first[:3].all() and list(second) == [0, 0, 0, *first[:3]]
 
 
 def test_the_distributed_gradient_equals_the_direct_one_through_a_tree_of_sums(wave_windows):
@@ -119,13 +131,13 @@ def test_one_shard_is_sequential_training(wave_windows):
     for epoch in range(2):
         for _, history, label in sorted(Shards.deal(wave_windows, 1, settings.seed, epoch).rows.collect()):
             learner.update(learner.network.gradient(np.array([history]), np.array([label]))[1])
-    *_, trained = train_by_epoch(WindowSet.of(wave_windows, shards=1), settings)
+    *_, trained = train_by_epoch(WindowSet.of(wave_windows), settings)
     assert trained.learner.network.weights == pytest.approx(learner.network.weights, abs=1e-4)
 
 
 def test_training_gives_the_same_bits_however_the_windows_are_partitioned(spark, wave_windows):
     def weights(windows, seed):
-        *_, trained = train_by_epoch(WindowSet.of(windows, shards=3), TrainingSettings(2, units=4, seed=seed))
+        *_, trained = train_by_epoch(WindowSet.of(windows), TrainingSettings(2, units=4, seed=seed, shard_windows=70))
         return list(trained.learner.network.weights)
 
     first = weights(wave_windows, 1)
@@ -161,11 +173,11 @@ def test_an_instruments_network_does_not_depend_on_the_others(spark):
     assert rows_of(together.select(columns)) == [("A", 8, 5.0, 0.0), *rows_of(alone.select(columns))]
 
 
-def test_tuning_keeps_the_better_half_and_ranks_by_validation_error(spark):
+def test_tuning_scores_the_whole_grid_and_ranks_by_validation_error(spark):
     report = price_report(spark, A=WAVE)
     best, trials = tune_lstm(report, window_lengths=(2, 5), units=(8,), batch_sizes=(1, 64), max_epochs=2)
     trials = trials.orderBy("rank").toPandas()
-    assert sorted(trials.epochs) == [1, 1, 1, 1, 2, 2] and set(trials.batch_size[trials.epochs == 2]) == {1}
+    assert sorted(zip(trials.window_length, trials.batch_size, trials.epochs)) == list(product((2, 5), (1, 64), (1, 2)))
     assert trials.validation_rmse.is_monotonic_increasing
 
     tests = instrument_windows(report, length=best.settings.window_length).where("split = 'test'").toPandas()
@@ -173,6 +185,15 @@ def test_tuning_keeps_the_better_half_and_ranks_by_validation_error(spark):
     assert list(trials.test_rmse.dropna()) == [pytest.approx(root_mean_square(errors))]
 
 
+def test_a_tuned_network_keeps_its_window_length_when_stored(spark, tmp_path):
+    report = price_report(spark, A=WAVE)
+    best, trials = tune_lstm(report, window_lengths=(3,), units=(8,), batch_sizes=(1,), max_epochs=1)
+    network_table(spark, best.learner.network, 1).write.parquet(f"{tmp_path}/network")
+    reloaded = newest_network(spark.read.parquet(f"{tmp_path}/network"))
+    tested = forecasts.predict_lstm(instrument_windows(report).where("split = 'test'"), reloaded)
+    assert tested.agg(scaled_rmse()).first()[0] == pytest.approx(trials.first().test_rmse, rel=1e-9)
+
+
 def test_predict_lstm(spark, tables, stored, sequence):
     tests = sequence[sequence.split == "test"]
     tests = tests.assign(prediction=plain_outputs(stored[-1], tests[INPUTS]) * tests.span + tests.low)
@@ -211,6 +232,17 @@ def test_forecast_horizon_errors(spark, tables, stored, series):
     assert_rows(forecasting.forecast_horizon_errors(spark, tables), expected)
 
 
+def test_the_ledger_equals_a_report_per_evening(spark, small_tables):
+    rows = run_sql(small_tables, LEDGER_INPUTS_SQL).fetchall()
+    network = run_sql(small_tables, "FROM saved_networks ORDER BY network_id").df().iloc[-1]
+    expected = []
+    for isin, issue_date, prices, *outcome in rows:
+        low, span = min(prices), max(prices) - min(prices) or 1
+        (output,) = plain_outputs(network, [(np.array(prices[-7:]) - low) / span])
+        expected.append((isin, issue_date, len(prices), prices[-1], output * span + low, *outcome))
+    assert_rows(forecasting.forecast_ledger(spark, small_tables), expected)
+
+
 def test_resumed_training_equals_ten_direct_updates(spark, tables, series):
     training = series[(series.n >= 9) & (series.pos >= 7) & (series.split == "train")]
     learner, expected = Learner.start(newest_network(spark.read.parquet(f"{tables}/saved_networks.parquet"))), []
@@ -221,17 +253,24 @@ def test_resumed_training_equals_ten_direct_updates(spark, tables, series):
     assert_rows(forecasting.resume_lstm_training(spark, tables), expected)
 
 
-def test_training_lowers_the_loss_below_the_variance(spark, tables, sequence):
-    labels = sequence.label[(sequence.pos >= 7) & (sequence.split == "train")]
-    history = rows_of(forecasting.fit_lstm(spark, tables))
+def test_training_lowers_the_loss_and_the_saved_weights_reproduce_it(spark, tables, sequence, tmp_path):
+    training = sequence[(sequence.pos >= 7) & (sequence.split == "train")]
+    labels, history = training.label, rows_of(forecasting.fit_lstm(spark, tables, target=f"{tmp_path}/network"))
+    saved = spark.read.parquet(f"{tmp_path}/network")
+    assert saved.dtypes == spark.read.parquet(f"{tables}/saved_networks.parquet").dtypes
+    assert history[-1][3] == pytest.approx(np.mean((plain_outputs(saved.first(), training[INPUTS]) - labels) ** 2))
     assert [row[:3] for row in history] == [(epoch, len(labels), 31_901) for epoch in range(4)]
     assert history[-1][3] < min(history[0][3], labels.var()) / 4
 
 
 @pytest.mark.parametrize(
     "plan, sql, share_of_baseline",
-    [(forecasting.price_forecast, series_sql(), 0.5), (forecasting.day_forecast_job, REPORT_ETL_SQL, 1.5)],
-    ids=["whole history", "one day"],
+    [
+        (forecasting.price_forecast, series_sql(), 0.5),
+        (forecasting.forecast_from_export, series_sql(), 0.5),
+        (forecasting.day_forecast_job, REPORT_ETL_SQL, 1.5),
+    ],
+    ids=["whole history", "from an export", "one day"],
 )
 def test_sequence_forecasts_against_the_training_mean(spark, tables, plan, sql, share_of_baseline):
     prices = run_sql(tables, f"FROM ({sql}) ORDER BY pos").df().endprice_eur

@@ -48,6 +48,8 @@ SQL_OF_PLAN = {
     publishing.read_report_range: publishing_sql.READ_REPORT_RANGE_SQL,
     publishing.publish_versioned: publishing_sql.PUBLISH_VERSIONED_SQL,
     publishing.latest_published_report: publishing_sql.LATEST_PUBLISHED_REPORT_SQL,
+    publishing.export_named_version: publishing_sql.EXPORT_NAMED_VERSION_SQL,
+    publishing.report_revision_history: publishing_sql.REPORT_REVISION_HISTORY_SQL,
     incremental.report_upsert_late_bars: incremental_sql.REPORT_UPSERT_LATE_BARS_SQL,
     incremental.merge_redelivered_bars: incremental_sql.MERGE_REDELIVERED_BARS_SQL,
     incremental.report_backfill_resume: incremental_sql.REPORT_BACKFILL_RESUME_SQL,

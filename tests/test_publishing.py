@@ -140,9 +140,13 @@ def test_requests_are_validated_and_published_once(spark, tmp_path):
     refused = spark.read.parquet(f"{store.root}/refused_requests").select("run_id", "refusal")
     assert_rows(refused, [(request[0], reason) for request, reason in refusals.items() if reason])
 
-    before = file_stamps(tmp_path / first)
+    before = file_stamps(tmp_path)
     assert publish_requests(bars, requests, store.root) == []
-    assert file_stamps(tmp_path / first) == before
+    assert file_stamps(tmp_path) == before
+
+    publish_requests(bars, spark.createDataFrame([(11, EVENING, "2022-12-31", "day", 5.0)], REQUESTS), store.root)
+    refused = spark.read.parquet(f"{store.root}/refused_requests").select("run_id", "refusal")
+    assert rows_of(refused)[-2:] == [(10, "bad_rate"), (11, "already_published")]
 
 
 def test_the_listing_accounts_for_every_published_row(spark, small_tables):

@@ -42,7 +42,7 @@ NEAREST_VECTORS_SQL = """
 _ALPHANUMERIC_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 BENCHMARK_OVERLAP_SQL = f"""
-    WITH windows AS ({_runs_sql("benchmark", "item_id", _ALPHANUMERIC_WORD, 10)}),
+    WITH windows AS (SELECT item_id, size, run FROM ({_runs_sql("benchmark", "item_id", _ALPHANUMERIC_WORD, 10)})),
     texts AS (SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, '{_ALPHANUMERIC_WORD}') AS words FROM documents),
     runs AS (
         SELECT doc_id, start, words[start : start + size - 1] AS run

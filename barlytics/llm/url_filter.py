@@ -37,6 +37,14 @@ class Rule(NamedTuple):
     host: str
     path: str = "/"
 
+    @property
+    def name(self) -> str:
+        return self.host + self.path
+
+    def fits(self) -> Column:
+        """Whether the rule applies to the columns ``host`` and ``path``."""
+        return F.concat(F.lit("."), "host").endswith(f".{self.host}") & F.col("path").startswith(self.path)
+
 
 def _ascii_lower(text: Column | str) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
@@ -51,12 +59,10 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule], url_column: str = "url"
 
     The longest rule wins, and of two equally long ones the blocking one.
     """
-    host, path = F.col("host"), F.col("path")
-    name = verdict = F.lit(None).cast("string")
-    for rule in sorted(rules, key=lambda rule: (len(rule.host + rule.path), rule)):
-        fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
-        name = F.when(fits, rule.host + rule.path).otherwise(name)
-        verdict = F.when(fits, rule.verdict).otherwise(verdict)
+    ranked = sorted(rules, key=lambda rule: (len(rule.name), rule), reverse=True)
+    unruled = F.lit(None).cast("string")
+    name = F.coalesce(*(F.when(rule.fits(), rule.name) for rule in ranked), unruled)
+    verdict = F.coalesce(*(F.when(rule.fits(), rule.verdict) for rule in ranked), unruled)
     parts = {"host": _ascii_lower(_url_part(url_column, 1)), "path": _url_part(url_column, 2)}
     return pages.withColumns(parts).withColumns({"rule": name, "verdict": verdict})
 

@@ -1,7 +1,6 @@
 """Results stay the same when tasks die midway and are run again. All rows are made up."""
 
 import pytest
-from pyspark import TaskContext
 
 from barlytics.operators.ordering import ordered_positions
 from barlytics.operators.report import daily_report
@@ -9,18 +8,7 @@ from barlytics.session import session_settings
 from barlytics.sources.bar_store import read_bars_csv
 from barlytics.sources.object_store import write_objects
 from barlytics.sources.report_store import ReportStore, version_name
-from tests.support import HEADER, LINE, MANY_PARTITIONS, at, bar, bars_frame, rows_of
-
-
-def dying_once(frame):
-    """``frame``, but every task's first attempt fails after it has passed on its rows."""
-
-    def pass_on(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise RuntimeError("failed on purpose")
-
-    return frame.mapInArrow(pass_on, frame.schema)
+from tests.support import HEADER, LINE, MANY_PARTITIONS, at, bar, bars_frame, dying_once, rows_of
 
 
 def test_files_are_written_once_despite_failing_tasks(spark, tmp_path):

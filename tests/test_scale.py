@@ -13,15 +13,7 @@ from barlytics.session import session_settings
 from barlytics.sources.bar_store import read_bars_csv
 from barlytics.sources.partitions import overwrite_partitions
 from barlytics.workspace import shared_folder
-from tests.support import HEADER, LINE, final_plan, metric_total, write_files
-
-# Limits so low that a few thousand rows are treated like a large table.
-SMALL_LIMITS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "32",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-}
+from tests.support import HEADER, LINE, SMALL_LIMITS, final_plan, metric_total, write_files
 
 
 @pytest.fixture

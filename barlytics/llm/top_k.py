@@ -23,9 +23,8 @@ BLOCK_ROWS = 4096
 BIN_BITS = 10
 SCORES_AT_ONCE = 1 << 19
 
-# Below the first squared length every score fits in a 64-bit integer, and below the second a double holds it exactly.
-MAX_SQUARED_LENGTH = 2.0**62
 EXACT_IN_DOUBLE = 2.0**52
+LONG = np.iinfo(np.int64)
 
 BINS_SCHEMA = "query_id long, bin long, n long"
 HITS_SCHEMA = "query_id long, vec_id long, score long"
@@ -34,12 +33,19 @@ HITS_SCHEMA = "query_id long, vec_id long, score long"
 def _integer_vectors(table: DataFrame, id_column: str, vector_column: str, scale: int) -> DataFrame:
     """``id``, ``vector`` and ``squared_length`` of the rows that take part."""
     vector = F.col(vector_column).cast("array<double>")
-    squared_length = F.aggregate(vector, F.lit(0.0), lambda total, x: total + F.pow(F.abs(x) * scale + 1, 2))
-    return table.where(F.col(id_column).isNotNull() & (squared_length < MAX_SQUARED_LENGTH)).select(
-        F.col(id_column).cast("long").alias("id"),
-        F.transform(vector, lambda x: F.floor(x * scale)).alias("vector"),
-        squared_length.alias("squared_length"),
-    )
+    usable = table.where(F.col(id_column).isNotNull() & F.forall(vector, lambda x: F.abs(x) < math.inf))
+    scaled = F.transform(vector, lambda x: F.floor(x * scale))
+    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
+    rows = usable.select(F.col(id_column).cast("long").alias("id"), scaled.alias("vector"))
+    return rows.withColumn("squared_length", squared_length)
+
+
+def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Integer matrices wrap around on overflow, which a second product in doubles reveals."""
+    if left.dtype == np.float64:
+        return (left @ right.T).astype(np.int64)
+    wrapped, rounded = left @ right.T, left.astype(np.float64) @ right.T
+    return np.where(abs(rounded - wrapped) < LONG.max, wrapped, np.where(rounded > 0, LONG.max, LONG.min))
 
 
 def _strips(queries: pa.Table, candidates: pa.Table, dtype: type) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -53,7 +59,7 @@ def _strips(queries: pa.Table, candidates: pa.Table, dtype: type) -> Iterator[tu
     query_ids, ids = queries["query_id"].to_numpy(), candidates["id"].to_numpy()
     step = SCORES_AT_ONCE // max(len(ids), 1 << BIN_BITS) + 1
     for rows in (slice(start, start + step) for start in range(0, max(len(query_ids), 1), step)):
-        yield rows, (left[rows] @ right.T).astype(np.int64), query_ids[rows, None] != ids
+        yield rows, _inner_products(left[rows], right), query_ids[rows, None] != ids
 
 
 def _histograms(queries: pa.Table, candidates: pa.Table, dtype: type, shift: int, n_bins: int) -> pa.Table:
@@ -118,9 +124,9 @@ def top_k_by_inner_product(
     A component x counts as ``floor(scale * x)``, so scores are exact integers. Ties go to the smaller id, and no
     candidate with the query's own id is returned.
 
-    A row takes no part if its id or vector is null, if a component is null or not finite, or if the scaled vector is
-    2 ** 31 or longer, since its scores might not fit in 64 bits. A shorter vector is padded with zeros. Repeated
-    candidates each get a rank; of queries that share an id, the least vector is answered. Empty tables give no rows.
+    A row takes no part if its id or vector is null, or if a component is null or not finite. Components and scores
+    beyond 64 bits count as the nearest value that fits. A shorter vector is padded with zeros. Repeated candidates each
+    get a rank; of queries that share an id, the least vector is answered. Empty tables give no rows.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -139,7 +145,7 @@ def top_k_by_inner_product(
         tiles = left.groupBy("i", "j").cogroup(right.groupBy("i", "j"))
         return tiles.applyInArrow(lambda some, others: kernel(some, others, dtype), schema)
 
-    magnitude_bits = min(int(bound).bit_length(), 62)
+    magnitude_bits = min(int(1.01 * bound).bit_length(), 63)
     state = asked.selectExpr("query_id", "vector", f"{-(1 << magnitude_bits)}L AS low", f"{k}L AS wanted")
     for range_bits in range(magnitude_bits + 1, 0, -BIN_BITS):
         shift = max(0, range_bits - BIN_BITS)

@@ -10,7 +10,7 @@ from tests.llm.support import documents
 from tests.support import assert_rows
 
 SCHEMA = "vec_id long, embedding array<double>"
-UNUSABLE = [(5, None), (10, [1.0, None]), (15, [math.nan]), (20, [-math.inf]), (25, [1e30]), (None, [9.0, 9.0])]
+UNUSABLE = [(5, None), (10, [1.0, None]), (15, [math.nan]), (20, [-math.inf]), (None, [9.0, 9.0])]
 
 
 def by_sorting(rows, k):
@@ -36,9 +36,11 @@ def test_results_equal_a_full_sort_across_blocks_and_ties(spark):
     assert_rows(search(spark, rows + UNUSABLE, 5, block_rows=32), by_sorting(rows, 5))
 
 
-def test_scores_beyond_double_precision_stay_exact(spark):
-    rows = [(0, [4e6, 1 / 256]), (1, [4e6, 0.0]), (2, [4e6, 1 / 256]), (3, [-4e6, 0.0])]
-    assert_rows(search(spark, rows, 5), by_sorting(rows, 5))
+def test_scores_stay_exact_up_to_64_bits_and_saturate_beyond(spark):
+    rows = [(0, [4e6, 1 / 256]), (1, [4e6, 0.0]), (2, [4e6, 1 / 256]), (3, [-4e6, 0.0]), (4, [1e300]), (6, [-1e9])]
+    square = (256 * 4_000_000) ** 2
+    expected = [(4, 2**63 - 1), (2, square + 1), (1, square), (3, -square), (6, -(2**63))]
+    assert_rows(search(spark, rows, 9), [(0, rank, *hit) for rank, hit in enumerate(expected, 1)])
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0]), *UNUSABLE]])

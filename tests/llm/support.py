@@ -1,7 +1,8 @@
-"""Builders for made-up documents."""
+"""Builders for made-up documents, and an independent tokenizer."""
 
 import random
 
+import tiktoken
 from pyspark.sql import functions as F
 
 # Names that the operators use for their own working columns.
@@ -34,3 +35,9 @@ def invented_language(syllables, count, seed):
     """``count`` words put together from ``syllables``."""
     rng = random.Random(seed)
     return " ".join("".join(rng.choices(syllables.split(), k=rng.randint(1, 3))) for _ in range(count))
+
+
+def library_encoder(vocabulary):
+    ranks = {token: rank for rank, token in enumerate(vocabulary.tokens.to_pylist())}
+    encoding = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary

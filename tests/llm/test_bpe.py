@@ -5,10 +5,9 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
-import tiktoken
 
 from barlytics.llm import bpe
-from tests.llm.support import clashes_survive, documents, prose
+from tests.llm.support import clashes_survive, documents, library_encoder, prose
 
 TEXTS = [
     "",
@@ -27,12 +26,6 @@ def vocabulary():
     return bpe.Vocabulary.load()
 
 
-def library_encoder(vocabulary):
-    ranks = {token: rank for rank, token in enumerate(vocabulary.tokens.to_pylist())}
-    encoding = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
-
-
 def test_random_texts_encode_as_in_the_library(vocabulary, monkeypatch):
     monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 50)
     rng, encoder, expected = random.Random(1), bpe.Encoder(vocabulary), library_encoder(vocabulary)

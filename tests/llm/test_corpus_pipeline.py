@@ -3,8 +3,7 @@
 import corpus_pipeline
 from barlytics.llm.bpe import Vocabulary
 from barlytics.workspace import as_written_table
-from tests.llm.support import clashes_survive, documents, invented_language
-from tests.llm.test_bpe import library_encoder
+from tests.llm.support import clashes_survive, documents, invented_language, library_encoder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -15,7 +14,7 @@ def words(count, seed):
 
 def write_tables(spark, folder, texts, items):
     """Every ninth id has no language label, and every seventh no source."""
-    rows = [(n, text, "aa" if n % 9 else None, "site" if n % 7 else None, text and len(text) or 0) for n, text in texts]
+    rows = [(n, text, "aa" if n % 9 else None, "site" if n % 7 else None, len(text or "")) for n, text in texts]
     documents(spark, rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")
     documents(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)

@@ -6,9 +6,10 @@ import zlib
 import pytest
 
 from barlytics.llm import queries, queries_sql
+from barlytics.llm.__main__ import main
 from barlytics.llm.bpe import Vocabulary
 from barlytics.llm.pii_patterns import PATTERNS, pattern_spans
-from tests.llm.test_bpe import library_encoder
+from tests.llm.support import library_encoder
 from tests.support import assert_matches_sql, run_sql
 
 SQL_OF_QUERY = {
@@ -70,3 +71,13 @@ def test_shards_are_balanced_and_gapless(spark, tables):
     assert sorted(zip(rows.slot, rows.shard)) == [divmod(n, 40) for n in range(len(rows))]
     sizes_and_checksums = [(len(text.encode()) + 16, zlib.crc32(text.encode())) for text in rows.text]
     assert list(zip(rows["size"], rows.text_crc32)) == sizes_and_checksums
+
+
+def test_the_command_line_judges_every_page(spark, small_tables, tmp_path):
+    main(["url_verdicts", "--tables", small_tables, "--output", f"{tmp_path}/verdicts"])
+    rows = spark.read.parquet(f"{tmp_path}/verdicts").collect()
+    assert sorted(row.page_id for row in rows) == sorted(run_sql(small_tables, "FROM pages").df().page_id)
+    by_rule = {rule.name: rule.verdict for rule in queries.URL_RULES}
+    for row in rows:
+        assert row.verdict == by_rule.get(row.rule, "block" if row.distrust - row.trust > 0.5 else "allow")
+    assert {row.verdict for row in rows if row.rule is None} == {"allow", "block"}

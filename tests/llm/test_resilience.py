@@ -6,10 +6,7 @@ from barlytics.llm.lm_scoring import score_documents
 from barlytics.llm.skew import per_key
 from barlytics.session import session_settings
 from tests.llm.support import documents, prose
-from tests.llm.test_lm_scoring import SCHEMA, by_formula
-from tests.support import assert_rows, final_plan
-from tests.test_recovery import dying_once
-from tests.test_scale import SMALL_LIMITS
+from tests.support import SMALL_LIMITS, assert_rows, dying_once, final_plan
 
 
 def test_a_key_with_a_third_of_all_rows_is_split_when_joined_to_its_aggregate(spark):
@@ -19,6 +16,7 @@ def test_a_key_with_a_third_of_all_rows_is_split_when_joined_to_its_aggregate(sp
 
 
 def test_counts_are_not_doubled_by_tasks_that_run_twice(spark):
-    rows = [(n, prose(50, n % 7), n % 5 != 0) for n in range(30)]
-    docs = dying_once(documents(spark, rows, SCHEMA).select("doc_id", "text", "trains").repartition(3))
-    assert_rows(score_documents(docs, F.col("trains"), 3, 2.0, block_bytes=1000), by_formula(rows, 3, 2.0))
+    docs = documents(spark, [(n, prose(50, n % 7)) for n in range(30)]).select("doc_id", "text")
+    trains = F.col("doc_id") % 5 != 0
+    retried = score_documents(dying_once(docs.repartition(3)), trains, block_bytes=1000)
+    assert_rows(retried, score_documents(docs, trains).collect())

@@ -23,6 +23,7 @@ from barlytics.llm.arrays import bounds_of, lists, owners, ranges
 from barlytics.llm.blocks import BLOCK_BYTES, TextBlocks
 from barlytics.llm.components import connected_components
 from barlytics.llm.partenum import ShingleSets, Signatures
+from barlytics.llm.skew import per_key
 from barlytics.llm.text import byte_lengths, unused_name, utf8
 from barlytics.parallelism import broadcast_if_small
 from barlytics.sources.folders import temporary_folder
@@ -107,7 +108,7 @@ class _Verifier:
 
     def sliced(self, rows: DataFrame, *group: str) -> tuple[DataFrame, DataFrame]:
         """The rows with their ``slice`` within their group, and each group's ``n_slices``."""
-        groups = rows.groupBy(*group).agg(F.ceil(F.sum("n_bytes") / self.slice_bytes).alias("n_slices"))
+        groups = per_key(rows, group, F.ceil(F.sum("n_bytes") / self.slice_bytes).alias("n_slices"))
         return rows.join(groups, list(group)).withColumn("slice", F.pmod(F.xxhash64("id"), "n_slices")), groups
 
     def compare(self, placed: DataFrame) -> DataFrame:
@@ -139,7 +140,7 @@ def _lookups(documents: DataFrame) -> DataFrame:
 def _anchors(distinct: DataFrame) -> DataFrame:
     """``id``, ``n_bytes`` and ``leader``, the rarity and id of the anchor, for documents that share a signature."""
     lookups = _lookups(distinct)
-    leaders = lookups.groupBy("signature").agg(F.min(F.struct("rarity", "id")).alias("leader"), F.count("*").alias("n"))
+    leaders = per_key(lookups, ["signature"], F.min(F.struct("rarity", "id")).alias("leader"), F.count("*").alias("n"))
     led = lookups.join(leaders.where("n > 1"), "signature")
     return led.groupBy("id").agg(F.max("n_bytes").alias("n_bytes"), F.min("leader").alias("leader"))
 
@@ -156,14 +157,13 @@ def _tiles_around_anchors(anchored: DataFrame, verifier: _Verifier) -> DataFrame
 def _tiles_for_the_rest(labelled: DataFrame, verifier: _Verifier) -> DataFrame:
     """Tiles in which any two documents meet that share a signature and have different labels."""
     lookups = _lookups(verifier.candidates.select("id", "signatures").join(labelled, "id"))
-    homes = lookups.groupBy("signature").agg(
-        F.min("leader")["id"].alias("home"), (F.min("label") != F.max("label")).alias("is_open")
-    )
+    is_open = (F.min("label") != F.max("label")).alias("is_open")
+    homes = per_key(lookups, ["signature"], F.min("leader")["id"].alias("home"), is_open)
     visits = lookups.join(homes.where("is_open"), "signature").select("id", "n_bytes", "label", "home").distinct()
     visits = as_written_table(visits.withColumn("settled", F.col("label") == F.col("home")), "visits")
     members, groups = verifier.sliced(visits, "home", "settled")
     n_loose = F.expr("sum(if(settled, 0, n_slices)) AS n_loose")
-    totals = groups.groupBy("home").agg(n_loose, F.sum("n_slices").alias("n"))
+    totals = per_key(groups, ["home"], n_loose, F.sum("n_slices").alias("n"))
     # A home's loose slices are numbered first. They meet all slices, while settled ones meet only them.
     placed = members.join(totals, "home").selectExpr(
         "id",
@@ -206,9 +206,10 @@ def near_duplicate_groups(
 
     linkable = profiles.where("id IS NOT NULL AND n_shingles > 0")
     originals = linkable.groupBy("digest").agg(F.min("id").alias("original"), F.max("id").alias("last"))
-    copies = linkable.join(originals.where("original != last"), "digest").where("id != original")
-    copies = as_written_table(copies.select("id", "digest", "original"), "copies")
-    distinct = linkable.where(F.size("signatures") > 0).join(copies, ["id", "digest"], "left_anti")
+    originals = as_written_table(originals.where("original != last").drop("last"), "originals")
+    marked = linkable.join(broadcast_if_small(originals, originals.count()), "digest", "left")
+    copies = marked.where("id != original")
+    distinct = marked.where("id = coalesce(original, id) AND size(signatures) > 0")
 
     anchored = as_written_table(_anchors(distinct), "anchors")
     wanted = texts.join(broadcast_if_small(anchored.select("id"), anchored.count()), "id", "left_semi")

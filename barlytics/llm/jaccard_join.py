@@ -1,4 +1,4 @@
-"""An exact Jaccard self-join on word shingles, condensed to groups of near duplicates.
+"""An exact Jaccard self-join on word shingles, as pairs or condensed to groups of near duplicates.
 
 1. Signatures are counted over the corpus, and each document keeps the rarest ones that it must be looked up under.
    Most documents keep none. Documents with equal sets are linked at once, and only one of them goes on.
@@ -10,8 +10,10 @@
 4. The links are closed into connected components.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,8 @@ SLICE_BYTES = 1 << 20
 SPARE_BITS = 4
 
 PROFILE_SCHEMA = "id long, n_bytes long, n_shingles long, digest binary, rarity double, signatures array<long>"
+COMPONENTS_SCHEMA = "id long, component long, label long"
+PAIRS_SCHEMA = "id long, other_id long, similarity double"
 
 
 def _profiles(blocks: TextBlocks, n_words: int, threshold: Fraction) -> DataFrame:
@@ -68,33 +72,61 @@ def _profiles(blocks: TextBlocks, n_words: int, threshold: Fraction) -> DataFram
     return blocks.map_with_totals([blocks.count(tally, key_bits)], profile, PROFILE_SCHEMA)
 
 
-def _local_components(tile: pa.Table, n_words: int, threshold: Fraction) -> np.ndarray:
-    """Merge the labels of all rows that share a signature and are similar. The least label wins."""
-    sets = ShingleSets.of(tile["text"].combine_chunks(), n_words)
-    set_bounds, shingles = bounds_of(sets.sizes), pa.array(sets.shingles).dictionary_encode().indices.to_numpy()
-    signatures = tile["signatures"].combine_chunks()
-    per_row, bucket = signatures.value_lengths().to_numpy(), signatures.flatten().dictionary_encode().indices.to_numpy()
-    members, bucket_sizes = owners(per_row)[np.argsort(bucket)], np.bincount(bucket)
-    bucket_starts, is_open = bounds_of(bucket_sizes), bucket_sizes > 1
-    component, in_set = tile["label"].to_numpy().copy(), np.zeros(len(shingles), bool)
-
-    for row, buckets in enumerate(np.split(bucket, np.cumsum(per_row)[:-1])):
-        if not len(buckets := buckets[is_open[buckets]]):
-            continue
-        partners = members[ranges(bucket_starts[buckets], bucket_sizes[buckets])]
-        apart = component[partners] != component[row]
-        is_open[buckets] = np.logical_or.reduceat(apart, bounds_of(bucket_sizes[buckets])[:-1])
-        if not len(partners := np.flatnonzero(np.bincount(partners[apart]))):
-            continue
-        own, sizes = shingles[set_bounds[row] : set_bounds[row + 1]], sets.sizes[partners]
-        in_set[own] = True
-        common = np.add.reduceat(in_set[shingles[ranges(set_bounds[partners], sizes)]], bounds_of(sizes)[:-1])
-        in_set[own] = False
-        similar = common * threshold.denominator >= (sizes + len(own) - common) * threshold.numerator
-        if similar.any():
-            labels = np.append(component[partners[similar]], component[row])
-            component[np.isin(component, labels)] = labels.min()
-    return component
+class _Comparison:
+    """The documents that meet in one task, indexed by their signatures."""
+
+    def __init__(self, rows: pa.Table, n_words: int, threshold: Fraction):
+        sets, signatures = ShingleSets.of(rows["text"].combine_chunks(), n_words), rows["signatures"].combine_chunks()
+        self.rows, self.threshold, self.sizes, self.set_bounds = rows, threshold, sets.sizes, bounds_of(sets.sizes)
+        self.shingles = pa.array(sets.shingles).dictionary_encode().indices.to_numpy()
+        self.in_set = np.zeros(len(self.shingles), bool)
+        per_row = signatures.value_lengths().to_numpy()
+        bucket = signatures.flatten().dictionary_encode().indices.to_numpy()
+        self.buckets_of_rows = np.split(bucket, np.cumsum(per_row)[:-1])
+        self.members, self.bucket_sizes = owners(per_row)[np.argsort(bucket)], np.bincount(bucket)
+        self.bucket_bounds = bounds_of(self.bucket_sizes)
+
+    def _members_of(self, buckets: np.ndarray) -> np.ndarray:
+        return self.members[ranges(self.bucket_bounds[buckets], self.bucket_sizes[buckets])]
+
+    def _similar(self, row: int, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct rows among ``candidates`` that reach the threshold with ``row``, and their similarities."""
+        others = np.flatnonzero(np.bincount(candidates))
+        own, sizes = self.shingles[self.set_bounds[row] : self.set_bounds[row + 1]], self.sizes[others]
+        self.in_set[own] = True
+        is_common = self.in_set[self.shingles[ranges(self.set_bounds[others], sizes)]]
+        self.in_set[own] = False
+        common = np.add.reduceat(is_common, bounds_of(sizes)[:-1])
+        union = sizes + len(own) - common
+        reached = common * self.threshold.denominator >= union * self.threshold.numerator
+        return others[reached], (common / union)[reached]
+
+    def components(self) -> pa.Table:
+        """Each row's ``id``, the least ``label`` that it is connected to as ``component``, and its new ``label``.
+
+        Rows with the same label are known to be connected and are not compared. The new label is the row's ``anchor``
+        if it is connected to that.
+        """
+        component, is_open = self.rows["label"].to_numpy().copy(), self.bucket_sizes > 1
+        for row, buckets in enumerate(self.buckets_of_rows):
+            if len(buckets := buckets[is_open[buckets]]):
+                members = self._members_of(buckets)
+                apart = component[members] != component[row]
+                is_open[buckets] = np.logical_or.reduceat(apart, bounds_of(self.bucket_sizes[buckets])[:-1])
+                if apart.any() and len(partners := self._similar(row, members[apart])[0]):
+                    labels = component[np.append(partners, row)]
+                    component[np.isin(component, labels)] = labels.min()
+        ids, anchors = self.rows["id"].combine_chunks(), self.rows["anchor"]
+        settled = component == component[pc.index_in(anchors, ids).to_numpy()]
+        return pa.table({"id": ids, "component": component, "label": np.where(settled, anchors.to_numpy(), component)})
+
+    def pairs(self) -> pa.Table:
+        """``id``, a greater ``other_id`` and ``similarity`` of every link."""
+        ids, found = self.rows["id"].to_numpy(), []
+        for row, members in enumerate(map(self._members_of, self.buckets_of_rows)):
+            partners, similarities = self._similar(row, members[ids[members] > ids[row]])
+            found.append((np.full(len(partners), ids[row]), ids[partners], similarities))
+        return pa.table(list(map(np.concatenate, zip(*found))), ["id", "other_id", "similarity"])
 
 
 @dataclass(frozen=True)
@@ -111,26 +143,16 @@ class _Verifier:
         groups = per_key(rows, group, F.ceil(F.sum("n_bytes") / self.slice_bytes).alias("n_slices"))
         return rows.join(groups, list(group)).withColumn("slice", F.pmod(F.xxhash64("id"), "n_slices")), groups
 
-    def compare(self, placed: DataFrame) -> DataFrame:
-        """Compare the documents of each ``tile``. Those with the same ``label`` are known to be connected.
-
-        Returns each row's ``id``, a ``component`` that it is connected to, and its new ``label``: its ``anchor`` if it
-        is connected to that. Small tiles share a task, which can only bring further true links to light.
-        """
+    def compare(self, placed: DataFrame, result: Callable[[_Comparison], pa.Table], schema: str) -> DataFrame:
+        """Bring the documents of each ``tile`` together. Small tiles share a task, which can only add true links."""
         n_words, threshold = self.n_words, self.threshold
-
-        def compare_tiles(rows: pa.Table) -> pa.Table:
-            component = _local_components(rows, n_words, threshold)
-            settled = component == component[pc.index_in(rows["anchor"], rows["id"].combine_chunks()).to_numpy()]
-            label = np.where(settled, rows["anchor"].to_numpy(), component)
-            return pa.table({"id": rows["id"], "component": component, "label": label})
-
         placed = as_written_table(placed.select("id", "n_bytes", "label", "anchor", "tile"), "tiles")
         n_rows, n_bytes = placed.agg(F.count("*"), F.sum("n_bytes")).first()
         n_tasks = (n_bytes or 0) // self.slice_bytes + 1
         by_task = placed.select("id", "label", "anchor", F.pmod("tile", F.lit(n_tasks)).alias("task"))
         tasks = self.candidates.join(broadcast_if_small(by_task, n_rows), "id").groupBy("task")
-        return as_written_table(tasks.applyInArrow(compare_tiles, "id long, component long, label long"), "links")
+        compared = tasks.applyInArrow(lambda rows: result(_Comparison(rows, n_words, threshold)), schema)
+        return as_written_table(compared, "links")
 
 
 def _lookups(documents: DataFrame) -> DataFrame:
@@ -177,52 +199,77 @@ def _tiles_for_the_rest(labelled: DataFrame, verifier: _Verifier) -> DataFrame:
     return placed.withColumns({"anchor": F.col("id"), "tile": tile})
 
 
-def near_duplicate_groups(
-    docs: DataFrame,
-    n_words: int = SHINGLE_WORDS,
-    threshold: float = THRESHOLD,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    block_bytes: int = BLOCK_BYTES,
-    slice_bytes: int = SLICE_BYTES,
-) -> DataFrame:
-    """For every row its integer id, ``n_shingles`` and ``component_id``, the least id that it can reach by links.
+@dataclass(frozen=True)
+class JaccardJoin:
+    """A corpus with its candidates found and stored, ready to give its ``groups`` or its ``pairs``."""
+
+    id_column: str
+    profiles: DataFrame
+    copies: DataFrame
+    anchored: DataFrame
+    verifier: _Verifier
+
+    @classmethod
+    def of(
+        cls,
+        docs: DataFrame,
+        n_words: int = SHINGLE_WORDS,
+        threshold: float = THRESHOLD,
+        id_column: str = "doc_id",
+        text_column: str = "text",
+        block_bytes: int = BLOCK_BYTES,
+        slice_bytes: int = SLICE_BYTES,
+    ) -> "JaccardJoin":
+        """Two documents are linked if the Jaccard similarity of their sets is ``threshold`` or more. Ids are integers.
+
+        Words lie between ASCII white space, with A to Z in lower case. A set is a document's distinct runs of
+        ``n_words`` words, told apart by 64-bit fingerprints; a shorter document is one shingle. Ties with the threshold
+        are decided in whole numbers, and no link is lost to a cap or to chance. ``copies`` lists each ``id`` whose set
+        equals that of a smaller one, with the least such as its ``original``.
+
+        A null text and a text without words have no shingles and link with nothing, nor does a row without an id. Rows
+        that share an id count as one document, linked wherever one of them is. An empty table gives empty results.
+        """
+        if n_words < 1 or not 0 < threshold <= 1:
+            raise ValueError("n_words must be positive, and threshold above 0 and at most 1")
+        fraction = Fraction(threshold).limit_denominator(10_000)
+        texts = docs.select(F.col(id_column).cast("long").alias("id"), utf8(text_column).alias("text"))
+        with temporary_folder(docs.sparkSession, shared_folder(docs.sparkSession), "text-blocks") as folder:
+            blocks = TextBlocks.pack(texts, f"{folder}/table", block_bytes)
+            profiles = as_written_table(_profiles(blocks, n_words, fraction), "shingle-profiles")
+
+        linkable = profiles.where("id IS NOT NULL AND n_shingles > 0")
+        originals = linkable.groupBy("digest").agg(F.min("id").alias("original"), F.max("id").alias("last"))
+        originals = as_written_table(originals.where("original != last").drop("last"), "originals")
+        marked = linkable.join(broadcast_if_small(originals, originals.count()), "digest", "left")
+        copies = marked.where("id != original").select("id", "original")
+        distinct = marked.where("id = coalesce(original, id) AND size(signatures) > 0")
+
+        anchored = as_written_table(_anchors(distinct), "anchors")
+        wanted = texts.join(broadcast_if_small(anchored.select("id"), anchored.count()), "id", "left_semi")
+        signatures = distinct.groupBy("id").agg(F.flatten(F.collect_set("signatures")).alias("signatures"))
+        candidates = wanted.groupBy("id").agg(F.collect_set("text").alias("texts")).join(signatures, "id")
+        candidates = as_written_table(candidates.selectExpr("id", "signatures", "explode(texts) AS text"), "candidates")
+        return cls(id_column, profiles, copies, anchored, _Verifier(candidates, n_words, fraction, slice_bytes))
+
+    def groups(self) -> DataFrame:
+        """For every input row its id, ``n_shingles`` and ``component_id``, the least id that it can reach by links."""
+        connect = partial(self.verifier.compare, result=_Comparison.components, schema=COMPONENTS_SCHEMA)
+        first = connect(_tiles_around_anchors(self.anchored, self.verifier))
+        labelled = self.anchored.join(first.groupBy("id").agg(F.min("label").alias("label")), "id")
+        second = connect(_tiles_for_the_rest(labelled, self.verifier))
+        components = connected_components(self.copies.union(first.union(second).drop("label")))
+        return self.profiles.join(components, F.col("id") == F.col("node"), "left").select(
+            F.col("id").alias(self.id_column), "n_shingles", F.coalesce("component", "id").alias("component_id")
+        )
 
-    Words lie between ASCII white space, with A to Z in lower case. A document's set is its distinct runs of ``n_words``
-    words, told apart by 64-bit fingerprints; a shorter document is one shingle. Two documents are linked if the Jaccard
-    similarity of their sets is ``threshold`` or more, decided in whole numbers. No link is lost to a cap or to chance.
+    def pairs(self) -> DataFrame:
+        """``id``, a greater ``other_id`` and ``similarity`` of every link between documents that are not ``copies``.
 
-    A null text and a text without words have no shingles and link with nothing. Rows that share an id count as one
-    document, linked wherever one of them is. A row without an id links with nothing and has a null ``component_id``.
-    An empty table gives an empty one.
-    """
-    if n_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("n_words must be positive, and threshold above 0 and at most 1")
-    fraction = Fraction(threshold).limit_denominator(10_000)
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), utf8(text_column).alias("text"))
-    with temporary_folder(docs.sparkSession, shared_folder(docs.sparkSession), "text-blocks") as folder:
-        blocks = TextBlocks.pack(texts, f"{folder}/table", block_bytes)
-        profiles = as_written_table(_profiles(blocks, n_words, fraction), "shingle-profiles")
-
-    linkable = profiles.where("id IS NOT NULL AND n_shingles > 0")
-    originals = linkable.groupBy("digest").agg(F.min("id").alias("original"), F.max("id").alias("last"))
-    originals = as_written_table(originals.where("original != last").drop("last"), "originals")
-    marked = linkable.join(broadcast_if_small(originals, originals.count()), "digest", "left")
-    copies = marked.where("id != original")
-    distinct = marked.where("id = coalesce(original, id) AND size(signatures) > 0")
-
-    anchored = as_written_table(_anchors(distinct), "anchors")
-    wanted = texts.join(broadcast_if_small(anchored.select("id"), anchored.count()), "id", "left_semi")
-    candidates = as_written_table(wanted.join(distinct.select("id", "signatures"), "id"), "candidates")
-    verifier = _Verifier(candidates, n_words, fraction, slice_bytes)
-    first = verifier.compare(_tiles_around_anchors(anchored, verifier))
-    labelled = anchored.join(first.groupBy("id").agg(F.min("label").alias("label")), "id")
-    second = verifier.compare(_tiles_for_the_rest(labelled, verifier))
-
-    components = connected_components(copies.select("id", "original").union(first.union(second).drop("label")))
-    return profiles.join(components, F.col("id") == F.col("node"), "left").select(
-        F.col("id").alias(id_column), "n_shingles", F.coalesce("component", "id").alias("component_id")
-    )
+        A family of n near copies has about n * n / 2 links, so prefer ``groups`` where they suffice.
+        """
+        tiles = _tiles_for_the_rest(self.anchored.withColumn("label", F.col("id")), self.verifier)
+        return self.verifier.compare(tiles, _Comparison.pairs, PAIRS_SCHEMA).distinct()
 
 
 def drop_near_duplicates(
@@ -232,11 +279,11 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Keep of each group of ``near_duplicate_groups`` the document with the least id, with all of its columns.
+    """Keep of each of the ``JaccardJoin.groups`` the document with the least id, with all of its columns.
 
     Rows without an id stay. Rows that share an id stay or go together.
     """
-    groups = near_duplicate_groups(docs, n_words, threshold, id_column, text_column)
+    groups = JaccardJoin.of(docs, n_words, threshold, id_column, text_column).groups()
     unwanted = unused_name(docs, "unwanted")
     later = groups.where(F.col(id_column) != F.col("component_id")).select(F.col(id_column).alias(unwanted))
     later = as_written_table(later, "near-duplicates")

@@ -8,7 +8,8 @@ Every function takes a session and a folder of Parquet tables: ``documents`` (``
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlytics.llm import bpe, decontamination, jaccard_join, line_dedup, lm_scoring, sharding, top_k, url_filter
+from barlytics.llm import bpe, decontamination, line_dedup, lm_scoring, sharding, top_k, url_filter
+from barlytics.llm.jaccard_join import JaccardJoin
 from barlytics.llm.language_id import LanguageIdentifier
 from barlytics.llm.pii import PersonalDataFinder
 from barlytics.llm.pii_patterns import PATTERNS
@@ -121,7 +122,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group, where a link takes a Jaccard similarity of 0.85 on shingles of four words."""
-    return jaccard_join.near_duplicate_groups(_documents(spark, data_dir), n_words=4, threshold=0.85)
+    return JaccardJoin.of(_documents(spark, data_dir), n_words=4, threshold=0.85).groups()
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:

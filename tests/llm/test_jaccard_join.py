@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from barlytics.llm.components import connected_components
-from barlytics.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from barlytics.llm.jaccard_join import JaccardJoin, drop_near_duplicates
 from barlytics.llm.partenum import ShingleSets, Signatures
 from tests.llm.support import clashes_survive, documents, prose, random_words
 from tests.support import assert_rows
@@ -84,8 +84,18 @@ def test_groups_equal_those_of_all_pairs(spark, slice_bytes):
     ]
     ids = random.Random(3).sample(range(-1000, 1000), len(texts))
     rows = [*zip(ids, texts), (ids[0], texts[0]), (ids[1], "é"), (None, "same text again")]
-    groups = near_duplicate_groups(documents(spark, rows), 4, 0.85, block_bytes=20_000, slice_bytes=slice_bytes)
-    assert_rows(groups, groups_by_all_pairs(rows, 4, Fraction("0.85")))
+    join = JaccardJoin.of(documents(spark, rows), 4, 0.85, block_bytes=20_000, slice_bytes=slice_bytes)
+    assert_rows(join.groups(), groups_by_all_pairs(rows, 4, Fraction("0.85")))
+
+
+def test_pairs_and_copies_together_hold_every_link(spark):
+    texts = families(4, [20, 64, 150], 25)
+    sets = [shingles(text, 5) for text in texts * 2]
+    join = JaccardJoin.of(documents(spark, [*enumerate(texts * 2), *[(0, texts[0])] * 50]), slice_bytes=3000)
+    copies = {row: sets.index(own) for row, own in enumerate(sets) if sets.index(own) < row}
+    links = [(a, b) for a, b in similar_pairs(sets, Fraction("0.8")) if a not in copies and b not in copies]
+    assert_rows(join.copies, copies.items())
+    assert_rows(join.pairs(), [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in links])
 
 
 def test_the_least_id_of_each_group_stays(spark):
@@ -95,7 +105,7 @@ def test_the_least_id_of_each_group_stays(spark):
 
 
 def test_an_empty_table_has_no_groups(spark):
-    assert near_duplicate_groups(documents(spark, [])).collect() == []
+    assert JaccardJoin.of(documents(spark, [])).groups().collect() == []
 
 
 def test_a_long_chain_becomes_one_component(spark):

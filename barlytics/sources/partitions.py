@@ -25,7 +25,7 @@ def partition_folders(rows: DataFrame, *columns: str) -> list[str]:
 
 def replace_partitions(rows: DataFrame, path: str, columns: Sequence[str], folders: Collection[str]) -> None:
     """Make ``folders`` hold exactly ``rows``, which are read twice. One that loses all its rows keeps an empty file."""
-    existing = {folder for folder in folders if exists(rows.sparkSession, f"{path}/{folder}")}
     overwrite_partitions(rows, path, *columns)
-    for folder in existing and existing - set(partition_folders(rows, *columns)):
-        rows.drop(*columns).limit(0).write.parquet(f"{path}/{folder}", mode="overwrite")
+    for folder in set(folders) - set(partition_folders(rows, *columns)):
+        if exists(rows.sparkSession, f"{path}/{folder}"):
+            rows.drop(*columns).limit(0).write.parquet(f"{path}/{folder}", mode="overwrite")

@@ -129,7 +129,7 @@ def test_one_shard_is_sequential_training(wave_windows):
     settings = TrainingSettings(epochs=2, units=4)
     learner = settings.new_learner()
     for epoch in range(2):
-        for _, history, label in sorted(Shards.deal(wave_windows, 1, settings.seed, epoch).rows.collect()):
+        for _, history, label, _ in sorted(Shards.deal(wave_windows, 1, settings.seed, epoch).rows.collect()):
             learner.update(learner.network.gradient(np.array([history]), np.array([label]))[1])
     *_, trained = train_by_epoch(WindowSet.of(wave_windows), settings)
     assert trained.learner.network.weights == pytest.approx(learner.network.weights, abs=1e-4)

@@ -176,6 +176,11 @@ class Learner:
         """A learner of the same shape at another point of its training."""
         return Learner(state, self.units, self.window_length, updates)
 
+    def part_way_from(self, earlier: Self, share: float) -> Self:
+        """A copy whose weights have moved only ``share`` of the way from those of ``earlier``."""
+        weights = earlier.state[0] + share * (self.state[0] - earlier.state[0])
+        return self.with_state(np.vstack([weights, self.state[1:]]), self.updates)
+
     @property
     def network(self) -> Network:
         """A view of the weights, which follows later updates."""

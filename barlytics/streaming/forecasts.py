@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from barlytics.sources.networks import LEARNER_SCHEMA, learner_of, learner_table
 from barlytics.streaming.queries import start_batches
 from barlytics.workspace import materialize
 
+STEP_SHARES = (1, 1 / 2, 1 / 4, 1 / 8)
+
 FORECAST_SCHEMA = "isin string, n_days bigint, last_datetime timestamp_ntz, prediction double"
 VERSION_FIGURES = {
     "n_windows": "bigint",
@@ -96,11 +99,17 @@ def _version_before(spark: SparkSession, path: str, batch: int, base: Row) -> tu
 
 
 def _train_version(windows: WindowSet, previous: Trainee, network_id: int) -> DataFrame:
-    """Train ``previous`` on ``windows`` and return the result as a stored network with the ``VERSION_FIGURES``."""
+    """Train ``previous`` on ``windows`` and return the result as a stored network with the ``VERSION_FIGURES``.
+
+    One outlier near the end of an epoch can leave the weights far worse than they began, and a version goes straight
+    into use. So it takes that one of the ``STEP_SHARES`` of the change in weights which fits the windows best.
+    """
     trained = previous
     for epoch in range(previous.settings.epochs):
         (trained,) = windows.train_epoch([trained], epoch)
-    rmse_before, rmse_after = map(math.sqrt, windows.losses([previous, trained]))
+    steps = [trained._replace(learner=trained.learner.part_way_from(previous.learner, share)) for share in STEP_SHARES]
+    rmse_before, *errors = map(math.sqrt, windows.losses([previous, *steps]))
+    rmse_after, trained = min(zip(errors, steps), key=itemgetter(0))
     last_date, baseline = windows.rows.agg(F.max("datetime").cast("date"), scaled_rmse(prediction="previous")).first()
     figures = zip(VERSION_FIGURES.items(), (windows.size, str(last_date), baseline, rmse_before, rmse_after))
     version = learner_table(windows.rows.sparkSession, trained.learner, network_id)

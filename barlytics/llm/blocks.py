@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.llm.arrays import bounds_of, byte_strings, chunks, flat_bytes, run_starts
-from barlytics.llm.text import byte_lengths
+from barlytics.llm.text import bound_arrow_batches, byte_lengths
 
 BLOCK_BYTES = 4 << 20
+ROW_BYTES = 16
 
 REQUEST_SCHEMA = "block long, shard long, n_keys long, gaps binary, counts binary"
 REPLY_SCHEMA = "block long, shard long, totals binary, n_distinct long, n_counted long"
@@ -50,15 +51,25 @@ def decode_varints(strings: pa.Array) -> np.ndarray:
     return values
 
 
+def _in_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Regroup rows into runs of ``block_bytes`` at most. Every row weighs something, even one with an empty text."""
+    unfinished = []
+    for batch in batches:
+        rows = pa.concat_batches([*unfinished, batch])
+        blocks = [rows[run] for run in chunks(byte_lengths(rows["text"]) + ROW_BYTES, block_bytes)]
+        yield from blocks[:-1]
+        unfinished = blocks[-1:]
+    yield from unfinished
+
+
 def _packed(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    for batch in batches:
-        sizes = byte_lengths(batch["text"])
-        for rows in chunks(sizes, block_bytes):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
-                writer.write_batch(batch[rows])
-            yield pa.record_batch({"n_bytes": [int(sizes[rows].sum())], "rows": [sink.getvalue().to_pybytes()]})
+    for block in _in_blocks(batches, block_bytes):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, block.schema, options=options) as writer:
+            writer.write_batch(block)
+        n_bytes = int(byte_lengths(block["text"]).sum())
+        yield pa.record_batch({"n_bytes": [n_bytes], "rows": [sink.getvalue().to_pybytes()]})
 
 
 def _unpacked(rows: pa.Scalar) -> pa.RecordBatch:
@@ -112,6 +123,7 @@ class TextBlocks:
 
     @classmethod
     def pack(cls, rows: DataFrame, folder: str, block_bytes: int = BLOCK_BYTES) -> "TextBlocks":
+        bound_arrow_batches(rows.sparkSession)
         packed = rows.mapInArrow(lambda batches: _packed(batches, block_bytes), "n_bytes long, rows binary")
         packed = packed.withColumn("block", F.monotonically_increasing_id())
         packed.write.parquet(folder, compression="none")

@@ -6,12 +6,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.llm.arrays import bounds_of, byte_strings, chunks, flat_bytes, mix, owners, ranges
 
 CHUNK_BYTES = 2 << 20
+BATCH_BYTES = 4_000_000
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Two choices of the bytes that separate words.
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -51,6 +53,16 @@ def decoded(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace") for text in texts.to_pylist()]
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few megabytes at a time, unless the session has a limit of its own.
+
+    By default a batch is 10,000 documents, and a task holds several copies of it outside the Java heap. The setting is
+    read when a query runs, so it has to stay in the session. It changes no result.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def map_texts(kernel: Callable[[pa.Array], pa.Array], column: str, returns: str, limit: int = CHUNK_BYTES) -> Column:
     """One result for each whole text of a column. ``kernel`` gets the texts as bytes, about ``limit`` at a time."""
 
@@ -60,6 +72,7 @@ def map_texts(kernel: Callable[[pa.Array], pa.Array], column: str, returns: str,
             for rows in chunks(byte_lengths(texts), limit):
                 yield kernel(texts[rows])
 
+    bound_arrow_batches(SparkSession.active())
     return in_chunks(utf8(column))
 
 

@@ -21,10 +21,11 @@ from barlytics.llm.pii_examples import generated_passages
 from barlytics.llm.pii_features import TRIGGER, Tokens, passages
 from barlytics.llm.pii_patterns import Span, pattern_spans
 from barlytics.llm.semi_crf import Example, SemiCRF
-from barlytics.llm.text import decoded, map_texts
+from barlytics.llm.text import decoded, map_texts, utf8
 
 KINDS = ("email", "ip", "card", "phone", "person")
 
+SAMPLED_DOCUMENTS = 20_000
 CORPUS_PASSAGES = 300
 GENERATED_PASSAGES = 1500
 LONGEST_TRAINING_PASSAGE = 400
@@ -84,12 +85,14 @@ class PersonalDataFinder:
         generated: int = GENERATED_PASSAGES,
         text_column: str = "text",
     ) -> "PersonalDataFinder":
-        """Train on ``generated`` passages and on at most ``corpus_passages`` distinct short ones, drawn from all texts.
+        """Train on ``generated`` passages and on at most ``corpus_passages`` distinct short ones of the corpus.
 
-        The corpus teaches the model its own contexts and harmless numbers. An empty one leaves only the generated.
+        Those are drawn from about ``SAMPLED_DOCUMENTS`` documents, chosen by the hash of their text. They teach the
+        model the corpus's own contexts and harmless numbers. An empty corpus leaves only the generated passages.
         """
+        sampled = docs.where(F.pmod(F.xxhash64(utf8(text_column)), F.lit(docs.count() + 1)) < SAMPLED_DOCUMENTS)
         found = F.explode(map_texts(_training_passages, text_column, "array<string>")).alias("passage")
-        short = docs.select(found).where(F.length("passage") <= LONGEST_TRAINING_PASSAGE).distinct()
+        short = sampled.select(found).where(F.length("passage") <= LONGEST_TRAINING_PASSAGE).distinct()
         sample = short.orderBy(F.xxhash64("passage")).limit(corpus_passages).collect()
         return cls.from_passages([*((text, pattern_spans(text)) for (text,) in sample), *generated_passages(generated)])
 

@@ -3,9 +3,14 @@
 There are about as many distinct n-grams as words, so their counts can be neither broadcast nor cheaply joined to one
 row per word. Instead, documents are packed into blocks of bounded size. A block sends each of its distinct keys once,
 with its own count, to the shard that owns the key. The shard adds up and answers every block with the totals, in the
-order asked. However frequent a key is, it costs one entry per block, and no task sees more than a block or a shard.
+order asked.
+
+Every block asks for the commonest keys, so their shards would hear from the whole corpus. No task is therefore given
+more than about ``MAX_FAN_IN`` senders. Beyond that, the blocks are divided among *relays*: a relay adds up the requests
+of its blocks for a wide range of keys, asks the narrower shards on their behalf, and hands the totals back.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -21,6 +26,9 @@ from barlytics.llm.text import bound_arrow_batches, byte_lengths
 BLOCK_BYTES = 4 << 20
 ROW_BYTES = 16
 
+# A block sends as many messages as a shard receives. With more than this, they would hold only a handful of keys each.
+MAX_FAN_IN = 1 << 14
+
 REQUEST_SCHEMA = "block long, shard long, n_keys long, gaps binary, counts binary"
 REPLY_SCHEMA = "block long, shard long, totals binary, n_distinct long, n_counted long"
 
@@ -94,25 +102,56 @@ def _requests(block: int, keys: np.ndarray, counts: np.ndarray, keys_per_shard:
     )
 
 
-def _replies(requests: pa.Table) -> pa.Table:
+def _added_up(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys asked of one shard, counted from its first; their sums; and which of them each entry is."""
     n_keys = requests["n_keys"].to_numpy()
-    bounds = bounds_of(n_keys)
     keys = np.cumulative_sum(decode_varints(requests["gaps"].combine_chunks()), include_initial=True)
-    keys = keys[1:] - np.repeat(keys[bounds[:-1]], n_keys)
-    slot = np.unique(keys, return_inverse=True)[1]
-    totals = np.bincount(slot, decode_varints(requests["counts"].combine_chunks())).astype(np.int64)
+    keys, slot = np.unique(keys[1:] - np.repeat(keys[bounds_of(n_keys)[:-1]], n_keys), return_inverse=True)
+    return keys, np.bincount(slot, decode_varints(requests["counts"].combine_chunks())).astype(np.int64), slot
+
+
+def _replies(requests: pa.Table, totals: np.ndarray, n_distinct: int, n_counted: int) -> pa.Table:
+    """One reply to each request, from a total for each entry. Only the first reply carries the two sums."""
     is_first = np.arange(len(requests)) == 0
     return pa.table(
         {
             "block": requests["block"],
             "shard": requests["shard"],
-            "totals": encode_varints(totals[slot], bounds),
-            "n_distinct": is_first * np.count_nonzero(totals),
-            "n_counted": is_first * totals.sum(),
+            "totals": encode_varints(totals, bounds_of(requests["n_keys"].to_numpy())),
+            "n_distinct": is_first * n_distinct,
+            "n_counted": is_first * n_counted,
         }
     )
 
 
+def _answer(requests: pa.Table) -> pa.Table:
+    _, totals, slot = _added_up(requests)
+    return _replies(requests, totals[slot], np.count_nonzero(totals), totals.sum())
+
+
+def _hand_back(requests: pa.Table, answers: pa.Table) -> pa.Table:
+    totals = decode_varints(answers.sort_by("shard")["totals"].combine_chunks())
+    n_distinct, n_counted = (answers[name].to_numpy().sum() for name in ("n_distinct", "n_counted"))
+    return _replies(requests, totals[_added_up(requests)[2]], n_distinct, n_counted)
+
+
+def _answered(requests: DataFrame, keys_per_shard: int, fan_in: int, n_relays: int) -> DataFrame:
+    """The replies to ``requests``. Each level has ``fan_in`` times fewer relays and narrower shards than the last."""
+    if n_relays == 1:
+        return requests.groupBy("shard").applyInArrow(_answer, REPLY_SCHEMA)
+    narrower = keys_per_shard // fan_in
+
+    def pass_on(received: pa.Table) -> pa.Table:
+        keys, sums, _ = _added_up(received)
+        first_key = np.uint64(received["shard"][0].as_py() * keys_per_shard)
+        return pa.table(_requests(received["relay"][0].as_py(), first_key + keys, sums, narrower))
+
+    relays = requests.withColumn("relay", F.pmod(F.xxhash64("block"), F.lit(n_relays))).groupBy("relay", "shard")
+    answers = _answered(relays.applyInArrow(pass_on, REQUEST_SCHEMA), narrower, fan_in, n_relays // fan_in)
+    by_relay = answers.withColumn("wider", F.expr(f"shard div {fan_in}")).groupBy("block", "wider")
+    return relays.cogroup(by_relay).applyInArrow(_hand_back, REPLY_SCHEMA)
+
+
 @dataclass(frozen=True)
 class TextBlocks:
     """Rows with a binary ``text`` column, stored as compressed blocks so that every pass finds the same blocks."""
@@ -137,14 +176,18 @@ class TextBlocks:
         The result is meant for ``map_with_totals``. Summed over its rows, ``n_counted`` is the sum of all counts and
         ``n_distinct`` the number of keys whose total is above zero.
         """
-        keys_per_shard = (1 << key_bits) // max(2, self.n_blocks) + 1
+        n_senders = max(2, self.n_blocks)
+        n_levels = math.ceil(math.log(n_senders, MAX_FAN_IN))
+        fan_in = math.ceil(n_senders ** (1 / n_levels))
+        n_relays = fan_in ** (n_levels - 1)
+        keys_per_shard = ((1 << key_bits) // (fan_in * n_relays) + 1) * n_relays
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for block, rows in zip(batch["block"].to_pylist(), batch["rows"]):
                     yield _requests(block, *tally(_unpacked(rows)), keys_per_shard)
 
-        return self.table.mapInArrow(ask, REQUEST_SCHEMA).groupBy("shard").applyInArrow(_replies, REPLY_SCHEMA)
+        return _answered(self.table.mapInArrow(ask, REQUEST_SCHEMA), keys_per_shard, fan_in, n_relays)
 
     def map_with_totals(
         self, counted: Sequence[DataFrame], kernel: Callable[[pa.RecordBatch, list[np.ndarray]], pa.Table], schema: str

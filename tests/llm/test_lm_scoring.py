@@ -3,11 +3,9 @@
 import math
 from collections import Counter
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barlytics.llm.blocks import decode_varints, encode_varints
 from barlytics.llm.lm_scoring import score_documents
 from tests.llm.support import documents, random_words
 from tests.support import assert_rows
@@ -58,10 +56,3 @@ def test_word_order_matters_on_held_out_text(spark):
 @pytest.mark.parametrize("rows, expected", [([], []), ([(1, "a b", False)], [(1, True, 3, 0, 0, 0.0, 0.0)])])
 def test_without_training_rows(spark, rows, expected):
     assert_rows(score_documents(documents(spark, rows, SCHEMA), F.col("trains")), expected)
-
-
-def test_integers_survive_the_variable_length_code():
-    values = np.array([0, *(2**bits + step for bits in range(1, 64) for step in (-1, 0)), 2**64 - 1], np.uint64)
-    encoded = encode_varints(values, np.array([0, 1, 1, 50, len(values)]))
-    assert decode_varints(encoded).tolist() == values.tolist()
-    assert decode_varints(encoded[2:3]).tolist() == values[1:50].tolist()

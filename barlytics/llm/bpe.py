@@ -8,6 +8,7 @@ O(n log n). A task remembers the words that it has encoded, and advances the tre
 
 import base64
 import os
+import re
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -26,6 +27,19 @@ from barlytics.llm.text import decoded, map_texts, with_fields
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
+# The letters and numbers that Unicode added after version 16.0. The regex package knows them, while tiktoken does not.
+RECENT_CHARACTERS = (
+    r"\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1"
+    r"\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    r"\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    r"\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    r"\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    r"\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    r"\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4"
+    r"\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    r"\U0003d000-\U0003fc3f"
+)
+
 LEAVES_AT_ONCE = 1 << 17
 FEW_PIECES = 8
 IDS_AT_ONCE = 1 << 20
@@ -97,6 +111,18 @@ class PieceChains:
         self.trees.update(pieces, left, self.leaves(merged, self.ids[row + after], left))
 
 
+def _splitter(pattern: str, texts: list[str]) -> regex.Pattern:
+    """``pattern``, compiled. As in tiktoken, ``SPLIT_PATTERN`` takes ``RECENT_CHARACTERS`` for punctuation.
+
+    Excluding them slows every match down, so it is done only if one of them occurs in ``texts``.
+    """
+    if pattern != SPLIT_PATTERN or not re.search(f"[{RECENT_CHARACTERS}]", "".join(texts)):
+        return regex.compile(pattern)
+    for category in (r"\p{L}", r"\p{N}"):
+        pattern = pattern.replace(category, f"[{category}--[{RECENT_CHARACTERS}]]")
+    return regex.compile(pattern, regex.VERSION1)
+
+
 def _concatenated(ids: pa.Array, bounds: np.ndarray | pa.Array) -> pa.Array:
     """Join runs of neighbouring lists."""
     return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
@@ -181,7 +207,8 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
-        pieces = pa.array(map(regex.compile(self.pattern).findall, decoded(texts)), pa.list_(pa.binary()))
+        strings = decoded(texts)
+        pieces = pa.array(map(_splitter(self.pattern, strings).findall, strings), pa.list_(pa.binary()))
         return _concatenated(self.encode_pieces(pieces.values), pieces.offsets)
 
     def decode(self, ids: pa.Array) -> pa.Array:

@@ -1,10 +1,13 @@
 """Encoding against the tiktoken library, and decoding by round trip. All texts are made up."""
 
 import random
+import sys
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 
 from barlytics.llm import bpe
 from tests.llm.support import clashes_survive, documents, library_encoder, prose
@@ -34,6 +37,15 @@ def test_random_texts_encode_as_in_the_library(vocabulary, monkeypatch):
         assert encoder(pa.array(texts, pa.binary())).to_pylist() == list(map(expected, texts))
 
 
+def test_the_newest_letters_and_numbers_split_as_in_the_library(vocabulary):
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    newest = [character for character in known if unicodedata.category(character) == "Cn"]
+    # After a letter or number, 's is one token. After anything else, the apostrophe joins what precedes it.
+    texts = [f"a{character}'s 1" for character in newest + known[::100]] + TEXTS[:5]
+    encoded = bpe.Encoder(vocabulary)(pa.array(texts, pa.binary()))
+    assert encoded.to_pylist() == list(map(library_encoder(vocabulary), texts))
+
+
 def test_the_leftmost_pair_of_the_lowest_rank_merges_first():
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"aa": 256, b"ba": 257, b"x y": 258}
     encoder = bpe.Encoder(bpe.Vocabulary.from_ranks(ranks, pattern=".+"))

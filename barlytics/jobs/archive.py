@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from barlytics.operators.bars import key_by_datetime
 from barlytics.operators.lines import accepted_bars, rejected_lines, screen_lines, without_accepted_text
-from barlytics.sources.bar_store import BarStore
-from barlytics.sources.folders import complete_subfolders, make_folder, write_complete
+from barlytics.operators.ordering import Numbered, ordered_positions
+from barlytics.sources.bar_store import FILES_AT_ONCE, BarStore
+from barlytics.sources.folders import complete_subfolders, make_folder, temporary_folder, write_complete
 from barlytics.sources.partitions import overwrite_partitions
-from barlytics.workspace import cached, materialize
+from barlytics.workspace import shared_folder
 
 ARCHIVE_SCHEMA = """object_key string, isin string, mnemonic string, bar_time string, datetime timestamp_ntz,
     startprice double, endprice double, minprice double, maxprice double, tradedvolume bigint,
@@ -24,23 +25,36 @@ def _finished_loads(spark: SparkSession, archive: str) -> int:
     return len(complete_subfolders(spark, f"{archive}/files", "load=*"))
 
 
-def archive_new_files(spark: SparkSession, source: str, archive: str) -> int | None:
-    """Archive the files in date folders that no earlier load took; return the load's number, or ``None`` if idle."""
+def _screened_lines(store: BarStore, files: Numbered, folder: str, files_at_once: int) -> DataFrame:
+    """The lines of ``files``, parsed batch by batch into a table in ``folder``."""
+    for start in range(0, files.size, files_at_once):
+        lines = store.scan_files(files.rows.where(F.col("pos").between(start, start + files_at_once - 1)))
+        without_accepted_text(screen_lines(lines)).write.parquet(folder, mode="append")
+    return store.spark.read.parquet(folder)
+
+
+def archive_new_files(spark: SparkSession, source: str, archive: str, files_at_once: int = FILES_AT_ONCE) -> int | None:
+    """Archive the files in date folders that no earlier load took; return the load's number, or ``None`` if idle.
+
+    Tasks list the store, and a load takes all new files but opens only ``files_at_once`` at a time. The memory of the
+    submitting process therefore depends neither on the size of the store nor on the backlog.
+    """
     store, load = BarStore(spark, source), _finished_loads(spark, archive) + 1
     make_folder(spark, f"{archive}/bars")
     files = store.dated_files()
     if load > 1:
         loaded = spark.read.schema("object_key string, load int").parquet(f"{archive}/files")
         files = files.join(loaded.where(F.col("load") < load), "object_key", "left_anti")
-    files = materialize(files)
-    if (lines := store.scan_files(files)) is None:
+    new = ordered_positions(files, ["object_key"])
+    if not new.size:
         return None
 
-    with cached(without_accepted_text(screen_lines(lines))) as parsed:
+    with temporary_folder(spark, shared_folder(spark), "archive-lines") as folder:
+        parsed = _screened_lines(store, new, folder, files_at_once)
         bars = key_by_datetime(accepted_bars(parsed)).withColumn("load", F.lit(load))
         overwrite_partitions(bars, f"{archive}/bars", "bar_date", "load")
         rejected_lines(parsed).hint("rebalance").write.parquet(f"{archive}/quarantine/load={load}", mode="overwrite")
-    write_complete(files.hint("rebalance"), f"{archive}/files/load={load}")
+    write_complete(new.rows.drop("pos").hint("rebalance"), f"{archive}/files/load={load}")
     return load
 
 

@@ -28,10 +28,11 @@ from barlytics.parallelism import few_listing_tasks, scan_tasks
 from barlytics.schema import BAR_COLUMNS
 from barlytics.session import session_settings
 from barlytics.sources.folders import subfolders
-from barlytics.sources.object_store import COMPRESSED_SUFFIX, list_objects, object_key_of
+from barlytics.sources.object_store import COMPRESSED_SUFFIX, list_files, list_objects, object_key_of
 from barlytics.workspace import as_written_table
 
 LOOKBACK = dt.timedelta(days=1)
+FILES_AT_ONCE = 100_000
 DATE_FOLDER_GLOB = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 GLOB_CHARACTER = re.compile(r"[\[\]{}*?\\]")
 FILE_STATUS_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
@@ -42,6 +43,10 @@ def folder_date_of(object_key: Column) -> Column:
     return F.when(object_key.contains("/"), parse_date(F.substring_index(object_key, "/", 1)))
 
 
+def _in_date_folders(files: DataFrame) -> DataFrame:
+    return files.withColumn("folder_date", folder_date_of(F.col("object_key"))).where("folder_date IS NOT NULL")
+
+
 def _is_real_date(text: str) -> bool:
     try:
         dt.date.fromisoformat(text)
@@ -78,22 +83,25 @@ class BarStore:
     def scan_files(self, files: DataFrame) -> DataFrame | None:
         """The ``files``, which are rows of ``dated_files`` or ``arriving_files``; ``None`` if there are none.
 
-        They are opened by path, so no folder is listed and no other file is read.
+        They are opened by path, so no folder is listed and no other file is read. The paths pass through the
+        submitting process, so callers give a batch of bounded size, such as ``FILES_AT_ONCE``.
         """
         paths = [GLOB_CHARACTER.sub(r"\\\g<0>", path) for (path,) in files.select("path").collect()]
         with session_settings(self.spark, few_listing_tasks(self.spark)):
             return self._lines(paths) if paths else None
 
     def dated_files(self) -> DataFrame:
-        """``path``, ``object_key`` and ``folder_date`` of the non-empty files in date folders. No others are listed."""
-        paths = [f"{self.root}/{name}" for name in subfolders(self.spark, self.root, DATE_FOLDER_GLOB)]
-        return self._dated(self.spark.read.load(paths, "binaryFile", FILE_STATUS_SCHEMA, recursiveFileLookup=True))
+        """``path``, ``object_key`` and ``folder_date`` of the non-empty files in date folders, listed by tasks."""
+        files = list_files(self.spark, self.root, subfolders(self.spark, self.root, DATE_FOLDER_GLOB))
+        path = F.concat(F.lit(f"{self.root}/"), "path").alias("path")
+        return _in_date_folders(files.where("size_bytes > 0").select(path, "object_key"))
 
-    def arriving_files(self, max_files_per_batch: int = 100_000) -> DataFrame:
+    def arriving_files(self, max_files_per_batch: int = FILES_AT_ONCE) -> DataFrame:
         """``dated_files`` as a stream. No file is skipped for being old, so Spark remembers the name of each."""
         options = {"recursiveFileLookup": True, "maxFilesPerTrigger": max_files_per_batch, "maxFileAge": "36500d"}
         folders = f"{self.root}/{DATE_FOLDER_GLOB}"
-        return self._dated(self.spark.readStream.load(folders, "binaryFile", FILE_STATUS_SCHEMA, **options))
+        files = self.spark.readStream.load(folders, "binaryFile", FILE_STATUS_SCHEMA, **options)
+        return _in_date_folders(files.select("path", self._object_key()))
 
     def inventory(self, day: dt.date) -> DataFrame:
         """Every file with its size, and whether ``scan_day`` and ``scan_since`` select it for ``day``."""
@@ -108,13 +116,6 @@ class BarStore:
     def _object_key(self) -> Column:
         return object_key_of(self.spark, self.root, F.col("_metadata.file_path")).alias("object_key")
 
-    def _dated(self, statuses: DataFrame) -> DataFrame:
-        return (
-            statuses.select("path", self._object_key())
-            .withColumn("folder_date", folder_date_of(F.col("object_key")))
-            .where("folder_date IS NOT NULL")
-        )
-
     def _scan_folders(self, names: Sequence[str], scope: str) -> DataFrame:
         if not names or (lines := self._lines([f"{self.root}/{name}" for name in names])) is None:
             raise FileNotFoundError(f"{self.root} has no bar files {scope}")

@@ -7,7 +7,7 @@ mount table, S3 endpoint and S3 keys that Spark has been configured with.
 import os
 import posixpath
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
 from itertools import batched
 from urllib.parse import unquote, urlsplit
@@ -28,6 +28,9 @@ COMPRESSED_SUFFIX = "(?i:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 _ESCAPES = "25|2E|3A|5F"
 _NEEDS_ESCAPE = re.compile(f"(?<![^/])[_.]|[.](?={COMPRESSED_SUFFIX}|_COPYING_$)|:|%(?={_ESCAPES})")
 
+# Hadoop gives a file this ending while it is being uploaded.
+UNFINISHED_SUFFIX = "._COPYING_"
+
 LISTING_BATCH_ROWS = 10_000
 
 # Hadoop's setting after "fs.s3a." -> the option of Arrow's S3 file system that means the same.
@@ -92,19 +95,25 @@ def _entries(store: fs.SubTreeFileSystem, folder: str) -> Iterator[tuple[str, in
         yield from ((entry.base_name, entry.size if entry.is_file else None) for entry in entries)
 
 
+def _is_visible(name: str) -> bool:
+    return not name.startswith(HIDDEN_PREFIXES) and not name.endswith(UNFINISHED_SUFFIX)
+
+
 def list_folder(store: fs.SubTreeFileSystem, folder: str, batch_rows: int) -> Iterator[pa.RecordBatch]:
     """``path`` and ``size_bytes`` of the visible entries of one folder, in batches of ``batch_rows`` at most."""
-    visible = (entry for entry in _entries(store, folder) if not entry[0].startswith(HIDDEN_PREFIXES))
+    visible = (entry for entry in _entries(store, folder) if _is_visible(entry[0]))
     for entries in batched(visible, batch_rows):
         paths = [posixpath.join(folder, name) for name, _ in entries]
         yield pa.record_batch({"path": paths, "size_bytes": pa.array([size for _, size in entries], pa.int64())})
 
 
-def list_objects(spark: SparkSession, root: str, batch_rows: int = LISTING_BATCH_ROWS) -> DataFrame:
-    """``object_key`` and ``size_bytes`` of every file at any depth.
+def list_files(
+    spark: SparkSession, root: str, top_folders: Sequence[str], batch_rows: int = LISTING_BATCH_ROWS
+) -> DataFrame:
+    """``object_key``, ``size_bytes`` and the ``path`` below ``root`` of every file at any depth in ``top_folders``.
 
     The store is listed level by level, with the folders of each level dealt out among all tasks. Unlike Spark's file
-    sources this includes empty files. Like them, it leaves out markers and checksums.
+    sources this includes empty files. Like them, it leaves out markers, checksums and unfinished uploads.
     """
     open_store = _store_opener(spark, root)
 
@@ -114,13 +123,18 @@ def list_objects(spark: SparkSession, root: str, batch_rows: int = LISTING_BATCH
             for folder in batch["path"].to_pylist():
                 yield from list_folder(store, folder, batch_rows)
 
-    folders, levels = small_table(spark, [("",)], "path string"), []
+    folders, levels = small_table(spark, [(name,) for name in top_folders], "path string"), []
     while not levels or not folders.isEmpty():
         contents = spread(folders, "path").mapInArrow(list_contents, "path string, size_bytes bigint")
         levels.append(as_written_table(contents, "listing"))
         folders = levels[-1].where("size_bytes IS NULL")
     files = reduce(DataFrame.union, levels).where("size_bytes IS NOT NULL")
-    return files.select(_key_of_stored_path(F.col("path")).alias("object_key"), "size_bytes")
+    return files.select(_key_of_stored_path(F.col("path")).alias("object_key"), "size_bytes", "path")
+
+
+def list_objects(spark: SparkSession, root: str, batch_rows: int = LISTING_BATCH_ROWS) -> DataFrame:
+    """``object_key`` and ``size_bytes`` of every file in the store."""
+    return list_files(spark, root, [""], batch_rows).drop("path")
 
 
 def write_objects(files: DataFrame, root: str) -> None:

@@ -77,14 +77,14 @@ def test_a_late_bar_reads_and_rewrites_one_compacted_bucket(spark, tmp_path):
     for path in others:
         path.write_text("unreadable on purpose")
 
-    for load in range(1, 4):
+    for load in range(1, 20):
         table.apply(bars_frame(spark, [bar("X0")]), load)
     (state_file,) = tmp_path.glob(f"_state/rows/*/{own}/*.parquet")
-    assert_rows(spark.read.parquet(str(state_file)).where("isin = 'X0'").select("n_bars"), [(4,)])
+    assert_rows(spark.read.parquet(str(state_file)).where("isin = 'X0'").select("n_bars"), [(20,)])
     assert len(others) == 6 and all(path.read_text() == "unreadable on purpose" for path in others)
-    assert_rows(table.read_instruments(spark.sql("SELECT 'X0' AS isin")).select("daily_traded_volume"), [(400,)])
+    assert_rows(table.read_instruments(spark.sql("SELECT 'X0' AS isin")).select("daily_traded_volume"), [(2000,)])
     with pytest.raises(ValueError, match="has 4 buckets"):
-        ReportTable(spark, table.path, buckets=8).apply(bars_frame(spark, []), 9)
+        ReportTable(spark, table.path, buckets=8).apply(bars_frame(spark, []), 20)
 
 
 def test_the_latest_delivery_wins_in_either_order_of_loads(spark, tmp_path):
@@ -115,6 +115,26 @@ def test_the_archive_takes_each_file_once_despite_an_interrupted_load(spark, tmp
     assert_rows(spark.read.parquet(f"{target}/quarantine").select("line_no", "reason"), [(4, "bad_date")] * 3)
 
 
+def test_a_backlog_is_archived_whole_but_opened_in_bounded_batches(spark, tmp_path, monkeypatch):
+    body, target = f"{HEADER}\n{LINE}\n", str(tmp_path / "out")
+    source = write_files(tmp_path / "in", {"notes/a.csv": body})
+    assert archive.archive_new_files(spark, source, target) is None
+
+    keys = ["2022-12-30/a.csv", "2022-12-30/late/[b] 100%.csv", *(f"2022-12-31/{n}.csv" for n in range(3))]
+    skipped = {"2022-12-31/empty.csv": "", "2022-12-31/c.csv._COPYING_": body, "2022-13-01/a.csv": body}
+    write_files(source, dict.fromkeys(keys, body) | skipped)
+    scan_files, batch_sizes = archive.BarStore.scan_files, []
+
+    def counting_scan(store, files):
+        batch_sizes.append(files.count())
+        return scan_files(store, files)
+
+    monkeypatch.setattr(archive.BarStore, "scan_files", counting_scan)
+    assert archive.archive_new_files(spark, source, target, files_at_once=2) == 1
+    assert batch_sizes == [2, 2, 1]
+    assert_rows(archive.read_archive(spark, target).select("object_key"), [(key,) for key in keys])
+
+
 def test_the_backfill_resumes_without_redoing_finished_folders(spark, tmp_path):
     bars = [bar(time="07:00", folder="2022-12-28"), bar(folder="2022-12-29"), bar(folder="2022-12-30")]
     bars, target = bars_frame(spark, bars), str(tmp_path)

@@ -111,16 +111,16 @@ class PieceChains:
         self.trees.update(pieces, left, self.leaves(merged, self.ids[row + after], left))
 
 
-def _splitter(pattern: str, texts: list[str]) -> regex.Pattern:
-    """``pattern``, compiled. As in tiktoken, ``SPLIT_PATTERN`` takes ``RECENT_CHARACTERS`` for punctuation.
+def _splitter(pattern: str, texts: list[str]) -> Callable[[str], list[str]]:
+    """Splits by ``pattern``. As in tiktoken, ``SPLIT_PATTERN`` takes ``RECENT_CHARACTERS`` for punctuation.
 
     Excluding them slows every match down, so it is done only if one of them occurs in ``texts``.
     """
     if pattern != SPLIT_PATTERN or not re.search(f"[{RECENT_CHARACTERS}]", "".join(texts)):
-        return regex.compile(pattern)
+        return regex.compile(pattern).findall
     for category in (r"\p{L}", r"\p{N}"):
         pattern = pattern.replace(category, f"[{category}--[{RECENT_CHARACTERS}]]")
-    return regex.compile(pattern, regex.VERSION1)
+    return regex.compile(pattern, regex.VERSION1).findall
 
 
 def _concatenated(ids: pa.Array, bounds: np.ndarray | pa.Array) -> pa.Array:
@@ -208,7 +208,7 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
         strings = decoded(texts)
-        pieces = pa.array(map(_splitter(self.pattern, strings).findall, strings), pa.list_(pa.binary()))
+        pieces = pa.array(map(_splitter(self.pattern, strings), strings), pa.list_(pa.binary()))
         return _concatenated(self.encode_pieces(pieces.values), pieces.offsets)
 
     def decode(self, ids: pa.Array) -> pa.Array:

@@ -48,6 +48,7 @@ REMEMBERED_WORDS = 1 << 18
 NO_TOKEN = -1
 NO_PAIR = np.iinfo(np.int64).max
 POSITION_MASK = (1 << 32) - 1
+IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 type Indices = np.ndarray | int
 type Store = np.ndarray | memoryview
@@ -116,7 +117,7 @@ def _splitter(pattern: str, texts: list[str]) -> Callable[[str], list[str]]:
 
     Excluding them slows every match down, so it is done only if one of them occurs in ``texts``.
     """
-    if pattern != SPLIT_PATTERN or not re.search(f"[{RECENT_CHARACTERS}]", "".join(texts)):
+    if pattern != SPLIT_PATTERN or not re.search(f"[{RECENT_CHARACTERS}]", "".join(set("".join(texts)))):
         return regex.compile(pattern).findall
     for category in (r"\p{L}", r"\p{N}"):
         pattern = pattern.replace(category, f"[{category}--[{RECENT_CHARACTERS}]]")
@@ -224,8 +225,9 @@ class Vocabulary:
 class Encoder:
     """Encodes texts word by word, so that a word is split and merged once however often it recurs.
 
-    Under ``SPLIT_PATTERN`` a blank beside a printable ASCII character always starts a piece, and the text on either
-    side splits as it would alone. Nothing is assumed about any other pattern: there a whole text is one word.
+    Under ``SPLIT_PATTERN`` a piece always starts at a blank beside a printable ASCII character, and at any other ASCII
+    character that ends a run of ASCII letters. The text on either side splits as it would alone, so a word is the same
+    entry whatever punctuation follows it. Nothing is assumed about any other pattern: there a whole text is one word.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -238,6 +240,8 @@ class Encoder:
         if self.vocabulary.pattern == SPLIT_PATTERN:
             printable = (data > ord(" ")) & (data <= ord("~"))
             cuts[1:-2] = (data[1:-1] == ord(" ")) & (printable[:-2] | printable[2:])
+            letter = IS_ASCII_LETTER[data]
+            cuts[1:-1] |= letter[:-1] & ~letter[1:] & (data[1:] < 128)
         cuts[text_bounds] = True
         word_bounds, n_known = np.flatnonzero(cuts), len(self.words)
         words = pa.concat_arrays([self.words, byte_strings(data, word_bounds)]).dictionary_encode()

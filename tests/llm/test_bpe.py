@@ -1,5 +1,6 @@
 """Encoding against the tiktoken library, and decoding by round trip. All texts are made up."""
 
+import itertools
 import random
 import sys
 import unicodedata
@@ -37,6 +38,19 @@ def test_random_texts_encode_as_in_the_library(vocabulary, monkeypatch):
         assert encoder(pa.array(texts, pa.binary())).to_pylist() == list(map(expected, texts))
 
 
+def test_every_short_mix_of_letters_and_marks_encodes_as_in_the_library(vocabulary):
+    parts = ["a", "Z", "s", "ll", "'", " ", "\n", ".", "1", "é", "\u0301", "’"]
+    texts = list(map("".join, itertools.product(parts, repeat=4)))
+    encoded = bpe.Encoder(vocabulary)(pa.array(texts, pa.binary()))
+    assert encoded.to_pylist() == list(map(library_encoder(vocabulary), texts))
+
+
+def test_a_word_is_remembered_once_whatever_follows_it(vocabulary):
+    encoder = bpe.Encoder(vocabulary)
+    encoder(pa.array([b" word word, word. word\n word!"]))
+    assert [word for word in encoder.words.to_pylist() if b"word" in word] == [b" word"]
+
+
 def test_the_newest_letters_and_numbers_split_as_in_the_library(vocabulary):
     known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
     newest = [character for character in known if unicodedata.category(character) == "Cn"]

@@ -24,7 +24,7 @@ from barlytics.operators.ordering import ordered_positions
 from barlytics.workspace import as_written_table
 
 WINDOW_WORDS = 10
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 PART_BYTES = 8 << 20
 
 

@@ -13,12 +13,16 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
-from barlytics.llm.arrays import bounds_of, chain, mix, owners, ranges, run_starts
-from barlytics.llm.text import WHITE_SPACE, Words
+from barlytics.llm.arrays import bounds_of, chain, chunks, mix, owners, ranges, run_starts
+from barlytics.llm.text import WHITE_SPACE, Words, byte_lengths
 
 CELLS = 3
 SUBSETS = list(combinations(range(CELLS), CELLS - 1))
 
+# Working arrays are many times larger than their texts, so a task takes a few whole texts or sets at a time.
+BYTES_AT_ONCE = 1 << 18
+SHINGLES_AT_ONCE = 1 << 15
+
 # The largest set size of each band.
 BAND_LIMITS = np.ceil(1.5 ** np.arange(56)).astype(np.int64)
 
@@ -33,6 +37,11 @@ class ShingleSets:
     @classmethod
     def of(cls, texts: pa.Array, n_words: int) -> "ShingleSets":
         """A text of fewer than ``n_words`` words is one shingle, and a text without words has none."""
+        runs = list(chunks(byte_lengths(texts), BYTES_AT_ONCE)) or [slice(0, 0)]
+        return cls(*map(np.concatenate, zip(*(cls._shingled(texts[rows], n_words) for rows in runs))))
+
+    @staticmethod
+    def _shingled(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
         words = Words.of(texts, WHITE_SPACE)
         n_shingles = np.maximum(words.per_text - n_words + 1, np.sign(words.per_text))
         padded_bounds = bounds_of(np.maximum(words.per_text, n_words))
@@ -46,7 +55,7 @@ class ShingleSets:
             of_one_text.sort()
         text = owners(n_shingles)
         distinct = run_starts(text, shingles)
-        return cls(shingles[distinct], np.bincount(text[distinct], minlength=len(texts)))
+        return shingles[distinct], np.bincount(text[distinct], minlength=len(texts))
 
     def digests(self) -> pa.Array:
         """128 bits for each set, equal for equal sets."""
@@ -70,6 +79,14 @@ class Signatures:
 
     @classmethod
     def of(cls, sets: ShingleSets, threshold: Fraction) -> "Signatures":
+        bounds, parts = bounds_of(sets.sizes), []
+        for run in list(chunks(sets.sizes, SHINGLES_AT_ONCE)) or [slice(0, 0)]:
+            some = ShingleSets(sets.shingles[bounds[run.start] : bounds[run.stop]], sets.sizes[run])
+            parts.append(cls._signed(some, threshold, run.start))
+        return cls(*map(np.concatenate, zip(*parts)))
+
+    @staticmethod
+    def _signed(sets: ShingleSets, threshold: Fraction, first_set: int) -> tuple[np.ndarray, ...]:
         shared, whole = threshold.as_integer_ratio()
         lowest_band = np.searchsorted(BAND_LIMITS, -(-sets.sizes * shared // whole))
         n_bands = (np.searchsorted(BAND_LIMITS, sets.sizes) - lowest_band + 1) * np.sign(sets.sizes)
@@ -89,7 +106,7 @@ class Signatures:
         np.add.at(contents, cell + np.repeat(cell_bounds[:-1], size), shingles)
         names = ranges(band << 40, len(SUBSETS) * n_parts)
         values = chain(mix(names), contents.reshape(-1, CELLS)[:, SUBSETS].sum(axis=2).ravel())
-        return cls(values, len(SUBSETS) * n_parts, set_of_entry, can_lose)
+        return values, len(SUBSETS) * n_parts, first_set + set_of_entry, can_lose
 
     def rarest_shared(self, frequencies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The signatures under which the sets must be looked up, and the set of each, ascending.

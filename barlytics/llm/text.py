@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barlytics.llm.arrays import bounds_of, byte_strings, chunks, flat_bytes, mix, owners, ranges
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 BATCH_BYTES = 4_000_000
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from barlytics.llm import partenum
 from barlytics.llm.components import connected_components
 from barlytics.llm.jaccard_join import JaccardJoin, drop_near_duplicates
 from barlytics.llm.partenum import ShingleSets, Signatures
@@ -65,6 +66,14 @@ def test_every_similar_pair_shares_a_lookup_signature(n_words, threshold):
     assert pairs and all(lookups[a] & lookups[b] for a, b in pairs)
 
 
+def test_lookups_do_not_depend_on_how_many_texts_are_taken_at_once(monkeypatch):
+    texts = ["", *families(5, [3, 30, 150], 10), " "]
+    together = lookups_of(texts, 5, Fraction(4, 5))
+    monkeypatch.setattr(partenum, "BYTES_AT_ONCE", 400)
+    monkeypatch.setattr(partenum, "SHINGLES_AT_ONCE", 60)
+    assert any(together) and lookups_of(texts, 5, Fraction(4, 5)) == together
+
+
 def test_a_shared_passage_alone_leads_to_no_lookups():
     texts = [f"{prose(100, seed)} {prose(60, 'passage')}" for seed in range(200)]
     assert not any(lookups_of(texts, 5, Fraction(4, 5)))

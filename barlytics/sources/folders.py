@@ -86,12 +86,12 @@ def complete_subfolders(spark: SparkSession, parent: str, pattern: str) -> list[
     return subfolders_holding(spark, parent, pattern, COMPLETE_MARKER)
 
 
-def holds_only_spark_output(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is absent, or a folder with nothing but the part files and markers of an earlier write."""
+def holds_only_csv_output(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is absent, or a folder with nothing but the part files and markers of an earlier CSV write."""
     store, location = _locate(spark, path)
     if not store.exists(location):
         return True
-    own = store.globStatus(_locate(spark, f"{path}/{{part-*,{COMPLETE_MARKER},_temporary,.*.crc}}")[1])
+    own = store.globStatus(_locate(spark, f"{path}/{{part-*.csv,{COMPLETE_MARKER},_temporary,.*.crc}}")[1])
     return len(own or ()) == len(store.listStatus(location))
 
 

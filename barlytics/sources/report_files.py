@@ -11,7 +11,7 @@ from barlytics.operators.ordering import Numbered, ordered_positions
 from barlytics.operators.selection import between_timestamps, select_existing
 from barlytics.parallelism import scan_tasks
 from barlytics.schema import REPORT_COLUMNS, REPORT_KEY, REPORT_SCHEMA, require_columns
-from barlytics.sources.folders import exists, holds_only_spark_output
+from barlytics.sources.folders import exists, holds_only_csv_output
 from barlytics.sources.partitions import overwrite_partitions
 from barlytics.workspace import materialize
 
@@ -53,7 +53,7 @@ def read_report_range(
 
 def write_report_csv(report: DataFrame, path: str) -> None:
     """Write a report as CSV with a header in each file, replacing an earlier one but nothing else."""
-    if not holds_only_spark_output(report.sparkSession, path):
+    if not holds_only_csv_output(report.sparkSession, path):
         raise FileExistsError(f"{path} holds files that are not an earlier report")
     report.write.options(**CSV_OPTIONS).csv(path, mode="overwrite")
 

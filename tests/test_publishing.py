@@ -53,6 +53,15 @@ def test_a_csv_report_never_replaces_other_files(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_an_export_never_replaces_a_published_version(spark, tmp_path):
+    store, name = ReportStore(spark, str(tmp_path)), version_name(EVENING)
+    store.publish(daily_report(bars_frame(spark, [bar()])), name)
+    before = file_stamps(str(tmp_path))
+    with pytest.raises(FileExistsError):
+        report_files.export_report_csv(store.read(name), f"{tmp_path}/{name}")
+    assert before and file_stamps(str(tmp_path)) == before
+
+
 def test_a_range_read_opens_only_its_own_dates(spark, tmp_path):
     bars = [bar(time=time, date=f"2022-12-{date}") for date, time in [(29, "09:00"), (30, "09:00"), (31, "10:00")]]
     history = str(tmp_path / "history")

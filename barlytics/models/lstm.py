@@ -2,6 +2,9 @@
 
 The network is two LSTM layers (Hochreiter and Schmidhuber, 1997) followed by two linear layers. All its weights lie in
 one flat vector, so that they can be shipped, averaged and updated as a whole.
+
+On one window, calling NumPy costs more than the arithmetic. So weights and windows may have a leading axis of *copies*:
+independent networks that share each call, and that each get exactly the result they would get alone.
 """
 
 import math
@@ -17,7 +20,10 @@ UNITS, DENSE_UNITS = 50, 25
 LEARNING_RATE, BETA1, BETA2, EPSILON = 0.001, 0.9, 0.999, 1e-7
 
 # Windows per pass through the network; few enough for the intermediate arrays to stay in the processor's cache.
-CHUNK = 32
+CHUNK, PREDICTION_CHUNK = 32, 64
+
+# Weights per pass of an Adam step, for the same reason.
+WEIGHTS_CHUNK = 32_768
 
 
 def weight_shapes(units: int = UNITS) -> dict[str, tuple[int, ...]]:
@@ -47,11 +53,43 @@ class _Trace(NamedTuple):
     inputs: np.ndarray
     gates: np.ndarray
     cells: np.ndarray
+    squashed_cells: np.ndarray
     hidden: np.ndarray
 
 
 def _rows(sequence: np.ndarray) -> np.ndarray:
-    return sequence.reshape(-1, sequence.shape[-1])
+    """A sequence as one matrix per copy, with a row for each step and window."""
+    return sequence.swapaxes(0, -3).reshape(*sequence.shape[1:-2], -1, sequence.shape[-1])
+
+
+def _sequence(rows: np.ndarray, steps: int) -> np.ndarray:
+    """The inverse of ``_rows``."""
+    return rows.reshape(*rows.shape[:-2], steps, -1, rows.shape[-1]).swapaxes(0, -3)
+
+
+def _product(left: np.ndarray, right: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """``left @ right``, for which NumPy has no fast way if it is a column times a row."""
+    return (np.multiply if left.shape[-1] == 1 else np.matmul)(left, right, out=out)
+
+
+def _hidden_states(exponents: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    """An LSTM layer's outputs by step, unit and window, with nothing kept for a gradient.
+
+    In double precision a power costs half as much as tanh. So a gate is applied by dividing by 1 + exp(-z), and
+    tanh(z) is 2 / (1 + exp(-2z)) - 1. An overflow to infinity gives the right limit in both.
+    """
+    (steps, width, batch), units = inputs.shape, len(exponents) // 4
+    joined, c = np.empty((steps + 1, units + width + 1, batch)), 0
+    joined[0, :units], joined[:-1, units:-1], joined[:, -1] = 0, inputs, 1
+    for step in range(steps):
+        z = exponents @ joined[step] if step else exponents[:, units:] @ joined[0, units:]
+        with np.errstate(over="ignore"):
+            np.exp2(z, out=z)
+        z += 1
+        i, f, g, o = z.reshape(4, units, batch)
+        c = c / f + (2 / g - 1) / i
+        np.divide(np.tanh(c), o, out=joined[step + 1, :units])
+    return joined[1:, :units]
 
 
 @dataclass(frozen=True)
@@ -85,8 +123,8 @@ class Network:
         """Views of the weights in the ``weight_shapes``."""
         views, start = {}, 0
         for name, shape in weight_shapes(self.units).items():
-            views[name] = self.weights[start : start + math.prod(shape)].reshape(shape)
-            start += views[name].size
+            end = start + math.prod(shape)
+            views[name], start = self.weights[..., start:end].reshape(*self.weights.shape[:-1], *shape), end
         return views
 
     def __getstate__(self) -> dict:
@@ -95,69 +133,83 @@ class Network:
 
     def predict(self, histories: np.ndarray) -> np.ndarray:
         """The value that follows each row of ``histories``."""
-        outputs = np.empty(len(histories))
-        for chunk in batches_of(len(histories)):
-            outputs[chunk] = self._forward(histories[chunk])[-1]
+        outputs, first, second = np.empty(len(histories)), self._exponents("lstm1"), self._exponents("lstm2")
+        for chunk in batches_of(len(histories), PREDICTION_CHUNK):
+            hidden = _hidden_states(second, _hidden_states(first, self._latest(histories[chunk]).T[:, None]))
+            outputs[chunk] = self._linear("dense2", self._linear("dense1", hidden[-1].T))[:, 0]
         return outputs
 
     def gradient(self, histories: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The errors on these windows, and the gradient of their mean square."""
         first, second, dense, outputs = self._forward(histories)
         errors, slopes = outputs - labels, Network(np.empty_like(self.weights), self.units)
-        d_dense = self._linear_backward("dense2", dense, errors[:, None] * (2 / len(errors)), slopes)
+        d_dense = self._linear_backward("dense2", dense, errors[..., None] * (2 / errors.shape[-1]), slopes)
         d_second = np.zeros_like(second.inputs)
         d_second[-1] = self._linear_backward("dense1", second.hidden[-1], d_dense, slopes)
         self._lstm_backward("lstm1", first, self._lstm_backward("lstm2", second, d_second, slopes), slopes)
         return errors, slopes.weights
 
+    def _exponents(self, layer: str) -> np.ndarray:
+        """An LSTM layer as one matrix, scaled so that 2 to the power of its output is exp(-z), or exp(-2z) for tanh."""
+        joined = np.vstack([self.matrices[f"{layer}_{part}"] for part in ("recurrent", "kernel", "bias")])
+        return np.ascontiguousarray((joined * (np.repeat([-1, -1, -2, -1], self.units) / math.log(2))).T)
+
+    def _latest(self, histories: np.ndarray) -> np.ndarray:
+        length = self.window_length or histories.shape[-1]
+        if length > histories.shape[-1]:
+            raise ValueError(f"The network reads {length} values, but the windows have only {histories.shape[-1]}")
+        return histories[..., -length:]
+
     def _forward(self, histories: np.ndarray) -> tuple[_Trace, _Trace, np.ndarray, np.ndarray]:
-        length = self.window_length or histories.shape[1]
-        if length > histories.shape[1]:
-            raise ValueError(f"The network reads {length} values, but the windows have only {histories.shape[1]}")
-        first = self._lstm("lstm1", histories.T[-length:, :, None])
+        first = self._lstm("lstm1", self._latest(histories).mT.swapaxes(0, -2)[..., None])
         second = self._lstm("lstm2", first.hidden[1:])
         dense = self._linear("dense1", second.hidden[-1])
-        return first, second, dense, self._linear("dense2", dense)[:, 0]
+        return first, second, dense, self._linear("dense2", dense)[..., 0]
 
     def _linear(self, layer: str, inputs: np.ndarray) -> np.ndarray:
-        return inputs.dot(self.matrices[f"{layer}_kernel"]) + self.matrices[f"{layer}_bias"]
+        outputs = _product(inputs, self.matrices[f"{layer}_kernel"])
+        outputs += self.matrices[f"{layer}_bias"][..., None, :]
+        return outputs
 
     def _linear_backward(self, layer: str, inputs: np.ndarray, d_outputs: np.ndarray, slopes: Self) -> np.ndarray:
         """Fill in the layer's part of ``slopes`` and return the gradient of its inputs."""
-        inputs.T.dot(d_outputs, slopes.matrices[f"{layer}_kernel"])
-        d_outputs.sum(axis=0, out=slopes.matrices[f"{layer}_bias"])
-        return d_outputs.dot(self.matrices[f"{layer}_kernel"].T)
+        _product(inputs.mT, d_outputs, slopes.matrices[f"{layer}_kernel"])
+        d_outputs.sum(axis=-2, out=slopes.matrices[f"{layer}_bias"])
+        return _product(d_outputs, self.matrices[f"{layer}_kernel"].mT)
 
     def _lstm(self, layer: str, inputs: np.ndarray) -> _Trace:
-        (steps, batch, _), recurrent = inputs.shape, self.matrices[f"{layer}_recurrent"]
-        activations = self._linear(layer, _rows(inputs)).reshape(steps, batch, -1)
-        gates = activations.reshape(steps, batch, 4, -1).transpose(2, 0, 1, 3)
-        cells, hidden = np.zeros((2, steps + 1, batch, self.units), activations.dtype)
+        steps, recurrent = len(inputs), self.matrices[f"{layer}_recurrent"]
+        sums = _sequence(self._linear(layer, _rows(inputs)), steps)
+        activations = np.empty(sums.shape, sums.dtype)
+        gates = np.rollaxis(activations.reshape(*sums.shape[:-1], 4, -1), -2)
+        cells, squashed, hidden = np.zeros((3, steps + 1, *sums.shape[1:-1], self.units), sums.dtype)
 
         # sigmoid(z) = tanh(z / 2) / 2 + 1 / 2, so one tanh activates all four blocks and nothing can overflow.
-        gain = np.array([[0.5, 0.5, 1, 0.5]], activations.dtype).repeat(self.units, axis=1)
-        lift, c, h = 1 - gain, cells[0], hidden[0]
-        for z, i, f, g, o, next_c, next_h in zip(activations, *gates, cells[1:], hidden[1:]):
-            np.add(np.tanh((z + h.dot(recurrent)) * gain) * gain, lift, out=z)
+        gain = np.full(sums.shape[1:], 0.5, sums.dtype)
+        gain[..., 2 * self.units : 3 * self.units] = 1
+        lift, c, h = 1 - gain, cells[0], None
+        for x, z, i, f, g, o, next_c, tanh_c, next_h in zip(sums, activations, *gates, cells[1:], squashed, hidden[1:]):
+            np.add(np.tanh((x if h is None else x + h @ recurrent) * gain) * gain, lift, out=z)
             c = np.add(f * c, i * g, out=next_c)
-            h = np.multiply(o, np.tanh(c), out=next_h)
-        return _Trace(inputs, gates, cells, hidden)
+            h = np.multiply(o, np.tanh(c, out=tanh_c), out=next_h)
+        return _Trace(inputs, gates, cells, squashed[:-1], hidden)
 
     def _lstm_backward(self, layer: str, trace: _Trace, d_outputs: np.ndarray, slopes: Self) -> np.ndarray:
         """Like ``_linear_backward``, by back-propagation through time."""
-        (i, f, g, o), recurrent = np.ascontiguousarray(trace.gates), self.matrices[f"{layer}_recurrent"].T
+        (i, f, g, o), recurrent = np.ascontiguousarray(trace.gates), self.matrices[f"{layer}_recurrent"].mT
         earlier_c, h = trace.cells[:-1], trace.hidden[1:]
-        cell_shares = o - h * np.tanh(trace.cells[1:])
-        d_gates = np.concat((g * i * (1 - i), earlier_c * f * (1 - f), i * (1 - g * g), h * (1 - o)), axis=2)
+        cell_shares = o - h * trace.squashed_cells
+        d_gates = np.concat((g * i * (1 - i), earlier_c * f * (1 - f), i * (1 - g * g), h * (1 - o)), axis=-1)
 
-        d_h = d_c = 0
+        d_c, later = 0, None
         for d_z, d_output, cell_share, forget in zip(d_gates[::-1], d_outputs[::-1], cell_shares[::-1], f[::-1]):
-            d_h = d_h + d_output
+            d_h = d_output if later is None else later @ recurrent + d_output
             d_c = d_c + d_h * cell_share
-            d_z *= np.concat((d_c, d_c, d_c, d_h), axis=1)
-            d_h, d_c = d_z.dot(recurrent), d_c * forget
-        _rows(trace.hidden[:-1]).T.dot(_rows(d_gates), slopes.matrices[f"{layer}_recurrent"])
-        return self._linear_backward(layer, _rows(trace.inputs), _rows(d_gates), slopes).reshape(trace.inputs.shape)
+            d_z *= np.concat((d_c, d_c, d_c, d_h), axis=-1)
+            d_c, later = d_c * forget, d_z
+        d_sums = _rows(d_gates)
+        _product(_rows(trace.hidden[:-1]).mT, d_sums, slopes.matrices[f"{layer}_recurrent"])
+        return _sequence(self._linear_backward(layer, _rows(trace.inputs), d_sums, slopes), len(d_gates))
 
 
 class Learner:
@@ -189,7 +241,12 @@ class Learner:
     def update(self, gradient: np.ndarray) -> None:
         """Take one Adam step in place. It runs once per window, so ``gradient`` is used up as its working space."""
         self.updates += 1
-        weights, first_moment, second_moment = self.state
+        state, gradient = self.state.reshape((3, -1), copy=False), gradient.ravel()
+        for chunk in batches_of(len(gradient), WEIGHTS_CHUNK):
+            self._step(state[:, chunk], gradient[chunk])
+
+    def _step(self, state: np.ndarray, gradient: np.ndarray) -> None:
+        weights, first_moment, second_moment = state
         first_bias, second_bias = 1 - BETA1**self.updates, math.sqrt(1 - BETA2**self.updates)
         gradient *= 1 - BETA1
         first_moment *= BETA1

@@ -1,11 +1,14 @@
 """Sums over training windows that come out the same to the last bit on any cluster.
 
-Training magnifies the smallest rounding difference. So which windows share a task, their order in it, and the order in
-which the tasks' results are added all depend on the windows and a seed alone, never on partitioning or timing.
+Training magnifies the smallest rounding difference. So which windows share a shard, their order in it, and the order in
+which the shards' results are added all depend on the windows and a seed alone, never on partitioning or timing.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import groupby, starmap
+from operator import itemgetter
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -15,9 +18,14 @@ from pyspark.sql import functions as F
 
 VECTORS_PER_SUM = 8
 
+# The most shards that a task takes, which bounds its memory.
+SHARDS_PER_TASK = 2 * VECTORS_PER_SUM
+
 _PART_SCHEMA = "job int, part int, vector binary"
 
+type Shard = tuple[np.ndarray, np.ndarray]
 type Work = Callable[[np.ndarray, np.ndarray], np.ndarray]
+type JointWork = Callable[[Sequence[Shard]], Iterable[np.ndarray]]
 
 
 def history_matrix(histories: pa.ListArray) -> np.ndarray:
@@ -33,37 +41,55 @@ def _add_parts(parts: pa.Table) -> np.ndarray:
     return sum(np.frombuffer(vector.as_buffer()) for vector in parts.sort_by("part")["vector"])
 
 
+def shards_per_task(n_shards: int, cores: int) -> int:
+    """How many shards to give a task, so that all cores get equally many full tasks. No result depends on it."""
+    tasks_per_core = math.ceil(n_shards / (cores * SHARDS_PER_TASK))
+    return math.ceil(n_shards / (cores * tasks_per_core))
+
+
 class Shards(NamedTuple):
     """Windows in ``size`` shards of about equal length, in random order by ``draw``.
 
-    The rows are repeated for each ``job``, and every pair of a job and a shard is a partition of its own.
+    The rows are repeated for each ``job``. A partition holds ``per_task`` consecutive shards of one job.
     """
 
     rows: DataFrame
     size: int
+    per_task: int = 1
 
     @classmethod
-    def deal(cls, windows: DataFrame, size: int, *seed: int, n_jobs: int = 1) -> Self:
+    def deal(cls, windows: DataFrame, size: int, *seed: int, n_jobs: int = 1, per_task: int = 1) -> Self:
         """Deal the windows out by a hash of the whole row, which spreads even a long or constant series evenly."""
-        draw = F.xxhash64(*map(F.lit, seed), *windows.columns).alias("draw")
-        copies = windows.select(draw, "history", "label", F.expr(f"explode(sequence(0, {n_jobs - 1})) AS job"))
-        return cls(copies.repartitionById(n_jobs * size, F.expr(f"int(job * {size} + pmod(draw, {size}))")), size)
+        draw, tasks = F.xxhash64(*map(F.lit, seed), *windows.columns).alias("draw"), math.ceil(size / per_task)
+        copies = windows.select(draw, "history", "label").selectExpr("*", f"explode(sequence(0, {n_jobs - 1})) AS job")
+        task = F.expr(f"int(job * {tasks} + pmod(draw, {size}) div {per_task})")
+        return cls(copies.repartitionById(n_jobs * tasks, task), size, per_task)
 
     def totals(self, jobs: Sequence[Work]) -> list[np.ndarray]:
         """For each job that was dealt for, the sum of its vectors ``job(histories, labels)``, added up in a tree."""
-        size = self.size
+        return self.joint_totals([partial(starmap, job) for job in jobs])
+
+    def joint_totals(self, jobs: Sequence[JointWork]) -> list[np.ndarray]:
+        """``totals`` for jobs that take all shards of a task at once and give a vector for each.
+
+        A task that holds whole sums of the tree's first level adds them up itself.
+        """
+        size, added = self.size, 1 if self.per_task % VECTORS_PER_SUM else VECTORS_PER_SUM
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if batches := list(batches):
-                shard = pa.Table.from_batches(batches).sort_by("draw")
-                job = shard["job"][0].as_py()
-                vector = jobs[job](history_matrix(shard["history"].combine_chunks()), shard["label"].to_numpy())
-                yield from _as_part(job, shard["draw"][0].as_py() % size, vector).to_batches()
+                rows = pa.Table.from_batches(batches).sort_by("draw")
+                histories, labels = history_matrix(rows["history"].combine_chunks()), rows["label"].to_numpy()
+                job, shard = rows["job"][0].as_py(), rows["draw"].to_numpy() % size
+                numbers = np.unique(shard)
+                vectors = jobs[job]([(histories[shard == number], labels[shard == number]) for number in numbers])
+                for part, group in groupby(zip(numbers // added, vectors), itemgetter(0)):
+                    yield from _as_part(job, part, sum(vector.astype(np.float64) for _, vector in group)).to_batches()
 
         def add_group(group: pa.Table) -> pa.Table:
             return _as_part(group["job"][0].as_py(), group["part"][0].as_py() // VECTORS_PER_SUM, _add_parts(group))
 
-        parts, remaining = self.rows.mapInArrow(run, _PART_SCHEMA), size
+        parts, remaining = self.rows.mapInArrow(run, _PART_SCHEMA), math.ceil(size / added)
         while remaining > VECTORS_PER_SUM:
             parts = parts.groupBy("job", F.expr(f"part div {VECTORS_PER_SUM}")).applyInArrow(add_group, _PART_SCHEMA)
             remaining = math.ceil(remaining / VECTORS_PER_SUM)

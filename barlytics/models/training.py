@@ -2,7 +2,8 @@
 
 In each epoch the windows are dealt into shards. Every shard trains its own copy of the network on its windows, and the
 copies are then averaged by their number of windows (McMahan et al., 2017). With one shard this is ordinary
-sequential training. Only weights travel between tasks, and their size does not depend on the data.
+sequential training. Only weights travel between tasks, and their size does not depend on the data. Once there are
+more shards than cores, a task trains several copies in lockstep, which is faster and gives the same weights.
 """
 
 import math
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from barlytics.errors import NoTrainingRowsError
 from barlytics.models.lstm import UNITS, Learner, Network, batches_of
-from barlytics.models.shards import Shards
+from barlytics.models.shards import Shard, Shards, shards_per_task
 from barlytics.operators.splits import SEED
 
 SHARD_WINDOWS = 2000
@@ -55,16 +56,37 @@ class Trainee(NamedTuple):
 
     def local_epoch(self, histories: np.ndarray, labels: np.ndarray) -> Self:
         """A copy that has been trained once on each window, in the given order and in single precision."""
-        learner = self.learner.with_state(self.learner.state.astype(np.float32), self.learner.updates)
-        histories, labels = histories.astype(np.float32), labels.astype(np.float32)
-        network = learner.network
-        for batch in batches_of(len(labels), self.settings.batch_size):
-            learner.update(network.gradient(histories[batch], labels[batch])[1])
+        (learner,) = self.local_epochs([(histories, labels)])
         return self._replace(learner=learner)
 
+    def local_epochs(self, shards: Sequence[Shard]) -> list[Learner]:
+        """For each shard, the learner that ``local_epoch`` makes of it. The copies take their steps together."""
+        start, batch_size = self.learner, self.settings.batch_size
+        order = sorted(range(len(shards)), key=lambda index: len(shards[index][1]))
+        lengths = [len(shards[index][1]) for index in order]
+        windows = np.zeros((len(shards), lengths[-1], shards[0][0].shape[1] + 1), np.float32)
+        for rows, index, length in zip(windows, order, lengths):
+            rows[:length] = np.column_stack(shards[index])
+        states = np.repeat(start.state.astype(np.float32)[:, None], len(shards), axis=1)
 
-def _weighted_state(trainee: Trainee, histories: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    return trainee.local_epoch(histories, labels).learner.state.astype(np.float64).ravel() * len(labels)
+        def train(copies: slice, begin: int, end: int) -> None:
+            learner = start.with_state(states[:, copies], start.updates + begin // batch_size)
+            network, rows = learner.network, windows[copies, begin:end]
+            for batch in batches_of(end - begin, batch_size):
+                learner.update(network.gradient(rows[:, batch, :-1], rows[:, batch, -1])[1])
+
+        # From the shortest shard up, each copy drops out when its full batches end, and takes a last short one alone.
+        done, learners = 0, {}
+        for copy, (index, length) in enumerate(zip(order, lengths)):
+            train(slice(copy, None), done, full := length - length % batch_size)
+            train(slice(copy, copy + 1), done := full, length)
+            learners[index] = start.with_state(states[:, copy], start.updates + math.ceil(length / batch_size))
+        return [learners[index] for index in range(len(shards))]
+
+
+def _weighted_states(trainee: Trainee, shards: Sequence[Shard]) -> Iterator[np.ndarray]:
+    for learner, (_, labels) in zip(trainee.local_epochs(shards), shards):
+        yield learner.state.astype(np.float64).ravel() * len(labels)
 
 
 def _squared_error(network: Network, histories: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -91,13 +113,14 @@ class WindowSet:
 
     def shards(self, shard_windows: int = SHARD_WINDOWS, *seed: int, n_jobs: int = 1) -> Shards:
         """The windows in shards of about ``shard_windows`` at most."""
-        return Shards.deal(self.rows, math.ceil(self.size / shard_windows), *seed, n_jobs=n_jobs)
+        size, cores = math.ceil(self.size / shard_windows), self.rows.sparkSession.sparkContext.defaultParallelism
+        return Shards.deal(self.rows, size, *seed, n_jobs=n_jobs, per_task=shards_per_task(size * n_jobs, cores))
 
     def train_epoch(self, trainees: Sequence[Trainee], epoch: int) -> list[Trainee]:
         """The trainees after one more pass over every window, in an order that depends on ``epoch``."""
         shared = trainees[0].settings
         shards = self.shards(shared.shard_windows, shared.seed, epoch, n_jobs=len(trainees))
-        totals, trained = shards.totals([partial(_weighted_state, trainee) for trainee in trainees]), []
+        totals, trained = shards.joint_totals([partial(_weighted_states, trainee) for trainee in trainees]), []
         for total, (learner, settings) in zip(totals, trainees):
             updates = learner.updates + math.ceil(self.size / shards.size / settings.batch_size)
             trained.append(Trainee(learner.with_state(total.reshape(3, -1) / self.size, updates), settings))

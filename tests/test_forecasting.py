@@ -12,8 +12,8 @@ from barlytics.functions.metrics import scaled_rmse
 from barlytics.jobs import fine_tuning
 from barlytics.models import forecasts
 from barlytics.models.lstm import Learner, Network
-from barlytics.models.shards import VECTORS_PER_SUM, Shards
-from barlytics.models.training import TrainingSettings, WindowSet, full_gradient, train_by_epoch
+from barlytics.models.shards import SHARDS_PER_TASK, VECTORS_PER_SUM, Shards, shards_per_task
+from barlytics.models.training import Trainee, TrainingSettings, WindowSet, full_gradient, train_by_epoch
 from barlytics.models.tuning import tune_lstm
 from barlytics.operators.ordering import ordered_positions
 from barlytics.operators.windows import instrument_windows
@@ -74,6 +74,23 @@ def wave_windows(spark):
     return materialize(instrument_windows(price_report(spark, A=WAVE)))
 
 
+@pytest.fixture
+def dealt(monkeypatch):
+    """The ``Shards`` of every pass over windows that the test makes."""
+    deal, passes = Shards.deal, []
+
+    def recording_deal(*args, **kwargs):
+        passes.append(deal(*args, **kwargs))
+        return passes[-1]
+
+    monkeypatch.setattr(Shards, "deal", recording_deal)
+    return passes
+
+
+def shards_and_tasks(passes):
+    return [(shards.size, shards.rows.rdd.getNumPartitions()) for shards in passes]
+
+
 def test_a_new_network_has_the_usual_size_and_initial_weights():
     network = Network.random(seed=1)
     matrices = network.matrices
@@ -145,6 +162,39 @@ def test_training_gives_the_same_bits_however_the_windows_are_partitioned(spark,
         assert weights(wave_windows.repartition(5), 1) == first != weights(wave_windows, 2)
 
 
+@pytest.mark.parametrize("batch_size", [1, 8])
+def test_copies_in_lockstep_get_the_same_bits_as_alone(batch_size):
+    generator, settings = np.random.default_rng(7), TrainingSettings(batch_size=batch_size, window_length=5)
+    shards = [(generator.random((size, 7)), generator.random(size)) for size in (17, 3, 24, 17, 8)]
+    trainee = Trainee(settings.new_learner(), settings).local_epoch(*shards[0])
+    for together, (histories, labels) in zip(trainee.local_epochs(shards), shards, strict=True):
+        alone = trainee.learner.with_state(trainee.learner.state.copy(), trainee.learner.updates)
+        for start in range(0, len(labels), batch_size):
+            batch = [values[start : start + batch_size].astype(np.float32) for values in (histories, labels)]
+            alone.update(alone.network.gradient(*batch)[1])
+        assert together.updates == alone.updates and np.array_equal(together.state, alone.state)
+
+
+def test_sums_have_the_same_bits_however_many_shards_share_a_task(wave_windows):
+    def total(per_task):
+        shards = Shards.deal(wave_windows, 75, per_task=per_task)
+        return list(shards.totals([lambda histories, labels: np.append(labels @ histories, len(labels))])[0])
+
+    alone = total(1)
+    assert total(3) == total(SHARDS_PER_TASK) == alone and alone[-1] == wave_windows.count()
+
+
+def test_shards_share_tasks_evenly_and_within_a_bound():
+    assert [shards_per_task(n_shards, 12) for n_shards in (1, 12, 13, 192, 193, 10**7)] == [1, 1, 2, 16, 9, 16]
+
+
+@pytest.mark.filterwarnings("error")
+def test_predictions_equal_the_outputs_in_training_even_with_saturated_gates():
+    network = Network.random(8)
+    histories = np.random.default_rng(9).normal(size=(150, 7)) * np.logspace(-3, 9, 150)[:, None]
+    assert network.predict(histories) == pytest.approx(network.gradient(histories, np.zeros(150))[0], abs=1e-13)
+
+
 def test_fine_tuning_gives_the_same_result_after_a_stop(spark, wave_windows, tmp_path):
     windows, networks = WindowSet.of(wave_windows), network_table(spark, Network.random(6, units=4), 7)
     straight = rows_of(fine_tuning.fine_tune(windows, networks, f"{tmp_path}/straight", 4))

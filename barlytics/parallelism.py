@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 200_000
 
+# Spark counts every file as 4 MB more than its size, which gives a task only a few dozen small ones.
+MANY_FILES_PER_TASK = {"spark.sql.files.openCostInBytes": "128k"}
+
 
 def broadcast_if_small(frame: DataFrame, n_rows: int) -> DataFrame:
     """Mark a narrow table of ``n_rows`` for broadcast if it is within the limit. Otherwise it is joined by shuffle."""

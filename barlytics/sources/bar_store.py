@@ -33,6 +33,7 @@ from barlytics.workspace import as_written_table
 
 LOOKBACK = dt.timedelta(days=1)
 FILES_AT_ONCE = 100_000
+FILES_PER_BATCH = 20_000
 DATE_FOLDER_GLOB = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 GLOB_CHARACTER = re.compile(r"[\[\]{}*?\\]")
 FILE_STATUS_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
@@ -90,18 +91,29 @@ class BarStore:
         with session_settings(self.spark, few_listing_tasks(self.spark)):
             return self._lines(paths) if paths else None
 
+    def scan_arrived(self, files: DataFrame) -> DataFrame:
+        """A batch of ``arriving_files``, which is read twice. Only those that came without a body are opened."""
+        lines, large = split_lines(files.where("body IS NOT NULL")), self.scan_files(files.where("body IS NULL"))
+        return lines if large is None else lines.unionByName(large)
+
     def dated_files(self) -> DataFrame:
         """``path``, ``object_key`` and ``folder_date`` of the non-empty files in date folders, listed by tasks."""
         files = list_files(self.spark, self.root, subfolders(self.spark, self.root, DATE_FOLDER_GLOB))
         path = F.concat(F.lit(f"{self.root}/"), "path").alias("path")
         return _in_date_folders(files.where("size_bytes > 0").select(path, "object_key"))
 
-    def arriving_files(self, max_files_per_batch: int = FILES_AT_ONCE) -> DataFrame:
-        """``dated_files`` as a stream. No file is skipped for being old, so Spark remembers the name of each."""
+    def arriving_files(self, max_files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """``dated_files`` as a stream, with the ``body`` of each file that is neither large nor compressed.
+
+        No file is skipped for being old, so Spark remembers the name of each. It also looks up the files of every
+        batch, and those of the last one again after a restart; ``max_files_per_batch`` bounds each such lookup.
+        """
         options = {"recursiveFileLookup": True, "maxFilesPerTrigger": max_files_per_batch, "maxFileAge": "36500d"}
         folders = f"{self.root}/{DATE_FOLDER_GLOB}"
         files = self.spark.readStream.load(folders, "binaryFile", FILE_STATUS_SCHEMA, **options)
-        return _in_date_folders(files.select("path", self._object_key()))
+        whole = files.where(~self._is_large()).select("path", self._object_key(), F.expr("string(content) AS body"))
+        named = files.where(self._is_large()).select("path", self._object_key())
+        return _in_date_folders(whole.unionByName(named, allowMissingColumns=True))
 
     def inventory(self, day: dt.date) -> DataFrame:
         """Every file with its size, and whether ``scan_day`` and ``scan_since`` select it for ``day``."""
@@ -116,6 +128,10 @@ class BarStore:
     def _object_key(self) -> Column:
         return object_key_of(self.spark, self.root, F.col("_metadata.file_path")).alias("object_key")
 
+    def _is_large(self) -> Column:
+        compressed = F.col("_metadata.file_name").rlike(f"[.]{COMPRESSED_SUFFIX}")
+        return compressed | (F.col("_metadata.file_size") > self.large_file_bytes)
+
     def _scan_folders(self, names: Sequence[str], scope: str) -> DataFrame:
         if not names or (lines := self._lines([f"{self.root}/{name}" for name in names])) is None:
             raise FileNotFoundError(f"{self.root} has no bar files {scope}")
@@ -128,8 +144,7 @@ class BarStore:
         An ordinary file is read whole, which gives its lines their header and numbers without any shuffle. A large
         file, or a compressed one that might be large, is read line by line.
         """
-        compressed = F.col("_metadata.file_name").rlike(f"[.]{COMPRESSED_SUFFIX}")
-        large = compressed | (F.col("_metadata.file_size") > self.large_file_bytes)
+        large = self._is_large()
         files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
         lines = split_lines(files.where(~large).select(self._object_key(), F.expr("string(content) AS body")))
         if not scan_tasks(files.where(large)):

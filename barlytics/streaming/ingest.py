@@ -8,7 +8,7 @@ from barlytics.operators.lines import accepted_bars, parse_lines, rejected_lines
 from barlytics.sources.bar_store import BarStore, folder_date_of
 from barlytics.sources.folders import make_folder
 from barlytics.streaming.queries import start_batches
-from barlytics.workspace import cached, materialize
+from barlytics.workspace import cached
 
 INGESTED_SCHEMA = """object_key string, folder_date date, isin string, mnemonic string, bar_date string,
     bar_time string, startprice double, endprice double, minprice double, maxprice double, tradedvolume bigint"""
@@ -17,14 +17,12 @@ INGESTED_SCHEMA = """object_key string, folder_date date, isin string, mnemonic
 def ingest_bar_files(store: BarStore, target: str, interval: str | None = None) -> StreamingQuery:
     """Append each new file's bars to ``<target>/bars`` and its rejected lines to ``<target>/rejected_lines``.
 
-    The stream carries only file names, so every file is read by its own header and a large one by many tasks. A batch
-    writes to folders of its own, which a repeat of the batch replaces.
+    The stream carries whole files, so each is read by its own header. Of a large one it carries only the name, so that
+    many tasks can read it. A batch writes to folders of its own, which a repeat of the batch replaces.
     """
 
     def ingest(files: DataFrame, batch: int) -> None:
-        if (lines := store.scan_files(materialize(files))) is None:
-            return
-        with cached(without_accepted_text(parse_lines(lines))) as parsed:
+        with cached(files), cached(without_accepted_text(parse_lines(store.scan_arrived(files)))) as parsed:
             bars = accepted_bars(parsed).withColumn("folder_date", folder_date_of(F.col("object_key")))
             bars.write.parquet(f"{target}/bars/batch={batch}", mode="overwrite")
             rejected = rejected_lines(parsed).hint("rebalance")

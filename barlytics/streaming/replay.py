@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barlytics.operators.selection import split_at
-from barlytics.parallelism import few_listing_tasks
+from barlytics.parallelism import MANY_FILES_PER_TASK, few_listing_tasks
 from barlytics.session import session_settings
 from barlytics.sources.bar_store import BarStore
 from barlytics.sources.folders import temporary_folder
@@ -40,7 +40,7 @@ def replay_files(
 ) -> None:
     """``replay_table`` for a table of files, which land in a fresh source store in order of ``last_modified``."""
     spark = files.sparkSession
-    fewer_tasks = few_listing_tasks(spark)
+    fewer_tasks = few_listing_tasks(spark) | MANY_FILES_PER_TASK
     with temporary_folder(spark, shared_folder(spark), "bar-store") as root, session_settings(spark, fewer_tasks):
         for delivery in _deliveries(files, "last_modified", deliveries):
             write_objects(delivery, root)

@@ -1,5 +1,6 @@
 """Streaming jobs on made-up bars, cut off between writing a batch and recording it."""
 
+import gzip
 import os
 
 import pytest
@@ -11,6 +12,7 @@ from barlytics.plans import forecasting, regression, streams
 from barlytics.schema import REPORT_COLUMNS
 from barlytics.sources.bar_store import BarStore
 from barlytics.sources.networks import network_table, newest_network
+from barlytics.sources.object_store import write_objects
 from barlytics.streaming import forecasts, ingest
 from barlytics.streaming.scoring import read_scores, score_scenarios
 from barlytics.streaming.tables import maintain_table
@@ -58,6 +60,26 @@ def test_files_are_ingested_once_whatever_their_age_and_layout(spark, tmp_path):
     assert_rows(spark.read.parquet(f"{target}/rejected_lines").select("line_no", "reason"), [(3, "bad_number")])
 
 
+def test_only_large_and_compressed_files_are_looked_up_again(spark, tmp_path, monkeypatch):
+    body, source, target = f"{HEADER}\n{LINE}\n", tmp_path / "in", str(tmp_path / "out")
+    small = [f"2022-12-31/{name}" for name in ("a b+c", "100%", "_x", "09:00", "[x]*?{y}", "late/é桜")]
+    files = dict.fromkeys(small, body) | {"2022-12-31/large": body + "\n" * 200, "2022-12-31/empty": ""}
+    write_objects(spark.createDataFrame(files.items(), "object_key string, body string"), str(source))
+    (source / "2022-12-31/a.gz").write_bytes(gzip.compress(body.encode()))
+    scan_files, looked_up = BarStore.scan_files, []
+
+    def recording_scan(store, named):
+        looked_up.extend(row.object_key for row in named.collect())
+        return scan_files(store, named)
+
+    monkeypatch.setattr(BarStore, "scan_files", recording_scan)
+    query = ingest.ingest_bar_files(BarStore(spark, str(source), large_file_bytes=200), target)
+    query.awaitTermination()
+    assert sorted(looked_up) == ["2022-12-31/a.gz", "2022-12-31/large"] and len(query.lastProgress.sources) == 1
+    ingested = ingest.read_ingested_bars(spark, target).select("object_key", "tradedvolume")
+    assert_rows(ingested, [(key, 100) for key in small + looked_up])
+
+
 def test_a_restart_scores_with_the_stored_model(spark, tmp_path):
     landing, target = f"{tmp_path}/landing", f"{tmp_path}/out"
     for scenario_id, price in enumerate((11.0, 99.0)):

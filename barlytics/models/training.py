@@ -89,8 +89,8 @@ def _weighted_states(trainee: Trainee, shards: Sequence[Shard]) -> Iterator[np.n
         yield learner.state.astype(np.float64).ravel() * len(labels)
 
 
-def _squared_error(network: Network, histories: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    return np.square(network.predict(histories) - labels).sum(keepdims=True)
+def _squared_errors(networks: Sequence[Network], histories: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    return np.array([np.square(network.predict(histories) - labels).sum() for network in networks])
 
 
 @dataclass(frozen=True)
@@ -127,9 +127,9 @@ class WindowSet:
         return trained
 
     def losses(self, trainees: Sequence[Trainee]) -> list[float]:
-        """Each trainee's mean squared error over all windows."""
-        jobs = [partial(_squared_error, learner.network) for learner, _ in trainees]
-        return [total.item() / self.size for total in self.shards(n_jobs=len(jobs)).totals(jobs)]
+        """Each trainee's mean squared error over all windows, which are shuffled once for all trainees."""
+        (totals,) = self.shards().totals([partial(_squared_errors, [learner.network for learner, _ in trainees])])
+        return (totals / self.size).tolist()
 
 
 def train_by_epoch(windows: WindowSet, settings: TrainingSettings = TrainingSettings()) -> Iterator[Trainee]:

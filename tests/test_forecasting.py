@@ -195,6 +195,14 @@ def test_predictions_equal_the_outputs_in_training_even_with_saturated_gates():
     assert network.predict(histories) == pytest.approx(network.gradient(histories, np.zeros(150))[0], abs=1e-13)
 
 
+def test_several_networks_are_scored_on_one_copy_of_the_windows(wave_windows, dealt):
+    candidates, rows = [TrainingSettings(units=4, seed=seed) for seed in range(5)], wave_windows.toPandas()
+    trainees = [Trainee(settings.new_learner(), settings) for settings in candidates]
+    errors = [plain_outputs(learner.network.matrices, np.stack(rows.history)) - rows.label for learner, _ in trainees]
+    assert WindowSet.of(wave_windows).losses(trainees) == pytest.approx(np.mean(np.square(errors), axis=1), rel=1e-12)
+    assert [shards.rows.count() for shards in dealt] == [len(rows)]
+
+
 def test_fine_tuning_gives_the_same_result_after_a_stop(spark, wave_windows, tmp_path):
     windows, networks = WindowSet.of(wave_windows), network_table(spark, Network.random(6, units=4), 7)
     straight = rows_of(fine_tuning.fine_tune(windows, networks, f"{tmp_path}/straight", 4))

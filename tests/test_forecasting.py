@@ -13,7 +13,7 @@ from barlytics.jobs import fine_tuning
 from barlytics.models import forecasts
 from barlytics.models.lstm import Learner, Network
 from barlytics.models.shards import SHARDS_PER_TASK, VECTORS_PER_SUM, Shards, shards_per_task
-from barlytics.models.training import Trainee, TrainingSettings, WindowSet, full_gradient, train_by_epoch
+from barlytics.models.training import Trainee, TrainingSettings, WindowSet, fit_lstm, full_gradient, train_by_epoch
 from barlytics.models.tuning import tune_lstm
 from barlytics.operators.ordering import ordered_positions
 from barlytics.operators.windows import instrument_windows
@@ -203,6 +203,14 @@ def test_several_networks_are_scored_on_one_copy_of_the_windows(wave_windows, de
     assert [shards.rows.count() for shards in dealt] == [len(rows)]
 
 
+def test_fitting_in_shared_tasks_gives_the_weights_of_a_task_per_shard(wave_windows, dealt, monkeypatch):
+    settings = TrainingSettings(epochs=2, units=4, shard_windows=13)
+    shared = fit_lstm(wave_windows, settings)
+    monkeypatch.setattr("barlytics.models.shards.SHARDS_PER_TASK", 1)
+    assert list(fit_lstm(wave_windows, settings).weights) == list(shared.weights)
+    assert shards_and_tasks(dealt) == [(15, 4), (15, 4), (15, 15), (15, 15)]
+
+
 def test_fine_tuning_gives_the_same_result_after_a_stop(spark, wave_windows, tmp_path):
     windows, networks = WindowSet.of(wave_windows), network_table(spark, Network.random(6, units=4), 7)
     straight = rows_of(fine_tuning.fine_tune(windows, networks, f"{tmp_path}/straight", 4))

@@ -9,7 +9,7 @@ from pyspark import TaskContext
 
 from barlytics.errors import NoTrainingRowsError
 from barlytics.functions.metrics import scaled_rmse
-from barlytics.jobs import fine_tuning
+from barlytics.jobs import fine_tuning, modelling
 from barlytics.models import forecasts
 from barlytics.models.lstm import Learner, Network
 from barlytics.models.shards import SHARDS_PER_TASK, VECTORS_PER_SUM, Shards, shards_per_task
@@ -232,6 +232,14 @@ def test_eight_rows_are_too_few_to_train(spark):
     assert forecasts.forecast_with_shared_network(report).select("prediction", "scaled_rmse").count() == 0
 
 
+def test_a_long_export_is_trained_on_in_few_tasks_and_in_full(spark, tmp_path, dealt):
+    lines = [f"{pos},{price}\n" for pos, price in enumerate(WAVE)]
+    export = write_files(tmp_path, {f"part-{n}.csv": "".join(["pos,endprice_eur\n", *lines[n::2]]) for n in range(2)})
+    tested = modelling.forecast_export(spark, export, TrainingSettings(epochs=1, units=4, shard_windows=5))
+    assert shards_and_tasks(dealt) == [(31, 4)] and dealt[0].rows.count() == 160 - 7
+    assert_rows(tested.select("pos", "actual"), list(enumerate(WAVE))[160:])
+
+
 def test_an_instruments_network_does_not_depend_on_the_others(spark):
     alone = forecasts.forecast_per_instrument(price_report(spark, B=WAVE[:20]))
     together = forecasts.forecast_per_instrument(price_report(spark, A=[5] * 9, B=WAVE[:20], short=range(8)))

@@ -1,5 +1,7 @@
 """Checks that explain a report: what was wrong with its bars, which days it left out, and what late bars changed."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,12 @@ from barlytics.operators.report import MORNING
 from barlytics.operators.rollup import DAY_KEY, SUMMARY_MERGE, summarize_bars
 from barlytics.schema import BAR_COLUMNS, PRICE_COLUMNS
 
+# About the most distinct bars that a task holds while it looks for repeats.
+BARS_PER_TASK = 500_000
+
+# Sampled bars per task, from which to tell the bars whose copies alone would overload one.
+SAMPLE_PER_TASK = 100
+
 # Name of a count in the quality profile -> the bars that it counts.
 BAR_DEFECTS = {
     "n_unusable": "NOT usable",
@@ -19,17 +27,36 @@ BAR_DEFECTS = {
 }
 
 
-def bar_quality_profile(bars: DataFrame) -> DataFrame:
+def _count_copies(bars: DataFrame, bars_per_task: int) -> DataFrame:
+    """The distinct rows of ``bars``, each with its exact number of ``copies``.
+
+    Nearly all bars are distinct, so grouping before the shuffle would save nothing and hold a task's whole input in
+    memory. They are dealt out by a hash first, to as many tasks as their number needs. Only bars with very many copies
+    collapse before the shuffle. A sample finds those; it decides where a bar is counted, never whether.
+    """
+    n_bars, cores = bars.count(), bars.sparkSession.sparkContext.defaultParallelism
+    hashed, frequent = bars.withColumn("hash", F.hash(*bars.columns)), []
+    if n_bars > bars_per_task:
+        share = min(1.0, SAMPLE_PER_TASK / bars_per_task)
+        sampled = hashed.sample(share, seed=0).groupBy("hash").count()
+        frequent = [row.hash for row in sampled.where(F.col("count") > share * bars_per_task / 2).collect()]
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*hashed.columns).agg(F.count("*").alias("copies")).drop("hash")
+
+    is_frequent, tasks = F.col("hash").isin(frequent), max(cores, math.ceil(n_bars / bars_per_task))
+    return counted(hashed.where(~is_frequent).repartition(tasks, "hash")).union(counted(hashed.where(is_frequent)))
+
+
+def bar_quality_profile(bars: DataFrame, bars_per_task: int = BARS_PER_TASK) -> DataFrame:
     """Count missing, malformed, implausible, misfiled and repeated bars per ``folder_date``.
 
-    The counts are independent, so a bar can be in several. Copies of a bar collapse before the shuffle, which is
-    keyed by the whole bar and so spreads even the largest folder evenly.
+    The counts are independent, so a bar can be in several. The shuffle is keyed by the whole bar and so spreads even
+    the largest folder evenly, with about ``bars_per_task`` distinct bars in a task at most.
     """
     defects = [f"coalesce(sum(copies) FILTER (WHERE {test}), 0) AS {name}" for name, test in BAR_DEFECTS.items()]
     return (
-        clean_prices(bars)
-        .groupBy("folder_date", *BAR_COLUMNS)
-        .agg(F.count("*").alias("copies"))
+        _count_copies(clean_prices(bars).select("folder_date", *BAR_COLUMNS), bars_per_task)
         .withColumn("usable", unusable_reason().isNull())
         .groupBy("folder_date")
         .agg(*map(F.expr, ["sum(copies) AS n_bars", *defects, "sum(copies - 1) AS n_repeats"]))

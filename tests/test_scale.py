@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from barlytics.operators.quality import bar_quality_profile
 from barlytics.operators.rollup import daily_rollup, with_open_close
 from barlytics.plans import features, forecasting, reports
 from barlytics.schema import PRICE_COLUMNS
@@ -13,7 +14,7 @@ from barlytics.session import session_settings
 from barlytics.sources.bar_store import read_bars_csv
 from barlytics.sources.partitions import overwrite_partitions
 from barlytics.workspace import shared_folder
-from tests.support import HEADER, LINE, SMALL_LIMITS, final_plan, metric_total, write_files
+from tests.support import HEADER, LINE, SMALL_LIMITS, bar, bars_frame, final_plan, metric_total, rows_of, write_files
 
 
 @pytest.fixture
@@ -63,6 +64,21 @@ def test_a_large_date_is_written_by_several_tasks(spark, skewed_bars, tmp_path):
     assert len(list(tmp_path.glob("bar_date=2022-12-31/*.parquet"))) > 4
 
 
+def test_repeats_are_sought_in_as_many_tasks_as_the_bars_need(skewed_bars):
+    profile = bar_quality_profile(skewed_bars.withColumn("folder_date", F.to_date("bar_date")), bars_per_task=3000)
+    shuffle, before = final_plan(profile).rsplit("Exchange", 1)[1].split("\n", 1)
+    assert ", 30)" in shuffle and "Aggregate" not in before
+    assert rows_of(profile.select("n_bars", "n_repeats")) == [(90_000, 0)]
+
+
+def test_the_copies_of_a_frequent_bar_are_counted_before_the_shuffle(spark):
+    others = [bar(start=start) for start in (0.0, -0.0, None, float("nan"))]
+    same_hash = [bar(start=None, end=5.0), bar(start=5.0, end=None)]
+    profile = bar_quality_profile(bars_frame(spark, [bar()] * 5000 + others + same_hash), bars_per_task=1000)
+    assert metric_total(profile, "shuffleRecordsWritten") < 50
+    assert rows_of(profile.select("n_bars", "n_missing_price", "n_implausible", "n_repeats")) == [(5006, 4, 2, 5001)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

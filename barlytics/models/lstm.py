@@ -68,7 +68,9 @@ def _sequence(rows: np.ndarray, steps: int) -> np.ndarray:
 
 
 def _product(left: np.ndarray, right: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
-    """``left @ right``, for which NumPy has no fast way if it is a column times a row."""
+    """``left @ right``, by a faster call for a single copy and for a column times a row."""
+    if left.ndim == 2:
+        return left.dot(right, out)
     return (np.multiply if left.shape[-1] == 1 else np.matmul)(left, right, out=out)
 
 
@@ -189,7 +191,7 @@ class Network:
         gain[..., 2 * self.units : 3 * self.units] = 1
         lift, c, h = 1 - gain, cells[0], None
         for x, z, i, f, g, o, next_c, tanh_c, next_h in zip(sums, activations, *gates, cells[1:], squashed, hidden[1:]):
-            np.add(np.tanh((x if h is None else x + h @ recurrent) * gain) * gain, lift, out=z)
+            np.add(np.tanh((x if h is None else x + _product(h, recurrent)) * gain) * gain, lift, out=z)
             c = np.add(f * c, i * g, out=next_c)
             h = np.multiply(o, np.tanh(c, out=tanh_c), out=next_h)
         return _Trace(inputs, gates, cells, squashed[:-1], hidden)
@@ -203,7 +205,7 @@ class Network:
 
         d_c, later = 0, None
         for d_z, d_output, cell_share, forget in zip(d_gates[::-1], d_outputs[::-1], cell_shares[::-1], f[::-1]):
-            d_h = d_output if later is None else later @ recurrent + d_output
+            d_h = d_output if later is None else _product(later, recurrent) + d_output
             d_c = d_c + d_h * cell_share
             d_z *= np.concat((d_c, d_c, d_c, d_h), axis=-1)
             d_c, later = d_c * forget, d_z

@@ -69,17 +69,19 @@ class Trainee(NamedTuple):
             rows[:length] = np.column_stack(shards[index])
         states = np.repeat(start.state.astype(np.float32)[:, None], len(shards), axis=1)
 
-        def train(copies: slice, begin: int, end: int) -> None:
+        def train(copies: int | slice, begin: int, end: int) -> None:
             learner = start.with_state(states[:, copies], start.updates + begin // batch_size)
             network, rows = learner.network, windows[copies, begin:end]
             for batch in batches_of(end - begin, batch_size):
-                learner.update(network.gradient(rows[:, batch, :-1], rows[:, batch, -1])[1])
+                learner.update(network.gradient(rows[..., batch, :-1], rows[..., batch, -1])[1])
 
         # From the shortest shard up, each copy drops out when its full batches end, and takes a last short one alone.
         done, learners = 0, {}
         for copy, (index, length) in enumerate(zip(order, lengths)):
-            train(slice(copy, None), done, full := length - length % batch_size)
-            train(slice(copy, copy + 1), done := full, length)
+            full = length - length % batch_size
+            train(copy if copy == len(shards) - 1 else slice(copy, None), done, full)
+            train(copy, full, length)
+            done = full
             learners[index] = start.with_state(states[:, copy], start.updates + math.ceil(length / batch_size))
         return [learners[index] for index in range(len(shards))]
 

@@ -240,6 +240,15 @@ def test_a_long_export_is_trained_on_in_few_tasks_and_in_full(spark, tmp_path, d
     assert_rows(tested.select("pos", "actual"), list(enumerate(WAVE))[160:])
 
 
+def test_a_forecast_does_not_depend_on_how_shards_share_tasks(spark, dealt, monkeypatch):
+    series = ordered_positions(price_report(spark, A=WAVE), REPORT_KEY)
+    settings = TrainingSettings(epochs=1, units=4, shard_windows=5)
+    shared = rows_of(forecasts.forecast_sequence(series, settings))
+    monkeypatch.setattr("barlytics.models.shards.SHARDS_PER_TASK", 1)
+    assert rows_of(forecasts.forecast_sequence(series, settings)) == shared
+    assert shards_and_tasks(dealt) == [(31, 4), (31, 31)]
+
+
 def test_an_instruments_network_does_not_depend_on_the_others(spark):
     alone = forecasts.forecast_per_instrument(price_report(spark, B=WAVE[:20]))
     together = forecasts.forecast_per_instrument(price_report(spark, A=[5] * 9, B=WAVE[:20], short=range(8)))

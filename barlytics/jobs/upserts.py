@@ -1,8 +1,9 @@
 """Stored tables that take in new, late and corrected bars. Batch loads and streams use them alike."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.functions.prices import EUR_TO_MXN
@@ -20,8 +21,19 @@ from barlytics.schema import REPORT_SCHEMA
 from barlytics.sources.merged_table import MergedTable
 
 
+class SummaryTable(MergedTable):
+    """A table whose state consists of summaries. The one shuffle that merges them also lays them out by folder."""
+
+    clustered = True
+
+    def _merge_by_folder(self, summaries: DataFrame, by: Sequence[str] = (), also: Sequence[Column] = ()) -> DataFrame:
+        """``merge_summaries`` in ranges of folder and instrument, so that a large folder is shared among tasks."""
+        order = [*self.partitioned_by, "isin"]
+        return merge_summaries(self._bucketed(summaries).repartitionByRange(*order), [*order, *by], also)
+
+
 @dataclass(frozen=True)
-class ReportTable(MergedTable):
+class ReportTable(SummaryTable):
     """The daily report over all bars loaded so far. ``last_load`` is the highest load that held a bar of the row's day.
 
     Days that the report leaves out are remembered too, so a late bar can add a row as well as change or delete one.
@@ -35,7 +47,7 @@ class ReportTable(MergedTable):
     def merge(self, stored: DataFrame, rows: DataFrame, load: int) -> DataFrame:
         new = summarize_bars(rows).withColumns({"last_load": F.lit(load), "was_reported": F.lit(False)})
         both = stored.withColumn("was_reported", is_reported()).unionByName(new)
-        return merge_summaries(both, also=[F.max(name).alias(name) for name in ("last_load", "was_reported")])
+        return self._merge_by_folder(both, also=[F.max(name).alias(name) for name in ("last_load", "was_reported")])
 
     def present(self, state: DataFrame) -> DataFrame:
         return finish_report(unpack_prices(state), self.rate, keep=["last_load", "bar_date"])
@@ -47,17 +59,20 @@ class ReportTable(MergedTable):
 
 
 @dataclass(frozen=True)
-class IntervalTable(MergedTable):
+class IntervalTable(SummaryTable):
     """Open, close, low, high and volume per instrument and interval of ``minutes``, over all bars loaded so far."""
 
     minutes: int = 15
 
     schema = """isin string, window_start timestamp_ntz, opening_price_eur double, closing_price_eur double,
         minimum_price_eur double, maximum_price_eur double, traded_volume bigint, n_bars bigint, bar_date date"""
-    state_schema = f"{SUMMARY_SCHEMA}, window_start timestamp_ntz"
+    state_schema = """isin string, bar_date date, window_start timestamp_ntz,
+        opening struct<second: bigint, price: double>, closing struct<second: bigint, price: double>,
+        minimum_price_eur double, maximum_price_eur double, traded_volume bigint, n_bars bigint"""
 
     def merge(self, stored: DataFrame, rows: DataFrame, load: int) -> DataFrame:
-        return merge_summaries(stored.unionByName(summarize_intervals(rows, self.minutes)), ["window_start"])
+        new = summarize_intervals(rows, self.minutes).select(stored.columns)
+        return self._merge_by_folder(stored.union(new), ["window_start"])
 
     def present(self, state: DataFrame) -> DataFrame:
         return interval_bars(state)

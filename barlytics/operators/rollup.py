@@ -67,9 +67,12 @@ def summarize_bars(bars: DataFrame, by: Sequence[str | Column] = ()) -> DataFram
 
 
 def merge_summaries(summaries: DataFrame, by: Sequence[str] = (), also: Sequence[Column] = ()) -> DataFrame:
-    """One summary per ``isin``, ``bar_date`` and ``by``, with the further aggregates ``also``."""
-    merged = [F.expr(f"{merge}({name}) AS {name}") for name, merge in SUMMARY_MERGE.items()]
-    return summaries.groupBy(*DAY_KEY, *by).agg(*merged, *also)
+    """One summary per ``by``, ``isin`` and ``bar_date``, with the measures given and the further aggregates ``also``.
+
+    ``by`` may name ``isin`` and ``bar_date`` too, to set the order in which a task goes through its groups.
+    """
+    merged = [F.expr(f"{SUMMARY_MERGE[name]}({name}) AS {name}") for name in summaries.columns if name in SUMMARY_MERGE]
+    return summaries.groupBy(*dict.fromkeys([*by, *DAY_KEY])).agg(*merged, *also)
 
 
 def unpack_prices(summaries: DataFrame) -> DataFrame:

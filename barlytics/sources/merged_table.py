@@ -29,7 +29,8 @@ class MergedTable(ABC):
 
     A bucket is the least that a load rewrites, so choose ``buckets`` to give each a few hundred megabytes at most. The
     number is fixed by the first load. A table with a ``state_schema`` keeps its states in the hidden folder ``_state``;
-    for any other, its rows are the state.
+    for any other, its rows are the state. If ``merge`` leaves the rows ``clustered`` by folder, they are written
+    without another shuffle.
     """
 
     spark: SparkSession
@@ -39,6 +40,7 @@ class MergedTable(ABC):
     schema: ClassVar[str]
     state_schema: ClassVar[str | None] = None
     partitioned_by: ClassVar[tuple[str, ...]] = ("bar_date", "bucket")
+    clustered: ClassVar[bool] = False
 
     @abstractmethod
     def merge(self, stored: DataFrame, rows: DataFrame, load: int) -> DataFrame:
@@ -120,6 +122,6 @@ class MergedTable(ABC):
     def _replace_from_staged(self, touched: Sequence[str], load: int) -> None:
         state = self.latest_state()
         if self.state_schema:
-            overwrite_partitions(state, self._state, *self.partitioned_by)
-        replace_partitions(self._bucketed(self.present(state)), self.path, self.partitioned_by, touched)
+            overwrite_partitions(state, self._state, *self.partitioned_by, clustered=self.clustered)
+        replace_partitions(self._bucketed(self.present(state)), self.path, self.partitioned_by, touched, self.clustered)
         folders.mark_complete(self.spark, f"{self.path}/_applied/{load}")

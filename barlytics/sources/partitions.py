@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from barlytics.sources.folders import exists
 
 
-def overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+def overwrite_partitions(rows: DataFrame, path: str, *columns: str, clustered: bool = False) -> None:
     """Replace the folders that ``rows`` fall into and leave all others untouched.
 
-    Rebalancing gives a small folder a single file, and shares a large folder among many tasks.
+    Rebalancing gives a small folder a single file, and shares a large folder among many tasks. Rows that are already
+    ``clustered``, so that a task holds few folders, are written without that shuffle.
     """
-    writer = rows.hint("rebalance", *columns).write.option("partitionOverwriteMode", "dynamic")
+    writer = (rows if clustered else rows.hint("rebalance", *columns)).write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=list(columns))
 
 
@@ -23,9 +24,11 @@ def partition_folders(rows: DataFrame, *columns: str) -> list[str]:
     return sorted(name for (name,) in rows.select(*columns).distinct().select(folder).collect())
 
 
-def replace_partitions(rows: DataFrame, path: str, columns: Sequence[str], folders: Collection[str]) -> None:
+def replace_partitions(
+    rows: DataFrame, path: str, columns: Sequence[str], folders: Collection[str], clustered: bool = False
+) -> None:
     """Make ``folders`` hold exactly ``rows``, which are read twice. One that loses all its rows keeps an empty file."""
-    overwrite_partitions(rows, path, *columns)
+    overwrite_partitions(rows, path, *columns, clustered=clustered)
     for folder in set(folders) - set(partition_folders(rows, *columns)):
         if exists(rows.sparkSession, f"{path}/{folder}"):
             rows.drop(*columns).limit(0).write.parquet(f"{path}/{folder}", mode="overwrite")

@@ -4,10 +4,12 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from barlytics.jobs.upserts import IntervalTable
 from barlytics.operators.quality import bar_quality_profile
-from barlytics.operators.rollup import daily_rollup, with_open_close
+from barlytics.operators.rollup import daily_rollup, interval_rollup, with_open_close
 from barlytics.plans import features, forecasting, reports
 from barlytics.schema import PRICE_COLUMNS
 from barlytics.session import session_settings
@@ -79,6 +81,21 @@ def test_the_copies_of_a_frequent_bar_are_counted_before_the_shuffle(spark):
     assert rows_of(profile.select("n_bars", "n_missing_price", "n_implausible", "n_repeats")) == [(5006, 4, 2, 5001)]
 
 
+def test_a_load_shuffles_only_to_summarize_and_to_merge(spark, skewed_bars, tmp_path, monkeypatch):
+    table, parquet, plans = IntervalTable(spark, str(tmp_path)), DataFrameWriter.parquet, []
+    table.apply(skewed_bars, 0)
+
+    def recording_write(writer, *args, **kwargs):
+        plans.append(final_plan(writer._df))
+        parquet(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    with session_settings(spark, SMALL_LIMITS):
+        table.apply(skewed_bars, 1)
+    assert sum(plan.count("Exchange") for plan in plans) == 2
+    assert rows_of(table.read()) == rows_of(interval_rollup(skewed_bars.union(skewed_bars), 15))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

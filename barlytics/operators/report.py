@@ -21,9 +21,9 @@ def instrument_history() -> WindowSpec:
     return Window.partitionBy("isin").orderBy("datetime")
 
 
-def drop_incomplete(report: DataFrame) -> DataFrame:
-    """Drop the rows in which any report column is missing."""
-    return report.dropna(subset=list(REPORT_COLUMNS))
+def drop_incomplete(report: DataFrame, implied: Sequence[str] = ()) -> DataFrame:
+    """Drop the rows in which any report column is missing. The ``implied`` ones are only ever missing with another."""
+    return report.dropna(subset=[name for name in REPORT_COLUMNS if name not in implied])
 
 
 def is_reported(opens_in: TimeRange = MORNING) -> Column:
@@ -44,7 +44,9 @@ def finish_report(
             "endprice_mxn": convert_currency(end, rate),
         }
     )
-    return drop_incomplete(enriched.select(*REPORT_COLUMNS, *keep))
+    # A day with a start and an end price has an open and a close. Only those two need sorted bars, so leaving them
+    # out of the test spares the sort to every job that does not read them.
+    return drop_incomplete(enriched.select(*REPORT_COLUMNS, *keep), implied=("opening_price_eur", "closing_price_eur"))
 
 
 def daily_report(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barlytics.jobs.upserts import IntervalTable
 from barlytics.operators.quality import bar_quality_profile
+from barlytics.operators.report import daily_report
 from barlytics.operators.rollup import daily_rollup, interval_rollup, with_open_close
 from barlytics.plans import features, forecasting, reports
 from barlytics.schema import PRICE_COLUMNS
@@ -38,6 +39,14 @@ def test_the_report_has_one_shuffle_of_summaries_and_reads_only_what_it_needs(sp
     assert "mnemonic" not in plan and "securitydesc" not in plan and "Python" not in plan
 
 
+def test_bars_are_not_sorted_for_a_job_that_reads_neither_open_nor_close(spark):
+    halves = [bar(isin="halves", start=None, end=3.0), bar(isin="halves", end=None)]
+    incomplete = [bar(isin="no open", start=float("nan")), bar(isin="no close", end=None)]
+    prices = daily_report(bars_frame(spark, halves + incomplete)).select("isin", "endprice_eur")
+    assert rows_of(prices) == [("halves", 3.0)]
+    assert "Sort" not in final_plan(prices)
+
+
 @pytest.mark.parametrize("divisor", [1, 3])
 def test_the_shuffle_has_one_row_per_instrument_and_day_whatever_the_prices(spark, skewed_bars, divisor):
     times = F.expr("format_string('09:%02d:%02d', tradedvolume div 1000 % 60, tradedvolume % 59)")

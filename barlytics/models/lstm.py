@@ -8,9 +8,10 @@ independent networks that share each call, and that each get exactly the result
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from typing import NamedTuple, Self
+from typing import Self
 
 import numpy as np
 
@@ -25,6 +26,11 @@ CHUNK, PREDICTION_CHUNK = 32, 64
 # Weights per pass of an Adam step, for the same reason.
 WEIGHTS_CHUNK = 32_768
 
+CACHE_LINE_BYTES = 64
+
+# A matrix as the product of two far smaller ones, or as itself and None.
+type Factors = tuple[np.ndarray, np.ndarray | None]
+
 
 def weight_shapes(units: int = UNITS) -> dict[str, tuple[int, ...]]:
     """Inputs by outputs. An LSTM layer's outputs are four blocks: input gate, forget gate, candidate, output gate."""
@@ -47,14 +53,13 @@ def batches_of(size: int, batch_size: int = CHUNK) -> list[slice]:
     return [slice(start, start + batch_size) for start in range(0, size, batch_size)]
 
 
-class _Trace(NamedTuple):
-    """What an LSTM layer computed, by step and window. ``cells`` and ``hidden`` begin with their initial zeros."""
-
-    inputs: np.ndarray
-    gates: np.ndarray
-    cells: np.ndarray
-    squashed_cells: np.ndarray
-    hidden: np.ndarray
+def aligned_rows(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """An empty array in which every row starts a cache line, so that no vector load or store has to span two."""
+    size = shape[-1] * np.dtype(dtype).itemsize
+    count, stride = math.prod(shape[:-1]), size + -size % CACHE_LINE_BYTES
+    memory = np.empty(count * stride + CACHE_LINE_BYTES, np.uint8)
+    rows = memory[-memory.ctypes.data % CACHE_LINE_BYTES :][: count * stride].reshape(*shape[:-1], stride)
+    return rows[..., :size].view(dtype)
 
 
 def _rows(sequence: np.ndarray) -> np.ndarray:
@@ -67,11 +72,20 @@ def _sequence(rows: np.ndarray, steps: int) -> np.ndarray:
     return rows.reshape(*rows.shape[:-2], steps, -1, rows.shape[-1]).swapaxes(0, -3)
 
 
-def _product(left: np.ndarray, right: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+def _product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """``left @ right``, by a faster call for a single copy and for a column times a row."""
     if left.ndim == 2:
-        return left.dot(right, out)
-    return (np.multiply if left.shape[-1] == 1 else np.matmul)(left, right, out=out)
+        return left.dot(right)
+    return (np.multiply if left.shape[-1] == 1 else np.matmul)(left, right)
+
+
+def _multiply_out(factors: list[Factors], copy: tuple[int, ...], matrices: Iterable[np.ndarray]) -> None:
+    """Write one copy's gradient into ``matrices``."""
+    for (left, right), matrix in zip(factors, matrices):
+        if right is None:
+            matrix[...] = left[copy]
+        else:
+            np.matmul(left[copy], right[copy], matrix)
 
 
 def _hidden_states(exponents: np.ndarray, inputs: np.ndarray) -> np.ndarray:
@@ -94,6 +108,66 @@ def _hidden_states(exponents: np.ndarray, inputs: np.ndarray) -> np.ndarray:
     return joined[1:, :units]
 
 
+class _Recurrence:
+    """The steps of an LSTM layer, forward and back, for batches of one ``shape``: steps, any copies, and windows.
+
+    Its arrays, and their views by step, are made once and serve every batch. Each gate has an array of its own,
+    because NumPy is several times slower on arrays with gaps. ``cells`` and ``hidden`` begin with their initial zeros.
+    """
+
+    def __init__(self, recurrent: np.ndarray, shape: tuple[int, ...]):
+        (steps, *batch), units, dtype = shape, recurrent.shape[-2], recurrent.dtype
+        self.recurrent, self.sums = recurrent, np.empty((*shape, 4 * units), dtype)
+        self.cells, self.hidden = np.zeros((2, steps + 1, *batch, units), dtype)
+        self.squashed, self.cell_shares, self.d_hidden = np.zeros((3, *shape, units), dtype)
+        self.gates, self.d_gates = np.empty((2, 4, *shape, units), dtype)
+
+        # sigmoid(z) = tanh(z / 2) / 2 + 1 / 2, so one tanh activates all four blocks and nothing can overflow.
+        self.gain = np.full(self.sums.shape[1:], 0.5, dtype)
+        self.gain[..., 2 * units : 3 * units] = 1
+        self.lift = 1 - self.gain
+
+        blocks = np.moveaxis(self.sums.reshape(*shape, 4, units), -2, 1)
+        gates, d_gates = self.gates.swapaxes(0, 1), self.d_gates.swapaxes(0, 1)
+        self.ahead = list(zip(self.sums, blocks, gates, *self.gates, self.cells[1:], self.squashed, self.hidden[1:]))
+        parts = d_gates, d_gates[:, :3], d_gates[:, 3]
+        self.back = list(zip(self.sums, blocks, *parts, self.d_hidden, self.cell_shares, self.gates[1]))[::-1]
+
+    def forward(self, sums: np.ndarray) -> None:
+        """Fill in ``hidden``, given the inputs' part of the sums that enter the gates, as ``_rows``."""
+        self.sums[:] = _sequence(sums, len(self.sums))
+        c, h = self.cells[0], None
+        for z, blocks, gates, i, f, g, o, next_c, tanh_c, next_h in self.ahead:
+            if h is not None:
+                z += _product(h, self.recurrent)
+            z *= self.gain
+            np.tanh(z, z)
+            z *= self.gain
+            z += self.lift
+            gates[...] = blocks
+            c = np.add(f * c, i * g, next_c)
+            h = np.multiply(o, np.tanh(c, tanh_c), next_h)
+
+    def backward(self) -> np.ndarray:
+        """The gradient of the sums given to ``forward``, by back-propagation of ``d_hidden`` through time."""
+        (i, f, g, o), (d_i, d_f, d_g, d_o), h = self.gates, self.d_gates, self.hidden[1:]
+        np.subtract(o, h * self.squashed, self.cell_shares)
+        np.multiply(g * i, 1 - i, d_i)
+        np.multiply(self.cells[:-1] * f, 1 - f, d_f)
+        np.multiply(i, 1 - g * g, d_g)
+        np.multiply(h, 1 - o, d_o)
+
+        d_c, later, recurrent = 0, None, self.recurrent.mT
+        for d_z, blocks, d_gates, d_cell_gates, d_output_gate, d_output, cell_share, forget in self.back:
+            d_h = d_output if later is None else _product(later, recurrent) + d_output
+            d_c = d_c + d_h * cell_share
+            d_cell_gates *= d_c
+            d_output_gate *= d_h
+            blocks[...] = d_gates
+            d_c, later = d_c * forget, d_z
+        return _rows(self.sums)
+
+
 @dataclass(frozen=True)
 class Network:
     """The weights of a network with ``units`` cells per LSTM layer.
@@ -143,14 +217,19 @@ class Network:
 
     def gradient(self, histories: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The errors on these windows, and the gradient of their mean square."""
-        first, second, dense, outputs = self._forward(histories)
-        errors, slopes = outputs - labels, Network(np.empty_like(self.weights), self.units)
-        d_dense = self._linear_backward("dense2", dense, errors[..., None] * (2 / errors.shape[-1]), slopes)
-        d_second = np.zeros_like(second.inputs)
-        d_second[-1] = self._linear_backward("dense1", second.hidden[-1], d_dense, slopes)
-        self._lstm_backward("lstm1", first, self._lstm_backward("lstm2", second, d_second, slopes), slopes)
+        errors, factors = self._factored_gradient(histories, labels, self._recurrences(histories))
+        slopes = Network(np.empty_like(self.weights), self.units)
+        for copy in np.ndindex(self.weights.shape[:-1]):
+            _multiply_out(factors, copy, [matrix[copy] for matrix in slopes.matrices.values()])
         return errors, slopes.weights
 
+    def batch_gradients(self, histories: np.ndarray, labels: np.ndarray, batch_size: int) -> Iterator[list[Factors]]:
+        """The factors of each batch's gradient, at the weights of that moment. They last until the next batch."""
+        for batch in batches_of(labels.shape[-1], batch_size):
+            if not batch.start or batch.stop > labels.shape[-1]:
+                recurrences = self._recurrences(histories[..., batch, :])
+            yield self._factored_gradient(histories[..., batch, :], labels[..., batch], recurrences)[1]
+
     def _exponents(self, layer: str) -> np.ndarray:
         """An LSTM layer as one matrix, scaled so that 2 to the power of its output is exp(-z), or exp(-2z) for tanh."""
         joined = np.vstack([self.matrices[f"{layer}_{part}"] for part in ("recurrent", "kernel", "bias")])
@@ -162,57 +241,50 @@ class Network:
             raise ValueError(f"The network reads {length} values, but the windows have only {histories.shape[-1]}")
         return histories[..., -length:]
 
-    def _forward(self, histories: np.ndarray) -> tuple[_Trace, _Trace, np.ndarray, np.ndarray]:
-        first = self._lstm("lstm1", self._latest(histories).mT.swapaxes(0, -2)[..., None])
-        second = self._lstm("lstm2", first.hidden[1:])
+    def _recurrences(self, histories: np.ndarray) -> list[_Recurrence]:
+        *batch, steps = self._latest(histories).shape
+        return [_Recurrence(self.matrices[f"{layer}_recurrent"], (steps, *batch)) for layer in ("lstm1", "lstm2")]
+
+    def _factored_gradient(
+        self, histories: np.ndarray, labels: np.ndarray, recurrences: list[_Recurrence]
+    ) -> tuple[np.ndarray, list[Factors]]:
+        """``gradient`` by the ``weight_shapes``, with the large matrices not yet multiplied out."""
+        first, second = recurrences
+        values = _rows(self._latest(histories).mT.swapaxes(0, -2)[..., None])
+        first.forward(self._linear("lstm1", values))
+        between = _rows(first.hidden[1:])
+        second.forward(self._linear("lstm2", between))
         dense = self._linear("dense1", second.hidden[-1])
-        return first, second, dense, self._linear("dense2", dense)[..., 0]
+        errors = self._linear("dense2", dense)[..., 0] - labels
+
+        d_outputs = errors[..., None] * (2 / errors.shape[-1])
+        d_dense = self._linear_backward("dense2", d_outputs)
+        second.d_hidden[-1] = self._linear_backward("dense1", d_dense)
+        d_second = second.backward()
+        first.d_hidden[:] = _sequence(self._linear_backward("lstm2", d_second), len(first.d_hidden))
+        d_first = first.backward()
+        return errors, [
+            (_product(values.mT, d_first), None),
+            (_rows(first.hidden[:-1]).mT, d_first),
+            (d_first.sum(axis=-2), None),
+            (between.mT, d_second),
+            (_rows(second.hidden[:-1]).mT, d_second),
+            (d_second.sum(axis=-2), None),
+            (_product(second.hidden[-1].mT, d_dense), None),
+            (d_dense.sum(axis=-2), None),
+            (_product(dense.mT, d_outputs), None),
+            (d_outputs.sum(axis=-2), None),
+        ]
 
     def _linear(self, layer: str, inputs: np.ndarray) -> np.ndarray:
         outputs = _product(inputs, self.matrices[f"{layer}_kernel"])
         outputs += self.matrices[f"{layer}_bias"][..., None, :]
         return outputs
 
-    def _linear_backward(self, layer: str, inputs: np.ndarray, d_outputs: np.ndarray, slopes: Self) -> np.ndarray:
-        """Fill in the layer's part of ``slopes`` and return the gradient of its inputs."""
-        _product(inputs.mT, d_outputs, slopes.matrices[f"{layer}_kernel"])
-        d_outputs.sum(axis=-2, out=slopes.matrices[f"{layer}_bias"])
+    def _linear_backward(self, layer: str, d_outputs: np.ndarray) -> np.ndarray:
+        """The gradient of the layer's inputs."""
         return _product(d_outputs, self.matrices[f"{layer}_kernel"].mT)
 
-    def _lstm(self, layer: str, inputs: np.ndarray) -> _Trace:
-        steps, recurrent = len(inputs), self.matrices[f"{layer}_recurrent"]
-        sums = _sequence(self._linear(layer, _rows(inputs)), steps)
-        activations = np.empty(sums.shape, sums.dtype)
-        gates = np.rollaxis(activations.reshape(*sums.shape[:-1], 4, -1), -2)
-        cells, squashed, hidden = np.zeros((3, steps + 1, *sums.shape[1:-1], self.units), sums.dtype)
-
-        # sigmoid(z) = tanh(z / 2) / 2 + 1 / 2, so one tanh activates all four blocks and nothing can overflow.
-        gain = np.full(sums.shape[1:], 0.5, sums.dtype)
-        gain[..., 2 * self.units : 3 * self.units] = 1
-        lift, c, h = 1 - gain, cells[0], None
-        for x, z, i, f, g, o, next_c, tanh_c, next_h in zip(sums, activations, *gates, cells[1:], squashed, hidden[1:]):
-            np.add(np.tanh((x if h is None else x + _product(h, recurrent)) * gain) * gain, lift, out=z)
-            c = np.add(f * c, i * g, out=next_c)
-            h = np.multiply(o, np.tanh(c, out=tanh_c), out=next_h)
-        return _Trace(inputs, gates, cells, squashed[:-1], hidden)
-
-    def _lstm_backward(self, layer: str, trace: _Trace, d_outputs: np.ndarray, slopes: Self) -> np.ndarray:
-        """Like ``_linear_backward``, by back-propagation through time."""
-        (i, f, g, o), recurrent = np.ascontiguousarray(trace.gates), self.matrices[f"{layer}_recurrent"].mT
-        earlier_c, h = trace.cells[:-1], trace.hidden[1:]
-        cell_shares = o - h * trace.squashed_cells
-        d_gates = np.concat((g * i * (1 - i), earlier_c * f * (1 - f), i * (1 - g * g), h * (1 - o)), axis=-1)
-
-        d_c, later = 0, None
-        for d_z, d_output, cell_share, forget in zip(d_gates[::-1], d_outputs[::-1], cell_shares[::-1], f[::-1]):
-            d_h = d_output if later is None else _product(later, recurrent) + d_output
-            d_c = d_c + d_h * cell_share
-            d_z *= np.concat((d_c, d_c, d_c, d_h), axis=-1)
-            d_c, later = d_c * forget, d_z
-        d_sums = _rows(d_gates)
-        _product(_rows(trace.hidden[:-1]).mT, d_sums, slopes.matrices[f"{layer}_recurrent"])
-        return _sequence(self._linear_backward(layer, _rows(trace.inputs), d_sums, slopes), len(d_gates))
-
 
 class Learner:
     """A network in training. ``state`` has three rows: the weights, and Adam's first and second moment."""
@@ -241,24 +313,47 @@ class Learner:
         return Network(self.state[0], self.units, self.window_length)
 
     def update(self, gradient: np.ndarray) -> None:
-        """Take one Adam step in place. It runs once per window, so ``gradient`` is used up as its working space."""
+        """Take one Adam step in place. ``gradient`` is used up as its working space."""
         self.updates += 1
-        state, gradient = self.state.reshape((3, -1), copy=False), gradient.ravel()
-        for chunk in batches_of(len(gradient), WEIGHTS_CHUNK):
-            self._step(state[:, chunk], gradient[chunk])
+        self._step(self._rates(), gradient, *self.state)
+
+    def train(self, histories: np.ndarray, labels: np.ndarray, batch_size: int) -> None:
+        """Take an ``update`` for every ``batch_size`` windows in turn, and one for any that are left.
+
+        Copies share the pass through the network. Each then multiplies its gradient out into the same buffer and
+        applies it at once, while that is still in the processor's cache.
+        """
+        slopes = Network(aligned_rows(self.state.shape[-1:], self.state.dtype), self.units)
+        chunks, copies = batches_of(len(slopes.weights), WEIGHTS_CHUNK), np.ndindex(self.state.shape[1:-1])
+        views = {copy: [(slopes.weights[chunk], *self.state[:, *copy, chunk]) for chunk in chunks] for copy in copies}
+        for factors in self.network.batch_gradients(histories, labels, batch_size):
+            self.updates += 1
+            rates = self._rates()
+            for copy, parts in views.items():
+                _multiply_out(factors, copy, slopes.matrices.values())
+                for part in parts:
+                    self._step(rates, *part)
+
+    def _rates(self) -> list[np.ndarray]:
+        """The constants of the current step, as arrays that NumPy need not convert again in every call."""
+        first_bias, second_bias = 1 - BETA1**self.updates, math.sqrt(1 - BETA2**self.updates)
+        shares = 1 - BETA1, (1 - BETA2) / (1 - BETA1) ** 2
+        rates = BETA1, BETA2, *shares, EPSILON * second_bias, LEARNING_RATE * second_bias / first_bias
+        return [np.array(rate, self.state.dtype) for rate in rates]
 
-    def _step(self, state: np.ndarray, gradient: np.ndarray) -> None:
+    @staticmethod
+    def _step(rates: list[np.ndarray], gradient: np.ndarray, *state: np.ndarray) -> None:
         weights, first_moment, second_moment = state
-        first_bias, second_bias = 1 - BETA1**self.updates, math.sqrt(1 - BETA2**self.updates)
-        gradient *= 1 - BETA1
-        first_moment *= BETA1
+        first_decay, second_decay, first_share, second_share, guard, step_size = rates
+        gradient *= first_share
+        first_moment *= first_decay
         first_moment += gradient
         gradient *= gradient
-        gradient *= (1 - BETA2) / (1 - BETA1) ** 2
-        second_moment *= BETA2
+        gradient *= second_share
+        second_moment *= second_decay
         second_moment += gradient
-        step = np.sqrt(second_moment, out=gradient)
-        step += EPSILON * second_bias
-        np.divide(first_moment, step, out=step)
-        step *= LEARNING_RATE * second_bias / first_bias
+        step = np.sqrt(second_moment, gradient)
+        step += guard
+        np.divide(first_moment, step, step)
+        step *= step_size
         weights -= step

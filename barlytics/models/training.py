@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from barlytics.errors import NoTrainingRowsError
-from barlytics.models.lstm import UNITS, Learner, Network, batches_of
+from barlytics.models.lstm import UNITS, Learner, Network, aligned_rows, batches_of
 from barlytics.models.shards import Shard, Shards, shards_per_task
 from barlytics.operators.splits import SEED
 
@@ -67,13 +67,12 @@ class Trainee(NamedTuple):
         windows = np.zeros((len(shards), lengths[-1], shards[0][0].shape[1] + 1), np.float32)
         for rows, index, length in zip(windows, order, lengths):
             rows[:length] = np.column_stack(shards[index])
-        states = np.repeat(start.state.astype(np.float32)[:, None], len(shards), axis=1)
+        states = aligned_rows((3, len(shards), start.state.shape[1]), np.float32)
+        states[:] = start.state[:, None]
 
         def train(copies: int | slice, begin: int, end: int) -> None:
             learner = start.with_state(states[:, copies], start.updates + begin // batch_size)
-            network, rows = learner.network, windows[copies, begin:end]
-            for batch in batches_of(end - begin, batch_size):
-                learner.update(network.gradient(rows[..., batch, :-1], rows[..., batch, -1])[1])
+            learner.train(windows[copies, begin:end, :-1], windows[copies, begin:end, -1], batch_size)
 
         # From the shortest shard up, each copy drops out when its full batches end, and takes a last short one alone.
         done, learners = 0, {}

@@ -1,6 +1,7 @@
 """The forecaster against a step-by-step rendering of its equations, and against simple baselines."""
 
 import math
+import tracemalloc
 from itertools import product
 
 import numpy as np
@@ -175,6 +176,21 @@ def test_copies_in_lockstep_get_the_same_bits_as_alone(batch_size):
         assert together.updates == alone.updates and np.array_equal(together.state, alone.state)
 
 
+def test_copies_in_lockstep_share_one_gradient_buffer_and_start_on_cache_lines():
+    generator, settings = np.random.default_rng(10), TrainingSettings()
+    shards = [(generator.random((3, 2)), generator.random(3)) for _ in range(SHARDS_PER_TASK)]
+    trainee = Trainee(settings.new_learner(), settings)
+    tracemalloc.start()
+    try:
+        learners = trainee.local_epochs(shards)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    working_space = peak - sum(learner.state.nbytes for learner in learners)
+    assert working_space < sum(learner.network.weights.nbytes for learner in learners)
+    assert {row.ctypes.data % 64 for learner in learners for row in learner.state} == {0}
+
+
 def test_sums_have_the_same_bits_however_many_shards_share_a_task(wave_windows):
     def total(per_task):
         shards = Shards.deal(wave_windows, 75, per_task=per_task)
